@@ -31,6 +31,11 @@ def whole_number(value: int | None) -> str:
     return f"CAST({'NULL' if value is None else int(value)} AS BIGINT)"
 
 
+def real_number(value: float) -> str:
+    """A DOUBLE literal with all of the value's digits; it may be infinite."""
+    return f"double('{float(value)!r}')"
+
+
 def named(formulas: Formulas) -> list[Column]:
     """The formulas as aliased columns."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in formulas.items()]
@@ -92,7 +97,7 @@ def sum_where(condition: str, value: str) -> str:
 
 
 def row_sum(values: Sequence[str]) -> str:
-    """The sum of any number of counts within a row, nested evenly to keep the tree shallow."""
+    """The sum of any number of values within a row, nested evenly to keep the tree shallow."""
     if len(values) < 2:
         return values[0] if values else "0L"
     half = len(values) // 2

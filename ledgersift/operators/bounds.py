@@ -36,6 +36,10 @@ class Bounds:
         """The cutoff day as SQL."""
         return whole_number(self.cutoff_day)
 
+    def earlier(self, days: int) -> Bounds:
+        """The bounds of the same ledger as it stood `days` before the cutoff."""
+        return self if self.cutoff_day is None else Bounds(self.first_day, self.cutoff_day - days)
+
     def within(self, days: int, day: str = "txn_date") -> str:
         """The SQL condition that `day` is one of the last `days` days up to the cutoff."""
         return f"({day} > {self.cutoff} - {days} AND {day} <= {self.cutoff})"

@@ -84,11 +84,11 @@ def forward_labels(panel: DataFrame, alerts: DataFrame, horizon: int = LABEL_HOR
 
 def flag_alerted(rows: DataFrame, alerts: DataFrame, **flags: str) -> DataFrame:
     """Add a boolean per `flag=account_column` to a table in which hubs may have many rows."""
-    size = alerts.count()
+    flagged, size = rows, alerts.count()
     for flag, column in flags.items():
         alerted = alerted_accounts(alerts).selectExpr(f"acct AS {column}", f"true AS {flag}")
-        rows = lookup_join(rows, alerted, [column], "left", size)
-    return rows.fillna(False, list(flags))
+        flagged = lookup_join(flagged, alerted, [column], "left", size, measure_on=rows)
+    return flagged.fillna(False, list(flags))
 
 
 def legs_of_alerted(legs: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -137,9 +137,9 @@ def alerted_neighbor_exposure(tx: DataFrame, alerts: DataFrame) -> DataFrame:
     """
     total = {"total_twd": or_zero("sum(txn_amt_twd)")}
     links = save(aggregate(between_accounts(tx), ["from_acct", "to_acct"], total)).rows
-    links = flag_alerted(links, alerts, from_alerted="from_acct", to_alerted="to_acct")
-    feeders = save(aggregate(links.where("to_alerted"), ["from_acct"], {"alerted_paid": "count(*)"}))
-    links = lookup_join(links, feeders.rows, ["from_acct"], "left", feeders.count)
+    flagged = flag_alerted(links, alerts, from_alerted="from_acct", to_alerted="to_acct")
+    feeders = save(aggregate(flagged.where("to_alerted"), ["from_acct"], {"alerted_paid": "count(*)"}))
+    flagged = lookup_join(flagged, feeders.rows, ["from_acct"], "left", feeders.count, measure_on=links)
     neighbor = {
         "is_alerted": "bool_or(IF(is_sent, to_alerted, from_alerted))",
         "sent_twd": sum_where(SENT, "total_twd"),
@@ -153,5 +153,5 @@ def alerted_neighbor_exposure(tx: DataFrame, alerts: DataFrame) -> DataFrame:
         "received_from_alerted_twd": sum_where("is_alerted", "received_twd"),
         "shared_sender_count": "count_if(is_shared)",
     }
-    neighbors = aggregate(account_legs(links), ["acct", "counterparty"], neighbor)
+    neighbors = aggregate(account_legs(flagged), ["acct", "counterparty"], neighbor)
     return clean_features(attach_features(account_universe(tx), per_account(neighbors, exposure)))

@@ -25,11 +25,6 @@ _INITIAL = "initial"
 _UNCHANGED = "unchanged"
 
 
-def _matching(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows for some keys. Spark broadcasts the keys if it finds them few enough."""
-    return table.read(lambda rows: rows.join(wanted, list(keys), "left_semi"))
-
-
 class IncrementalTable(ABC):
     """A table built once from a ledger and then kept current from a feed of messages."""
 
@@ -58,7 +53,7 @@ class IncrementalTable(ABC):
         entries = len(self._messages.history())
         unseen = feed.distinct()
         if entries:
-            seen = _matching(self._messages, unseen, ["msg_id"])
+            seen = self._messages.read_matching(feed.select("msg_id"))
             unseen = unseen.join(seen.select("msg_id"), "msg_id", "left_anti")
             if unseen.isEmpty():
                 return
@@ -90,7 +85,7 @@ class AccountTable(IncrementalTable):
 
     def read(self, accounts: DataFrame | None = None) -> DataFrame:
         """The table, or the rows of some accounts, with what merges did to each in `merge_action`."""
-        rows = self.table.read() if accounts is None else _matching(self.table, accounts, ["acct"])
+        rows = self.table.read() if accounts is None else self.table.read_matching(accounts)
         return rows.select("acct", *BASIC_FEATURES, "is_alert", "merge_action")
 
     def build(self, transactions: DataFrame) -> None:
@@ -106,9 +101,9 @@ class AccountTable(IncrementalTable):
         legs = self._legs(transactions)
         new_partners = _extend_set(self._partners, _distinct(legs, _PARTNER), tag)
         new_days = _extend_set(self._active_days, _distinct(legs, _ACTIVE_DAY), tag)
-        touched_days = _matching(self._active_days, new_days, ["acct", "txn_date"])
+        touched_days = self._active_days.read_matching(new_days.select("acct", "txn_date"))
         changes = _counters(legs, new_partners, touched_days)
-        stored = _matching(self.table, legs.select("acct").distinct(), ["acct"])
+        stored = self.table.read_matching(legs.select("acct"))
         was_in_ledger = "bool_or(merge_action <> 'inserted')"
         merged = {
             **{name: f"sum({name})" for name in _COUNTERS},
@@ -135,9 +130,8 @@ def _distinct(legs: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _extend_set(table: Table, members: DataFrame, tag: str) -> DataFrame:
     """Append the members that the table lacks and return them, also if an earlier try did so."""
-    known = _matching(table, members, members.columns)
-    table.append(members.join(known, members.columns, "left_anti"), tag)
-    return table.read_writes([write for write in table.history() if write.tag == tag])
+    table.append(members.join(table.read_matching(members), members.columns, "left_anti"), tag)
+    return table.read_tagged(tag)
 
 
 def _counters(legs: DataFrame, new_partners: DataFrame, touched_days: DataFrame) -> DataFrame:
@@ -191,13 +185,14 @@ class DailyTotalsTable(IncrementalTable):
 
     def add(self, transactions: DataFrame, tag: str) -> None:
         added = self._days(transactions)
-        stored = _matching(self.table, added.select("acct").distinct(), ["acct"])
+        stored = self.table.read_matching(added.select("acct"))
         merged = {
             **{name: f"sum({name})" for name in _DAILY_FLOWS},
             "has_news": "bool_or(merge_action IS NULL)",
             "was_in_ledger": "bool_or(merge_action <> 'inserted')",
         }
-        days = aggregate(stored.unionByName(added, allowMissingColumns=True).repartition("acct"), self.table.key, merged)
+        versions = stored.unionByName(added, allowMissingColumns=True).repartition("acct")
+        days = aggregate(versions, self.table.key, merged)
         restated = {
             **_DAILY_FEATURES,
             "merge_action": "IF(was_in_ledger, 'restated', 'inserted')",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from ledgersift.functions.formulas import aggregate
 from ledgersift.operators import extracts
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import save
-from ledgersift.sources.tables import Table
+from ledgersift.sources.tables import Table, Write
 
 _LINE_COUNTS = {
     "accepted_lines": "count_if(reason IS NULL)",
@@ -35,25 +35,27 @@ class ExtractStore:
 
     def load(self, lines: DataFrame) -> None:
         """Load the files among `lines` that are new. A file must be delivered whole."""
-        lines = _of_new_files(lines, self.file_counts)
+        finished = self.file_counts.history()
+        load = f"load-{len(finished) + 1}"
+        lines = _without_files_in(lines, self.file_counts, finished)
         parsed = save(self._parse(lines))
-        counts = aggregate(parsed.rows, ["file_id"], _LINE_COUNTS)
-        counts = lines.select("file_id").distinct().join(counts, "file_id", "left").fillna(0)
         for table, rows in (
             (self.accepted, extracts.accepted_lines(parsed.rows)),
             (self.quarantine, extracts.rejected_lines(parsed.rows)),
-            (self.file_counts, counts),
         ):
-            table.append(_of_new_files(rows, table), tag=f"load-{len(table.history()) + 1}")
+            stopped = [write for write in table.history() if write.tag.startswith(f"{load}.")]
+            table.append(_without_files_in(rows, table, stopped), tag=f"{load}.{len(stopped) + 1}")
+        counts = aggregate(parsed.rows, ["file_id"], _LINE_COUNTS)
+        every_file = lines.select("file_id").distinct()
+        self.file_counts.append(every_file.join(counts, "file_id", "left").fillna(0), tag=load)
         parsed.discard()
 
 
-def _of_new_files(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows whose file the table does not have yet."""
-    if not table.history():
+def _without_files_in(rows: DataFrame, table: Table, writes: Sequence[Write]) -> DataFrame:
+    if not writes:
         return rows
     offered = rows.select("file_id").distinct()
-    known = save(table.read().select("file_id").distinct().join(offered, "file_id", "left_semi"))
+    known = save(offered.join(table.read_writes(writes).select("file_id").distinct(), "file_id"))
     return lookup_join(rows, known.rows, ["file_id"], "left_anti", known.count)
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import named
@@ -67,10 +67,10 @@ class Inputs:
 
 
 def _publish(features: DataFrame, write: Callable[..., Table], output: str, **options: str) -> Table:
-    """Write a table and log its shape and label balance, measured as it is written."""
-    summary = Observation()
-    table = write(features.observe(summary, *named(summary_formulas(features))), output, **options)
-    log.info("Published %s: %s", table.location(table.current()[-1]), summary.get)
+    """Write a table and log the shape and label balance of what was written."""
+    table = write(features, output, **options)
+    summary = label_summary(table.read()).first().asDict()
+    log.info("Published %s: %s", table.location(table.current()[-1]), summary)
     return table
 
 
@@ -152,7 +152,7 @@ def run_all(
     ledger = inputs.load(spark) if unfinished else None
     for name in unfinished:
         build, write = _TABLES[name]
-        _publish(build(*ledger), write, tables[name].folder.path, file_format=file_format, tag=tag)
+        write(build(*ledger), tables[name].folder.path, file_format, tag)
     listings = (
         label_summary(table.read()).select(F.lit(name).alias("table_name"), "*")
         for name, table in tables.items()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import settings
@@ -28,8 +29,8 @@ def _bucket(keys: Sequence[str], bucket_count: int) -> str:
 class HotKeys:
     """The hash buckets of a key that hold more than half of what one task should process.
 
-    Counting buckets instead of keys needs next to no shuffle, and at most twice as many buckets as
-    there are shuffle partitions can be hot, so the result is small at any data size. The few
+    Counting buckets instead of keys needs next to no shuffle. Their number follows the shuffle
+    partitions and not the data, so the counts are safe to collect at any data size. The few
     ordinary keys that share a hot key's bucket are treated as hot too, which does no harm.
     """
 
@@ -43,14 +44,12 @@ class HotKeys:
         spark = rows.sparkSession
         shares = 2 * settings.shuffle_partitions(spark)
         bucket_count = shares * _BUCKETS_PER_SHARE
-        total = Observation()
-        sizes = rows.groupBy(F.expr(_bucket(keys, bucket_count))).count()
-        sizes = sizes.observe(total, F.sum("count").alias("rows"))
-        largest = sizes.orderBy(F.desc("count")).take(shares)
-        limit = settings.hot_key_rows(spark, total.get["rows"] // shares if largest else 0)
+        histogram = rows.groupBy(F.expr(_bucket(keys, bucket_count))).count().toArrow()
+        buckets, sizes = (column.to_pylist() for column in histogram.columns)
+        limit = settings.hot_key_rows(spark, sum(sizes) // shares)
         pieces = {
             bucket: min(math.ceil(size / limit), shares) * _PIECES_PER_SHARE
-            for bucket, size in largest
+            for size, bucket in heapq.nlargest(shares, zip(sizes, buckets))
             if size > limit
         }
         return cls(keys, bucket_count, pieces)

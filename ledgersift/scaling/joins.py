@@ -21,16 +21,20 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     lookup_size: int | None = None,
+    measure_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows per key to a lookup with few rows per key.
 
     `lookup_size` is a counted upper bound on the lookup's rows. If it is small the lookup is
     broadcast. Otherwise the hot keys of `rows` are measured and salted, which evaluates their key
-    columns once more: save `rows` first if they are expensive.
+    columns once more. If `rows` are expensive, give cheaper rows with the same keys as `measure_on`.
     """
     if lookup_size is not None and lookup_size <= settings.broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = HotKeys.assumed(keys, _STREAM_PIECES) if rows.isStreaming else HotKeys.measure(rows, keys)
+    if rows.isStreaming:
+        hot = HotKeys.assumed(keys, _STREAM_PIECES)
+    else:
+        hot = HotKeys.measure(rows if measure_on is None else measure_on, keys)
     # Equal keys only hash alike when they have the same type.
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     return hot.scatter(rows).join(hot.replicate(lookup), hot.join_keys, how).drop(SALT)

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-Saving a DataFrame cuts its lineage, survives the loss of executors, and tells later steps how many
-rows it has. The library only ever deletes the randomly named folders that it creates here.
+Saving a DataFrame cuts its lineage, survives the loss of executors, and gives later steps its true
+size to plan with. The library only ever deletes the randomly named folders that it creates here.
 """
 
 from __future__ import annotations
@@ -9,11 +9,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
-from typing import Any
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.functions.formulas import named
 from ledgersift.sources.folders import Folder
 
 
@@ -42,34 +41,38 @@ class ScratchFolder(Folder):
         self._files.delete(self._location, True)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Saved:
-    """A DataFrame that was written to scratch, with what was measured on the way."""
+    """A DataFrame that was written to scratch."""
 
     rows: DataFrame
-    count: int
-    metrics: dict[str, Any]
     folder: ScratchFolder
 
+    # An Observation could count during the write, but on Spark 4.1 using one leaves the session
+    # unserializable, which breaks MLlib classifiers that the caller fits afterwards.
+    @cached_property
+    def count(self) -> int:
+        return self.rows.count()
+
+    def has(self, condition: str) -> bool:
+        return not self.rows.where(condition).isEmpty()
+
     def discard(self) -> None:
         """Free the files. Nothing derived from `rows` can be evaluated afterwards."""
         self.folder.discard()
 
 
-def save(rows: DataFrame, **metrics: str) -> Saved:
-    """Evaluate `rows` once into scratch. `metrics` are aggregates taken in the same pass."""
+def save(rows: DataFrame) -> Saved:
+    """Evaluate `rows` once, into scratch."""
     spark = rows.sparkSession
     folder = ScratchFolder(spark)
     path = f"{folder.path}/rows"
-    observation = Observation()
-    rows.observe(observation, *named({"row_count": "count(*)", **metrics})).write.parquet(path)
-    measured = observation.get
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return Saved(stored, measured["row_count"], measured, folder)
+    rows.write.parquet(path)
+    return Saved(spark.read.schema(rows.schema).parquet(path), folder)
 
 
-def advance(state: Saved, rows: DataFrame, **metrics: str) -> Saved:
+def advance(state: Saved, rows: DataFrame) -> Saved:
     """Save the next state of an iteration and free the state that it was computed from."""
-    following = save(rows, **metrics)
+    following = save(rows)
     state.discard()
     return following

@@ -119,6 +119,17 @@ class Table:
         untouched = select(base).join(changes, self.key, "left_anti")
         return untouched.select(base.columns).union(latest.select(base.columns))
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some row of `wanted`, whose columns are part of the key.
+
+        Spark broadcasts `wanted` if it finds it small, and then the table is scanned but not shuffled.
+        """
+        return self.read(lambda rows: rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows that were written under a tag."""
+        return self.read_writes([write for write in self.history() if write.tag == tag])
+
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of the given writes, as they were written."""
         last = writes[-1]
