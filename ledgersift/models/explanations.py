@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate, extend, or_zero, quoted, real_number
+from ledgersift.models.classifiers import fit_alert_model
 from ledgersift.models.linear import LinearModel, compressed
-from ledgersift.models.logistic import Recipe, fit_logistic
-from ledgersift.operators.reports import feature_columns
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import save
 from ledgersift.sources.tables import Table
@@ -43,7 +42,7 @@ def explain_scores(labelled: DataFrame, output: str, reasons: int = 5) -> DataFr
     """
     spark = labelled.sparkSession
     accounts = save(labelled).rows
-    (model,) = fit_logistic(accounts, [Recipe(feature_columns(accounts))])
+    model = fit_alert_model(accounts)
     model.save(spark, f"{output}/model")
     explained = with_contributions(model.apply(accounts), model)
     importance = Table(spark, f"{output}/feature_importance")

@@ -112,6 +112,7 @@ def fast_forward_pairs(legs: DataFrame, max_hours: float = 24) -> DataFrame:
     events = legs.selectExpr(
         "acct",
         "txn_date",
+        "txn_hour",
         "counterparty",
         "is_sent",
         "txn_timestamp",
@@ -121,7 +122,7 @@ def fast_forward_pairs(legs: DataFrame, max_hours: float = 24) -> DataFrame:
     def count_receipts(part: DataFrame, scan: Scan) -> DataFrame:
         return scan.through(part, receipts=("sum", f"int({RECEIVED})"))
 
-    counted = scan_by(events, ["acct", "txn_date"], count_receipts, position="tick")
+    counted = scan_by(events, ["acct", "txn_date"], count_receipts, block="txn_hour", position="tick")
     counted = save(counted.where("receipts > 0")).rows
     last_slice = f"(receipts - 1) div {slice_rows}"
     receipts = counted.where(RECEIVED).selectExpr(

@@ -70,7 +70,7 @@ def _publish(features: DataFrame, write: Callable[..., Table], output: str, **op
     """Write a table and log the shape and label balance of what was written."""
     table = write(features, output, **options)
     summary = label_summary(table.read()).first().asDict()
-    log.info("Published %s: %s", table.location(table.current()[-1]), summary)
+    log.info("Published %s: %s", table.latest_location(), summary)
     return table
 
 

@@ -10,7 +10,10 @@ make it scale. The tests hold each query to its file.
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +21,24 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def catalog() -> dict[str, Query]:
+    """Every query by name: the public functions of this package's subpackages."""
+    areas = (import_module(area.name) for area in pkgutil.iter_modules(__path__, f"{__name__}.") if area.ispkg)
+    return {
+        name: function
+        for area in areas
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }
+
+
+def with_ledger_views(sql: str) -> str:
+    """Make a self-contained statement of SQL that uses the views in `ledger_views.sql`."""
+    views = (files(__name__) / "ledger_views.sql").read_text(encoding="utf-8")
+    return f"{views}SELECT * FROM (\n{sql})"
+
+
 def plain_sql(query: Query) -> str | None:
-    """The query as one self-contained SQL statement over the input tables, if it has one."""
+    """The query as one SQL statement over the input tables, if it has one."""
     definition = files(query.__module__) / f"{query.__name__}.sql"
-    if not definition.is_file():
-        return None
-    views = (files(__name__) / "ledger_views.sql").read_text(encoding="utf-8")
-    return f"{views}SELECT * FROM (\n{definition.read_text(encoding='utf-8')})"
+    return with_ledger_views(definition.read_text(encoding="utf-8")) if definition.is_file() else None

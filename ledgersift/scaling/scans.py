@@ -101,7 +101,8 @@ def scan_by(
 ) -> DataFrame:
     """Run `compute` on the ordinary keys and on the hot keys, each with the scan that suits it.
 
-    Keys, blocks and positions must not be null, and a block must have a bounded number of positions.
+    Keys, block and position are different columns without nulls, and a block must have a bounded
+    number of positions.
     """
     return per_key(
         rows,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift import schemas
 from ledgersift.sources.files import read_stream
 
-_SCHEMAS: Mapping[str, Mapping[str, str]] = {
+TABLES: Mapping[str, Mapping[str, str]] = {
     "transfers": schemas.TRANSFERS,
     "alerts": schemas.ALERTS,
     "fx_rates": schemas.RATES,
@@ -31,10 +31,10 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(_SCHEMAS[name])).parquet(self.path(name))
+        return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
-        return read_stream(self.spark, self.path(name), _SCHEMAS[name])
+        return read_stream(self.spark, self.path(name), TABLES[name])
 
     @property
     def transfers(self) -> DataFrame:

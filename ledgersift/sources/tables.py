@@ -79,6 +79,10 @@ class Table:
     def location(self, write: Write) -> str:
         return f"{self.folder.path}/{'-'.join(write)}"
 
+    def latest_location(self) -> str:
+        """The newest write's subfolder. After `replace` it holds the whole table, for any reader."""
+        return self.location(self.history()[-1])
+
     def replace(self, rows: DataFrame, tag: str = "all", file_format: str = "parquet") -> None:
         """Make `rows` the whole table."""
         self._write(rows, "replace", tag, file_format)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -37,7 +38,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def by_key(frame: DataFrame, *key: str) -> dict:
     """The rows by their key, `acct` by default, which must be unique."""
     rows = frame.collect()
-    keyed = {row[key[0] if key else "acct"] if len(key) < 2 else tuple(row[k] for k in key): row for row in rows}
+    key_of = itemgetter(*key or ["acct"])
+    keyed = {key_of(row): row for row in rows}
     assert len(keyed) == len(rows)
     return keyed
 
