@@ -13,7 +13,8 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 def raw_fields(line: str) -> str:
     """The line's fields with their quotes still on; null if the line is badly quoted."""
     well_formed = rf"{line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'"
-    return f"IF({well_formed}, regexp_extract_all({line} || ',', r'({_FIELD}),', 1), NULL)"
+    matched = f"IF({well_formed}, regexp_extract_all({line} || ',', r'({_FIELD}),', 1), NULL)"
+    return f"""IF(contains({line}, '"'), {matched}, split({line}, ','))"""
 
 
 def field_text(field: str) -> str:

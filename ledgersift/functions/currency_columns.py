@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import chain, count
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from ledgersift.functions.formulas import text_array
 
 # `currency_<label>` must not shadow the columns `currency_type` and `currency_flags`.
 _RESERVED_LABELS = ("type", "flags")
@@ -27,12 +26,11 @@ def numbered_labels(currencies: Sequence[str]) -> dict[int, str]:
     return labels
 
 
-def currency_number(currencies: Sequence[str]) -> Column:
+def currency_number(currencies: Sequence[str]) -> str:
     """The number of each row's currency, null without one.
 
     An unlisted code fails the job, since it would silently be missing from every per-currency count.
     """
-    code = F.col("currency_type")
-    position = F.array_position(F.lit(list(currencies)).cast("array<string>"), code)
-    unlisted = F.raise_error(F.concat(F.lit("Currency missing from the given list: "), code))
-    return F.when(position == 0, unlisted).otherwise(position).cast("int")
+    position = f"array_position({text_array(currencies)}, currency_type)"
+    unlisted = "raise_error('Currency missing from the given list: ' || currency_type)"
+    return f"int(IF({position} = 0, {unlisted}, {position}))"

@@ -6,7 +6,7 @@ one pass over its input, and each feature still has a single definition.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +36,19 @@ def real_number(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def text_array(values: Iterable[str]) -> str:
+    """An ARRAY<STRING> literal. Text that would need escaping is spelt in hexadecimal instead."""
+    literals = (f"'{text}'" if text.isidentifier() else f"string(X'{text.encode().hex()}')" for text in values)
+    return f"CAST(array({', '.join(literals)}) AS ARRAY<STRING>)"
+
+
+def _aliased(formulas: Formulas) -> list[str]:
+    return [f"{sql} AS {quoted(name)}" for name, sql in formulas.items()]
+
+
 def named(formulas: Formulas) -> list[Column]:
     """The formulas as aliased columns."""
-    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in formulas.items()]
+    return [F.expr(sql) for sql in _aliased(formulas)]
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], formulas: Formulas) -> DataFrame:
@@ -53,7 +63,7 @@ def per_account(rows: DataFrame, formulas: Formulas) -> DataFrame:
 
 def extend(rows: DataFrame, formulas: Formulas) -> DataFrame:
     """Append a column per row-wise or window formula."""
-    return rows.select("*", *named(formulas))
+    return rows.selectExpr("*", *_aliased(formulas))
 
 
 def rewrite(rows: DataFrame, formulas: Formulas) -> DataFrame:

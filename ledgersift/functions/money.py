@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from ledgersift.functions.formulas import real_number, text_array
 
 # New Taiwan dollars per unit of each currency, for runs without a rate sheet.
 DEFAULT_RATES = {
@@ -28,11 +27,10 @@ DEFAULT_RATES = {
 }
 
 
-def rate_of(currency: str, rates: Mapping[str, float]) -> Column:
-    """The rate of the code in column `currency`; null for a code without one."""
-    codes = F.lit(list(rates)).cast("array<string>")
-    values = F.lit(list(rates.values())).cast("array<double>")
-    return F.try_element_at(F.map_from_arrays(codes, values), F.col(currency))
+def rate_of(currency: str, rates: Mapping[str, float]) -> str:
+    """The rate of a currency code; null for a code without one."""
+    values = f"CAST(array({', '.join(map(real_number, rates.values()))}) AS ARRAY<DOUBLE>)"
+    return f"try_element_at(map_from_arrays({text_array(rates)}, {values}), {currency})"
 
 
 def cents(amount: str) -> str:

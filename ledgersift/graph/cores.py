@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from ledgersift import settings
 from ledgersift.functions.formulas import aggregate, extend
 from ledgersift.graph.structure import Adjacency, TransferGraph, undirected
+from ledgersift.scaling.hot_keys import HotKeys, per_key
 from ledgersift.scaling.joins import lookup_join
-from ledgersift.sources.scratch import Saved, advance, save
+from ledgersift.sources.scratch import advance, save
 
-_SWEEPS_PER_SAVE = 4
+# On a small network a sweep costs less than saving its result, so several are chained.
+_EXTRA_SWEEPS = 3
 # Once fewer than one account in this many still changes, only their neighbors are looked at again.
 _FEW_CHANGES = 20
 
@@ -26,23 +30,14 @@ def _h_index(heard: DataFrame) -> DataFrame:
     return aggregate(supported, ["neighbor"], {"core": "max(supported)"}).toDF("id", "core")
 
 
-def _sweep_all(adjacency: Adjacency, state: Saved) -> DataFrame:
-    bounds = state.rows.select("id", "core")
-    for _ in range(_SWEEPS_PER_SAVE):
-        bounds = _h_index(adjacency.follow(bounds))
-    return bounds
-
-
-def _sweep_affected(adjacency: Adjacency, state: Saved) -> DataFrame:
-    """Only an account with a neighbor that has just fallen below it can fall itself."""
-    falls = adjacency.follow(state.rows.where("core < was"))
+def _heard_by_affected(adjacency: Adjacency, bounds: DataFrame) -> DataFrame:
+    """The links into accounts that can still fall, because a neighbor has just fallen below them."""
+    falls = adjacency.follow(bounds.where("core < was"))
     around = aggregate(falls, ["neighbor"], {"low": "min(core)", "high": "max(was)"})
-    at_risk = state.rows.withColumnRenamed("id", "neighbor").join(around, "neighbor")
+    at_risk = bounds.withColumnRenamed("id", "neighbor").join(around, "neighbor")
     affected = save(at_risk.where("low < core AND core <= high").select("neighbor"))
-    heard = adjacency.follow(state.rows.select("id", "core"))
-    return _h_index(
-        lookup_join(heard, affected.rows, ["neighbor"], "left_semi", affected.count, adjacency.links)
-    )
+    heard = adjacency.follow(bounds)
+    return lookup_join(heard, affected.rows, ["neighbor"], "left_semi", affected.count, adjacency.links)
 
 
 def core_numbers(tx: DataFrame) -> DataFrame:
@@ -54,16 +49,17 @@ def core_numbers(tx: DataFrame) -> DataFrame:
     graph = TransferGraph(tx)
     with Adjacency(undirected(graph.links())) as adjacency:
         degrees = aggregate(adjacency.links, ["id"], {"neighbor_count": "count(*)", "core": "count(*)"})
-        state = save(degrees)
-        changes = graph.size
-        is_large = adjacency.size > settings.broadcast_rows(tx.sparkSession)
+        state, changes = save(degrees), graph.size
+        hubs = HotKeys.measure(adjacency.links, ["neighbor"])
+        sweep = partial(per_key, keys=["neighbor"], compute=_h_index, hot=hubs)
+        is_large = bool(hubs.pieces) or adjacency.size > settings.broadcast_rows(tx.sparkSession)
         while changes:
-            is_settling = changes * _FEW_CHANGES < graph.size
-            sweep = _sweep_affected if is_large and is_settling else _sweep_all
+            is_settling = is_large and changes * _FEW_CHANGES < graph.size
+            bounds = sweep(_heard_by_affected(adjacency, state.rows) if is_settling else adjacency.follow(state.rows))
+            for _ in range(0 if is_large else _EXTRA_SWEEPS):
+                bounds = sweep(adjacency.follow(bounds))
             before = state.rows.selectExpr("id", "neighbor_count", "core AS was")
-            after = before.join(sweep(adjacency, state), "id", "left").selectExpr(
-                *before.columns, "coalesce(core, was) AS core"
-            )
+            after = before.join(bounds, "id", "left").selectExpr(*before.columns, "coalesce(core, was) AS core")
             state = advance(state, after)
             changes = state.rows.where("core < was").count()
     cores = graph.accounts.join(state.rows, "id", "left")

@@ -30,27 +30,24 @@ def _step(adjacency: Adjacency, values: DataFrame, factor: float, base: DataFram
     return aggregate(passed.union(base), ["id"], {"value": "sum(value)"})
 
 
-def flow_centrality(tx: DataFrame, damping: float = 0.85, tolerance: float = 3e-4) -> DataFrame:
+def flow_centrality(tx: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """PageRank over transfer counts, scaled to a mean of 1.
 
     What accounts without outgoing links hand back is shared equally, which only rescales the result,
-    so it is left out of the steps and restored by the final scaling. The iteration ends when no value
-    changes by more than `tolerance` of itself in a step; the remaining relative error is that times
-    the mean length of the paths into an account, about 7 at the default damping.
+    so it is left out of the steps and restored by the final scaling. Values then only grow, and the
+    iteration ends when six steps add less than `tolerance` to every one. At the default damping the
+    steps still to come add about 0.6 times that.
     """
     graph = TransferGraph(tx)
     base = graph.accounts.selectExpr("id", "1D AS value")
     with Adjacency(_shares(graph.links({"weight": "count(*)"}), "id", graph.size)) as adjacency:
-        state, change = save(base), math.inf
-        while change > tolerance:
-            values = state.rows
-            for _ in range(_STEPS_PER_SAVE - 1):
+        state, growth = save(base), math.inf
+        while growth > tolerance:
+            values = before = state.rows.select("id", "value")
+            for _ in range(_STEPS_PER_SAVE):
                 values = _step(adjacency, values, damping, base)
-            before = advance(state, values)
-            state = save(_step(adjacency, before.rows, damping, base))
-            compared = state.rows.join(before.rows.toDF("id", "was"), "id")
-            change, mean = compared.selectExpr("coalesce(max(abs(1 - was / value)), 0)", "avg(value)").first()
-            before.discard()
+            state = advance(state, values.join(before.toDF("id", "was"), "id"))
+            growth, mean = state.rows.selectExpr("coalesce(max(1 - was / value), 0)", "avg(value)").first()
     centrality = F.col("value") / (mean or 1.0)
     return graph.accounts.join(state.rows, "id").select("acct", centrality.alias("centrality"))
 

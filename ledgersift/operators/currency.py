@@ -46,7 +46,7 @@ def observed_currencies(transactions: DataFrame) -> list[str]:
 
 def with_currency_number(rows: DataFrame, currencies: Sequence[str]) -> DataFrame:
     """Add `currency_number`, which the per-currency formulas test."""
-    return rows.withColumn("currency_number", currency_number(currencies))
+    return extend(rows, {"currency_number": currency_number(currencies)})
 
 
 def one_hot_currency(transactions: DataFrame, currencies: Sequence[str] | None = None) -> DataFrame:

@@ -92,7 +92,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     """
     digests = extend(lines, {"digest": "sha2(IF(line_no = 1, 'header:', 'line:') || raw_line, 256)"})
     parts = (
-        f"sum(CAST(conv(substring(digest, {start}, 15), 16, 10) AS DECIMAL(28)))"
+        f"sum(CAST(bigint(conv(substring(digest, {start}, 15), 16, 10)) AS DECIMAL(28)))"
         for start in range(1, 61, 15)
     )
     content = {

@@ -34,7 +34,7 @@ def with_rate(transactions: DataFrame, rates: Rates = None) -> DataFrame:
         if len(rates) < len(set(listed)):
             raise ValueError("The rate sheet gives several rates for one currency.")
     rate = rate_of("currency_type", DEFAULT_RATES if rates is None else rates)
-    return transactions.withColumn("rate", rate)
+    return extend(transactions, {"rate": rate})
 
 
 def convert_currency(transactions: DataFrame, rates: Rates = None) -> DataFrame:

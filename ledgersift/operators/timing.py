@@ -21,6 +21,7 @@ from ledgersift.functions.formulas import (
 from ledgersift.operators.bounds import Bounds
 from ledgersift.operators.forwarding import with_forwarding
 from ledgersift.operators.legs import FLOWS, account_seconds
+from ledgersift.scaling.hot_keys import HotKeys
 from ledgersift.scaling.scans import Scan, scan_by
 
 # Transfers less than this far apart belong to one burst.
@@ -32,7 +33,7 @@ ENTROPY_EPSILON = 1e-10
 _LINES = {"sent": "sent_count", "received": "received_count", "all": "sent_count + received_count"}
 
 
-def account_timeline(legs: DataFrame) -> DataFrame:
+def account_timeline(legs: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
     """The steps of each account's three timelines.
 
     A row says that `<line>_count` transfers each came `<line>_gap` seconds after the one before; the
@@ -47,7 +48,7 @@ def account_timeline(legs: DataFrame) -> DataFrame:
         }
         return with_forwarding(scan.before(account_seconds(part), **previous))
 
-    seconds = scan_by(legs, ["acct"], compute)
+    seconds = scan_by(legs, ["acct"], compute, hot=hubs)
     parts = f"explode(IF({_LINES['all']} > 1, array(true, false), array(true)))"
     step = {}
     for line, count in _LINES.items():

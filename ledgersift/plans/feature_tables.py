@@ -13,6 +13,7 @@ from ledgersift.operators.bounds import Bounds, ledger_bounds, slice_as_of
 from ledgersift.operators.labels import label_accounts, label_days, label_window
 from ledgersift.operators.legs import account_legs
 from ledgersift.operators.normalize import Rates, prepare
+from ledgersift.scaling.hot_keys import HotKeys
 
 BASIC_FEATURES = (
     "pass_through_day_count",
@@ -131,11 +132,12 @@ def full_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = (
     def over(rows: str) -> dict[str, str]:
         return {name: sql for source, group in layout if source == rows for name, sql in group.items()}
 
+    hubs = HotKeys.measure(legs, ["acct"])
     usage = currency.account_currencies(legs, bounds)
     features = attach_features(
         per_account(legs, over("legs")),
-        per_account(timing.account_timeline(legs), over("timeline")),
-        network.partner_features(legs, bounds),
+        per_account(timing.account_timeline(legs, hubs), over("timeline")),
+        network.partner_features(legs, bounds, hubs),
         currency.pivot_currencies(usage, currencies, over("currencies")),
         timing.hour_entropy(legs),
     )

@@ -100,15 +100,16 @@ def per_key(
     keys: Sequence[str],
     compute: Transform,
     compute_hot: Transform | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Apply a chain of groupings and windows that all include `keys`, at the least shuffle cost.
 
     Ordinary keys are shuffled once, on `keys`, after which Spark needs no further exchange for the
     whole chain. Hot keys skip that shuffle and go through the chain's own finer groupings, each
     aggregated before it is exchanged, so the chain must start with groups of bounded size. Where it
-    does not, `compute_hot` gives the equivalent that does.
+    does not, `compute_hot` gives the equivalent that does. Pass `hot` if it has been measured already.
     """
-    hot = HotKeys.measure(rows, keys)
+    hot = hot or HotKeys.measure(rows, keys)
     ordinary = compute(rows.where(~hot.is_hot).repartition(*keys))
     if not hot.pieces:
         return ordinary

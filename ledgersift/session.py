@@ -10,8 +10,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The full feature table is wider than the 100 columns at which code generation gives up.
-    "spark.sql.codegen.maxFields": "300",
+    # One run of the full table generates more classes than the default of 100, and a class that is
+    # generated again starts out interpreted again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
