@@ -21,13 +21,12 @@ from ledgersift.functions.formulas import (
     sum_where,
 )
 from ledgersift.operators.labels import LABEL_HORIZON, legs_of_alerted, with_alert_days
-from ledgersift.operators.legs import BOTH_DIRECTIONS, FLOWS
+from ledgersift.operators.legs import BOTH_DIRECTIONS, FLOWS, SUMMED_FLOWS
 from ledgersift.scaling.hot_keys import per_key
 
 _DAY = ["acct", "txn_date"]
 _BY_DAY = "PARTITION BY acct ORDER BY txn_date"
 _BY_PARTNER = "OVER (PARTITION BY acct, is_sent, counterparty ORDER BY txn_date)"
-_SUMMED_FLOWS = {name: f"sum({name})" for name in FLOWS}
 
 # Lifetime features over any set of rows of `account_growth`.
 _LIFETIME = {
@@ -52,7 +51,7 @@ def account_growth(legs: DataFrame) -> DataFrame:
         "new_recipients": f"count_if(is_new AND {SENT})",
         "new_senders": f"count_if(is_new AND {RECEIVED})",
     }
-    return aggregate(extend(_partner_days(legs), {"is_new": is_new}), _DAY, _SUMMED_FLOWS | newcomers)
+    return aggregate(extend(_partner_days(legs), {"is_new": is_new}), _DAY, SUMMED_FLOWS | newcomers)
 
 
 def daily_new_partners(legs: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def daily_calendar_windows(legs: DataFrame, short: int = 7, long: int = 30) -> D
 
     def compute(part: DataFrame) -> DataFrame:
         partners = extend(_partner_days(part), {"absence": f"txn_date - lag(txn_date) {_BY_PARTNER}"})
-        days = aggregate(partners, _DAY, _SUMMED_FLOWS | counts)
+        days = aggregate(partners, _DAY, SUMMED_FLOWS | counts)
         flows = _trailing_flows(short) | _trailing_flows(long)
         windows = extend(days, {**flows, "window_days": window_days})
         return windows.select(*_DAY, *_trailing_flows(short), *named(distinct), *_trailing_flows(long))

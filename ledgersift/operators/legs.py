@@ -13,6 +13,7 @@ FLOWS = {
     "sent_twd": sum_where(SENT, "txn_amt_twd"),
     "received_twd": sum_where(RECEIVED, "txn_amt_twd"),
 }
+SUMMED_FLOWS = {name: f"sum({name})" for name in FLOWS}
 # How many of those rows have an amount.
 VALUED_COUNTS = {
     "sent_valued": f"count_if({SENT} AND txn_amt_twd IS NOT NULL)",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.fields import SECONDS_PER_HOUR
 from ledgersift.functions.formulas import (
+    Formulas,
     aggregate,
     extend,
     named,
@@ -20,7 +21,7 @@ from ledgersift.functions.formulas import (
 )
 from ledgersift.operators.bounds import Bounds
 from ledgersift.operators.forwarding import with_forwarding
-from ledgersift.operators.legs import FLOWS, account_seconds
+from ledgersift.operators.legs import FLOWS, SUMMED_FLOWS, account_seconds
 from ledgersift.scaling.hot_keys import HotKeys
 from ledgersift.scaling.scans import Scan, scan_by
 
@@ -135,21 +136,24 @@ def gap_quantiles(legs: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     return per_account(extend(histogram, ranks), {"gap_count": "sum(gaps)", **picks})
 
 
-def burst_slots(legs: DataFrame) -> DataFrame:
-    """Flows per account and clock hour. No gap inside an hour is long enough to end a burst."""
-    slotted = extend(legs, {"slot": f"floor(txn_timestamp / {BURST_SECONDS})"})
+def hourly_runs(legs: DataFrame) -> DataFrame:
+    """Extent and flows per account and clock hour. No gap inside an hour is long enough to end a burst."""
+    hours = extend(legs, {"hour": f"floor(txn_timestamp / {BURST_SECONDS})"})
     extent = {"start_time": "min(txn_timestamp)", "end_time": "max(txn_timestamp)"}
-    return aggregate(slotted, ["acct", "slot"], extent | FLOWS)
+    return aggregate(hours, ["acct", "hour"], extent | FLOWS).drop("hour")
 
 
-def burst_sessions(slots: DataFrame) -> DataFrame:
-    """Chain `burst_slots` into maximal runs of two or more transfers, under an hour apart each."""
-    in_order = "OVER (PARTITION BY acct ORDER BY slot)"
-    opens = f"IF(start_time - lag(end_time) {in_order} < {BURST_SECONDS}, 0, 1)"
-    numbered = extend(extend(slots, {"opens": opens}), {"burst": f"sum(opens) {in_order}"})
+def chain_runs(runs: DataFrame, also: Formulas) -> DataFrame:
+    """Join an account's runs that overlap or lie under an hour apart, with further aggregates `also`.
+
+    Chained runs can be chained again with new ones, and an account has at most one per hour.
+    """
+    in_order = "PARTITION BY acct ORDER BY start_time"
+    reached = f"max(end_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opening = extend(runs, {"opens": f"IF(start_time - {reached} < {BURST_SECONDS}, 0, 1)"})
+    numbered = extend(opening, {"run": f"sum(opens) OVER ({in_order})"})
     extent = {"start_time": "min(start_time)", "end_time": "max(end_time)"}
-    sessions = aggregate(numbered, ["acct", "burst"], extent | {name: f"sum({name})" for name in FLOWS})
-    return sessions.where("sent_count + received_count >= 2").drop("burst")
+    return aggregate(numbered, ["acct", "run"], {**extent, **SUMMED_FLOWS, **also}).drop("run")
 
 
 def _entropy(share: str) -> str:

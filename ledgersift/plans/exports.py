@@ -82,7 +82,7 @@ def update_degree_sketches(transactions: DataFrame, output: str, tag: str) -> Ta
     """Merge transfers into the stored sketches of their accounts; the first call creates them."""
     table = Table(transactions.sparkSession, output, key=["acct"])
     added = sketches.degree_sketches(account_legs(transactions))
-    if table.history():
+    if table.exists():
         stored = table.read(lambda rows: rows.join(added, "acct", "left_semi"))
         added = sketches.merge_degree_sketches(stored.unionByName(added))
     table.upsert(added, tag)

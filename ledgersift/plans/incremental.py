@@ -16,7 +16,7 @@ from ledgersift.functions.formulas import aggregate, extend, named, only, or_zer
 from ledgersift.operators import daily
 from ledgersift.operators.assembly import attach_features
 from ledgersift.operators.labels import label_accounts
-from ledgersift.operators.legs import FLOWS, VALUED_COUNTS, account_days, account_legs
+from ledgersift.operators.legs import BOTH_DIRECTIONS, FLOWS, VALUED_COUNTS, account_days, account_legs
 from ledgersift.operators.normalize import Rates, convert_currency
 from ledgersift.plans.feature_tables import BASIC_FEATURES
 from ledgersift.sources.tables import Table
@@ -37,12 +37,20 @@ class IncrementalTable(ABC):
         return account_legs(convert_currency(transactions, self._rates))
 
     @abstractmethod
+    def _build(self, legs: DataFrame) -> None: ...
+
+    @abstractmethod
+    def _add(self, legs: DataFrame, tag: str) -> None: ...
+
     def build(self, transactions: DataFrame) -> None:
         """Create the table from a ledger, unless that has been done."""
+        if not self.table.exists():
+            self._build(self._legs(transactions))
 
-    @abstractmethod
     def add(self, transactions: DataFrame, tag: str) -> None:
         """Add transfers that are known to be new. A repeated call with one tag adds them once."""
+        if not self.table.has(tag):
+            self._add(self._legs(transactions), tag)
 
     def merge(self, feed: DataFrame) -> None:
         """Add the transfers of the messages whose `msg_id` has not been merged before.
@@ -80,7 +88,7 @@ class AccountTable(IncrementalTable):
     def __init__(self, spark: SparkSession, path: str, alerts: DataFrame, rates: Rates = None):
         super().__init__(spark, path, ["acct"], rates)
         self._partners = Table(spark, f"{path}/partners")
-        self._active_days = Table(spark, f"{path}/active_days")
+        self._active_days = Table(spark, f"{path}/active_days", cluster_by="txn_date")
         self._alerts = alerts
 
     def read(self, accounts: DataFrame | None = None) -> DataFrame:
@@ -88,17 +96,13 @@ class AccountTable(IncrementalTable):
         rows = self.table.read() if accounts is None else self.table.read_matching(accounts)
         return rows.select("acct", *BASIC_FEATURES, "is_alert", "merge_action")
 
-    def build(self, transactions: DataFrame) -> None:
-        legs = self._legs(transactions)
+    def _build(self, legs: DataFrame) -> None:
         self._partners.append(_distinct(legs, _PARTNER), _INITIAL)
         self._active_days.append(_distinct(legs, _ACTIVE_DAY), _INITIAL)
         counters = _counters(legs, self._partners.read(), self._active_days.read())
-        self._store(counters.withColumn("merge_action", F.lit(_UNCHANGED)), _INITIAL)
+        self.table.replace(self._finish(counters.withColumn("merge_action", F.lit(_UNCHANGED))), _INITIAL)
 
-    def add(self, transactions: DataFrame, tag: str) -> None:
-        if self.table.has(tag):
-            return
-        legs = self._legs(transactions)
+    def _add(self, legs: DataFrame, tag: str) -> None:
         new_partners = _extend_set(self._partners, _distinct(legs, _PARTNER), tag)
         new_days = _extend_set(self._active_days, _distinct(legs, _ACTIVE_DAY), tag)
         touched_days = self._active_days.read_matching(new_days.select("acct", "txn_date"))
@@ -109,19 +113,19 @@ class AccountTable(IncrementalTable):
             **{name: f"sum({name})" for name in _COUNTERS},
             "merge_action": f"IF({was_in_ledger}, 'updated', 'inserted')",
         }
-        self._store(per_account(stored.unionByName(changes, allowMissingColumns=True), merged), tag)
+        counters = per_account(stored.unionByName(changes, allowMissingColumns=True), merged)
+        self.table.upsert(self._finish(counters), tag)
 
-    def _store(self, counters: DataFrame, tag: str) -> None:
+    def _finish(self, counters: DataFrame) -> DataFrame:
         means = (or_zero(f"try_divide({side}_twd, {side}_valued)") for side in ("sent", "received"))
-        two_sided = "sent_count > 0 AND received_count > 0"
         derived = {
             "total_sent_twd": "sent_twd",
             "total_received_twd": "received_twd",
             "avg_txn_amount": f"({' + '.join(means)}) / 2",
-            "in_out_ratio": or_zero(only(two_sided, ratio("sent_twd", "received_twd"))),
+            "in_out_ratio": or_zero(only(BOTH_DIRECTIONS, ratio("sent_twd", "received_twd"))),
         }
         rows = counters.select("acct", *_COUNTERS, "merge_action", *named(derived))
-        self.table.upsert(label_accounts(rows, self._alerts), tag)
+        return label_accounts(rows, self._alerts)
 
 
 def _distinct(legs: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -176,15 +180,15 @@ class DailyTotalsTable(IncrementalTable):
         """The rows that merges have inserted or restated."""
         return self.read().where(F.col("merge_action") != _UNCHANGED)
 
-    def _days(self, transactions: DataFrame) -> DataFrame:
-        return account_days(self._legs(transactions)).select(*self.table.key, *named(_DAILY_FLOWS))
+    def _days(self, legs: DataFrame) -> DataFrame:
+        return account_days(legs).select(*self.table.key, *named(_DAILY_FLOWS))
 
-    def build(self, transactions: DataFrame) -> None:
+    def _build(self, legs: DataFrame) -> None:
         features = {**_DAILY_FEATURES, "merge_action": f"'{_UNCHANGED}'"}
-        self.table.upsert(extend(self._days(transactions), features), _INITIAL)
+        self.table.replace(extend(self._days(legs), features), _INITIAL)
 
-    def add(self, transactions: DataFrame, tag: str) -> None:
-        added = self._days(transactions)
+    def _add(self, legs: DataFrame, tag: str) -> None:
+        added = self._days(legs)
         stored = self.table.read_matching(added.select("acct"))
         merged = {
             **{name: f"sum({name})" for name in _DAILY_FLOWS},

@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from ledgersift.sources.folders import Folder
 
-# Upserts after which the table is rewritten whole, to keep reads short.
-COMPACT_AFTER = 24
+# This many upserts are compacted into one, as many of those into one again, and so on. Reads stay
+# short, and a row is rewritten a logarithmic number of times.
+COMPACT_EVERY = 8
 
 _MARKER = "_PUBLISHED"
 _SCHEMA = "_schema.json"
@@ -38,9 +39,10 @@ _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\0null\0"}, "p
 
 
 class Write(NamedTuple):
-    """One finished write. Its fields, joined by hyphens, are the name of its subfolder."""
+    """One finished write. It takes the place of all writes from number `since` up to itself."""
 
     number: str
+    since: str
     attempt: str
     mode: str
     file_format: str
@@ -51,27 +53,36 @@ class Table:
     """A folder of writes, read as one table.
 
     `key` names the columns that upserts match on. It need not be unique: an upsert replaces all rows
-    that have one of its keys. A `tag` identifies the input of a write, so that a retry can be skipped.
+    that have one of its keys. Files are sorted by `cluster_by`, so that filters on it skip most of them.
+    A `tag` identifies the input of a write, so that a retry can be skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), cluster_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.key = list(key)
+        self.cluster_by = cluster_by
 
     def history(self) -> list[Write]:
         """All finished writes, oldest first."""
-        return [Write(*name.split("-", 4)) for name in self.folder.subfolders_with(_MARKER)]
+        return [Write(*name.split("-", 5)) for name in self.folder.subfolders_with(_MARKER)]
 
     def current(self) -> list[Write]:
-        """The writes that make up the table now: the latest replacement and all that follow it."""
-        history = self.history()
-        start = max((i for i, write in enumerate(history) if write.mode == "replace"), default=0)
-        return history[start:]
+        """The writes that make up the table now."""
+        live: list[Write] = []
+        for write in reversed(self.history()):
+            if not live or write.number < live[-1].since:
+                live.append(write)
+        return live[::-1]
 
     def superseded(self) -> list[str]:
-        """Subfolders whose part files no new reader needs. Their marker files must be kept."""
-        return [self.location(write) for write in self.history()[: -len(self.current())]]
+        """Subfolders that neither a new reader nor a retry of the latest upsert needs."""
+        history = self.history()
+        needed = self.current() + [write for write in history if write.mode == "upsert"][-1:]
+        return [self.location(write) for write in history if write not in needed]
+
+    def exists(self) -> bool:
+        return bool(self.history())
 
     def has(self, tag: str) -> bool:
         return any(write.tag == tag for write in self.history())
@@ -85,7 +96,7 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str = "all", file_format: str = "parquet") -> None:
         """Make `rows` the whole table."""
-        self._write(rows, "replace", tag, file_format)
+        self._write(rows, "replace", tag, file_format, replaced=self.current())
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add `rows` to a table without a key, unless a write with this tag is there already."""
@@ -103,32 +114,34 @@ class Table:
             raise ValueError("An upsert needs a key.")
         if not self.has(tag):
             self._write(rows, "upsert", tag)
-        if len(self.current()) > COMPACT_AFTER:
-            self.replace(self.read(), tag="compacted")
+        mode, level = "upsert", 0
+        while len(alike := [write for write in self.current() if write.mode == mode]) >= COMPACT_EVERY:
+            level += 1
+            mode = f"level{level}"
+            newest = [write for write in self.current() if write >= alike[0]]
+            self._write(self._combine(newest), mode, "compacted", replaced=newest)
 
     def read(self, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table's rows. `select` picks keys before versions are compared, which saves work."""
+        """The table's rows.
+
+        `select` filters the writes before their versions of a key are compared, which saves work. If it
+        keeps a version of a key, it must keep the later ones too.
+        """
         writes = self.current()
         if not writes:
             raise FileNotFoundError(f"Nothing has been published at {self.folder.path}")
-        if len(writes) == 1 or writes[-1].mode == "append":
-            return select(self.read_writes(writes))
-        if not self.key:
-            raise ValueError(f"{self.folder.path} holds upserts; give its key to read it.")
-        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]+/[^/]+$", 1)
-        changes = select(self.read_writes(writes[1:]).withColumn("_write", number))
-        newest = F.max("_write").over(Window.partitionBy(*self.key))
-        latest = changes.withColumn("_newest", newest).where("_write = _newest")
-        base = self.read_writes(writes[:1])
-        untouched = select(base).join(changes, self.key, "left_anti")
-        return untouched.select(base.columns).union(latest.select(base.columns))
+        return self._combine(writes, select)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of `wanted`, whose columns are part of the key.
 
         Spark broadcasts `wanted` if it finds it small, and then the table is scanned but not shuffled.
         """
-        return self.read(lambda rows: rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+        in_range = F.lit(True)
+        if self.cluster_by in wanted.columns:
+            low, high = wanted.agg(F.min(self.cluster_by), F.max(self.cluster_by)).first()
+            in_range = F.col(self.cluster_by).between(low, high)
+        return self.read(lambda rows: rows.where(in_range).join(wanted.distinct(), wanted.columns, "left_semi"))
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that were written under a tag."""
@@ -145,13 +158,31 @@ class Table:
             **_READ_OPTIONS[last.file_format],
         )
 
-    def _write(self, rows: DataFrame, mode: str, tag: str, file_format: str = "parquet") -> None:
+    def _combine(
+        self, writes: Sequence[Write], select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        if len(writes) == 1 or writes[-1].mode == "append":
+            return select(self.read_writes(writes))
+        if not self.key:
+            raise ValueError(f"{self.folder.path} holds upserts; give its key to read it.")
+        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]+/[^/]+$", 1)
+        changes = select(self.read_writes(writes[1:]).withColumn("_write", number))
+        newest = F.max("_write").over(Window.partitionBy(*self.key))
+        latest = changes.withColumn("_newest", newest).where("_write = _newest")
+        base = self.read_writes(writes[:1])
+        untouched = select(base).join(changes, self.key, "left_anti")
+        return untouched.select(base.columns).union(latest.select(base.columns))
+
+    def _write(
+        self, rows: DataFrame, mode: str, tag: str, file_format: str = "parquet", replaced: Sequence[Write] = ()
+    ) -> None:
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"A tag may only hold letters, digits, '_', '.' and '-': {tag!r}")
-        history = self.history()
-        number = int(history[-1].number) + 1 if history else 1
-        write = Write(f"{number:08d}", uuid.uuid4().hex[:8], mode, file_format, tag)
+        number = f"{1 + max((int(write.number) for write in self.history()), default=0):08d}"
+        since = replaced[0].since if replaced else number
+        write = Write(number, since, uuid.uuid4().hex[:8], mode, file_format, tag)
         target = Folder(self.spark, self.location(write))
-        rows.write.save(target.path, format=file_format, **_WRITE_OPTIONS[file_format])
+        clustered = rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows
+        clustered.write.save(target.path, format=file_format, **_WRITE_OPTIONS[file_format])
         target.write_text(_SCHEMA, rows.schema.json())
         target.write_text(_MARKER, "")

@@ -79,9 +79,11 @@ def into_derived_table(
     """For results that a late row can merge, move or withdraw, and that therefore do not add up.
 
     The stream aggregates small cells that do add up. For each group with a changed cell, `derive`
-    works the result out again from the group's cells, and it replaces the group's earlier rows.
+    works the result out again from the group's cells, and it replaces the group's earlier rows. Where
+    groups are days, only the cells in the batch's range of days are read.
     """
-    cell_table = Table(cells.sparkSession, f"{output}/cells", cell_key)
+    cluster_by = "txn_date" if "txn_date" in group_key else None
+    cell_table = Table(cells.sparkSession, f"{output}/cells", cell_key, cluster_by)
     table = Table(cells.sparkSession, f"{output}/table", group_key)
 
     def store(batch: DataFrame, tag: str) -> None:

@@ -34,18 +34,28 @@ def test_stopped_write_leaves_the_earlier_table_and_foreign_files(spark, tmp_pat
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_upserts_replace_whole_keys_once_and_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER", 3)
+def test_upserts_replace_whole_keys_once(spark, tmp_path):
     table = Table(spark, str(tmp_path), key=["acct"])
     table.upsert(alert_list(spark, [("A", 1), ("A", 2), ("B", 1)]), "first")
     table.upsert(alert_list(spark, [("A", 3), ("C", 1)]), "second")
     table.upsert(alert_list(spark, [("C", 2), ("C", 3)]), "third")
+    table.upsert(alert_list(spark, [("A", 9)]), "first")
     assert_rows(table.read(), [("A", 3), ("B", 1), ("C", 2), ("C", 3)])
     assert_rows(table.read_matching(alert_list(spark, [("A", 0)]).select("acct")), [("A", 3)])
-    table.upsert(alert_list(spark, [("B", 4)]), "fourth")
-    table.upsert(alert_list(spark, [("A", 9)]), "first")
-    assert len(table.current()) == 1
-    assert_rows(table.read(), [("A", 3), ("B", 4), ("C", 2), ("C", 3)])
+
+
+def test_compaction_keeps_the_rows_and_never_rewrites_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    table = Table(spark, str(tmp_path), key=["acct"])
+    expected = {"base": 0, "k0": 0}
+    table.replace(alert_list(spark, expected.items()))
+    for number in range(1, 8):
+        change = {f"k{number % 5}": number}
+        expected |= change
+        table.upsert(alert_list(spark, change.items()), f"change-{number}")
+    assert [write.mode for write in table.current()] == ["replace", "level2", "level1", "upsert"]
+    assert len(table.superseded()) == len(table.history()) - 4
+    assert_rows(table.read(), expected.items())
 
 
 def test_appends_are_skipped_by_tag(spark, tmp_path):
