@@ -53,7 +53,7 @@ def named(formulas: Formulas) -> list[Column]:
 
 def aggregate(rows: DataFrame, keys: Sequence[str], formulas: Formulas) -> DataFrame:
     """One row per value of `keys`, with a column per aggregate formula."""
-    return rows.groupBy(*keys).agg(*named(formulas))
+    return rows.groupBy(*keys).agg(*named(formulas)) if formulas else rows.select(*keys).distinct()
 
 
 def per_account(rows: DataFrame, formulas: Formulas) -> DataFrame:

@@ -3,103 +3,139 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from itertools import count, islice
+import math
+from itertools import count
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.formulas import aggregate, extend, only
+from ledgersift.functions.formulas import aggregate, extend, only, sum_where
 from ledgersift.graph.structure import Adjacency, TransferGraph, undirected
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import Saved, advance, save
 
 log = logging.getLogger(__name__)
 
-
-def _weigh_moves(adjacency: Adjacency, nodes: DataFrame, size: int, ends: int, seed: int) -> Saved:
-    """For every node, what staying and what its best move are worth, and where it goes `next`.
-
-    Each community tosses a coin to either give or take nodes in this sweep, so that no node joins a
-    community whose members are leaving, and no two nodes swap places.
-    """
-    volumes = aggregate(nodes, ["community"], {"volume": "sum(degree)"})
-    members = lookup_join(nodes, volumes, ["community"], "inner", size)
-    option = ["id", "degree", "community", "volume"]
-    own = members.selectExpr(*option, "0L AS weight", "true AS is_own")
-    heard = adjacency.follow(members).selectExpr(
-        "neighbor", "neighbor_degree", "community", "volume", "weight", "false"
-    )
-    options = aggregate(own.union(heard), option, {"tie": "sum(weight)", "is_own": "bool_or(is_own)"})
-    judged = {
-        "worth": f"tie - degree * ((volume - IF(is_own, degree, 0)) / {ends})",
-        "takes": f"xxhash64(community, {seed}) > 0",
-    }
-    best = f"max({only('takes AND NOT is_own', 'struct(worth, community)')})"
-    choice = {
-        "community": f"max({only('is_own', 'community')})",
-        "staying": f"max({only('is_own', 'worth')})",
-        "ideal": "greatest(max(worth), 0)",
-        "gives": "bool_or(is_own AND NOT takes)",
-        "best": best,
-    }
-    move = """CASE
-        WHEN gives AND best.worth > greatest(staying, 0) THEN best.community
-        WHEN gives AND staying < 0 THEN IF(community = id, ~id, id)
-        ELSE community END"""
-    chosen = aggregate(extend(options, judged), ["id", "degree"], choice)
-    return save(extend(chosen, {"next": move}).drop("gives", "best"))
-
-
-def _group_nodes(links: Saved, ends: int, seeds: Iterator[int], sweeps: int, min_gain: float) -> Saved | None:
-    """Move one level's nodes between communities.
-
-    Returns the best grouping that was seen, or None if the nodes are as good as settled on their own.
-    """
-    degrees = save(aggregate(links.rows, ["id"], {"degree": "sum(weight)"}))
-    far_ends = degrees.rows.toDF("neighbor", "neighbor_degree")
-    between = lookup_join(links.rows.where("id <> neighbor"), far_ends, ["neighbor"], "inner", degrees.count)
-    nodes, seen = degrees.rows.selectExpr("*", "id AS community"), []
-    with Adjacency(between) as adjacency:
-        for seed in islice(seeds, sweeps + 1):
-            state = _weigh_moves(adjacency, nodes, degrees.count, ends, seed)
-            gained, promised = state.rows.selectExpr("sum(staying)", "2 * sum(ideal - staying)").first()
-            log.debug("%d nodes: gained %.4f, promised %.4f", degrees.count, gained / ends, promised / ends)
-            seen.append((gained, state))
-            if promised < min_gain * ends:
-                break
-            nodes = state.rows.selectExpr("id", "degree", "next AS community")
-    best = max(seen, key=itemgetter(0))[1] if len(seen) > 1 else None
-    for state in (degrees, *(state for _, state in seen if state is not best)):
-        state.discard()
-    return best
+# From about this modularity on, a split is commonly taken to show real structure.
+CLEAR_MODULARITY = 0.3
 
 
 def _relabelled(rows: DataFrame, grouping: Saved, *columns: str) -> DataFrame:
     """Replace the node in each of `columns` by its community."""
     result = rows
     for column in columns:
-        lookup = grouping.rows.selectExpr(f"id AS {column}", "community")
-        result = lookup_join(result, lookup, [column], "inner", grouping.count, rows)
-        result = result.drop(column).withColumnRenamed("community", column)
+        lookup = grouping.rows.selectExpr(f"id AS {column}", "community AS _replacement")
+        result = lookup_join(result, lookup, [column], "inner", grouping.count, measure_on=rows)
+        result = result.drop(column).withColumnRenamed("_replacement", column)
     return result
 
 
-def communities(tx: DataFrame, alerts: DataFrame, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
+def _contracted(links: DataFrame, grouping: Saved) -> DataFrame:
+    """The network of communities; the links inside one become its loop."""
+    merged = _relabelled(links, grouping, "id", "neighbor")
+    return aggregate(merged, ["id", "neighbor"], {"weight": "sum(weight)"})
+
+
+class _Louvain:
+    """The search on one network, whose `links` are given from both ends with a weight of 1."""
+
+    def __init__(self, links: Saved, sweeps: int, min_gain: float):
+        self._links, self._ends = links.rows, links.count
+        self._sweeps, self._min_gain = sweeps, min_gain
+        self._seeds = count()
+
+    def split(self) -> DataFrame:
+        """Each linked account's `id` and `community`."""
+        labels, modularity = self._links.selectExpr("id", "id AS community").distinct(), -math.inf
+        while self._ends and (grouping := self._regroup(self._links, labels)):
+            earlier = modularity
+            labels, modularity = self._merge_upwards(grouping)
+            log.info("Communities reached a modularity of %.3f", modularity)
+            if modularity >= CLEAR_MODULARITY or modularity - earlier < self._min_gain:
+                break
+        return labels
+
+    def _merge_upwards(self, grouping: Saved) -> tuple[DataFrame, float]:
+        """Group the communities in their turn, level by level. Returns the labels and their modularity."""
+        links = save(_contracted(self._links, grouping))
+        labels = grouping
+        while coarser := self._regroup(links.rows):
+            labels = advance(labels, _relabelled(labels.rows.select("id", "community"), coarser, "community"))
+            links = advance(links, _contracted(links.rows, coarser))
+            coarser.discard()
+        inner = sum_where("id = neighbor", "weight")
+        term = {"term": f"{inner} / {self._ends} - pow(sum(weight) / {self._ends}, 2)"}
+        (modularity,) = aggregate(links.rows, ["id"], term).selectExpr("sum(term)").first()
+        links.discard()
+        return labels.rows.select("id", "community"), modularity
+
+    def _regroup(self, links: DataFrame, start: DataFrame | None = None) -> Saved | None:
+        """Move nodes between communities, from `start` or else from one community each.
+
+        Returns the best grouping that was seen, or None if the start is as good as settled.
+        """
+        degrees = save(aggregate(links, ["id"], {"degree": "sum(weight)"}))
+        far_ends = degrees.rows.toDF("neighbor", "neighbor_degree")
+        between = lookup_join(links.where("id <> neighbor"), far_ends, ["neighbor"], "inner", degrees.count)
+        nodes = extend(degrees.rows, {"community": "id"}) if start is None else degrees.rows.join(start, "id")
+        seen = []
+        with Adjacency(between) as adjacency:
+            for _ in range(self._sweeps + 1):
+                state = save(self._moves(adjacency, nodes, degrees.count))
+                worth, promised = state.rows.selectExpr("sum(staying)", "2 * sum(ideal - staying)").first()
+                seen.append((worth, state))
+                if promised < self._min_gain * self._ends:
+                    break
+                nodes = state.rows.selectExpr("id", "degree", "next AS community")
+        best = max(seen, key=itemgetter(0))[1] if len(seen) > 1 else None
+        for state in (degrees, *(state for _, state in seen if state is not best)):
+            state.discard()
+        return best
+
+    def _moves(self, adjacency: Adjacency, nodes: DataFrame, size: int) -> DataFrame:
+        """For every node, what `staying` and its `ideal` move are worth, and where it goes `next`.
+
+        Each community tosses a coin to either give or take nodes in this sweep, so that no node joins
+        a community whose members are leaving, and no two nodes swap places.
+        """
+        volumes = aggregate(nodes, ["community"], {"volume": "sum(degree)"})
+        members = lookup_join(nodes, volumes, ["community"], "inner", size)
+        option = ["id", "degree", "community", "volume"]
+        own = members.selectExpr(*option, "0L AS weight", "true AS is_own")
+        heard = adjacency.follow(members).selectExpr(
+            "neighbor", "neighbor_degree", "community", "volume", "weight", "false"
+        )
+        options = aggregate(own.union(heard), option, {"tie": "sum(weight)", "is_own": "bool_or(is_own)"})
+        judged = {
+            "worth": f"tie - degree * ((volume - IF(is_own, degree, 0)) / {self._ends})",
+            "takes": f"xxhash64(community, {next(self._seeds)}) > 0",
+        }
+        choice = {
+            "community": f"max({only('is_own', 'community')})",
+            "staying": f"max({only('is_own', 'worth')})",
+            "ideal": "greatest(max(worth), 0)",
+            "gives": "bool_or(is_own AND NOT takes)",
+            "best": f"max({only('takes AND NOT is_own', 'struct(worth, community)')})",
+        }
+        # Being alone is worth 0. A node leaves the community that bears its number under the complement.
+        move = """CASE
+            WHEN gives AND best.worth > greatest(staying, 0) THEN best.community
+            WHEN gives AND staying < 0 THEN IF(community = id, ~id, id)
+            ELSE community END"""
+        chosen = aggregate(extend(options, judged), ["id", "degree"], choice)
+        return extend(chosen, {"next": move}).drop("gives", "best")
+
+
+def communities(tx: DataFrame, alerts: DataFrame, sweeps: int = 4, min_gain: float = 0.005) -> DataFrame:
     """Split the undirected network into communities, and count the alerted accounts in each.
 
     On each level nodes move for up to `sweeps` sweeps, and then every community becomes one node of
-    the next. It ends when all remaining moves together promise less than `min_gain` of modularity.
+    the next, until all remaining moves together promise less than `min_gain` of modularity. While the
+    split is weak but improving, the accounts are moved again from it and the levels are repeated.
     """
     graph = TransferGraph(tx)
-    links = save(undirected(graph.links()).selectExpr("*", "1L AS weight"))
-    ends = links.count
-    labels = save(links.rows.selectExpr("id", "id AS label").distinct())
-    seeds = count()
-    while ends and (grouping := _group_nodes(links, ends, seeds, sweeps, min_gain)):
-        labels = advance(labels, _relabelled(labels.rows, grouping, "label"))
-        merged = _relabelled(links.rows, grouping, "id", "neighbor")
-        links = advance(links, aggregate(merged, ["id", "neighbor"], {"weight": "sum(weight)"}))
-    members = graph.accounts.join(labels.rows, "id", "left").selectExpr("acct", "coalesce(label, id) AS label")
-    described = graph.describe_groups(members, alerts)
+    links = save(extend(undirected(graph.links()), {"weight": "1L"}))
+    members = graph.accounts.join(_Louvain(links, sweeps, min_gain).split(), "id", "left")
+    described = graph.describe_groups(members.selectExpr("acct", "coalesce(community, id) AS label"), alerts)
+    links.discard()
     return described.toDF("acct", "community_id", "community_size", "alerted_in_community")

@@ -13,6 +13,8 @@ from ledgersift.scaling.joins import lookup_join
 from ledgersift.scaling.ranking import ordered_ids
 from ledgersift.sources.scratch import save
 
+_MIN_LINKS_PER_TASK = 25_000
+
 
 class TransferGraph:
     """Numbers the ledger's accounts, so that iterations shuffle 8 bytes instead of a key of any length.
@@ -28,10 +30,7 @@ class TransferGraph:
 
     def links(self, measures: Formulas | None = None, where: str = "true") -> DataFrame:
         """A row per sender `id` and receiver `neighbor`, with aggregates over their transfers."""
-        ends = ["from_acct", "to_acct"]
-        transfers = self.transfers.where(where)
-        pairs = aggregate(transfers, ends, measures) if measures else transfers.select(ends).distinct()
-        return self.numbered(pairs)
+        return self.numbered(aggregate(self.transfers.where(where), ["from_acct", "to_acct"], measures or {}))
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Replace `from_acct` by `id` and `to_acct` by `neighbor` in rows made from the transfers."""
@@ -78,7 +77,7 @@ class Adjacency:
         self.links, self.size = self._saved.rows, self._saved.count
         self._hot = HotKeys.measure(self.links, ["id"])
         keys = self._hot.join_keys
-        partitions = settings.shuffle_partitions(links.sparkSession)
+        partitions = min(settings.shuffle_partitions(links.sparkSession), 1 + self.size // _MIN_LINKS_PER_TASK)
         placed = self._hot.scatter(self.links).repartition(partitions, *keys)
         self._placed = placed.sortWithinPartitions(*keys).persist()
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgersift.functions.currency_columns import currency_number, numbered_labels
 from ledgersift.functions.formulas import (

@@ -23,22 +23,18 @@ def feature_columns(table: DataFrame) -> Sequence[str]:
     return [name for name in table.columns if name not in _NOT_FEATURES]
 
 
-def summary_formulas(labelled: DataFrame) -> dict[str, str]:
-    """Shape and label balance of a labelled table, as aggregates over it."""
-    return {
-        "row_count": "count(*)",
-        "feature_count": f"{len(feature_columns(labelled))}L",
-        "positives": "count_if(is_alert = 1)",
-        "positive_rate": "avg(is_alert)",
-    }
-
-
 def label_summary(labelled: DataFrame, alerts: DataFrame | None = None) -> DataFrame:
     """One row with a table's shape and label balance.
 
     Given the alerts that labelled it, also `flagged_accounts`, whether or not they are in the table.
     """
-    summary = labelled.agg(*named(summary_formulas(labelled)))
+    shape = {
+        "row_count": "count(*)",
+        "feature_count": f"{len(feature_columns(labelled))}L",
+        "positives": "count_if(is_alert = 1)",
+        "positive_rate": "avg(is_alert)",
+    }
+    summary = aggregate(labelled, [], shape)
     if alerts is None:
         return summary
     return summary.withColumn("flagged_accounts", alerted_accounts(alerts).groupBy().count().scalar())

@@ -11,11 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.functions.formulas import named
 from ledgersift.operators.bounds import ledger_bounds, slice_as_of
 from ledgersift.operators.labels import label_mode, label_window
 from ledgersift.operators.normalize import prepare
-from ledgersift.operators.reports import label_summary, summary_formulas
+from ledgersift.operators.reports import label_summary
 from ledgersift.plans.feature_tables import (
     basic_account_features,
     daily_account_features,

@@ -40,5 +40,5 @@ def with_ledger_views(sql: str) -> str:
 
 def plain_sql(query: Query) -> str | None:
     """The query as one SQL statement over the input tables, if it has one."""
-    definition = files(query.__module__) / f"{query.__name__}.sql"
+    definition = files(import_module(query.__module__).__package__) / f"{query.__name__}.sql"
     return with_ledger_views(definition.read_text(encoding="utf-8")) if definition.is_file() else None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.functions.formulas import extend, named, per_account
+from ledgersift.functions.formulas import named, per_account
 from ledgersift.operators import currency, forwarding, indicators, labels, network, timing, volume
 from ledgersift.operators.assembly import attach_features, clean_features
 from ledgersift.operators.bounds import ledger_bounds, slice_as_of, slice_recent

@@ -199,3 +199,12 @@ def test_communities_are_connected_and_modular(spark, net):
         assert tuple(row) == net.describe(acct, members[row.community_id])
     assert all(group <= distances(net.neighbors, name).keys() for name, group in members.items())
     assert modularity(net, {acct: row.community_id for acct, row in rows.items()}) >= 0.3
+
+
+def test_weak_structure_is_still_found(spark, tmp_path):
+    rng = random.Random(2)
+    pairs = itertools.combinations(range(600), 2)
+    halves = [transfer(f"{a}", f"{b}") for a, b in pairs if rng.random() < (0.082 if a % 2 == b % 2 else 0.018)]
+    net = Network(write_dataset(tmp_path, transfers=halves))
+    found = {row.acct: row.community_id for row in graphs.account_communities(spark, net.folder).collect()}
+    assert modularity(net, found) >= 0.85 * modularity(net, {acct: int(acct) % 2 for acct in net.accounts})
