@@ -36,10 +36,14 @@ def real_number(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def text(value: str) -> str:
+    """A STRING literal. Text that would need escaping is spelt in hexadecimal instead."""
+    return f"'{value}'" if value.isidentifier() else f"string(X'{value.encode().hex()}')"
+
+
 def text_array(values: Iterable[str]) -> str:
-    """An ARRAY<STRING> literal. Text that would need escaping is spelt in hexadecimal instead."""
-    literals = (f"'{text}'" if text.isidentifier() else f"string(X'{text.encode().hex()}')" for text in values)
-    return f"CAST(array({', '.join(literals)}) AS ARRAY<STRING>)"
+    """An ARRAY<STRING> literal, which may be empty."""
+    return f"CAST(array({', '.join(map(text, values))}) AS ARRAY<STRING>)"
 
 
 def _aliased(formulas: Formulas) -> list[str]:

@@ -106,7 +106,7 @@ class _Louvain:
             "neighbor", "neighbor_degree", "community", "volume", "weight", "false"
         )
         options = aggregate(own.union(heard), option, {"tie": "sum(weight)", "is_own": "bool_or(is_own)"})
-        judged = {
+        valued = {
             "worth": f"tie - degree * ((volume - IF(is_own, degree, 0)) / {self._ends})",
             "takes": f"xxhash64(community, {next(self._seeds)}) > 0",
         }
@@ -122,7 +122,7 @@ class _Louvain:
             WHEN gives AND best.worth > greatest(staying, 0) THEN best.community
             WHEN gives AND staying < 0 THEN IF(community = id, ~id, id)
             ELSE community END"""
-        chosen = aggregate(extend(options, judged), ["id", "degree"], choice)
+        chosen = aggregate(extend(options, valued), ["id", "degree"], choice)
         return extend(chosen, {"next": move}).drop("gives", "best")
 
 

@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgersift import settings
-from ledgersift.functions.formulas import aggregate, extend
+from ledgersift.functions.formulas import aggregate, extend, rewrite
 from ledgersift.graph.structure import Adjacency, TransferGraph, undirected
 from ledgersift.scaling.hot_keys import HotKeys, per_key
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import advance, save
 
 # On a small network a sweep costs less than saving its result, so several are chained.
-_EXTRA_SWEEPS = 3
+_CHAINED_SWEEPS = 4
 # Once fewer than one account in this many still changes, only their neighbors are looked at again.
 _FEW_CHANGES = 20
 
@@ -40,6 +40,27 @@ def _heard_by_affected(adjacency: Adjacency, bounds: DataFrame) -> DataFrame:
     return lookup_join(heard, affected.rows, ["neighbor"], "left_semi", affected.count, adjacency.links)
 
 
+def _settle(adjacency: Adjacency, degrees: DataFrame, accounts: int) -> DataFrame:
+    """Lower each account's `core` from its degree until none falls."""
+    hubs = HotKeys.measure(adjacency.links, ["neighbor"])
+    sweep = partial(per_key, keys=["neighbor"], compute=_h_index, hot=hubs)
+    is_small = not hubs.pieces and adjacency.size <= settings.broadcast_rows(degrees.sparkSession)
+    state, changes = save(extend(degrees, {"core": "neighbor_count"})), accounts
+    while changes:
+        if is_small:
+            bounds = state.rows
+            for _ in range(_CHAINED_SWEEPS):
+                bounds = sweep(adjacency.follow(bounds))
+        elif changes * _FEW_CHANGES < accounts:
+            bounds = sweep(_heard_by_affected(adjacency, state.rows))
+        else:
+            bounds = sweep(adjacency.follow(state.rows))
+        before = state.rows.selectExpr("id", "neighbor_count", "core AS was")
+        state = advance(state, rewrite(before.join(bounds, "id", "left"), {"core": "coalesce(core, was)"}))
+        changes = state.rows.where("core < was").count()
+    return state.rows
+
+
 def core_numbers(tx: DataFrame) -> DataFrame:
     """Each account's neighbors, and the largest k for which it lies in the undirected k-core.
 
@@ -48,19 +69,6 @@ def core_numbers(tx: DataFrame) -> DataFrame:
     """
     graph = TransferGraph(tx)
     with Adjacency(undirected(graph.links())) as adjacency:
-        degrees = aggregate(adjacency.links, ["id"], {"neighbor_count": "count(*)", "core": "count(*)"})
-        state, changes = save(degrees), graph.size
-        hubs = HotKeys.measure(adjacency.links, ["neighbor"])
-        sweep = partial(per_key, keys=["neighbor"], compute=_h_index, hot=hubs)
-        is_large = bool(hubs.pieces) or adjacency.size > settings.broadcast_rows(tx.sparkSession)
-        while changes:
-            is_settling = is_large and changes * _FEW_CHANGES < graph.size
-            bounds = sweep(_heard_by_affected(adjacency, state.rows) if is_settling else adjacency.follow(state.rows))
-            for _ in range(0 if is_large else _EXTRA_SWEEPS):
-                bounds = sweep(adjacency.follow(bounds))
-            before = state.rows.selectExpr("id", "neighbor_count", "core AS was")
-            after = before.join(bounds, "id", "left").selectExpr(*before.columns, "coalesce(core, was) AS core")
-            state = advance(state, after)
-            changes = state.rows.where("core < was").count()
-    cores = graph.accounts.join(state.rows, "id", "left")
+        degrees = aggregate(adjacency.links, ["id"], {"neighbor_count": "count(*)"})
+        cores = graph.accounts.join(_settle(adjacency, degrees, graph.size), "id", "left")
     return cores.selectExpr("acct", "neighbor_count", "int(core) AS core_number").fillna(0)

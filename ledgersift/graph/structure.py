@@ -77,7 +77,8 @@ class Adjacency:
         self.links, self.size = self._saved.rows, self._saved.count
         self._hot = HotKeys.measure(self.links, ["id"])
         keys = self._hot.join_keys
-        partitions = min(settings.shuffle_partitions(links.sparkSession), 1 + self.size // _MIN_LINKS_PER_TASK)
+        worthwhile = 1 + self.size // _MIN_LINKS_PER_TASK
+        partitions = min(worthwhile, settings.shuffle_partitions(links.sparkSession))
         placed = self._hot.scatter(self.links).repartition(partitions, *keys)
         self._placed = placed.sortWithinPartitions(*keys).persist()
 

@@ -46,7 +46,7 @@ def _layouts(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def parse_extracts(
     lines: DataFrame, columns: Mapping[str, str], checks: Mapping[str, str]
 ) -> DataFrame:
-    """Judge every line after a header.
+    """Check every line after a header.
 
     An accepted line has its typed `columns`; a rejected one has its `reason` and `raw_line` instead.
     Nothing is trimmed, empty fields are null, and columns that were not asked for are ignored.
@@ -65,12 +65,12 @@ def parse_extracts(
 
 
 def parse_transfer_extracts(lines: DataFrame) -> DataFrame:
-    """Judge ledger lines. Missing accounts, odd flags and unknown currencies reject nothing."""
+    """Check ledger lines. Missing accounts, odd flags and unknown currencies reject nothing."""
     return parse_extracts(lines, schemas.TRANSFERS, TRANSFER_CHECKS)
 
 
 def parse_alert_extracts(lines: DataFrame) -> DataFrame:
-    """Judge the lines of alert lists."""
+    """Check the lines of alert lists."""
     return parse_extracts(lines, schemas.ALERTS, ALERT_CHECKS)
 
 

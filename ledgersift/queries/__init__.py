@@ -23,10 +23,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def catalog() -> dict[str, Query]:
     """Every query by name: the public functions of this package's subpackages."""
-    areas = (import_module(area.name) for area in pkgutil.iter_modules(__path__, f"{__name__}.") if area.ispkg)
+    areas = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.") if module.ispkg]
     return {
         name: function
-        for area in areas
+        for area in map(import_module, areas)
         for name, function in inspect.getmembers(area, inspect.isfunction)
         if function.__module__ == area.__name__ and not name.startswith("_")
     }

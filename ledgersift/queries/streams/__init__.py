@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.queries.inputs import QueryInputs
-from ledgersift.streaming import features, feed
+from ledgersift.streaming import bursts, features, feed
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_fan_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's runs of transfers that are under an hour apart."""
     data = QueryInputs(spark, data_dir)
-    return features.burst_sessions(data.stream("transfers"), data.output(), data.rates).catch_up()
+    return bursts.burst_sessions(data.stream("transfers"), data.output(), data.rates).catch_up()
 
 
 def stream_fast_forwards(spark: SparkSession, data_dir: str) -> DataFrame:

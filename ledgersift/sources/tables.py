@@ -57,7 +57,9 @@ class Table:
     A `tag` identifies the input of a write, so that a retry can be skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), cluster_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), cluster_by: str | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.key = list(key)
@@ -141,7 +143,8 @@ class Table:
         if self.cluster_by in wanted.columns:
             low, high = wanted.agg(F.min(self.cluster_by), F.max(self.cluster_by)).first()
             in_range = F.col(self.cluster_by).between(low, high)
-        return self.read(lambda rows: rows.where(in_range).join(wanted.distinct(), wanted.columns, "left_semi"))
+        keys = wanted.distinct()
+        return self.read(lambda rows: rows.where(in_range).join(keys, keys.columns, "left_semi"))
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that were written under a tag."""
@@ -174,7 +177,12 @@ class Table:
         return untouched.select(base.columns).union(latest.select(base.columns))
 
     def _write(
-        self, rows: DataFrame, mode: str, tag: str, file_format: str = "parquet", replaced: Sequence[Write] = ()
+        self,
+        rows: DataFrame,
+        mode: str,
+        tag: str,
+        file_format: str = "parquet",
+        replaced: Sequence[Write] = (),
     ) -> None:
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"A tag may only hold letters, digits, '_', '.' and '-': {tag!r}")

@@ -5,14 +5,11 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgersift.functions.formulas import aggregate, extend, named, only, or_zero, per_account, whole_number
-from ledgersift.operators import forwarding, timing
+from ledgersift.functions.formulas import aggregate, extend, or_zero, per_account
+from ledgersift.operators import forwarding
 from ledgersift.operators.legs import FLOWS, account_legs, between_accounts
 from ledgersift.operators.normalize import Rates, prepare
-from ledgersift.sources.scratch import save
-from ledgersift.sources.tables import Table
 from ledgersift.streaming.runtime import StreamJob, into_derived_table, into_table, thin_copies
 
 
@@ -65,35 +62,6 @@ def fan_in_windows(
     return into_table(windows.where(f"sender_count >= {min_senders}"), output, key)
 
 
-def burst_sessions(transfers: DataFrame, output: str, rates: Rates = None) -> StreamJob:
-    """Each account's runs of two or more transfers under an hour apart; a late row can join two.
-
-    Spark's session windows would need a watermark and would sort a hub's rows in one task. Instead each
-    batch is reduced to hours and chained with the stored runs that end late enough to reach it. Single
-    transfers are stored too, and a run that a longer one absorbs is overwritten by a row without flows.
-    """
-    table = Table(transfers.sparkSession, f"{output}/table", ["acct", "start_time"], cluster_by="end_time")
-
-    def store(batch: DataFrame, tag: str) -> None:
-        added = save(timing.hourly_runs(batch))
-        runs = extend(added.rows, {"is_new": "true"})
-        if table.exists():
-            earliest = whole_number(added.rows.selectExpr("min(start_time)").first()[0])
-            in_reach = f"end_time > {earliest} - {timing.BURST_SECONDS}"
-            accounts = added.rows.select("acct").distinct()
-            stored = table.read(lambda rows: rows.where(in_reach).join(accounts, "acct", "left_semi"))
-            runs = runs.unionByName(extend(stored.dropna(subset=["sent_count"]), {"is_new": "false"}))
-        origins = {"is_new": "bool_or(is_new)", "old_starts": "collect_list(IF(is_new, NULL, start_time))"}
-        changed = timing.chain_runs(runs, origins).where("is_new")
-        versions = extend(changed, {"stored_start": "explode(array_union(array(start_time), old_starts))"})
-        flows = named({name: only("stored_start = start_time", name) for name in FLOWS})
-        table.upsert(versions.select("acct", F.col("stored_start").alias("start_time"), "end_time", *flows), tag)
-        added.discard()
-
-    legs = account_legs(prepare(transfers, rates)).select("acct", "is_sent", "txn_timestamp", "txn_amt_twd")
-    return StreamJob(legs, output, store, lambda: table.read().where("sent_count + received_count >= 2"))
-
-
 def fast_forwards(transfers: DataFrame, output: str) -> StreamJob:
     """Same-day forwarding per account and day; a receipt that arrives after its send still pairs."""
     second = ["acct", "txn_date", "txn_timestamp"]

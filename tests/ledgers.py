@@ -85,6 +85,9 @@ def _odd_transfers(rng: random.Random, accounts: list[str], days: Sequence[int],
     def account() -> str | None:
         return rng.choices(["hub", None, rng.choice(accounts)], [33, 3, 64])[0]
 
+    edge_seconds = [0, 1, 3599, 3600, 7200, 21_599, 21_600, 86_399]
+    edge_amounts = [None, 0.0, -20.0, 1000.0, 1000.0, 4000.0, 0.005]
+    currencies = ["TWD", "USD", "usd", "JPY", "X.`Y' Z", "type", None]
     rows = []
     while len(rows) < count:
         sender = account()
@@ -92,9 +95,9 @@ def _odd_transfers(rng: random.Random, accounts: list[str], days: Sequence[int],
             sender,
             sender if rng.random() < 0.04 else account(),
             day=rng.choice(days),
-            clock=clock_at(rng.choice([0, 1, 3599, 3600, 7200, 21_599, 21_600, 86_399, rng.randrange(86_400)])),
-            amount=rng.choice([None, 0.0, -20.0, 1000.0, 1000.0, 4000.0, 0.005, round(rng.lognormvariate(7, 3), 2)]),
-            currency=rng.choices(["TWD", "USD", "usd", "JPY", "X.`Y' Z", "type", None], [20, 3, 1, 2, 1, 1, 2])[0],
+            clock=clock_at(rng.choice([*edge_seconds, rng.randrange(86_400)])),
+            amount=rng.choice([*edge_amounts, round(rng.lognormvariate(7, 3), 2)]),
+            currency=rng.choices(currencies, [20, 3, 1, 2, 1, 1, 2])[0],
             flag=rng.choices(["N", "Y", "UNK", "y", "Y ", None], [20, 1, 3, 1, 1, 1])[0],
             channel=rng.choice(["01", "03", "3", "UNK", "999999999"]),
         )

@@ -59,7 +59,7 @@ def test_active_accounts(spark, folder):
 
 def test_amount_quantiles(spark, folder):
     rows = by_key(estimates.approx_amount_quantiles(spark, folder), "channel_code")
-    exact = exactly(folder, "SELECT channel, list(amt ORDER BY amt) FROM tx WHERE amt IS NOT NULL GROUP BY ALL")
+    exact = exactly(folder, "SELECT channel, list(amt ORDER BY amt) FROM tx WHERE amt IS NOT NULL GROUP BY 1")
     assert {code: row.amount_count for code, row in rows.items()} == {code: len(all_) for code, all_ in exact}
     for channel, amounts in exact:
         for value, share in zip(rows[channel][2:], (0.5, 0.9, 0.99, 0.999), strict=True):
@@ -77,6 +77,7 @@ def test_gap_quantiles(spark, folder):
 
 
 def test_hubs_are_found_with_exact_counts(spark, folder):
-    exact = """SELECT if(sent, 'sent', 'received'), acct, count(*) AS n, sum(n) OVER (PARTITION BY sent) AS total
+    exact = """SELECT if(sent, 'sent', 'received'), acct, count(*) AS n,
+        sum(n) OVER (PARTITION BY sent) AS total
         FROM legs GROUP BY sent, acct QUALIFY 500 * n >= total"""
     assert_rows(estimates.approx_hub_accounts(spark, folder), exactly(folder, exact))

@@ -49,7 +49,8 @@ PATTERNS = {
 
 
 def lines_of(spark, files):
-    rows = [(file_id, n, line) for file_id, file in files.items() for n, line in enumerate(file, 1) if line is not None]
+    numbered = ((file_id, n, line) for file_id, file in files.items() for n, line in enumerate(file, 1))
+    rows = [row for row in numbered if None not in row]
     return spark.createDataFrame(arrow_table(schemas.EXTRACT_LINES, rows))
 
 
@@ -61,8 +62,8 @@ def parse_in_python(lines, columns):
         header = headers.get(file_id, [])
         try:
             record = dict(zip(header, next(csv.reader([line], strict=True)), strict=True))
-            checks = ((name, *PATTERNS[name]) for name in columns if name in PATTERNS)
-            faults = [reason for name, reason, form in checks if not re.fullmatch(form, record.get(name, ""), re.A)]
+            checks = ((record.get(name, ""), *PATTERNS[name]) for name in columns if name in PATTERNS)
+            faults = [reason for value, reason, form in checks if not re.fullmatch(form, value, re.ASCII)]
         except (ValueError, csv.Error):
             faults = ["malformed"]
         if any(header.count(name) != 1 for name in columns):
@@ -90,7 +91,8 @@ def test_sample_alert_lists_agree_with_the_csv_module(spark, medium_dir):
 
 
 def test_each_line_gets_the_first_reason_that_applies(spark, large_plans):
-    bad_headers = [None, HEADER.replace("txn_date", "TXN_DATE"), HEADER.replace("memo", "to_acct"), HEADER + '"']
+    misspelt, doubled = HEADER.replace("txn_date", "TXN_DATE"), HEADER.replace("memo", "to_acct")
+    bad_headers = [None, misspelt, doubled, HEADER + '"']
     files = {0: [HEADER, *VERDICTS], **{n: [header, GOOD] for n, header in enumerate(bad_headers, 1)}}
     parsed = by_key(parse_transfer_extracts(lines_of(spark, files)), "file_id", "line_no")
     assert [parsed[0, n].reason for n in range(2, len(VERDICTS) + 2)] == list(VERDICTS.values())
@@ -116,4 +118,5 @@ def test_merging_alert_lists_again_changes_nothing(spark, tmp_path):
     for _ in range(2):
         merged = ingest.merge_alert_extracts(lines, alerts, str(tmp_path))
         assert_rows(merged.read(), [("A", 7, 2, False), ("A", 8, 1, True), ("C", 1, 0, False)])
-    assert_rows(Table(spark, f"{tmp_path}/quarantine").read().select("reason"), [("bad_account",), ("bad_date",)])
+    quarantine = Table(spark, f"{tmp_path}/quarantine").read()
+    assert_rows(quarantine.select("reason"), [("bad_account",), ("bad_date",)])

@@ -52,13 +52,14 @@ def distances(links, start):
 def shapes_dir(tmp_path_factory):
     """Circles in a row, a clique, a ring with common recipients, a hub, odd keys and lone accounts."""
     rng = random.Random(3)
-    links = [("loop", "loop"), ("orphan", None), (None, None), ("c0.0", "c1.0"), ("c1.1", "c2.2"), ("c2.0", "k0")]
+    links = [("loop", "loop"), ("orphan", None), (None, None)]
+    links += [("c0.0", "c1.0"), ("c1.1", "c2.2"), ("c2.0", "k0")]
     for circle, size in enumerate((2, 3, 5, 4)):
         links += [(f"c{circle}.{seat}", f"c{circle}.{(seat + 1) % size}") for seat in range(size)]
     links += itertools.permutations([f"k{number}" for number in range(5)], 2)
-    links += [(f"ring{member}", rng.choice(ODD_KEYS)) for member in range(6) for _ in range(5 + 2 * member)]
-    accounts = sorted({acct for link in links for acct in link if acct is not None and acct[:1] not in "cklo"})
-    links += [(acct, "hub") for acct in accounts] + [("hub", acct) for acct in accounts[::2]]
+    ring = [(f"ring{member}", rng.choice(ODD_KEYS)) for member in range(6) for _ in range(5 + 2 * member)]
+    accounts = sorted({acct for link in ring for acct in link})
+    links += ring + [(acct, "hub") for acct in accounts] + [("hub", acct) for acct in accounts[::2]]
     rows = [
         transfer(
             *link,
@@ -135,10 +136,10 @@ def test_long_circle_takes_few_steps(spark, tmp_path, monkeypatch, query):
 
 def test_hops(spark, net):
     reach = {source: distances(net.pays, source) for source in net.alerted}
-    expected = [
-        (acct, *min(((hops[acct], source) for source, hops in reach.items() if acct in hops), default=(None, None)))
-        for acct in net.accounts
-    ]
+    expected = []
+    for acct in net.accounts:
+        ways = [(hops[acct], source) for source, hops in reach.items() if acct in hops]
+        expected.append((acct, *min(ways, default=(None, None))))
     assert_rows(graphs.hops_from_alerted(spark, net.folder), expected)
 
 
@@ -148,8 +149,9 @@ def test_traced_funds(spark, net):
     for time, sender, receiver, day in sorted((timestamp_of(row), *row[:2], row[4]) for row in net.transfers):
         if day >= first_alert.get(sender, day + 1) or reached.get(sender, (time,))[0] < time:
             reached.setdefault(receiver, (time, sender))
-    assert reached
-    assert_rows(graphs.trace_alerted_funds(spark, net.folder), [(acct, *way) for acct, way in reached.items()])
+    expected = [(acct, *way) for acct, way in reached.items()]
+    assert expected
+    assert_rows(graphs.trace_alerted_funds(spark, net.folder), expected)
 
 
 def test_core_numbers(spark, net):
@@ -204,7 +206,8 @@ def test_communities_are_connected_and_modular(spark, net):
 def test_weak_structure_is_still_found(spark, tmp_path):
     rng = random.Random(2)
     pairs = itertools.combinations(range(600), 2)
-    halves = [transfer(f"{a}", f"{b}") for a, b in pairs if rng.random() < (0.082 if a % 2 == b % 2 else 0.018)]
+    chance = {True: 0.082, False: 0.018}
+    halves = [transfer(str(a), str(b)) for a, b in pairs if rng.random() < chance[a % 2 == b % 2]]
     net = Network(write_dataset(tmp_path, transfers=halves))
     found = {row.acct: row.community_id for row in graphs.account_communities(spark, net.folder).collect()}
     assert modularity(net, found) >= 0.85 * modularity(net, {acct: int(acct) % 2 for acct in net.accounts})

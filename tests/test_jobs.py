@@ -39,7 +39,8 @@ def csv_inputs(folder, transfers=HAND_TRANSFERS, alerts=HAND_ALERTS):
 
 
 def run_command(capsys, command, inputs, output, *options):
-    cli.main([command, "--transactions", inputs.transactions, "--alerts", inputs.alerts, "--output", str(output), *options])
+    paths = ["--transactions", inputs.transactions, "--alerts", inputs.alerts, "--output", str(output)]
+    cli.main([command, *paths, *options])
     return capsys.readouterr().out.splitlines()
 
 
@@ -90,7 +91,7 @@ def test_full_command_reports_on_a_cutoff(spark, tmp_path, capsys):
 
 
 def test_query_and_list_commands(spark, small_dir, tmp_path, capsys):
-    cli.main(["query", "ledger_input_profile", "--data", small_dir, "--output", str(tmp_path), "--format", "csv"])
+    cli.main(["query", "ledger_input_profile", f"--data={small_dir}", f"--output={tmp_path}", "--format=csv"])
     (profile,) = read_csv_output(capsys.readouterr().out.strip())
     assert int(profile["transfer_count"]) == Dataset(spark, small_dir).transfers.count()
     cli.main(["list"])
@@ -134,7 +135,8 @@ def test_stopped_run_resumes_and_changed_inputs_rebuild(spark, tmp_path, stop_be
 
 def test_export_files_are_in_time_order_by_name(spark, odd_dir, tmp_path):
     transfers = Dataset(spark, odd_dir).transfers
-    files = sorted(Path(exports.export_chronologically(transfers, str(tmp_path)).latest_location()).glob("part-*"))
+    export = exports.export_chronologically(transfers, str(tmp_path))
+    files = sorted(Path(export.latest_location()).glob("part-*"))
     times = [(row["txn_date"], row["txn_time"]) for file in files for row in pq.read_table(file).to_pylist()]
     assert len(files) > 1
     assert len(times) == transfers.count()
@@ -151,7 +153,8 @@ def test_rerunning_a_cutoff_replaces_only_its_snapshot(spark, tmp_path):
 
 
 def test_wide_currency_counts_cover_every_account(spark, tmp_path):
-    rows = [transfer("A", "B", 1, currency="USD"), transfer("A", "A", 9), transfer("C", None, 9, currency=None)]
+    rows = [transfer("A", "B", 1, currency="USD"), transfer("A", "A", 9)]
+    rows.append(transfer("C", None, 9, currency=None))
     exports.export_currency_counts(ledger(spark, rows), str(tmp_path))
     wide = Table(spark, str(tmp_path)).read()
     assert wide.columns[1:5] == [

@@ -57,8 +57,7 @@ def test_account_operator_gives_its_columns_of_the_full_table(legs, full_rows, n
 
 
 def test_indicators_compose_over_attached_features(spark, legs, full_rows):
-    skipped = ("amount_stats", "night_activity", "weekend_activity", "currency_counts", "timeline_gaps", "bursts")
-    parts = [operator(legs) for name, operator in ACCOUNT_OPERATORS.items() if name not in skipped]
+    parts = [operator(legs) for operator in ACCOUNT_OPERATORS.values()]
     features = (
         attach_features(account_universe(ledger(spark, HAND_TRANSFERS)), *parts)
         .transform(indicators.activity_intensity)

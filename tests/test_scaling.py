@@ -66,13 +66,11 @@ def test_tiled_join_equals_a_plain_join(spark, large_plans):
 @pytest.mark.parametrize("method", ["before", "through", "overall"])
 def test_blockwise_scan_equals_plain_windows(spark, large_plans, method):
     position = "id" if method == "before" else "id div 9"
-    rows = spark.range(200).selectExpr(
-        "id % 2 AS key", "id div 36 AS block", f"{position} AS position", "IF(id < 50, NULL, id * 7 % 13) AS value"
-    )
+    value = "IF(id < 50, NULL, id * 7 % 13) AS value"
+    rows = spark.range(200).selectExpr("id % 2 AS key", "id div 36 AS block", f"{position} AS place", value)
     measures = {function: (function, "value") for function in ("sum", "min", "max")}
-    plain, blockwise = (
-        getattr(scan(["key"], "block", "position"), method)(rows, **measures) for scan in (Scan, BlockwiseScan)
-    )
+    scans = (kind(["key"], "block", "place") for kind in (Scan, BlockwiseScan))
+    plain, blockwise = (getattr(scan, method)(rows, **measures) for scan in scans)
     assert_rows(blockwise.select(plain.columns), rows_of(plain))
 
 

@@ -11,7 +11,7 @@ from ledgersift.plans.feature_tables import count_features
 from ledgersift.queries import streams
 from ledgersift.sources.dataset import TABLES, Dataset
 from ledgersift.sources.files import read_stream
-from ledgersift.streaming import features, feed
+from ledgersift.streaming import bursts, features, feed
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.ledgers import arrow_table, read_rows, transfer
 
@@ -36,10 +36,13 @@ JOBS = {
     ),
     streams.stream_burst_sessions: (
         "transfers",
-        lambda rows, data, out: features.burst_sessions(rows, out, data.rates),
+        lambda rows, data, out: bursts.burst_sessions(rows, out, data.rates),
     ),
     streams.stream_fast_forwards: ("transfers", lambda rows, data, out: features.fast_forwards(rows, out)),
-    streams.stream_new_currency_use: ("transfers", lambda rows, data, out: features.new_currency_use(rows, out)),
+    streams.stream_new_currency_use: (
+        "transfers",
+        lambda rows, data, out: features.new_currency_use(rows, out),
+    ),
 }
 
 
@@ -71,7 +74,10 @@ def test_result_survives_batching_and_a_crash(spark, odd_dir, tmp_path, stop_bef
     table, job = JOBS[query]
     inbox, data = Inbox(spark, tmp_path, table), Dataset(spark, odd_dir)
     result = run_with_a_crash(
-        inbox, read_rows(odd_dir, table), lambda: job(inbox.stream, data, str(tmp_path)), stop_before_publishing
+        inbox,
+        read_rows(odd_dir, table),
+        lambda: job(inbox.stream, data, str(tmp_path)),
+        stop_before_publishing,
     )
     assert_matches_sql(spark, odd_dir, query, result)
 
@@ -90,7 +96,8 @@ def test_risk_scores_equal_batch_scores(spark, odd_dir, tmp_path, stop_before_pu
         dict(rows_of(count_features(rows).select("acct", model.score)))
         for rows in (data.transfers, data.transfers.union(added))
     )
-    assert_rows(result, [(acct, before.get(acct), after[acct]) for (acct,) in rows_of(account_universe(added))])
+    in_feed = rows_of(account_universe(added))
+    assert_rows(result, [(acct, before.get(acct), after[acct]) for (acct,) in in_feed])
     assert "new1" not in before
 
 
@@ -111,8 +118,9 @@ def test_batch_that_was_published_but_not_committed_is_stored_once(spark, tmp_pa
 
 def test_late_row_joins_two_bursts(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "transfers")
-    job = features.burst_sessions(inbox.stream, str(tmp_path))
-    inbox.deliver([transfer("A", None, 0, clock) for clock in ("00:00:00", "00:59:59", "01:59:59", "02:00:00")])
+    job = bursts.burst_sessions(inbox.stream, str(tmp_path))
+    clocks = ("00:00:00", "00:59:59", "01:59:59", "02:00:00")
+    inbox.deliver([transfer("A", None, 0, clock) for clock in clocks])
     assert_rows(job.catch_up().select("start_time", "end_time"), [(0, 3599), (7199, 7200)])
     inbox.deliver([transfer(None, "A", 0, "01:00:00")])
     assert_rows(job.catch_up(), [("A", 0, 7200, 4, 1, 400.0, 100.0)])
