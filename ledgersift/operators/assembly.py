@@ -22,6 +22,11 @@ def attach_features(accounts: DataFrame, *parts: DataFrame) -> DataFrame:
     return reduce(lambda table, part: table.join(part, "acct", "left"), parts, accounts)
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, by column name; null where a table lacks a column."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def clean_features(features: DataFrame) -> DataFrame:
     """Turn missing and infinite numbers into 0. Call it last: it changes ratios formed after it."""
     return features.selectExpr(

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from ledgersift.functions.currency_columns import currency_number, numbered_labels
 from ledgersift.functions.formulas import (
     RECEIVED,
     SENT,
+    Formulas,
     aggregate,
     extend,
     only,
@@ -35,12 +36,17 @@ CURRENCY_MIX = {
 RECENT_DIVERSITY = {"currency_diversity_last_7d": f"count_if({_KNOWN} AND both_last_7d > 0)"}
 
 
-def observed_currencies(transactions: DataFrame) -> list[str]:
-    """The ledger's currency codes by ascending code point. They decide the wide tables' columns."""
-    found = transactions.select("currency_type").dropna().distinct().take(MAX_CURRENCIES + 1)
+def per_currency(transactions: DataFrame, formulas: Formulas) -> list[Row]:
+    """Collect aggregates for each currency code, and for the rows without one."""
+    found = aggregate(transactions, ["currency_type"], formulas).take(MAX_CURRENCIES + 1)
     if len(found) > MAX_CURRENCIES:
         raise ValueError(f"The ledger has over {MAX_CURRENCIES} currency codes.")
-    return sorted(row.currency_type for row in found)
+    return found
+
+
+def observed_currencies(transactions: DataFrame) -> list[str]:
+    """The ledger's currency codes by ascending code point. They decide the wide tables' columns."""
+    return sorted({row.currency_type for row in per_currency(transactions, {})} - {None})
 
 
 def with_currency_number(rows: DataFrame, currencies: Sequence[str]) -> DataFrame:
@@ -92,9 +98,7 @@ def count_formulas(currencies: Sequence[str], columns: Mapping[str, str]) -> dic
     }
 
 
-def pivot_currencies(
-    usage: DataFrame, currencies: Sequence[str], formulas: dict[str, str]
-) -> DataFrame:
+def pivot_currencies(usage: DataFrame, currencies: Sequence[str], formulas: Formulas) -> DataFrame:
     """One row per account from `account_currencies`; the narrow rows are shuffled, not the wide."""
     return per_account(with_currency_number(usage.repartition("acct"), currencies), formulas)
 

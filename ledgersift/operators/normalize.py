@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegerType
 
 from ledgersift.functions import fields
 from ledgersift.functions.fields import SECONDS_PER_DAY, SECONDS_PER_HOUR
@@ -54,11 +55,11 @@ def encode_channel(transactions: DataFrame) -> DataFrame:
 
 
 def event_timestamp(timed: DataFrame) -> DataFrame:
-    """Add `txn_timestamp`, seconds since day 0. No calendar or time zone is involved."""
-    is_typed = timed.schema["txn_date"].dataType.simpleString() == "int"
-    day = fields.required("txn_date") if is_typed else fields.day_number("txn_date")
-    timestamp = f"txn_date * {SECONDS_PER_DAY}L + txn_time_seconds"
-    return extend(rewrite(timed, {"txn_date": day}), {"txn_timestamp": timestamp})
+    """Add `txn_timestamp`, seconds since day 0 in no time zone. A missing day fails the job."""
+    if timed.schema["txn_date"].dataType != IntegerType():
+        timed = rewrite(timed, {"txn_date": fields.day_number("txn_date")})
+    day_start = f"{fields.required('txn_date')} * {SECONDS_PER_DAY}L"
+    return extend(timed, {"txn_timestamp": f"{day_start} + txn_time_seconds"})
 
 
 def flag_night(timed: DataFrame, first_hour: int = 1, last_hour: int = 5) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators import currency, sketches
+from ledgersift.operators.assembly import union_all
 from ledgersift.operators.bounds import Bounds, ledger_bounds
 from ledgersift.operators.history import features_at_cutoffs
 from ledgersift.operators.legs import account_legs
@@ -49,7 +49,7 @@ def backfill_snapshots(
         table.replace(staged.rows.where(F.col("cutoff_day") == day))
         snapshots.append(table.read())
     staged.discard()
-    return reduce(lambda rows, more: rows.union(more), snapshots)
+    return union_all(snapshots)
 
 
 def export_chronologically(transactions: DataFrame, output: str) -> Table:

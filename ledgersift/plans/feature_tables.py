@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.formulas import extend, per_account
 from ledgersift.operators import currency, daily, forwarding, indicators, network, timing, volume
 from ledgersift.operators.assembly import attach_features, clean_features, select_features
-from ledgersift.operators.bounds import Bounds, ledger_bounds, slice_as_of
+from ledgersift.operators.bounds import Bounds, slice_as_of
 from ledgersift.operators.labels import label_accounts, label_days, label_window
 from ledgersift.operators.legs import account_legs
 from ledgersift.operators.normalize import Rates, prepare
+from ledgersift.operators.validation import check_ledger
 from ledgersift.scaling.hot_keys import HotKeys
 
 BASIC_FEATURES = (
@@ -145,6 +146,14 @@ def full_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = (
     return clean_features(select_features(extend(features, over("features")), columns))
 
 
+def full_table_at(
+    transactions: DataFrame, alerts: DataFrame, rates: Rates, bounds: Bounds, currencies: Sequence[str]
+) -> DataFrame:
+    """`full_account_features` for a ledger whose bounds and currencies are known already."""
+    legs = account_legs(prepare(slice_as_of(transactions, bounds.cutoff_day), rates))
+    return label_accounts(full_features(legs, bounds, currencies), label_window(alerts, bounds))
+
+
 def full_account_features(
     transactions: DataFrame,
     alerts: DataFrame,
@@ -157,8 +166,6 @@ def full_account_features(
     If any alert is later than the cutoff, only those of the next 31 days label; otherwise all do. The
     currency columns follow the whole ledger, so that tables for different cutoffs line up.
     """
-    if currencies is None:
-        currencies = currency.observed_currencies(transactions)
-    bounds = ledger_bounds(transactions, as_of)
-    legs = account_legs(prepare(slice_as_of(transactions, as_of), rates))
-    return label_accounts(full_features(legs, bounds, currencies), label_window(alerts, bounds))
+    profile = check_ledger(transactions)
+    codes = profile.currencies if currencies is None else currencies
+    return full_table_at(transactions, alerts, rates, profile.bounds(as_of), codes)

@@ -3,23 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.operators.bounds import ledger_bounds, slice_as_of
+from ledgersift.operators.assembly import union_all
+from ledgersift.operators.bounds import slice_as_of
 from ledgersift.operators.labels import label_mode, label_window
-from ledgersift.operators.normalize import prepare
 from ledgersift.operators.reports import label_summary
-from ledgersift.plans.feature_tables import (
-    basic_account_features,
-    daily_account_features,
-    full_account_features,
-)
+from ledgersift.operators.validation import LedgerProfile, check_alerts, check_ledger
+from ledgersift.plans.feature_tables import basic_account_features, daily_account_features, full_table_at
 from ledgersift.sources import files
 from ledgersift.sources.scratch import save
 from ledgersift.sources.tables import Table
@@ -27,36 +21,46 @@ from ledgersift.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
-class Ledger(NamedTuple):
-    """Checked inputs, in the order in which the feature tables take them."""
+@dataclass(frozen=True)
+class Ledger:
+    """Checked inputs, and the tables that can be built from them."""
 
     transactions: DataFrame
     alerts: DataFrame
     rates: DataFrame | None
+    profile: LedgerProfile
+
+    def basic_table(self) -> DataFrame:
+        return basic_account_features(self.transactions, self.alerts, self.rates)
+
+    def daily_table(self) -> DataFrame:
+        return daily_account_features(self.transactions, self.alerts, self.rates, self.profile.currencies)
+
+    def full_table(self, as_of: int | None = None) -> DataFrame:
+        bounds = self.profile.bounds(as_of)
+        return full_table_at(self.transactions, self.alerts, self.rates, bounds, self.profile.currencies)
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where a job's inputs lie. Without a rate sheet the default rates apply."""
+    """Where a job's inputs lie, as headed CSV or Parquet. Without a rate sheet the default rates apply."""
 
     transactions: str
     alerts: str
     rates: str | None = None
 
     def load(self, spark: SparkSession) -> Ledger:
-        """Read the inputs, failing on a missing column or an unparseable value.
+        """Read the inputs, failing on a missing column or an unparseable value in any row.
 
-        Every row is checked now, since a table that does not use a field would never evaluate it. A
-        CSV ledger is parsed once, into scratch, instead of once per feature family.
+        A CSV ledger is parsed once, into scratch, instead of once per feature family.
         """
         transactions = files.read_transactions(spark, self.transactions)
         alerts = files.read_alerts(spark, self.alerts)
         rates = files.read_rates(spark, self.rates) if self.rates else None
+        check_alerts(alerts)
         if not files.is_parquet(spark, self.transactions):
             transactions = save(transactions).rows
-        parsed = prepare(transactions).selectExpr("txn_timestamp + channel_type AS value")
-        parsed.union(alerts.select("event_date")).write.format("noop").mode("append").save()
-        return Ledger(transactions, alerts, rates)
+        return Ledger(transactions, alerts, rates, check_ledger(transactions))
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A short text that changes when an input file is added, removed or rewritten."""
@@ -65,24 +69,20 @@ class Inputs:
         return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
-def _publish(features: DataFrame, write: Callable[..., Table], output: str, **options: str) -> Table:
-    """Write a table and log the shape and label balance of what was written."""
-    table = write(features, output, **options)
-    summary = label_summary(table.read()).first().asDict()
-    log.info("Published %s: %s", table.latest_location(), summary)
+def _reported(table: Table) -> Table:
+    """Log the rows, feature count, positives and positive rate of a table as it was written."""
+    log.info("Published %s: %s", table.latest_location(), label_summary(table.read()).first().asDict())
     return table
 
 
 def run_basic(spark: SparkSession, inputs: Inputs, output: str, file_format: str = "csv") -> Table:
-    """Publish the basic account table."""
-    features = basic_account_features(*inputs.load(spark))
-    return _publish(features, files.write_account_features, output, file_format=file_format)
+    """Publish the basic account table, replacing earlier output."""
+    return files.write_account_features(inputs.load(spark).basic_table(), output, file_format)
 
 
 def run_daily(spark: SparkSession, inputs: Inputs, output: str, file_format: str = "csv") -> Table:
-    """Publish the daily table, and report its rows, features, alert days and alert rate."""
-    features = daily_account_features(*inputs.load(spark))
-    return _publish(features, files.write_daily_features, output, file_format=file_format)
+    """Publish the daily table, replacing earlier output, and report its shape and alert days."""
+    return _reported(files.write_daily_features(inputs.load(spark).daily_table(), output, file_format))
 
 
 @dataclass(frozen=True)
@@ -95,13 +95,13 @@ class FullRun:
 
     def report(self) -> DataFrame:
         """One row on the table as it was written, its inputs and its labels."""
-        transactions, alerts, _ = self.ledger
-        bounds = ledger_bounds(transactions, self.as_of)
-        used = slice_as_of(transactions, self.as_of)
+        alerts, profile = self.ledger.alerts, self.ledger.profile
+        bounds = profile.bounds(self.as_of)
+        used = slice_as_of(self.ledger.transactions, self.as_of)
         return label_summary(self.table.read(), label_window(alerts, bounds)).select(
             F.lit(bounds.cutoff_day).cast("int").alias("cutoff_day"),
             used.groupBy().count().scalar().alias("transfer_count"),
-            transactions.agg(F.count_distinct("currency_type")).scalar().alias("currency_count"),
+            F.lit(len(profile.currencies)).cast("bigint").alias("currency_count"),
             F.col("row_count").alias("account_count"),
             "feature_count",
             F.lit(label_mode(alerts, bounds)).alias("label_mode"),
@@ -112,48 +112,37 @@ class FullRun:
 
 
 def run_full(
-    spark: SparkSession,
-    inputs: Inputs,
-    output: str,
-    as_of: int | None = None,
-    file_format: str = "parquet",
+    spark: SparkSession, inputs: Inputs, output: str, as_of: int | None = None, file_format: str = "parquet"
 ) -> FullRun:
-    """Publish the full account table as of a cutoff day, by default the ledger's last."""
+    """Publish the full account table as of a cutoff day, by default the last, replacing earlier output."""
     ledger = inputs.load(spark)
-    features = full_account_features(*ledger, as_of=as_of)
-    table = _publish(features, files.write_account_features, output, file_format=file_format)
-    return FullRun(table, ledger, as_of)
+    return FullRun(files.write_account_features(ledger.full_table(as_of), output, file_format), ledger, as_of)
 
 
 _TABLES = {
-    "basic": (basic_account_features, files.write_account_features),
-    "daily": (daily_account_features, files.write_daily_features),
-    "full": (full_account_features, files.write_account_features),
+    "basic": (Ledger.basic_table, files.write_account_features),
+    "daily": (Ledger.daily_table, files.write_daily_features),
+    "full": (Ledger.full_table, files.write_account_features),
 }
 
 
 def run_all(
-    spark: SparkSession,
-    inputs: Inputs,
-    output: str,
-    run_id: str | None = None,
-    file_format: str = "parquet",
+    spark: SparkSession, inputs: Inputs, output: str, run_id: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Publish all three tables below `output` and list them.
+    """Publish all three tables below `output`, replacing earlier output, and list them.
 
     A table that this run has published already is not built again, so a stopped run resumes when it
     is started again. By default a run is identified by its input files; a new `run_id` forces a
     rebuild from unchanged inputs.
     """
-    tag = run_id or inputs.fingerprint(spark)
+    tag = f"{run_id or inputs.fingerprint(spark)}_{file_format}"
     tables = {name: Table(spark, f"{output}/{name}") for name in _TABLES}
-    unfinished = [name for name, table in tables.items() if [w.tag for w in table.current()] != [tag]]
+    unfinished = [name for name, table in tables.items() if [write.tag for write in table.current()] != [tag]]
     ledger = inputs.load(spark) if unfinished else None
     for name in unfinished:
-        build, write = _TABLES[name]
-        write(build(*ledger), tables[name].folder.path, file_format, tag)
-    listings = (
+        build, publish = _TABLES[name]
+        publish(build(ledger), tables[name].folder.path, file_format, tag)
+    return union_all(
         label_summary(table.read()).select(F.lit(name).alias("table_name"), "*")
         for name, table in tables.items()
     )
-    return reduce(lambda rows, more: rows.union(more), listings)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift import schemas, settings
 from ledgersift.functions import fields
-from ledgersift.functions.formulas import named
+from ledgersift.functions.formulas import rewrite
 from ledgersift.sources.folders import Folder
 from ledgersift.sources.tables import Table
 
@@ -46,7 +46,10 @@ def _read(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFra
     missing = [name for name in columns if name not in raw.columns]
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
-    return raw.select(named({name: _READERS[kind](name) for name, kind in columns.items()}))
+    # Days that are integers already are left alone, so that filters on them reach the files.
+    integers = {name for name, kind in raw.dtypes if kind == "int" == columns.get(name)}
+    converted = {name: _READERS[kind](name) for name, kind in columns.items() if name not in integers}
+    return rewrite(raw.select(*columns), converted)
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import csv
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgersift import cli, read_alerts, read_transactions, schemas
-from ledgersift.operators.bounds import Bounds
+from ledgersift.operators.bounds import Bounds, slice_as_of
 from ledgersift.plans import exports, jobs
 from ledgersift.sources.dataset import Dataset
 from ledgersift.sources.files import MissingColumnsError
@@ -108,6 +109,20 @@ def test_unparseable_value_fails_even_a_job_that_does_not_use_it(spark, tmp_path
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("day", ["soon", None])
+def test_unparseable_alert_day_fails(spark, tmp_path, day):
+    with pytest.raises(Exception, match="Unparseable event_date"):
+        csv_inputs(tmp_path, alerts=[("A", day)]).load(spark)
+
+
+def test_cutoff_prunes_a_ledger_that_is_partitioned_by_day(spark, tmp_path, capsys):
+    ledger(spark, HAND_TRANSFERS).write.partitionBy("txn_date").parquet(f"{tmp_path}/ledger")
+    first_day = slice_as_of(read_transactions(spark, f"{tmp_path}/ledger"), 1)
+    assert_rows(first_day, HAND_TRANSFERS[:4])
+    first_day.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*<= 1", capsys.readouterr().out)
+
+
 def test_missing_column_fails_before_anything_is_written(spark, tmp_path):
     inputs = csv_inputs(tmp_path)
     Path(inputs.alerts).write_text("acct,day\nA,1\n")
