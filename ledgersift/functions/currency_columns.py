@@ -11,6 +11,11 @@ from ledgersift.functions.formulas import text_array
 _RESERVED_LABELS = ("type", "flags")
 
 
+def _caseless(label: str) -> str:
+    """Equal for all names that the JVM takes to differ only in case, dotted and dotless i included."""
+    return label.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
+
+
 def numbered_labels(currencies: Sequence[str]) -> dict[int, str]:
     """Each currency's number, from 1, and the text that stands for it in column names.
 
@@ -21,8 +26,8 @@ def numbered_labels(currencies: Sequence[str]) -> dict[int, str]:
     labels = {}
     for number, code in enumerate(currencies, start=1):
         spellings = chain([code], (f"{code}_{copy}" for copy in count(2)))
-        labels[number] = next(label for label in spellings if label.casefold() not in taken)
-        taken.add(labels[number].casefold())
+        labels[number] = next(label for label in spellings if _caseless(label) not in taken)
+        taken.add(_caseless(labels[number]))
     return labels
 
 

@@ -5,9 +5,10 @@ from contextlib import contextmanager
 
 import pytest
 
-from ledgersift import build_session, settings
+from ledgersift import build_session
 from ledgersift.sources.folders import Folder
 from tests.ledgers import odd_tables, write_dataset
+from tests.running import LARGE_PLANS
 
 
 @pytest.fixture(scope="session")
@@ -57,15 +58,7 @@ def configure(spark):
 
 @pytest.fixture
 def large_plans(configure):
-    """Make small inputs take the plans of very large ones: split keys, tiles and no broadcasts."""
-    configure(
-        {
-            settings.HOT_KEY_ROWS: 3,
-            settings.BROADCAST_ROWS: 0,
-            settings.TILE_ROWS: 2,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(LARGE_PLANS)
 
 
 @pytest.fixture(params=["sample", "odd"])

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from ledgersift.graph import components
-from ledgersift.queries import graphs
+from ledgersift.queries import catalog, graphs
 from tests.comparing import assert_rows, by_key
 from tests.ledgers import ODD_KEYS, clock_at, read_rows, timestamp_of, transfer, write_dataset
+from tests.running import LARGE_PLANS, run_side_by_side
 
 
 class Network:
@@ -75,26 +76,29 @@ def shapes_dir(tmp_path_factory):
     return write_dataset(folder, transfers=rows + rows[:9], alerts=alerts * 2, fx_rates=[("TWD", 1.0)])
 
 
-@pytest.fixture(params=["sample", "shapes"])
+@pytest.fixture(scope="module", params=["small_dir", "shapes_dir"])
 def net(request):
-    if request.param == "sample":
-        return Network(request.getfixturevalue("small_dir"))
-    request.getfixturevalue("large_plans")
-    return Network(request.getfixturevalue("shapes_dir"))
+    return Network(request.getfixturevalue(request.param))
 
 
-def test_centrality_solves_the_pagerank_equations(spark, net):
+@pytest.fixture(scope="module")
+def result_of(spark, net, shapes_dir):
+    queries = [query for query in catalog().values() if query.__module__ == graphs.__name__]
+    return run_side_by_side(spark, queries, net.folder, LARGE_PLANS if net.folder == shapes_dir else {})
+
+
+def test_centrality_solves_the_pagerank_equations(net, result_of):
     size = len(net.accounts)
     flows = np.zeros((size, size))
     for sender, receiver, *_ in net.transfers:
         flows[net.accounts.index(receiver), net.accounts.index(sender)] += 1
     flows[:, flows.sum(axis=0) == 0] = 1
     exact = np.linalg.solve(np.eye(size) - 0.85 * flows / flows.sum(axis=0), np.full(size, 0.15))
-    found = dict(graphs.account_flow_centrality(spark, net.folder).collect())
+    found = dict(result_of(graphs.account_flow_centrality).collect())
     assert found == pytest.approx(dict(zip(net.accounts, exact)), rel=0.005)
 
 
-def test_risk_after_ten_steps(spark, net):
+def test_risk_after_ten_steps(net, result_of):
     rates = dict(read_rows(net.folder, "fx_rates"))
     receipts = defaultdict(list)
     for sender, receiver, _, amount, _, _, currency, _ in net.transfers:
@@ -108,20 +112,20 @@ def test_risk_after_ten_steps(spark, net):
             if acct not in net.alerted
         }
     expected = [(acct, int(acct in net.alerted), value) for acct, value in risk.items()]
-    assert_rows(graphs.alert_risk_propagation(spark, net.folder), expected)
+    assert_rows(result_of(graphs.alert_risk_propagation), expected)
 
 
-def test_owner_groups(spark, net):
+def test_owner_groups(net, result_of):
     links = net.links([row for row in net.transfers if row[2] == "Y"], both_ways=True)
     expected = [net.describe(acct, distances(links, acct)) for acct in net.accounts]
-    assert_rows(graphs.same_owner_groups(spark, net.folder), expected)
+    assert_rows(result_of(graphs.same_owner_groups), expected)
 
 
-def test_circular_groups(spark, net):
+def test_circular_groups(net, result_of):
     reach = {acct: distances(net.pays, acct) for acct in net.accounts}
     groups = {acct: [other for other in reach[acct] if acct in reach[other]] for acct in net.accounts}
     expected = [net.describe(acct, group) for acct, group in groups.items() if len(group) > 1]
-    assert_rows(graphs.circular_flow_groups(spark, net.folder), expected)
+    assert_rows(result_of(graphs.circular_flow_groups), expected)
 
 
 @pytest.mark.parametrize("query", [graphs.same_owner_groups, graphs.circular_flow_groups])
@@ -134,16 +138,16 @@ def test_long_circle_takes_few_steps(spark, tmp_path, monkeypatch, query):
     assert len(steps) < 30
 
 
-def test_hops(spark, net):
+def test_hops(net, result_of):
     reach = {source: distances(net.pays, source) for source in net.alerted}
     expected = []
     for acct in net.accounts:
         ways = [(hops[acct], source) for source, hops in reach.items() if acct in hops]
         expected.append((acct, *min(ways, default=(None, None))))
-    assert_rows(graphs.hops_from_alerted(spark, net.folder), expected)
+    assert_rows(result_of(graphs.hops_from_alerted), expected)
 
 
-def test_traced_funds(spark, net):
+def test_traced_funds(net, result_of):
     first_alert = {acct: min(day for other, day in net.alerts if other == acct) for acct in net.alerted}
     reached = {}
     for time, sender, receiver, day in sorted((timestamp_of(row), *row[:2], row[4]) for row in net.transfers):
@@ -151,10 +155,10 @@ def test_traced_funds(spark, net):
             reached.setdefault(receiver, (time, sender))
     expected = [(acct, *way) for acct, way in reached.items()]
     assert expected
-    assert_rows(graphs.trace_alerted_funds(spark, net.folder), expected)
+    assert_rows(result_of(graphs.trace_alerted_funds), expected)
 
 
-def test_core_numbers(spark, net):
+def test_core_numbers(net, result_of):
     left, cores, level = set(net.accounts), {}, 0
     while left:
         weak = {acct for acct in left if len(net.neighbors[acct] & left) <= level}
@@ -162,26 +166,26 @@ def test_core_numbers(spark, net):
         left -= weak
         level += not weak
     expected = [(acct, len(net.neighbors[acct]), core) for acct, core in cores.items()]
-    assert_rows(graphs.account_core_numbers(spark, net.folder), expected)
+    assert_rows(result_of(graphs.account_core_numbers), expected)
 
 
-def test_cycles(spark, net):
+def test_cycles(net, result_of):
     expected = []
     for acct in net.accounts:
         others = [{b, c} for b in net.pays[acct] for c in net.pays[b] if acct in net.pays[c]]
         if others:
             expected.append((acct, len(others), sum(bool(pair & net.alerted) for pair in others)))
-    assert_rows(graphs.three_account_cycles(spark, net.folder), expected)
+    assert_rows(result_of(graphs.three_account_cycles), expected)
 
 
-def test_similar_pairs_are_all_found(spark, net):
+def test_similar_pairs_are_all_found(net, result_of):
     expected = []
     for a, b in itertools.combinations([acct for acct in net.accounts if len(net.pays[acct]) >= 5], 2):
         shared, either = len(net.pays[a] & net.pays[b]), len(net.pays[a] | net.pays[b])
         if 10 * shared >= 3 * either:
             expected.append((a, b, shared, shared / either))
     assert expected
-    assert_rows(graphs.similar_recipient_accounts(spark, net.folder), expected)
+    assert_rows(result_of(graphs.similar_recipient_accounts), expected)
 
 
 def modularity(net, community_of):
@@ -191,8 +195,8 @@ def modularity(net, community_of):
     return inner / ends - sum((volume / ends) ** 2 for volume in volumes.values())
 
 
-def test_communities_are_connected_and_modular(spark, net):
-    rows = by_key(graphs.account_communities(spark, net.folder))
+def test_communities_are_connected_and_modular(net, result_of):
+    rows = by_key(result_of(graphs.account_communities))
     assert sorted(rows) == net.accounts
     members = defaultdict(set)
     for acct, row in rows.items():

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgersift import daily_account_features, full_account_features
+from ledgersift.functions.currency_columns import numbered_labels
 from ledgersift.functions.formulas import smoothed_ratio
 from ledgersift.operators import currency, daily, forwarding, indicators, network, normalize, timing, volume
 from ledgersift.operators.assembly import attach_features, clean_features
@@ -140,6 +141,7 @@ def test_currency_columns_stay_apart_whatever_the_codes(spark):
     assert wide.columns[8:] == ["currency_USD", "currency_a.b`c", "currency_type_2", "currency_usd_2"]
     flags = {row.currency_type: row[8:] for row in wide.collect()}
     assert (flags["usd"], flags[None]) == ((0, 0, 0, 1), (0, 0, 0, 0))
+    assert numbered_labels(["INR", "İNR", "ınr"]) == {1: "INR", 2: "İNR_2", 3: "ınr_3"}
 
 
 def test_cleaning_and_smoothed_ratio(spark):

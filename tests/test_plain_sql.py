@@ -4,10 +4,20 @@ import pytest
 
 from ledgersift.queries import catalog, plain_sql
 from tests.comparing import assert_matches_sql
+from tests.running import LARGE_PLANS, run_side_by_side
 
-DEFINED = {name: query for name, query in catalog().items() if plain_sql(query)}
+DEFINED = [query for query in catalog().values() if plain_sql(query)]
+CASES = {"sample": ("small_dir", {}), "odd": ("odd_dir", LARGE_PLANS)}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_plain_sql(spark, data_dir, name):
-    assert_matches_sql(spark, data_dir, DEFINED[name])
+@pytest.fixture(scope="module", params=CASES)
+def case(request, spark):
+    fixture, options = CASES[request.param]
+    folder = request.getfixturevalue(fixture)
+    return folder, run_side_by_side(spark, DEFINED, folder, options)
+
+
+@pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)
+def test_query_matches_its_plain_sql(spark, case, query):
+    folder, result_of = case
+    assert_matches_sql(spark, folder, query, result_of(query))
