@@ -92,15 +92,18 @@ class AccountTable(IncrementalTable):
         self._alerts = alerts
 
     def read(self, accounts: DataFrame | None = None) -> DataFrame:
-        """The table, or the rows of some accounts, with what merges did to each in `merge_action`."""
+        """The table, or the rows of some accounts, with what merges did to each in `merge_action`.
+
+        Labels are joined here and not stored, since an account can be alerted without a new transfer.
+        """
         rows = self.table.read() if accounts is None else self.table.read_matching(accounts)
-        return rows.select("acct", *BASIC_FEATURES, "is_alert", "merge_action")
+        return label_accounts(rows, self._alerts).select("acct", *BASIC_FEATURES, "is_alert", "merge_action")
 
     def _build(self, legs: DataFrame) -> None:
         self._partners.append(_distinct(legs, _PARTNER), _INITIAL)
         self._active_days.append(_distinct(legs, _ACTIVE_DAY), _INITIAL)
         counters = _counters(legs, self._partners.read(), self._active_days.read())
-        self.table.replace(self._finish(counters.withColumn("merge_action", F.lit(_UNCHANGED))), _INITIAL)
+        self.table.replace(_with_features(counters.withColumn("merge_action", F.lit(_UNCHANGED))), _INITIAL)
 
     def _add(self, legs: DataFrame, tag: str) -> None:
         new_partners = _extend_set(self._partners, _distinct(legs, _PARTNER), tag)
@@ -114,18 +117,19 @@ class AccountTable(IncrementalTable):
             "merge_action": f"IF({was_in_ledger}, 'updated', 'inserted')",
         }
         counters = per_account(stored.unionByName(changes, allowMissingColumns=True), merged)
-        self.table.upsert(self._finish(counters), tag)
-
-    def _finish(self, counters: DataFrame) -> DataFrame:
-        means = (or_zero(f"try_divide({side}_twd, {side}_valued)") for side in ("sent", "received"))
-        derived = {
-            "total_sent_twd": "sent_twd",
-            "total_received_twd": "received_twd",
-            "avg_txn_amount": f"({' + '.join(means)}) / 2",
-            "in_out_ratio": or_zero(only(BOTH_DIRECTIONS, ratio("sent_twd", "received_twd"))),
-        }
-        rows = counters.select("acct", *_COUNTERS, "merge_action", *named(derived))
-        return label_accounts(rows, self._alerts)
+        self.table.upsert(_with_features(counters), tag)
+
+
+def _with_features(counters: DataFrame) -> DataFrame:
+    """Add the basic features that are not counters themselves."""
+    means = (or_zero(f"try_divide({side}_twd, {side}_valued)") for side in ("sent", "received"))
+    derived = {
+        "total_sent_twd": "sent_twd",
+        "total_received_twd": "received_twd",
+        "avg_txn_amount": f"({' + '.join(means)}) / 2",
+        "in_out_ratio": or_zero(only(BOTH_DIRECTIONS, ratio("sent_twd", "received_twd"))),
+    }
+    return extend(counters, derived)
 
 
 def _distinct(legs: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -82,7 +82,9 @@ def read_stream(
         limit = {"maxFilesPerTrigger": files_per_batch}
     else:
         limit = {"maxBytesPerTrigger": _SPLIT_BYTES * settings.shuffle_partitions(spark)}
-    return spark.readStream.schema(schemas.ddl(columns)).options(**limit).parquet(source)
+    # By default Spark would ignore a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxFileAge="36500d", **limit)
+    return reader.schema(schemas.ddl(columns)).parquet(source)
 
 
 def _write_features(

@@ -17,9 +17,6 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
-
     @property
     def as_pattern(self) -> str:
         """The path with glob characters escaped, so that a pattern can be appended to it."""

@@ -6,6 +6,7 @@ from ledgersift.plans.incremental import AccountTable, DailyTotalsTable
 from ledgersift.queries import jobs
 from ledgersift.sources.dataset import Dataset
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.ledgers import alert_list
 
 
 @pytest.fixture
@@ -29,6 +30,9 @@ def test_account_table(spark, data, tmp_path, stop_before_publishing, stopped_at
     assert table.table.history() == writes
     assert_matches_sql(spark, data.folder, jobs.account_features_upsert, table.read())
 
+    reopened = AccountTable(spark, str(tmp_path), alert_list(spark, [("unvalued", 99)]), data.rates)
+    assert_rows(reopened.read().where("is_alert = 1").select("merge_action"), [("unchanged",)])
+
 
 def test_daily_totals_table(spark, data, tmp_path, stop_before_publishing):
     feed = data.read("transfer_feed")

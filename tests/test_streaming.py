@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, across restarts and a crash."""
 
+import os
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -116,6 +117,16 @@ def test_batch_that_was_published_but_not_committed_is_stored_once(spark, tmp_pa
     assert_rows(job.catch_up().select("msg_id"), [(1,), (2,)])
 
 
+def test_file_with_an_old_modification_time_still_counts(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "transfer_feed")
+    job = feed.ingest(inbox.stream, str(tmp_path))
+    inbox.deliver([(1, 9, *transfer("A", "B"))])
+    job.catch_up()
+    inbox.deliver([(2, 9, *transfer("A", "B"))])
+    os.utime(inbox.folder / "1.parquet", (1, 1))
+    assert job.catch_up().count() == 2
+
+
 def test_late_row_joins_two_bursts(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "transfers")
     job = bursts.burst_sessions(inbox.stream, str(tmp_path))
