@@ -73,34 +73,38 @@ def _trailing_flows(days: int) -> dict[str, str]:
     }
 
 
-def daily_calendar_windows(legs: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
-    """Recency features for every active day, over day numbers, so idle days use up the window.
+def _trailing_partners(days: int) -> tuple[dict[str, str], dict[str, str]]:
+    """Formulas for each day's partners, and over the `recent_days` for the distinct ones of a window.
 
-    A partner that appears on k days of the window also has k - 1 returns that lie wholly inside it.
-    Counting each day's returns by the length of the absence therefore gives exact distinct counts.
+    A partner that appears on k days of a window also makes k - 1 returns that lie wholly inside it.
+    So each day lists how many partners came back after an `absence` of at most 0, 1, 2, ... days, and
+    a window subtracts from each of its days the returns whose absence began inside it too.
     """
-    absences = range(1, short)
-    counts, distinct = {}, {}
+    daily, distinct = {}, {}
     for name, side in {"recipients": SENT, "senders": RECEIVED}.items():
         known = f"{side} AND counterparty IS NOT NULL"
-        returns = ", ".join(f"count_if({known} AND absence <= {days})" for days in absences)
-        counts[name] = f"count_if({known})"
-        counts[f"{name}_back"] = f"array(0L, {returns})"
-        inside = f"day.{name}_back[{short - 1} - (txn_date - day.txn_date)]"
-        distinct[f"unique_{name}_last_{short}d"] = (
-            f"aggregate(window_days, 0L, (total, day) -> total + day.{name} - {inside})"
+        returns = (f"count_if({known} AND absence <= {absence})" for absence in range(days))
+        daily[name] = f"count_if({known})"
+        daily[f"{name}_back"] = f"array({', '.join(returns)})"
+        repeats = f"day.{name}_back[day.txn_date - (txn_date - {days - 1})]"
+        distinct[f"unique_{name}_last_{days}d"] = (
+            f"aggregate(recent_days, 0L, (total, day) -> total + day.{name} - {repeats})"
         )
-    window_days = (
-        f"collect_list(struct(txn_date, {', '.join(counts)})) "
-        f"OVER ({_BY_DAY} RANGE {short - 1} PRECEDING)"
-    )
+    return daily, distinct
+
+
+def daily_calendar_windows(legs: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
+    """Recency features for every active day, over day numbers, so idle days use up the window."""
+    short_flows, long_flows = _trailing_flows(short), _trailing_flows(long)
+    daily_partners, distinct_partners = _trailing_partners(short)
+    absence = {"absence": f"txn_date - lag(txn_date) {_BY_PARTNER}"}
+    day = f"struct(txn_date, {', '.join(daily_partners)})"
+    recent_days = {"recent_days": f"collect_list({day}) OVER ({_BY_DAY} RANGE {short - 1} PRECEDING)"}
 
     def compute(part: DataFrame) -> DataFrame:
-        partners = extend(_partner_days(part), {"absence": f"txn_date - lag(txn_date) {_BY_PARTNER}"})
-        days = aggregate(partners, _DAY, SUMMED_FLOWS | counts)
-        flows = _trailing_flows(short) | _trailing_flows(long)
-        windows = extend(days, {**flows, "window_days": window_days})
-        return windows.select(*_DAY, *_trailing_flows(short), *named(distinct), *_trailing_flows(long))
+        days = aggregate(extend(_partner_days(part), absence), _DAY, SUMMED_FLOWS | daily_partners)
+        windows = extend(days, short_flows | long_flows | recent_days)
+        return windows.select(*_DAY, *short_flows, *named(distinct_partners), *long_flows)
 
     return per_key(legs, ["acct"], compute)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.queries.inputs import QueryInputs
-from ledgersift.streaming import bursts, features, feed
+from ledgersift.streaming import bursts, fan_in, features, feed
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_pass_through_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fan_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that collect money from ten or more senders within a sliding week."""
     data = QueryInputs(spark, data_dir)
-    return features.fan_in_windows(data.stream("transfers"), data.output(), data.rates).catch_up()
+    return fan_in.fan_in_windows(data.stream("transfers"), data.output(), data.rates).catch_up()
 
 
 def stream_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

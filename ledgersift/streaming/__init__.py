@@ -1,6 +1,6 @@
 """Structured Streaming jobs over a live ledger.
 
-Transfers can be weeks late and must still count, so no job has a watermark: its state is kept for
-good, on RocksDB, in keys of constant size. Results do not depend on arrival order, on batching or on
-restarts, and equal those of a batch run over the same rows.
+Transfers can be weeks late and must still count, so no job has a watermark. State is kept for good, in
+keys of constant size on RocksDB or in tables that are read by time range. Results do not depend on
+arrival order, on batching or on restarts, and equal those of a batch run over the same rows.
 """

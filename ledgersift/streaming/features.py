@@ -6,9 +6,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.formulas import aggregate, extend, or_zero, per_account
+from ledgersift.functions.formulas import aggregate, extend, per_account
 from ledgersift.operators import forwarding
-from ledgersift.operators.legs import FLOWS, account_legs, between_accounts
+from ledgersift.operators.legs import FLOWS, account_legs
 from ledgersift.operators.normalize import Rates, prepare
 from ledgersift.streaming.runtime import StreamJob, into_derived_table, into_table, thin_copies
 
@@ -43,25 +43,6 @@ def pass_through_days(transfers: DataFrame, output: str, rates: Rates = None) ->
     return into_table(days, output, key=["acct", "txn_date"])
 
 
-def fan_in_windows(
-    transfers: DataFrame, output: str, rates: Rates = None, days: int = 7, min_senders: int = 10
-) -> StreamJob:
-    """The sliding windows of `days` in which an account is paid by at least `min_senders` others."""
-    receipts = between_accounts(prepare(transfers, rates)).withColumnRenamed("to_acct", "acct")
-    ends = {"window_end_day": f"explode(sequence(txn_date, txn_date + {days - 1}))"}
-    key = ["acct", "window_end_day"]
-    payers = extend(thin_copies(receipts.select("acct", "txn_date", "from_acct")), ends)
-    new_senders = payers.select(*key, "from_acct").dropDuplicates()
-    events = extend(receipts, ends).select(*key, "txn_amt_twd")
-    totals = {
-        "sender_count": "count(from_acct)",
-        "received_count": "count_if(from_acct IS NULL)",
-        "received_twd": or_zero("sum(txn_amt_twd)"),
-    }
-    windows = aggregate(events.unionByName(new_senders, allowMissingColumns=True), key, totals)
-    return into_table(windows.where(f"sender_count >= {min_senders}"), output, key)
-
-
 def fast_forwards(transfers: DataFrame, output: str) -> StreamJob:
     """Same-day forwarding per account and day; a receipt that arrives after its send still pairs."""
     second = ["acct", "txn_date", "txn_timestamp"]

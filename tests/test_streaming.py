@@ -12,7 +12,7 @@ from ledgersift.plans.feature_tables import count_features
 from ledgersift.queries import streams
 from ledgersift.sources.dataset import TABLES, Dataset
 from ledgersift.sources.files import read_stream
-from ledgersift.streaming import bursts, features, feed
+from ledgersift.streaming import bursts, fan_in, features, feed
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.ledgers import arrow_table, read_rows, transfer
 
@@ -33,7 +33,7 @@ JOBS = {
     ),
     streams.stream_fan_in_windows: (
         "transfers",
-        lambda rows, data, out: features.fan_in_windows(rows, out, data.rates),
+        lambda rows, data, out: fan_in.fan_in_windows(rows, out, data.rates),
     ),
     streams.stream_burst_sessions: (
         "transfers",
@@ -137,6 +137,18 @@ def test_late_row_joins_two_bursts(spark, tmp_path):
     assert_rows(job.catch_up(), [("A", 0, 7200, 4, 1, 400.0, 100.0)])
 
 
+def test_late_row_completes_fan_in_windows_on_both_sides(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "transfers")
+    job = fan_in.fan_in_windows(inbox.stream, str(tmp_path), days=3, min_senders=2)
+    inbox.deliver([transfer(sender, "M", day) for sender, day in zip("ABCD", (7, 8, 12, 13))])
+    inbox.deliver([transfer("C", "M", 10)])
+    windows = job.catch_up().select("window_end_day", "sender_count", "received_count")
+    assert_rows(windows, [(8, 2, 2), (9, 2, 2), (10, 2, 2), (13, 2, 2), (14, 2, 2)])
+    inbox.deliver([transfer("B", "M", 10)])
+    revised = job.catch_up().select(windows.columns).where("window_end_day BETWEEN 9 AND 13")
+    assert_rows(revised, [(9, 2, 2), (10, 2, 3), (11, 2, 2), (12, 2, 3), (13, 2, 2)])
+
+
 def test_late_row_withdraws_a_new_currency(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "transfers")
     job = features.new_currency_use(inbox.stream, str(tmp_path))
