@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -44,12 +43,12 @@ class HotKeys:
         spark = rows.sparkSession
         shares = 2 * settings.shuffle_partitions(spark)
         bucket_count = shares * _BUCKETS_PER_SHARE
-        histogram = rows.groupBy(F.expr(_bucket(keys, bucket_count))).count().toArrow()
-        buckets, sizes = (column.to_pylist() for column in histogram.columns)
-        limit = settings.hot_key_rows(spark, sum(sizes) // shares)
+        histogram = rows.selectExpr(f"{_bucket(keys, bucket_count)} AS bucket").rollup("bucket").count()
+        largest = dict(histogram.orderBy(F.desc("count"), "bucket").take(shares + 1))
+        limit = settings.hot_key_rows(spark, largest.pop(None, 0) // shares)
         pieces = {
             bucket: min(math.ceil(size / limit), shares) * _PIECES_PER_SHARE
-            for size, bucket in heapq.nlargest(shares, zip(sizes, buckets))
+            for bucket, size in largest.items()
             if size > limit
         }
         return cls(keys, bucket_count, pieces)

@@ -36,7 +36,8 @@ def lookup_join(
     else:
         hot = HotKeys.measure(rows if measure_on is None else measure_on, keys)
     # Equal keys only hash alike when they have the same type.
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    types = dict(rows.dtypes)
+    lookup = lookup.withColumns({key: F.col(key).cast(types[key]) for key in keys})
     return hot.scatter(rows).join(hot.replicate(lookup), hot.join_keys, how).drop(SALT)
 
 

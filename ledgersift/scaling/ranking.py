@@ -18,14 +18,19 @@ def ordered_ids(rows: DataFrame, *order: Column | str) -> Saved:
     return save(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(ids))
 
 
-def with_row_number(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+def numbered(rows: DataFrame, name: str, *order: Column | str) -> Saved:
     """Number the rows from 1 by `order`. Only one row per shuffle partition is collected."""
-    ordered = ordered_ids(rows, *order).rows
-    ranges = ordered.groupBy("id_range").agg(F.min("id"), F.count("*")).collect()
+    ordered = ordered_ids(rows, *order)
+    ranges = ordered.rows.groupBy("id_range").agg(F.min("id"), F.count("*")).collect()
     shifts = [0] * (1 + max((row.id_range for row in ranges), default=0))
     next_number = 1
     for id_range, first_id, size in sorted(ranges):
         shifts[id_range] = next_number - first_id
         next_number += size
     shift = f"array({', '.join(f'{value}L' for value in shifts)})[id_range]"
-    return ordered.withColumn(name, F.expr(f"id + {shift}")).drop("id", "id_range")
+    return Saved(ordered.rows.withColumn(name, F.expr(f"id + {shift}")).drop("id", "id_range"), ordered.folder)
+
+
+def with_row_number(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """The numbered rows, whose scratch files stay until the application ends."""
+    return numbered(rows, name, *order).rows

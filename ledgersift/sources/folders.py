@@ -42,6 +42,13 @@ class Folder:
                 return file.getName()
         return None
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files directly in the folder whose names end in `old`."""
+        for status in self._files.globStatus(self._hadoop_path(f"{self.as_pattern}/*{old}")) or ():
+            name = status.getPath().getName().removesuffix(old) + new
+            if not self._files.rename(status.getPath(), self._hadoop_path(self._location, name)):
+                raise OSError(f"Could not rename a file in {self.path} to {name}.")
+
     def write_text(self, file_name: str, text: str) -> None:
         stream = self._files.create(self._hadoop_path(self._location, file_name), False)
         try:
