@@ -22,8 +22,14 @@ DIRECTIONS = {"sent": SENT, "received": RECEIVED}
 
 
 def quoted(name: str) -> str:
-    """A column name that is safe inside SQL whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    """A column name that is safe inside SQL whatever characters it holds.
+
+    Spark expands `${...}` anywhere in SQL text, so a name with a dollar sign is spelt in escapes.
+    """
+    identifier = "`" + name.replace("`", "``") + "`"
+    if "$" not in name:
+        return identifier
+    return "IDENTIFIER('" + "".join(f"\\U{ord(character):08X}" for character in identifier) + "')"
 
 
 def whole_number(value: int | None) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from ledgersift.functions.currency_columns import currency_number, numbered_labels
 from ledgersift.functions.formulas import (
@@ -22,9 +22,6 @@ from ledgersift.operators.bounds import Bounds
 from ledgersift.operators.legs import FLOWS
 from ledgersift.scaling.hot_keys import per_key
 
-# More codes than this mean a corrupt column, not a table that anyone wants a column per code of.
-MAX_CURRENCIES = 1_000
-
 _KNOWN = "currency_type IS NOT NULL"
 
 CURRENCY_MIX = {
@@ -36,22 +33,14 @@ CURRENCY_MIX = {
 RECENT_DIVERSITY = {"currency_diversity_last_7d": f"count_if({_KNOWN} AND both_last_7d > 0)"}
 
 
-def per_currency(transactions: DataFrame, formulas: Formulas) -> list[Row]:
-    """Collect aggregates for each currency code, and for the rows without one."""
-    found = aggregate(transactions, ["currency_type"], formulas).take(MAX_CURRENCIES + 1)
-    if len(found) > MAX_CURRENCIES:
-        raise ValueError(f"The ledger has over {MAX_CURRENCIES} currency codes.")
-    return found
-
-
 def observed_currencies(transactions: DataFrame) -> list[str]:
     """The ledger's currency codes by ascending code point. They decide the wide tables' columns."""
-    return sorted({row.currency_type for row in per_currency(transactions, {})} - {None})
+    return sorted(code for (code,) in transactions.select("currency_type").dropna().distinct().collect())
 
 
 def with_currency_number(rows: DataFrame, currencies: Sequence[str]) -> DataFrame:
-    """Add `currency_number`, which the per-currency formulas test."""
-    return extend(rows, {"currency_number": currency_number(currencies)})
+    """Add `code_number`, which the per-currency formulas test."""
+    return extend(rows, {"code_number": currency_number(currencies)})
 
 
 def one_hot_currency(transactions: DataFrame, currencies: Sequence[str] | None = None) -> DataFrame:
@@ -59,10 +48,10 @@ def one_hot_currency(transactions: DataFrame, currencies: Sequence[str] | None =
     if currencies is None:
         currencies = observed_currencies(transactions)
     flags = {
-        f"currency_{label}": f"int(currency_number <=> {number})"
+        f"currency_{label}": f"int(code_number <=> {number})"
         for number, label in numbered_labels(currencies).items()
     }
-    return extend(with_currency_number(transactions, currencies), flags).drop("currency_number")
+    return extend(with_currency_number(transactions, currencies), flags).drop("code_number")
 
 
 def account_currencies(legs: DataFrame, bounds: Bounds | None = None) -> DataFrame:
@@ -92,7 +81,7 @@ RECENT_COLUMNS = {"total_currency_{}_last_7d": "both_last_7d"}
 def count_formulas(currencies: Sequence[str], columns: Mapping[str, str]) -> dict[str, str]:
     """The given columns for each currency in turn."""
     return {
-        name.format(label): sum_where(f"currency_number = {number}", count)
+        name.format(label): sum_where(f"code_number = {number}", count)
         for number, label in numbered_labels(currencies).items()
         for name, count in columns.items()
     }

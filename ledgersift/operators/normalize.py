@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType
 
 from ledgersift.functions import fields
 from ledgersift.functions.fields import SECONDS_PER_DAY, SECONDS_PER_HOUR
-from ledgersift.functions.formulas import extend, rewrite
+from ledgersift.functions.formulas import aggregate, extend, rewrite
 from ledgersift.functions.money import DEFAULT_RATES, rate_of
 from ledgersift.scaling.joins import lookup_join
 
@@ -24,16 +24,28 @@ def encode_self_flag(transactions: DataFrame) -> DataFrame:
     return extend(transactions, {"is_self_txn_enc": fields.self_flag_code("is_self_txn")})
 
 
+def _checked_sheet(rates: DataFrame) -> DataFrame:
+    """One row per currency, with those that are given several rates first."""
+    merged = {"rate": "min(rate)", "is_contradictory": "min(rate) <> max(rate)"}
+    sheet = aggregate(rates.select("currency_type", "rate").dropna(), ["currency_type"], merged)
+    return sheet.orderBy("is_contradictory", ascending=False)
+
+
 def with_rate(transactions: DataFrame, rates: Rates = None) -> DataFrame:
-    """Add the `rate` of each row's currency from a rate sheet, a mapping or the default rates."""
+    """Add the `rate` of each row's currency from a rate sheet, a mapping or the default rates.
+
+    On a sheet of any length a repeated rate counts once, and contradictory ones fail the job.
+    """
     if isinstance(rates, DataFrame):
-        sheet = rates.select("currency_type", "rate").dropna()
+        sheet = _checked_sheet(rates)
         listed = sheet.take(MAX_INLINE_RATES + 1)
-        if len(listed) > MAX_INLINE_RATES:
-            return lookup_join(transactions, sheet, ["currency_type"], "left", sheet.count())
-        rates = dict(listed)
-        if len(rates) < len(set(listed)):
+        if listed and listed[0].is_contradictory:
             raise ValueError("The rate sheet gives several rates for one currency.")
+        if len(listed) > MAX_INLINE_RATES:
+            lookup = sheet.drop("is_contradictory")
+            joined = lookup_join(transactions, lookup, ["currency_type"], "left", lookup.count())
+            return joined.select(transactions["*"], "rate")
+        rates = {row.currency_type: row.rate for row in listed}
     rate = rate_of("currency_type", DEFAULT_RATES if rates is None else rates)
     return extend(transactions, {"rate": rate})
 

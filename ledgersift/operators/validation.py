@@ -7,24 +7,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgersift.functions import fields
+from ledgersift.functions.formulas import aggregate
 from ledgersift.operators.bounds import Bounds
-from ledgersift.operators.currency import per_currency
 from ledgersift.operators.normalize import encode_channel, event_timestamp, parse_time_of_day
 
 
 @dataclass(frozen=True)
 class LedgerProfile:
-    """A ledger's range of days, None if it is empty, and its currency codes in ascending order."""
+    """A ledger's range of days, None if it is empty, and its sorted currency codes if they were asked for."""
 
     first_day: int | None
     last_day: int | None
-    currencies: list[str]
+    currencies: list[str] | None
 
     def bounds(self, as_of: int | None = None) -> Bounds:
         return Bounds(self.first_day, self.last_day if as_of is None else as_of)
 
 
-def check_ledger(transactions: DataFrame) -> LedgerProfile:
+def check_ledger(transactions: DataFrame, with_currencies: bool = True) -> LedgerProfile:
     """Fail on any unparseable day, clock or channel, which a table that does not use it never would."""
     parsed = encode_channel(event_timestamp(parse_time_of_day(transactions)))
     measures = {
@@ -32,11 +32,11 @@ def check_ledger(transactions: DataFrame) -> LedgerProfile:
         "last_day": "max(txn_date)",
         "parsed_fields": "max(txn_timestamp + channel_type)",
     }
-    found = per_currency(parsed, measures)
+    groups = aggregate(parsed, ["currency_type"] if with_currencies else [], measures).collect()
     return LedgerProfile(
-        first_day=min((row.first_day for row in found), default=None),
-        last_day=max((row.last_day for row in found), default=None),
-        currencies=sorted({row.currency_type for row in found} - {None}),
+        first_day=min((row.first_day for row in groups), default=None),
+        last_day=max((row.last_day for row in groups), default=None),
+        currencies=sorted({row.currency_type for row in groups} - {None}) if with_currencies else None,
     )
 
 

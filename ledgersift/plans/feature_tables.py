@@ -66,8 +66,8 @@ def daily_feature_names() -> list[str]:
     ]
 
 
-def daily_features(legs: DataFrame, currencies: Sequence[str]) -> DataFrame:
-    """The daily panel with all of its running, lagged and rolling features, without a label."""
+def daily_features(legs: DataFrame, alerts: DataFrame, currencies: Sequence[str]) -> DataFrame:
+    """The daily panel with all of its running, lagged and rolling features, and its label."""
     windows = {
         **daily.RUNNING_TOTALS,
         **daily.RUNNING_PASS_THROUGH,
@@ -76,8 +76,12 @@ def daily_features(legs: DataFrame, currencies: Sequence[str]) -> DataFrame:
         **daily.ROLLING_MEANS,
         **daily.running_currency_formulas(currencies),
     }
-    running = extend(daily.daily_activity(legs, currencies), windows)
-    return daily.running_currency_mix(daily.running_ratios(running), currencies)
+
+    def complete(panel: DataFrame) -> DataFrame:
+        running = daily.running_ratios(extend(panel, windows))
+        return label_days(daily.running_currency_mix(running, currencies), alerts)
+
+    return daily.daily_activity(legs, currencies, complete)
 
 
 def daily_account_features(
@@ -92,10 +96,10 @@ def daily_account_features(
     """
     if currencies is None:
         currencies = currency.observed_currencies(transactions)
-    features = daily_features(account_legs(prepare(transactions, rates)), currencies)
+    features = daily_features(account_legs(prepare(transactions, rates)), alerts, currencies)
     per_currency = daily.running_currency_formulas(currencies)
     columns = ["acct", "txn_date", *daily_feature_names(), "is_alert", *per_currency]
-    return select_features(label_days(features, alerts), columns)
+    return select_features(features, columns)
 
 
 def full_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = ()) -> DataFrame:

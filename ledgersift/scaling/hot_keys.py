@@ -20,6 +20,10 @@ _PIECES_PER_SHARE = 4
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _bucket(keys: Sequence[str], bucket_count: int) -> str:
     return f"int(pmod(xxhash64({', '.join(map(quoted, keys))}), {bucket_count}))"
 
