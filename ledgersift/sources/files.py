@@ -7,6 +7,7 @@ name, in any order, and extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,8 @@ from ledgersift import schemas, settings
 from ledgersift.functions import fields
 from ledgersift.functions.formulas import rewrite
 from ledgersift.sources.folders import Folder
-from ledgersift.sources.tables import Table
+from ledgersift.sources.headed_csv import read_by_layout
+from ledgersift.sources.tables import Export
 
 _SPLIT_BYTES = 128 * 1024 * 1024
 _READERS = {
@@ -38,11 +40,13 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 def _read(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     if is_parquet(spark, path):
-        raw = spark.read.parquet(str(path))
+        parts = [spark.read.parquet(str(path))]
     else:
-        # With enforceSchema off, a file whose header differs from the first file's is an error
-        # instead of being read by position.
-        raw = spark.read.csv(str(path), header=True, escape='"', enforceSchema=False)
+        parts = read_by_layout(spark, str(path), key_column=next(iter(columns)))
+    return reduce(lambda rows, more: rows.union(more), (_typed(part, path, columns) for part in parts))
+
+
+def _typed(raw: DataFrame, path: str, columns: Mapping[str, str]) -> DataFrame:
     missing = [name for name in columns if name not in raw.columns]
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
@@ -89,23 +93,23 @@ def read_stream(
 
 def _write_features(
     features: DataFrame, keys: list[str], path: str, file_format: str, tag: str
-) -> Table:
+) -> Export:
     if features.columns[: len(keys)] != keys:
         raise MissingColumnsError(f"This feature table must start with {', '.join(keys)}")
-    table = Table(features.sparkSession, path)
+    table = Export(features.sparkSession, path)
     table.replace(features, tag, file_format)
     return table
 
 
 def write_account_features(
     features: DataFrame, path: str, file_format: str = "csv", tag: str = "all"
-) -> Table:
+) -> Export:
     """Publish a table with a row per account, replacing earlier output."""
     return _write_features(features, ["acct"], path, file_format, tag)
 
 
 def write_daily_features(
     features: DataFrame, path: str, file_format: str = "csv", tag: str = "all"
-) -> Table:
+) -> Export:
     """Publish a table with a row per account and day, replacing earlier output."""
     return _write_features(features, ["acct", "txn_date"], path, file_format, tag)

@@ -7,6 +7,11 @@ import re
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A path on a file system that Spark can reach: local, HDFS or an object store."""
 
@@ -20,7 +25,7 @@ class Folder:
     @property
     def as_pattern(self) -> str:
         """The path with glob characters escaped, so that a pattern can be appended to it."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return glob_escaped(self.path)
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -42,12 +47,20 @@ class Folder:
                 return file.getName()
         return None
 
+    def names(self, pattern: str) -> list[str]:
+        """The names directly in the folder that match a glob pattern."""
+        found = self._files.globStatus(self._hadoop_path(f"{self.as_pattern}/{pattern}"))
+        return [status.getPath().getName() for status in found or ()]
+
+    def move(self, name: str, target: Folder, new_name: str) -> None:
+        destination = self._hadoop_path(target._location, new_name)
+        if not self._files.rename(self._hadoop_path(self._location, name), destination):
+            raise OSError(f"Could not move {self.path}/{name} to {target.path}/{new_name}.")
+
     def change_suffix(self, old: str, new: str) -> None:
         """Rename the files directly in the folder whose names end in `old`."""
-        for status in self._files.globStatus(self._hadoop_path(f"{self.as_pattern}/*{old}")) or ():
-            name = status.getPath().getName().removesuffix(old) + new
-            if not self._files.rename(status.getPath(), self._hadoop_path(self._location, name)):
-                raise OSError(f"Could not rename a file in {self.path} to {name}.")
+        for name in self.names(f"*{old}"):
+            self.move(name, self, name.removesuffix(old) + new)
 
     def write_text(self, file_name: str, text: str) -> None:
         stream = self._files.create(self._hadoop_path(self._location, file_name), False)
