@@ -9,10 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift import settings
 from ledgersift.plans import jobs
 from ledgersift.queries import catalog
 from ledgersift.session import build_session
-from ledgersift.sources.tables import Table
+from ledgersift.sources.tables import Export
 
 # Each job's help text and default output format.
 _JOBS = {
@@ -53,22 +54,26 @@ def _print_report(report: DataFrame) -> None:
         print(json.dumps(row.asDict()))
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.command == "query":
-        table = Table(spark, args.output)
-        table.replace(catalog()[args.name](spark, args.data), file_format=args.format)
-        print(table.latest_location())
-        return
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the result at the output path, and keep what the query stores on the way below it."""
+    result = Export(spark, args.output)
+    spark.conf.set(settings.QUERY_OUTPUT, f"{result.path}/_stored/{args.name}")
+    try:
+        result.replace(catalog()[args.name](spark, args.data), file_format=args.format)
+    finally:
+        spark.conf.unset(settings.QUERY_OUTPUT)
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = jobs.Inputs(args.transactions, args.alerts, args.rates)
-    if args.command == "all":
-        _print_report(jobs.run_all(spark, inputs, args.output, args.run_id, args.format))
+    if args.command == "basic":
+        jobs.run_basic(spark, inputs, args.output, args.format)
+    elif args.command == "daily":
+        _print_report(jobs.run_daily(spark, inputs, args.output, args.format).report())
     elif args.command == "full":
-        run = jobs.run_full(spark, inputs, args.output, args.as_of, args.format)
-        _print_report(run.report())
-        print(run.table.latest_location())
+        _print_report(jobs.run_full(spark, inputs, args.output, args.as_of, args.format).report())
     else:
-        job = jobs.run_basic if args.command == "basic" else jobs.run_daily
-        print(job(spark, inputs, args.output, args.format).latest_location())
+        _print_report(jobs.run_all(spark, inputs, args.output, args.run_id, args.format))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -79,4 +84,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgersift").setLevel(logging.INFO)
-    _run(build_session(args.master), args)
+    run = _run_query if args.command == "query" else _run_job
+    run(build_session(args.master), args)
+    print(args.output)

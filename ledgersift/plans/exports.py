@@ -15,7 +15,7 @@ from ledgersift.operators.legs import account_legs
 from ledgersift.operators.normalize import Rates, parse_time_of_day, prepare
 from ledgersift.operators.ordering import sort_ledger, with_ledger_position
 from ledgersift.sources.scratch import save
-from ledgersift.sources.tables import Table
+from ledgersift.sources.tables import Export, Table
 
 
 def regular_cutoffs(bounds: Bounds, step: int = 30) -> list[int]:
@@ -52,17 +52,17 @@ def backfill_snapshots(
     return union_all(snapshots)
 
 
-def export_chronologically(transactions: DataFrame, output: str) -> Table:
+def export_chronologically(transactions: DataFrame, output: str) -> Export:
     """Publish the ledger, with each row's position, as files whose name order is time order."""
     ordered = sort_ledger(with_ledger_position(parse_time_of_day(transactions)))
-    table = Table(transactions.sparkSession, output)
+    table = Export(transactions.sparkSession, output)
     table.replace(ordered.select("ledger_position", *transactions.columns))
     return table
 
 
-def export_currency_indicators(transactions: DataFrame, output: str) -> Table:
+def export_currency_indicators(transactions: DataFrame, output: str) -> Export:
     """Publish the ledger with a 0/1 column per observed currency."""
-    table = Table(transactions.sparkSession, output)
+    table = Export(transactions.sparkSession, output)
     table.replace(currency.one_hot_currency(transactions))
     return table
 
@@ -74,7 +74,7 @@ def export_currency_counts(transactions: DataFrame, output: str) -> DataFrame:
     usage = save(currency.account_currencies(account_legs(transactions), bounds)).rows
     formulas = currency.count_formulas(codes, currency.LIFETIME_COLUMNS | currency.RECENT_COLUMNS)
     wide = currency.pivot_currencies(usage, codes, formulas)
-    Table(transactions.sparkSession, output).replace(wide)
+    Export(transactions.sparkSession, output).replace(wide)
     return usage.dropna(subset=["currency_type"])
 
 

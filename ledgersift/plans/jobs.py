@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.functions.currency_columns import numbered_labels
+from ledgersift.functions.formulas import aggregate, quoted, text
 from ledgersift.operators.assembly import union_all
 from ledgersift.operators.bounds import slice_as_of
 from ledgersift.operators.labels import label_mode, label_window
-from ledgersift.operators.reports import label_summary
+from ledgersift.operators.reports import feature_columns, label_summary
 from ledgersift.operators.validation import LedgerProfile, check_alerts, check_ledger
 from ledgersift.plans.feature_tables import basic_account_features, daily_account_features, full_table_at
 from ledgersift.sources import files
 from ledgersift.sources.scratch import save
-from ledgersift.sources.tables import Table
-
-log = logging.getLogger(__name__)
+from ledgersift.sources.tables import Export
 
 
 @dataclass(frozen=True)
@@ -49,7 +48,7 @@ class Inputs:
     alerts: str
     rates: str | None = None
 
-    def load(self, spark: SparkSession) -> Ledger:
+    def load(self, spark: SparkSession, with_currencies: bool = True) -> Ledger:
         """Read the inputs, failing on a missing column or an unparseable value in any row.
 
         A CSV ledger is parsed once, into scratch, instead of once per feature family.
@@ -60,7 +59,7 @@ class Inputs:
         check_alerts(alerts)
         if not files.is_parquet(spark, self.transactions):
             transactions = save(transactions).rows
-        return Ledger(transactions, alerts, rates, check_ledger(transactions))
+        return Ledger(transactions, alerts, rates, check_ledger(transactions, with_currencies))
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A short text that changes when an input file is added, removed or rewritten."""
@@ -69,27 +68,54 @@ class Inputs:
         return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
-def _reported(table: Table) -> Table:
-    """Log the rows, feature count, positives and positive rate of a table as it was written."""
-    log.info("Published %s: %s", table.latest_location(), label_summary(table.read()).first().asDict())
-    return table
+def run_basic(spark: SparkSession, inputs: Inputs, output: str, file_format: str = "csv") -> Export:
+    """Publish the basic account table, replacing earlier output."""
+    ledger = inputs.load(spark, with_currencies=False)
+    return files.write_account_features(ledger.basic_table(), output, file_format)
 
 
-def run_basic(spark: SparkSession, inputs: Inputs, output: str, file_format: str = "csv") -> Table:
-    """Publish the basic account table, replacing earlier output."""
-    return files.write_account_features(inputs.load(spark).basic_table(), output, file_format)
+@dataclass(frozen=True)
+class DailyRun:
+    """A published daily table and the currencies that it has columns for."""
+
+    table: Export
+    currencies: list[str]
+
+    def report(self) -> DataFrame:
+        """One row on the table as it was written: its shape, its labels and its currencies by usage.
+
+        A currency's usage is the total of its running count, so early transfers weigh most.
+        """
+        published = self.table.read()
+        usages = ", ".join(
+            f"struct(-sum({quoted(f'total_currency_{label}_so_far')}), {text(code)})"
+            for code, label in zip(self.currencies, numbered_labels(self.currencies).values())
+        )
+        measures = {
+            "row_count": "count(*)",
+            "feature_count": f"{len(feature_columns(published))}L",
+            "alert_days": "count_if(is_alert = 1)",
+            "alert_rate": "avg(is_alert)",
+        }
+        typed = f"CAST(array({usages}) AS ARRAY<STRUCT<negated: BIGINT, code: STRING>>)"
+        ranking = {"ranking": f"sort_array(filter({typed}, usage -> usage.negated < 0))"}
+        return aggregate(published, [], measures | ranking).selectExpr(
+            *measures, "ranking.code AS currencies", "transform(ranking.negated, n -> -n) AS usage_totals"
+        )
 
 
-def run_daily(spark: SparkSession, inputs: Inputs, output: str, file_format: str = "csv") -> Table:
-    """Publish the daily table, replacing earlier output, and report its shape and alert days."""
-    return _reported(files.write_daily_features(inputs.load(spark).daily_table(), output, file_format))
+def run_daily(spark: SparkSession, inputs: Inputs, output: str, file_format: str = "csv") -> DailyRun:
+    """Publish the daily table, replacing earlier output."""
+    ledger = inputs.load(spark)
+    table = files.write_daily_features(ledger.daily_table(), output, file_format)
+    return DailyRun(table, ledger.profile.currencies)
 
 
 @dataclass(frozen=True)
 class FullRun:
     """A published full table and what it was built from."""
 
-    table: Table
+    table: Export
     ledger: Ledger
     as_of: int | None
 
@@ -136,12 +162,14 @@ def run_all(
     rebuild from unchanged inputs.
     """
     tag = f"{run_id or inputs.fingerprint(spark)}_{file_format}"
-    tables = {name: Table(spark, f"{output}/{name}") for name in _TABLES}
+    tables = {name: Export(spark, f"{output}/{name}") for name in _TABLES}
     unfinished = [name for name, table in tables.items() if [write.tag for write in table.current()] != [tag]]
     ledger = inputs.load(spark) if unfinished else None
     for name in unfinished:
         build, publish = _TABLES[name]
-        publish(build(ledger), tables[name].folder.path, file_format, tag)
+        publish(build(ledger), tables[name].path, file_format, tag)
+    for name in tables.keys() - unfinished:
+        tables[name].expose()
     return union_all(
         label_summary(table.read()).select(F.lit(name).alias("table_name"), "*")
         for name, table in tables.items()

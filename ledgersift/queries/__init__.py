@@ -1,8 +1,8 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
 They compose the rest of the library with its default parameters. Where a query runs a job that
-publishes tables, these go to a scratch folder that lasts as long as the application; call the job
-itself to choose the place.
+publishes tables, these go to a scratch folder that lasts as long as the application, unless
+`spark.ledgersift.queryOutput` names a folder to keep them in.
 
 A `.sql` file beside a query states its result in plain DuckDB SQL, with none of the rewrites that
 make it scale. The tests hold each query to its file.

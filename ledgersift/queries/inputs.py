@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgersift import settings
 from ledgersift.operators.bounds import Bounds, ledger_bounds
 from ledgersift.operators.legs import account_legs
 from ledgersift.operators.normalize import prepare
@@ -30,5 +31,5 @@ class QueryInputs(Dataset):
         return ledger_bounds(self.transfers)
 
     def output(self) -> str:
-        """A new folder for what a job publishes."""
-        return ScratchFolder(self.spark).path
+        """Where a job keeps tables, models and checkpoints: as the session says, or else in new scratch."""
+        return self.spark.conf.get(settings.QUERY_OUTPUT, None) or ScratchFolder(self.spark).path

@@ -23,7 +23,7 @@ def basic_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled daily table, published as CSV; returned without its per-currency columns."""
-    published = jobs.run_daily(spark, *_paths(spark, data_dir)).read()
+    published = jobs.run_daily(spark, *_paths(spark, data_dir)).table.read()
     return published.select("acct", "txn_date", *daily_feature_names(), "is_alert")
 
 

@@ -1,0 +1,28 @@
+"""Turning wanted values into a filter that is short enough for Parquet to skip pages by."""
+
+from __future__ import annotations
+
+import heapq
+from itertools import chain, pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_MOST_RANGES = 128
+# More values than this would touch most pages anyway.
+_MOST_VALUES = 4_096
+
+
+def covering_ranges(values: DataFrame) -> list[tuple]:
+    """A few (first, last) ranges that hold all the integers or texts in a single column.
+
+    Integers are cut apart where the most are missing, so one stray value gets a range of its own.
+    """
+    values = values.toDF("value").dropna()
+    found = sorted(value for (value,) in values.distinct().take(_MOST_VALUES + 1))
+    if len(found) > _MOST_VALUES:
+        return [tuple(values.agg(F.min("value"), F.max("value")).first())]
+    missing = {(a, b): 1 if isinstance(a, str) else b - a - 1 for a, b in pairwise(found)}
+    cuts = sorted(heapq.nlargest(_MOST_RANGES - 1, filter(missing.get, missing), key=missing.get))
+    edges = [*found[:1], *chain.from_iterable(cuts), *found[-1:]]
+    return list(zip(edges[::2], edges[1::2]))

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.ledgersift.hotKeyRows"
 BROADCAST_ROWS = "spark.ledgersift.broadcastRows"
 TILE_ROWS = "spark.ledgersift.tileRows"
+QUERY_OUTPUT = "spark.ledgersift.queryOutput"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

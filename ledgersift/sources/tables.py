@@ -12,18 +12,23 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgersift.sources.folders import Folder
+from ledgersift.functions.formulas import text
+from ledgersift.scaling.ranges import covering_ranges
+from ledgersift.sources.folders import Folder, glob_escaped
 
-# This many upserts are compacted into one, as many of those into one again, and so on. Reads stay
-# short, and a row is rewritten a logarithmic number of times.
+# This many upserts or appends are compacted into one, as many of those into one again, and so on.
+# Reads stay short, and a row is rewritten a logarithmic number of times.
 COMPACT_EVERY = 8
 
+_ROWS_PER_PAGE = 512
+
 _MARKER = "_PUBLISHED"
 _SCHEMA = "_schema.json"
 _CSV = {
@@ -78,9 +83,9 @@ class Table:
         return live[::-1]
 
     def superseded(self) -> list[str]:
-        """Subfolders that neither a new reader nor a retry of the latest upsert needs."""
+        """Subfolders that neither a new reader nor a retry of the latest change needs."""
         history = self.history()
-        needed = self.current() + [write for write in history if write.mode == "upsert"][-1:]
+        needed = self.current() + [write for write in history if write.mode in ("upsert", "append")][-1:]
         return [self.location(write) for write in history if write not in needed]
 
     def exists(self) -> bool:
@@ -92,10 +97,6 @@ class Table:
     def location(self, write: Write) -> str:
         return f"{self.folder.path}/{'-'.join(write)}"
 
-    def latest_location(self) -> str:
-        """The newest write's subfolder. After `replace` it holds the whole table, for any reader."""
-        return self.location(self.history()[-1])
-
     def replace(self, rows: DataFrame, tag: str = "all", file_format: str = "parquet") -> None:
         """Make `rows` the whole table."""
         self._write(rows, "replace", tag, file_format, replaced=self.current())
@@ -106,6 +107,7 @@ class Table:
             raise ValueError("A table with a key takes upserts, not appends.")
         if not self.has(tag):
             self._write(rows, "append", tag)
+        self._compact("append", "bundle")
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
         """Store `rows` in place of those with the same key, unless this tag is there already.
@@ -116,12 +118,19 @@ class Table:
             raise ValueError("An upsert needs a key.")
         if not self.has(tag):
             self._write(rows, "upsert", tag)
-        mode, level = "upsert", 0
-        while len(alike := [write for write in self.current() if write.mode == mode]) >= COMPACT_EVERY:
-            level += 1
-            mode = f"level{level}"
-            newest = [write for write in self.current() if write >= alike[0]]
-            self._write(self._combine(newest), mode, "compacted", replaced=newest)
+        self._compact("upsert", "level")
+
+    def _compact(self, mode: str, merged_mode: str) -> None:
+        for level in count(1):
+            current = self.current()
+            alike = [write for write in current if write.mode == mode]
+            if len(alike) < COMPACT_EVERY:
+                return
+            mode, newest = f"{merged_mode}{level}", [write for write in current if write >= alike[0]]
+            rows = self._combine(newest)
+            if self.cluster_by:
+                rows = rows.repartitionByRange(self.cluster_by, F.xxhash64(*rows.columns))
+            self._write(rows, mode, "compacted", replaced=newest)
 
     def read(self, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table's rows.
@@ -137,14 +146,19 @@ class Table:
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of `wanted`, whose columns are part of the key.
 
-        Spark broadcasts `wanted` if it finds it small, and then the table is scanned but not shuffled.
+        Only the pages that can hold a wanted value of `cluster_by` are read, so one old row in `wanted`
+        costs its own pages and not all that lie between. Spark broadcasts `wanted` if it finds it small.
         """
-        in_range = F.lit(True)
-        if self.cluster_by in wanted.columns:
-            low, high = wanted.agg(F.min(self.cluster_by), F.max(self.cluster_by)).first()
-            in_range = F.col(self.cluster_by).between(low, high)
+        in_reach = self._holding(wanted) if self.cluster_by in wanted.columns else F.lit(True)
         keys = wanted.distinct()
-        return self.read(lambda rows: rows.where(in_range).join(keys, keys.columns, "left_semi"))
+        return self.read(lambda rows: rows.where(in_reach).join(keys, keys.columns, "left_semi"))
+
+    def _holding(self, wanted: DataFrame) -> Column:
+        """A condition on `cluster_by` that Parquet can skip by, and that all of `wanted` meets."""
+        literal = text if dict(wanted.dtypes)[self.cluster_by] == "string" else str
+        ranges = covering_ranges(wanted.select(self.cluster_by))
+        within = (f"{self.cluster_by} BETWEEN {literal(first)} AND {literal(last)}" for first, last in ranges)
+        return F.expr(" OR ".join(within) or "false")
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that were written under a tag."""
@@ -153,18 +167,17 @@ class Table:
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of the given writes, as they were written."""
         last = writes[-1]
-        schema = json.loads(Folder(self.spark, self.location(last)).read_text(_SCHEMA))
-        return self.spark.read.load(
-            [self.location(write) for write in writes],
-            format=last.file_format,
-            schema=StructType.fromJson(schema),
-            **_READ_OPTIONS[last.file_format],
-        )
+        schema = StructType.fromJson(json.loads(Folder(self.spark, self.location(last)).read_text(_SCHEMA)))
+        reader = self.spark.read.options(**_READ_OPTIONS[last.file_format], maxColumns=len(schema) + 1)
+        return reader.load([path for write in writes for path in self._paths(write)], last.file_format, schema)
+
+    def _paths(self, write: Write) -> list[str]:
+        return [glob_escaped(self.location(write))]
 
     def _combine(
         self, writes: Sequence[Write], select: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        if len(writes) == 1 or writes[-1].mode == "append":
+        if len(writes) == 1 or writes[-1].mode.startswith(("append", "bundle")):
             return select(self.read_writes(writes))
         if not self.key:
             raise ValueError(f"{self.folder.path} holds upserts; give its key to read it.")
@@ -190,7 +203,47 @@ class Table:
         since = replaced[0].since if replaced else number
         write = Write(number, since, uuid.uuid4().hex[:8], mode, file_format, tag)
         target = Folder(self.spark, self.location(write))
-        clustered = rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows
-        clustered.write.save(target.path, format=file_format, **_WRITE_OPTIONS[file_format])
+        writer = rows.write
+        if self.cluster_by:
+            writer = rows.sortWithinPartitions(self.cluster_by).write
+            writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.save(target.path, format=file_format, **_WRITE_OPTIONS[file_format])
         target.write_text(_SCHEMA, rows.schema.json())
         target.write_text(_MARKER, "")
+
+
+class Export(Table):
+    """A table that is only ever replaced, and that any CSV or Parquet reader finds at its own path.
+
+    A version is first completed below `<path>/_versions`, which readers skip. Then the files of the
+    earlier one move back there and the new ones move up. Other files at the path are left alone. If a
+    run stops during the moves, `read` still gives a whole table and `expose` finishes them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._front = Folder(spark, path)
+        self.path = self._front.path
+        super().__init__(spark, f"{self.path}/_versions")
+
+    def replace(self, rows: DataFrame, tag: str = "all", file_format: str = "parquet") -> None:
+        super().replace(rows, tag, file_format)
+        self.expose()
+
+    def expose(self) -> None:
+        """Leave the newest version's files, and no other version's, directly at the path."""
+        *earlier, newest = self.history()
+        for write in earlier:
+            for name in self._front.names(f"{self._prefix(write)}*"):
+                self._front.move(name, Folder(self.spark, self.location(write)), name)
+        staged = Folder(self.spark, self.location(newest))
+        for name in staged.names("part-*"):
+            staged.move(name, self._front, self._prefix(newest) + name.removeprefix("part-"))
+
+    @staticmethod
+    def _prefix(write: Write) -> str:
+        return f"part-{write.number}-{write.attempt}-"
+
+    def _paths(self, write: Write) -> list[str]:
+        pattern = f"{self._prefix(write)}*"
+        exposed = [f"{self._front.as_pattern}/{pattern}"] if self._front.names(pattern) else []
+        return super()._paths(write) + exposed

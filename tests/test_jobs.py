@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgersift import cli, read_alerts, read_transactions, schemas
+from ledgersift.models.linear import LinearModel
 from ledgersift.operators.bounds import Bounds, slice_as_of
 from ledgersift.plans import exports, jobs
 from ledgersift.sources.dataset import Dataset
 from ledgersift.sources.files import MissingColumnsError
-from ledgersift.sources.tables import Table
+from ledgersift.sources.tables import Export, Table
 from tests.comparing import assert_rows, by_key
 from tests.ledgers import HAND_ALERTS, HAND_TRANSFERS, alert_list, ledger, transfer
 
@@ -23,7 +24,7 @@ def write_csv(path, columns, rows):
     with open(path, "w", newline="") as file:
         writer = csv.writer(file)
         writer.writerow(["memo", *reversed(list(columns))])
-        writer.writerows(['a "quoted", text', *reversed(row)] for row in rows)
+        writer.writerows(['a "quoted",\ntext', *reversed(row)] for row in rows)
     return str(path)
 
 
@@ -52,28 +53,52 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert_rows(read_alerts(spark, inputs.alerts), HAND_ALERTS)
 
 
-def test_csv_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("acct,event_date\n1,2\n")
-    (tmp_path / "b.csv").write_text("event_date,acct\n3,4\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_alerts(spark, str(tmp_path)).collect()
+    (tmp_path / "b [50%].csv").write_text("event_date,acct\n3,4\n")
+    (tmp_path / "c.csv").write_text('acct,event_date\n"two\nlines",5\n')
+    (tmp_path / "d.csv").write_bytes(b'memo,acct,event_date\r\n"a ""b""\r\nacct,c",6,7\r\n')
+    (tmp_path / "empty.csv").write_text("")
+    assert_rows(read_alerts(spark, str(tmp_path)), [("1", 2), ("4", 3), ("two\nlines", 5), ("6", 7)])
+    (tmp_path / "e.csv").write_text("account,event_date\n8,9\n")
+    with pytest.raises(MissingColumnsError, match="acct"):
+        read_alerts(spark, str(tmp_path))
+
+
+def test_plain_csv_is_still_split_beside_a_file_with_line_breaks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openCostInBytes": 0})
+    (tmp_path / "large.csv").write_text("acct,event_date\n" + '"quoted acct",1\n' * 5000)
+    (tmp_path / "broken.csv").write_text('acct,event_date\n"two\nlines",5\n')
+    alerts = read_alerts(spark, str(tmp_path))
+    assert alerts.rdd.getNumPartitions() > 10
+    assert_rows(alerts, [("quoted acct", 1)] * 5000 + [("two\nlines", 5)])
 
 
 def test_basic_command_uses_default_rates_and_replaces_its_output(spark, tmp_path, capsys):
     inputs = csv_inputs(tmp_path)
-    (first,) = run_command(capsys, "basic", inputs, tmp_path / "out")
-    assert {row["acct"]: row["total_sent_twd"] for row in read_csv_output(first)}["A"] == "4942.0"
+    (output,) = run_command(capsys, "basic", inputs, tmp_path / "out")
+    assert {row["acct"]: row["total_sent_twd"] for row in read_csv_output(output)}["A"] == "4942.0"
     sheet = write_csv(tmp_path / "rates.csv", schemas.RATES, [("TWD", 1), ("USD", 30)])
-    run_command(capsys, "basic", inputs, tmp_path / "out", "--rates", sheet)
-    assert by_key(Table(spark, str(tmp_path / "out")).read())["A"].total_sent_twd == 4700
+    run_command(capsys, "basic", inputs, output, "--rates", sheet)
+    assert by_key(Export(spark, output).read())["A"].total_sent_twd == 4700
+    assert by_key(spark.read.csv(output, header=True))["A"].total_sent_twd == "4700.0"
 
 
-def test_daily_command_writes_currency_columns_and_reports(spark, tmp_path, capsys, caplog):
-    (folder,) = run_command(capsys, "daily", csv_inputs(tmp_path), tmp_path / "out")
+def test_daily_command_writes_currency_columns_and_reports(spark, tmp_path, capsys):
+    report, folder = run_command(capsys, "daily", csv_inputs(tmp_path), tmp_path / "out")
     rows = read_csv_output(folder)
     assert len(rows) == 13
     assert list(rows[0])[-3:] == [f"{kind}_currency_XXX_so_far" for kind in ("sent", "received", "total")]
-    assert "'row_count': 13, 'feature_count': 36, 'positives': 1" in caplog.text
+    codes = ["TWD", "USD", "JPY", "XXX"]
+    usage = {code: sum(int(row[f"total_currency_{code}_so_far"]) for row in rows) for code in codes}
+    assert json.loads(report) == {
+        "row_count": 13,
+        "feature_count": 36,
+        "alert_days": 1,
+        "alert_rate": pytest.approx(1 / 13),
+        "currencies": sorted(codes, key=lambda code: (-usage[code], code)),
+        "usage_totals": sorted(usage.values(), reverse=True),
+    }
 
 
 def test_full_command_reports_on_a_cutoff(spark, tmp_path, capsys):
@@ -135,7 +160,7 @@ def test_stopped_run_resumes_and_changed_inputs_rebuild(spark, tmp_path, stop_be
     inputs, output = csv_inputs(tmp_path), str(tmp_path / "out")
 
     def writes():
-        return [len(Table(spark, f"{output}/{name}").history()) for name in ("basic", "daily", "full")]
+        return [len(Export(spark, f"{output}/{name}").history()) for name in ("basic", "daily", "full")]
 
     with stop_before_publishing("/daily/"):
         jobs.run_all(spark, inputs, output)
@@ -151,7 +176,7 @@ def test_stopped_run_resumes_and_changed_inputs_rebuild(spark, tmp_path, stop_be
 def test_export_files_are_in_time_order_by_name(spark, odd_dir, tmp_path):
     transfers = Dataset(spark, odd_dir).transfers
     export = exports.export_chronologically(transfers, str(tmp_path))
-    files = sorted(Path(export.latest_location()).glob("part-*"))
+    files = sorted(Path(export.path).glob("part-*"))
     times = [(row["txn_date"], row["txn_time"]) for file in files for row in pq.read_table(file).to_pylist()]
     assert len(files) > 1
     assert len(times) == transfers.count()
@@ -171,7 +196,7 @@ def test_wide_currency_counts_cover_every_account(spark, tmp_path):
     rows = [transfer("A", "B", 1, currency="USD"), transfer("A", "A", 9)]
     rows.append(transfer("C", None, 9, currency=None))
     exports.export_currency_counts(ledger(spark, rows), str(tmp_path))
-    wide = Table(spark, str(tmp_path)).read()
+    wide = Export(spark, str(tmp_path)).read()
     assert wide.columns[1:5] == [
         "sent_currency_TWD_total",
         "received_currency_TWD_total",
@@ -179,3 +204,10 @@ def test_wide_currency_counts_cover_every_account(spark, tmp_path):
         "total_currency_TWD_last_7d",
     ]
     assert_rows(wide, [("A", 1, 1, 2, 2, 1, 0, 1, 0), ("B", 0, 0, 0, 0, 0, 1, 1, 0), ("C", *[0] * 8)])
+
+
+def test_query_command_keeps_the_model_that_it_fits(spark, small_dir, tmp_path):
+    cli.main(["query", "alert_logistic_scores", f"--data={small_dir}", f"--output={tmp_path}"])
+    (marker,) = (tmp_path / "_stored").rglob("_PUBLISHED")
+    assert len(LinearModel.load(spark, str(marker.parents[1])).weights) == 5
+    assert spark.read.parquet(str(tmp_path)).columns == ["acct", "is_alert", "score"]

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from ledgersift.sources import tables
+from ledgersift.sources.folders import Folder
 from ledgersift.sources.scratch import advance, save, shared_root
-from ledgersift.sources.tables import Table
+from ledgersift.sources.tables import Export, Table
 from tests.comparing import assert_rows
 from tests.ledgers import ODD_KEYS, alert_list
 
@@ -34,6 +35,57 @@ def test_stopped_write_leaves_the_earlier_table_and_foreign_files(spark, tmp_pat
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_export_shows_one_version_to_any_reader(spark, tmp_path, stop_before_publishing):
+    (tmp_path / "_notes.txt").write_text("not the library's")
+    export = Export(spark, str(tmp_path))
+    export.replace(alert_list(spark, [("A", 1), ("B", 2)]))
+    with stop_before_publishing("00000002"):
+        export.replace(alert_list(spark, [("C", 3)]))
+    assert_rows(spark.read.parquet(str(tmp_path)), [("A", 1), ("B", 2)])
+    export.replace(alert_list(spark, [("D", 4)]), file_format="csv")
+    assert_rows(spark.read.csv(str(tmp_path), header=True), [("D", "4")])
+    assert (tmp_path / "_notes.txt").exists()
+
+
+def test_export_that_stops_between_two_moves_is_whole_and_can_be_finished(spark, tmp_path, monkeypatch):
+    export, rows, move = Export(spark, str(tmp_path)), [("A", 1), ("B", 2), ("C", 3)], Folder.move
+
+    def move_and_die(*arguments):
+        move(*arguments)
+        raise OSError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(Folder, "move", move_and_die)
+        export.replace(alert_list(spark, rows).repartitionByRange(3, "acct"))
+    assert_rows(export.read(), rows)
+    export.expose()
+    assert_rows(spark.read.parquet(str(tmp_path)), rows)
+
+
+def test_lookup_with_one_old_row_reads_no_more_of_a_longer_history(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def rows_read(days):
+        table = Table(spark, str(tmp_path / str(days)), cluster_by="day")
+        table.append(spark.range(0, days * 1000, 1, 2).selectExpr("id", f"int(id % {days}) AS day"), "all")
+        wanted = spark.range(days - 12, days).union(spark.range(1)).selectExpr("int(id) AS day")
+        found = table.read_matching(wanted)
+        assert len(found.collect()) == 13_000
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(400) <= 1.2 * rows_read(40)
+
+
+def test_compacted_appends_keep_their_rows_and_tags(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    table = Table(spark, str(tmp_path), cluster_by="acct")
+    for number in [*range(6), 0]:
+        table.append(alert_list(spark, [("it's", number)]), f"part-{number}")
+    assert [write.mode for write in table.current()] == ["bundle2", "bundle1"]
+    assert_rows(table.read_matching(table.read_tagged("part-5").select("acct")), [("it's", n) for n in range(6)])
+
+
 def test_upserts_replace_whole_keys_once(spark, tmp_path):
     table = Table(spark, str(tmp_path), key=["acct"])
     table.upsert(alert_list(spark, [("A", 1), ("A", 2), ("B", 1)]), "first")
