@@ -8,11 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import settings
-from ledgersift.functions.formulas import aggregate, extend
+from ledgersift.functions.formulas import aggregate, extend, or_zero, quoted
 from ledgersift.scaling.hot_keys import SALT, HotKeys, row_hash
 from ledgersift.sources.scratch import Saved, save
 
 _STREAM_PIECES = 16
+# A broadcast may hold this many bytes of text for each row that it may hold.
+_TEXT_BYTES_PER_ROW = 128
+# Up to this share of the row limit even keys of a kilobyte fit, so they are not measured.
+_UNMEASURED_SHARE = 1 / 8
+
+
+def _fits_a_broadcast(lookup: DataFrame, size: int | None) -> bool:
+    limit = settings.broadcast_rows(lookup.sparkSession)
+    if size is None or size > limit:
+        return False
+    texts = [quoted(name) for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    if not texts or size <= limit * _UNMEASURED_SHARE:
+        return True
+    sizes = lookup.selectExpr(*(or_zero(f"sum(octet_length({name}))") for name in texts)).first()
+    return sum(sizes) <= limit * _TEXT_BYTES_PER_ROW
 
 
 def lookup_join(
@@ -25,11 +40,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows per key to a lookup with few rows per key.
 
-    `lookup_size` is a counted upper bound on the lookup's rows. If it is small the lookup is
+    `lookup_size` is a counted upper bound on the lookup's rows. If they and their text are small it is
     broadcast. Otherwise the hot keys of `rows` are measured and salted, which evaluates their key
     columns once more. If `rows` are expensive, give cheaper rows with the same keys as `measure_on`.
     """
-    if lookup_size is not None and lookup_size <= settings.broadcast_rows(rows.sparkSession):
+    if _fits_a_broadcast(lookup, lookup_size):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
         hot = HotKeys.assumed(keys, _STREAM_PIECES)

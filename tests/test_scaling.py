@@ -57,6 +57,12 @@ def test_lookup_is_only_broadcast_below_the_limit(spark, configure, skewed, plan
     assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, ["key"], lookup_size=301))
 
 
+def test_lookup_with_too_much_text_is_not_broadcast(spark, configure, skewed, plan_of):
+    configure({settings.BROADCAST_ROWS: 300, "spark.sql.autoBroadcastJoinThreshold": -1})
+    lookup = spark.range(300).selectExpr("id AS key", "repeat('x', 512) AS name")
+    assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, ["key"], lookup_size=300))
+
+
 def test_tiled_join_equals_a_plain_join(spark, large_plans):
     left = spark.range(60).selectExpr("greatest(id - 40, 0) AS key", "id % 7 AS a")
     right = spark.range(50).selectExpr("IF(id < 15, 0, IF(id < 30, 99, id % 25)) AS key", "id % 3 AS b")
@@ -100,6 +106,16 @@ def test_ordinary_accounts_are_shuffled_once(spark, small_dir, configure, plan_o
     assert ledger_and_alerts.count("Exchange") == 2
 
 
+def test_a_hub_adds_no_ledger_scan_or_shuffle_for_ordinary_accounts(spark, small_dir, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, settings.HOT_KEY_ROWS: 300})
+    data = Dataset(spark, small_dir)
+    plan = plan_of(daily_account_features(data.transfers, data.alerts))
+    above, below = plan.split("Union", 1)
+    assert len(re.findall(r"FileScan parquet \[from_acct", plan)) == 1
+    assert "Exchange" not in above
+    assert below[: below.index("FileScan")].count("Exchange") == 1
+
+
 def test_scans_are_pruned_and_cutoffs_pushed_down(spark, small_dir, plan_of):
     assert "ReadSchema: struct<from_acct:string,to_acct:string>" in plan_of(account_degrees(spark, small_dir))
     data = Dataset(spark, small_dir)
