@@ -16,8 +16,8 @@ from ledgersift.sources.scratch import Saved, advance, save
 
 log = logging.getLogger(__name__)
 
-# From about this modularity on, a split is commonly taken to show real structure.
-CLEAR_MODULARITY = 0.3
+# A sweep only moves a random share of the nodes, so progress is judged over several.
+_JUDGED_SWEEPS = 3
 
 
 def _relabelled(rows: DataFrame, grouping: Saved, *columns: str) -> DataFrame:
@@ -39,9 +39,9 @@ def _contracted(links: DataFrame, grouping: Saved) -> DataFrame:
 class _Louvain:
     """The search on one network, whose `links` are given from both ends with a weight of 1."""
 
-    def __init__(self, links: Saved, sweeps: int, min_gain: float):
+    def __init__(self, links: Saved, min_gain: float):
         self._links, self._ends = links.rows, links.count
-        self._sweeps, self._min_gain = sweeps, min_gain
+        self._min_gain = min_gain
         self._seeds = count()
 
     def split(self) -> DataFrame:
@@ -51,7 +51,7 @@ class _Louvain:
             earlier = modularity
             labels, modularity = self._merge_upwards(grouping)
             log.info("Communities reached a modularity of %.3f", modularity)
-            if modularity >= CLEAR_MODULARITY or modularity - earlier < self._min_gain:
+            if modularity - earlier < self._min_gain:
                 break
         return labels
 
@@ -80,11 +80,12 @@ class _Louvain:
         nodes = extend(degrees.rows, {"community": "id"}) if start is None else degrees.rows.join(start, "id")
         seen = []
         with Adjacency(between) as adjacency:
-            for _ in range(self._sweeps + 1):
+            while True:
                 state = save(self._moves(adjacency, nodes, degrees.count))
                 worth, promised = state.rows.selectExpr("sum(staying)", "2 * sum(ideal - staying)").first()
                 seen.append((worth, state))
-                if promised < self._min_gain * self._ends:
+                earlier = seen[-1 - _JUDGED_SWEEPS][0] if len(seen) > _JUDGED_SWEEPS else -math.inf
+                if min(promised, (worth - earlier) / _JUDGED_SWEEPS) < self._min_gain * self._ends:
                     break
                 nodes = state.rows.selectExpr("id", "degree", "next AS community")
         best = max(seen, key=itemgetter(0))[1] if len(seen) > 1 else None
@@ -126,16 +127,16 @@ class _Louvain:
         return extend(chosen, {"next": move}).drop("gives", "best")
 
 
-def communities(tx: DataFrame, alerts: DataFrame, sweeps: int = 4, min_gain: float = 0.005) -> DataFrame:
+def communities(tx: DataFrame, alerts: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Split the undirected network into communities, and count the alerted accounts in each.
 
-    On each level nodes move for up to `sweeps` sweeps, and then every community becomes one node of
-    the next, until all remaining moves together promise less than `min_gain` of modularity. While the
-    split is weak but improving, the accounts are moved again from it and the levels are repeated.
+    On each level nodes move for as long as a sweep gains `min_gain` of modularity, and then every
+    community becomes one node of the next. The accounts are then moved again from that split and the
+    levels are repeated, until a whole pass gains less than `min_gain`.
     """
     graph = TransferGraph(tx)
     links = save(extend(undirected(graph.links()), {"weight": "1L"}))
-    members = graph.accounts.join(_Louvain(links, sweeps, min_gain).split(), "id", "left")
+    members = graph.accounts.join(_Louvain(links, min_gain).split(), "id", "left")
     described = graph.describe_groups(members.selectExpr("acct", "coalesce(community, id) AS label"), alerts)
     links.discard()
     return described.toDF("acct", "community_id", "community_size", "alerted_in_community")

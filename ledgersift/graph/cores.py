@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgersift import settings
-from ledgersift.functions.formulas import aggregate, extend, rewrite
+from ledgersift.functions.formulas import aggregate, extend
+from ledgersift.graph.state import FallingValues
 from ledgersift.graph.structure import Adjacency, TransferGraph, undirected
 from ledgersift.scaling.hot_keys import HotKeys, per_key
 from ledgersift.scaling.joins import lookup_join
-from ledgersift.sources.scratch import advance, save
+from ledgersift.sources.scratch import Saved, advance, save
 
 # On a small network a sweep costs less than saving its result, so several are chained.
 _CHAINED_SWEEPS = 4
@@ -30,35 +31,39 @@ def _h_index(heard: DataFrame) -> DataFrame:
     return aggregate(supported, ["neighbor"], {"core": "max(supported)"}).toDF("id", "core")
 
 
-def _heard_by_affected(adjacency: Adjacency, bounds: DataFrame) -> DataFrame:
+def _links_of_affected(adjacency: Adjacency, bounds: FallingValues) -> Saved:
     """The links into accounts that can still fall, because a neighbor has just fallen below them."""
-    falls = adjacency.follow(bounds.where("core < was"))
-    around = aggregate(falls, ["neighbor"], {"low": "min(core)", "high": "max(was)"})
-    at_risk = bounds.withColumnRenamed("id", "neighbor").join(around, "neighbor")
-    affected = save(at_risk.where("low < core AND core <= high").select("neighbor"))
-    heard = adjacency.follow(bounds)
-    return lookup_join(heard, affected.rows, ["neighbor"], "left_semi", affected.count, adjacency.links)
+    falls = adjacency.follow(bounds.changed.rows).selectExpr("neighbor AS id", "value", "was")
+    around = save(aggregate(falls, ["id"], {"low": "min(value)", "high": "max(was)"}))
+    affected = bounds.of(around).join(around.rows, "id").where("low < value AND value <= high")
+    return advance(around, adjacency.follow(affected.select("id")).selectExpr("neighbor AS id", "id AS neighbor"))
 
 
 def _settle(adjacency: Adjacency, degrees: DataFrame, accounts: int) -> DataFrame:
-    """Lower each account's `core` from its degree until none falls."""
+    """Lower each account's `core` from its degree until none falls. Only the falls are written."""
     hubs = HotKeys.measure(adjacency.links, ["neighbor"])
     sweep = partial(per_key, keys=["neighbor"], compute=_h_index, hot=hubs)
     is_small = not hubs.pieces and adjacency.size <= settings.broadcast_rows(degrees.sparkSession)
-    state, changes = save(extend(degrees, {"core": "neighbor_count"})), accounts
+    bounds = FallingValues(degrees.toDF("id", "value"))
+
+    def record(now: DataFrame, before: DataFrame) -> None:
+        bounds.lower(now.toDF("id", "value").join(before.toDF("id", "was"), "id").where("value < was"))
+
+    changes = accounts
     while changes:
-        if is_small:
-            bounds = state.rows
-            for _ in range(_CHAINED_SWEEPS):
-                bounds = sweep(adjacency.follow(bounds))
-        elif changes * _FEW_CHANGES < accounts:
-            bounds = sweep(_heard_by_affected(adjacency, state.rows))
+        if is_small or changes * _FEW_CHANGES >= accounts:
+            cores = bounds.all().toDF("id", "core")
+            for _ in range(_CHAINED_SWEEPS if is_small else 1):
+                cores = sweep(adjacency.follow(cores))
+            record(cores, bounds.all())
         else:
-            bounds = sweep(adjacency.follow(state.rows))
-        before = state.rows.selectExpr("id", "neighbor_count", "core AS was")
-        state = advance(state, rewrite(before.join(bounds, "id", "left"), {"core": "coalesce(core, was)"}))
-        changes = state.rows.where("core < was").count()
-    return state.rows
+            links = _links_of_affected(adjacency, bounds)
+            heard = lookup_join(links.rows, bounds.of(links).toDF("id", "core"), ["id"], "inner", links.count)
+            affected = advance(links, sweep(heard))
+            record(affected.rows, bounds.of(affected))
+            affected.discard()
+        changes = bounds.changed.count
+    return bounds.all().toDF("id", "core")
 
 
 def core_numbers(tx: DataFrame) -> DataFrame:
@@ -69,6 +74,7 @@ def core_numbers(tx: DataFrame) -> DataFrame:
     """
     graph = TransferGraph(tx)
     with Adjacency(undirected(graph.links())) as adjacency:
-        degrees = aggregate(adjacency.links, ["id"], {"neighbor_count": "count(*)"})
-        cores = graph.accounts.join(_settle(adjacency, degrees, graph.size), "id", "left")
+        degrees = save(aggregate(adjacency.links, ["id"], {"neighbor_count": "count(*)"})).rows
+        linked = degrees.join(_settle(adjacency, degrees, graph.size), "id")
+    cores = graph.accounts.join(linked, "id", "left")
     return cores.selectExpr("acct", "neighbor_count", "int(core) AS core_number").fillna(0)

@@ -7,30 +7,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.fields import SECONDS_PER_DAY
-from ledgersift.functions.formulas import aggregate, per_account
+from ledgersift.functions.formulas import per_account
+from ledgersift.graph.state import FallingValues, lowest
 from ledgersift.graph.structure import Adjacency, TransferGraph
 from ledgersift.operators.labels import alerted_accounts
-from ledgersift.sources.scratch import advance, save
+from ledgersift.sources.scratch import save
 
 
 def _cheapest(offers: DataFrame, onward: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per account, the smallest (`cost`, `origin`) among the offers and all that follow from them.
 
-    `onward` turns accounts that have just improved into offers to their neighbors.
+    `onward` turns accounts that have just improved into offers to their neighbors. A step writes only
+    those offers and the ones among them that are taken.
     """
-    best = "min(struct(cost, origin))"
-    choice = {
-        "cost": f"{best}.cost",
-        "origin": f"{best}.origin",
-        "improved": f"NOT {best}.cost <=> min(known_cost)",
-    }
-    first = aggregate(offers.selectExpr("*", "bigint(NULL) AS known_cost"), ["id"], choice)
-    state = save(first)
-    while state.has("improved"):
-        known = state.rows.selectExpr("id", "cost", "origin", "cost AS known_cost")
-        heard = known.unionByName(onward(state.rows.where("improved")), allowMissingColumns=True)
-        state = advance(state, aggregate(heard, ["id"], choice))
-    return state.rows.drop("improved")
+
+    def best(rows: DataFrame) -> DataFrame:
+        return lowest(rows.selectExpr("id", "struct(cost, origin) AS value"))
+
+    known = FallingValues(best(offers))
+    while known.changed.count:
+        heard = save(best(onward(known.changed.rows.select("id", "value.*"))))
+        compared = heard.rows.join(known.of(heard).toDF("id", "known"), "id", "left")
+        known.lower(compared.where("known IS NULL OR value < known").drop("known"))
+        heard.discard()
+    return known.all().select("id", "value.*")
 
 
 def hops_from_alerted(tx: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ledgersift.graph import components
+from ledgersift.graph import components, state
 from ledgersift.queries import catalog, graphs
 from tests.comparing import assert_rows, by_key
 from tests.ledgers import ODD_KEYS, clock_at, read_rows, timestamp_of, transfer, write_dataset
@@ -215,3 +215,19 @@ def test_weak_structure_is_still_found(spark, tmp_path):
     net = Network(write_dataset(tmp_path, transfers=halves))
     found = {row.acct: row.community_id for row in graphs.account_communities(spark, net.folder).collect()}
     assert modularity(net, found) >= 0.85 * modularity(net, {acct: int(acct) % 2 for acct in net.accounts})
+
+
+def test_steps_along_a_chain_do_not_rewrite_the_rest_of_the_network(spark, tmp_path, monkeypatch):
+    star = [transfer("c0", f"leaf{number}") for number in range(500)]
+    chain = [transfer(f"c{number}", f"c{number + 1}") for number in range(8)]
+    written, save = [], state.save
+
+    def counted_save(rows):
+        saved = save(rows)
+        written.append(saved.count)
+        return saved
+
+    monkeypatch.setattr(state, "save", counted_save)
+    folder = write_dataset(tmp_path, transfers=star + chain, alerts=[("c0", 1)])
+    assert by_key(graphs.hops_from_alerted(spark, folder))["c8"].hops == 8
+    assert sum(written) < 530
