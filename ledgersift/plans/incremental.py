@@ -19,7 +19,7 @@ from ledgersift.operators.labels import label_accounts
 from ledgersift.operators.legs import BOTH_DIRECTIONS, FLOWS, VALUED_COUNTS, account_days, account_legs
 from ledgersift.operators.normalize import Rates, convert_currency
 from ledgersift.plans.feature_tables import BASIC_FEATURES
-from ledgersift.sources.tables import Table
+from ledgersift.sources.tables import Table, Write
 
 _INITIAL = "initial"
 _UNCHANGED = "unchanged"
@@ -29,8 +29,8 @@ class IncrementalTable(ABC):
     """A table built once from a ledger and then kept current from a feed of messages."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], rates: Rates):
-        self.table = Table(spark, f"{path}/features", key)
-        self._messages = Table(spark, f"{path}/messages")
+        self.table = Table(spark, f"{path}/features", key, cluster_by="acct")
+        self._messages = Table(spark, f"{path}/messages", cluster_by="msg_id")
         self._rates = rates
 
     def _legs(self, transactions: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ class IncrementalTable(ABC):
         New messages are logged before they are applied, so only the latest entry can be unfinished.
         """
         self._apply_latest_entry()
-        entries = len(self._messages.history())
+        entries = len(self._entries())
         unseen = feed.distinct()
         if entries:
             seen = self._messages.read_matching(feed.select("msg_id"))
@@ -68,8 +68,11 @@ class IncrementalTable(ABC):
         self._messages.append(unseen, tag=f"delivery-{entries + 1}")
         self._apply_latest_entry()
 
+    def _entries(self) -> list[Write]:
+        return [write for write in self._messages.history() if write.mode == "append"]
+
     def _apply_latest_entry(self) -> None:
-        for entry in self._messages.history()[-1:]:
+        for entry in self._entries()[-1:]:
             self.add(self._messages.read_writes([entry]), entry.tag)
 
 
@@ -87,7 +90,7 @@ class AccountTable(IncrementalTable):
 
     def __init__(self, spark: SparkSession, path: str, alerts: DataFrame, rates: Rates = None):
         super().__init__(spark, path, ["acct"], rates)
-        self._partners = Table(spark, f"{path}/partners")
+        self._partners = Table(spark, f"{path}/partners", cluster_by="pair")
         self._active_days = Table(spark, f"{path}/active_days", cluster_by="txn_date")
         self._alerts = alerts
 
@@ -100,13 +103,13 @@ class AccountTable(IncrementalTable):
         return label_accounts(rows, self._alerts).select("acct", *BASIC_FEATURES, "is_alert", "merge_action")
 
     def _build(self, legs: DataFrame) -> None:
-        self._partners.append(_distinct(legs, _PARTNER), _INITIAL)
+        self._partners.append(_partners(legs), _INITIAL)
         self._active_days.append(_distinct(legs, _ACTIVE_DAY), _INITIAL)
         counters = _counters(legs, self._partners.read(), self._active_days.read())
         self.table.replace(_with_features(counters.withColumn("merge_action", F.lit(_UNCHANGED))), _INITIAL)
 
     def _add(self, legs: DataFrame, tag: str) -> None:
-        new_partners = _extend_set(self._partners, _distinct(legs, _PARTNER), tag)
+        new_partners = _extend_set(self._partners, _partners(legs), tag)
         new_days = _extend_set(self._active_days, _distinct(legs, _ACTIVE_DAY), tag)
         touched_days = self._active_days.read_matching(new_days.select("acct", "txn_date"))
         changes = _counters(legs, new_partners, touched_days)
@@ -136,6 +139,11 @@ def _distinct(legs: DataFrame, columns: Sequence[str]) -> DataFrame:
     return legs.select(*columns).dropna().distinct()
 
 
+def _partners(legs: DataFrame) -> DataFrame:
+    """Stored by the hash of the `pair`, so that looking one up never reads a hub's other partners."""
+    return extend(_distinct(legs, _PARTNER), {"pair": "xxhash64(acct, counterparty)"})
+
+
 def _extend_set(table: Table, members: DataFrame, tag: str) -> DataFrame:
     """Append the members that the table lacks and return them, also if an earlier try did so."""
     table.append(members.join(table.read_matching(members), members.columns, "left_anti"), tag)

@@ -9,19 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.formulas import extend, named, only, whole_number
+from ledgersift.functions.fields import SECONDS_PER_DAY
+from ledgersift.functions.formulas import extend, named, only
 from ledgersift.operators.legs import FLOWS, account_legs
 from ledgersift.operators.normalize import Rates, prepare
 from ledgersift.operators.timing import BURST_SECONDS, chain_runs, hourly_runs
+from ledgersift.scaling.ranges import covering_ranges
 from ledgersift.sources.scratch import save
 from ledgersift.sources.tables import Table
 from ledgersift.streaming.runtime import StreamJob
 
 
 def _stored_within_reach(table: Table, added: DataFrame) -> DataFrame:
-    """The stored runs of the batch's accounts that end late enough to meet one of its runs."""
-    (earliest,) = added.selectExpr("min(start_time)").first()
-    in_reach = f"end_time > {whole_number(earliest)} - {BURST_SECONDS}"
+    """The stored runs of the batch's accounts that come close enough to its days to meet one of its runs."""
+    near = (
+        f"end_time > {first * SECONDS_PER_DAY - BURST_SECONDS} "
+        f"AND start_time < {(last + 1) * SECONDS_PER_DAY + BURST_SECONDS}"
+        for first, last in covering_ranges(added.selectExpr(f"floor(start_time / {SECONDS_PER_DAY})"))
+    )
+    in_reach = " OR ".join(near) or "false"
     accounts = added.select("acct").distinct()
     stored = table.read(lambda rows: rows.where(in_reach).join(accounts, "acct", "left_semi"))
     return stored.dropna(subset=list(FLOWS))

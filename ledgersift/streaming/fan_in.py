@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.formulas import aggregate, extend, or_zero, sum_where, whole_number
+from ledgersift.functions.formulas import aggregate, extend, or_zero, sum_where
 from ledgersift.operators.legs import between_accounts
 from ledgersift.operators.normalize import Rates, convert_currency
-from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.tables import Table
 from ledgersift.streaming.runtime import StreamJob
 
@@ -33,6 +32,10 @@ def _windows(sender_days: DataFrame, days: int) -> DataFrame:
     return aggregate(spread, ["acct", "window_end_day"], senders | summed)
 
 
+def _days_around(account_days: DataFrame, first: int, last: int, name: str) -> DataFrame:
+    return account_days.selectExpr("acct", f"explode(sequence(txn_date + {first}, txn_date + {last})) AS {name}")
+
+
 def fan_in_windows(
     transfers: DataFrame, output: str, rates: Rates = None, days: int = 7, min_senders: int = 10
 ) -> StreamJob:
@@ -42,12 +45,10 @@ def fan_in_windows(
 
     def store(batch: DataFrame, tag: str) -> None:
         sender_days.append(aggregate(batch, _SENDER_DAY, _RECEIPTS), tag)
-        added = sender_days.read_tagged(tag)
-        first_day, last_day, size = added.selectExpr("min(txn_date)", "max(txn_date)", "count(*)").first()
-        first_end, last_end = whole_number(first_day), f"{whole_number(last_day)} + {days - 1}"
-        nearby = sender_days.read().where(f"txn_date BETWEEN {first_end} - {days - 1} AND {last_end}")
-        touched = lookup_join(nearby, added.select("acct").distinct(), ["acct"], "left_semi", size)
-        reached = _windows(touched, days).where(f"window_end_day BETWEEN {first_end} AND {last_end}")
+        added = sender_days.read_tagged(tag).select("acct", "txn_date").distinct()
+        nearby = sender_days.read_matching(_days_around(added, 1 - days, days - 1, "txn_date"))
+        ends = _days_around(added, 0, days - 1, "window_end_day")
+        reached = _windows(nearby, days).join(ends, table.key, "left_semi")
         table.upsert(reached.where(f"sender_count >= {min_senders}"), tag)
 
     receipts = between_accounts(convert_currency(transfers, rates)).selectExpr(

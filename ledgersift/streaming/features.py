@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.formulas import aggregate, extend, per_account
 from ledgersift.operators import forwarding
-from ledgersift.operators.legs import FLOWS, account_legs
+from ledgersift.operators.legs import FLOWS, SUMMED_FLOWS, account_legs
 from ledgersift.operators.normalize import Rates, prepare
+from ledgersift.sources.tables import Table
 from ledgersift.streaming.runtime import StreamJob, into_derived_table, into_table, thin_copies
 
 
@@ -44,11 +45,24 @@ def pass_through_days(transfers: DataFrame, output: str, rates: Rates = None) ->
 
 
 def fast_forwards(transfers: DataFrame, output: str) -> StreamJob:
-    """Same-day forwarding per account and day; a receipt that arrives after its send still pairs."""
-    second = ["acct", "txn_date", "txn_timestamp"]
-    counts = {name: FLOWS[name] for name in ("sent_count", "received_count")}
-    seconds = aggregate(account_legs(prepare(transfers)), second, counts)
-    return into_derived_table(seconds, output, second, second[:2], forwarding.fast_forwards_by_day)
+    """Same-day forwarding per account and day; a receipt that arrives after its send still pairs.
+
+    There is no stream state. Each batch appends its counts per second, and the account-days that it
+    touches are worked out again from theirs.
+    """
+    day = ["acct", "txn_date"]
+    second = [*day, "txn_timestamp"]
+    counts = ("sent_count", "received_count")
+    seconds = Table(transfers.sparkSession, f"{output}/seconds", cluster_by="txn_date")
+    table = Table(transfers.sparkSession, f"{output}/table", day)
+
+    def store(batch: DataFrame, tag: str) -> None:
+        seconds.append(aggregate(batch, second, {name: FLOWS[name] for name in counts}), tag)
+        touched = seconds.read_matching(seconds.read_tagged(tag).select(day))
+        summed = aggregate(touched, second, {name: SUMMED_FLOWS[name] for name in counts})
+        table.upsert(forwarding.fast_forwards_by_day(summed), tag)
+
+    return StreamJob(account_legs(prepare(transfers)).select(*second, "is_sent"), output, store, table.read)
 
 
 def new_currency_use(transfers: DataFrame, output: str) -> StreamJob:

@@ -66,7 +66,7 @@ class StreamJob:
 def into_table(changes: DataFrame, output: str, key: Sequence[str] = ()) -> StreamJob:
     """Upsert the changes into `<output>/table`, or append them if there is no key."""
     table = Table(changes.sparkSession, f"{output}/table", key)
-    return StreamJob(changes, output, lambda batch, tag: _store(table, batch, tag), table.read)
+    return StreamJob(changes, output, lambda batch, tag: store_once(table, batch, tag), table.read)
 
 
 def into_derived_table(
@@ -79,15 +79,13 @@ def into_derived_table(
     """For results that a late row can merge, move or withdraw, and that therefore do not add up.
 
     The stream aggregates small cells that do add up. For each group with a changed cell, `derive`
-    works the result out again from the group's cells, and it replaces the group's earlier rows. Where
-    groups are days, only the cells in the batch's range of days are read.
+    works the result out again from the group's cells, and it replaces the group's earlier rows.
     """
-    cluster_by = "txn_date" if "txn_date" in group_key else None
-    cell_table = Table(cells.sparkSession, f"{output}/cells", cell_key, cluster_by)
+    cell_table = Table(cells.sparkSession, f"{output}/cells", cell_key, cluster_by=group_key[0])
     table = Table(cells.sparkSession, f"{output}/table", group_key)
 
     def store(batch: DataFrame, tag: str) -> None:
-        _store(cell_table, batch, tag)
+        store_once(cell_table, batch, tag)
         changed = cell_table.read_tagged(tag)
         is_first = len(cell_table.history()) == 1
         groups = changed if is_first else cell_table.read_matching(changed.select(*group_key))
@@ -96,7 +94,8 @@ def into_derived_table(
     return StreamJob(cells, output, store, table.read)
 
 
-def _store(table: Table, batch: DataFrame, tag: str) -> None:
+def store_once(table: Table, batch: DataFrame, tag: str) -> None:
+    """Write a batch of a stateful stream, unless an earlier try did."""
     if table.has(tag):
         # A replayed batch must still run, because Spark saves the state as its rows are produced.
         batch.write.format("noop").mode("append").save()
