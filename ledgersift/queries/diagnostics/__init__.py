@@ -9,7 +9,9 @@ from ledgersift.operators.assembly import clean_features
 from ledgersift.operators.bounds import slice_recent
 from ledgersift.operators.forwarding import pass_through_count
 from ledgersift.operators.labels import alert_coverage, label_accounts
-from ledgersift.plans.feature_tables import COUNT_FEATURES, count_features
+from ledgersift.operators.validation import check_ledger
+from ledgersift.plans import feature_audits
+from ledgersift.plans.feature_tables import COUNT_FEATURES, count_features, full_features
 from ledgersift.queries.inputs import QueryInputs
 
 
@@ -48,3 +50,17 @@ def pass_through_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFram
     data = QueryInputs(spark, data_dir)
     labelled = label_accounts(clean_features(pass_through_count(data.legs())), data.alerts)
     return diagnostics.threshold_sweep(labelled, "pass_through_day_count")
+
+
+def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each basic feature's separation drops when activity after a first alert is hidden."""
+    data = QueryInputs(spark, data_dir)
+    return feature_audits.leakage_audit(data.valued_legs(), data.alerts)
+
+
+def full_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use, range, exact quantiles and moments of every full feature, to show empty and exploding ones."""
+    data = QueryInputs(spark, data_dir)
+    profile = check_ledger(data.transfers)
+    table = full_features(data.valued_legs(), profile.bounds(), profile.currencies)
+    return feature_audits.feature_profile(table)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.plans import jobs
+from ledgersift.plans import jobs, other_grains
 from ledgersift.plans.exports import backfill_snapshots
 from ledgersift.plans.feature_tables import daily_feature_names
 from ledgersift.plans.incremental import AccountTable, DailyTotalsTable
@@ -27,6 +27,11 @@ def daily_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("acct", "txn_date", *daily_feature_names(), "is_alert")
 
 
+def daily_feature_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the daily table as CSV; return one row on its shape, labels and currency ranking."""
+    return jobs.run_daily(spark, *_paths(spark, data_dir)).report()
+
+
 def full_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """78 features, four more per currency, and a label per account, as of the ledger's last day."""
     return jobs.run_full(spark, *_paths(spark, data_dir)).table.read()
@@ -64,3 +69,15 @@ def feature_backfill_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish account features as they stood every 30 days, each labelled by the next 31 days."""
     data = QueryInputs(spark, data_dir)
     return backfill_snapshots(data.transfers, data.alerts, data.output(), data.rates)
+
+
+def owner_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine basic features and the label per owner, without the transfers within an owner."""
+    data = QueryInputs(spark, data_dir)
+    return other_grains.owner_features(data.valued_tx(), data.alerts)
+
+
+def point_in_time_transfer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer with both accounts' history up to the day before, labelled by the next 31 days."""
+    data = QueryInputs(spark, data_dir)
+    return other_grains.transfer_features(data.valued_tx(), data.alerts)

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.models import baselines, classifiers, explanations, selection
+from ledgersift.functions.formulas import text_array
+from ledgersift.models import baselines, classifiers, explanations, lookalikes, selection
+from ledgersift.operators.currency import observed_currencies
 from ledgersift.operators.labels import label_accounts
-from ledgersift.plans.feature_tables import count_features
+from ledgersift.plans.feature_tables import BASIC_FEATURES, basic_account_features, count_features
 from ledgersift.queries.inputs import QueryInputs
+from ledgersift.sources.tables import Table
 
 
 def _labelled_counts(data: QueryInputs) -> DataFrame:
     return label_accounts(count_features(data.transfers), data.alerts)
 
 
-def _labelled_accounts(data: QueryInputs) -> DataFrame:
-    return classifiers.labelled_accounts(data.valued_tx(), data.alerts)
+def _on_full_table(data: QueryInputs, job: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Run a job on the labelled full table, and keep the table's currencies beside what it stores."""
+    output, codes = data.output(), observed_currencies(data.transfers)
+    listed = data.spark.range(1, numPartitions=1).selectExpr(f"{text_array(codes)} AS currencies")
+    Table(data.spark, f"{output}/currencies").replace(listed)
+    return job(classifiers.labelled_accounts(data.valued_tx(), data.alerts, codes), output)
 
 
 def alert_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +45,7 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_classifier_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account scored from its full features by a model that never saw its label."""
-    data = QueryInputs(spark, data_dir)
-    return classifiers.cross_validate(_labelled_accounts(data), data.output())
+    return _on_full_table(QueryInputs(spark, data_dir), classifiers.cross_validate)
 
 
 def future_alert_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +62,16 @@ def daily_alert_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature sets, model families, class weights and thresholds compared; the best model is saved."""
-    data = QueryInputs(spark, data_dir)
-    return selection.select_model(_labelled_accounts(data), data.output())
+    return _on_full_table(QueryInputs(spark, data_dir), selection.select_model)
 
 
 def alert_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features that move each account's risk score most, and how much they matter overall."""
+    return _on_full_table(QueryInputs(spark, data_dir), explanations.explain_scores)
+
+
+def alerted_account_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alerted account, the ten unreported ones whose basic features are most like its own."""
     data = QueryInputs(spark, data_dir)
-    return explanations.explain_scores(_labelled_accounts(data), data.output())
+    labelled = basic_account_features(data.transfers, data.alerts, data.rates)
+    return lookalikes.lookalikes(labelled, BASIC_FEATURES)

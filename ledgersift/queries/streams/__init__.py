@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.queries.inputs import QueryInputs
-from ledgersift.streaming import bursts, fan_in, features, feed
+from ledgersift.streaming import bursts, fan_in, features, feed, lateness
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,9 @@ def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     data = QueryInputs(spark, data_dir)
     messages = data.stream("transfer_feed")
     return feed.risk_scores(messages, data.transfers, data.alerts, data.output()).catch_up()
+
+
+def stream_late_transfer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day, the published account-days that the feed's late messages made stale."""
+    data = QueryInputs(spark, data_dir)
+    return lateness.late_transfer_audit(data.stream("transfer_feed"), data.transfers, data.output()).catch_up()

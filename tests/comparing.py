@@ -19,6 +19,8 @@ _SPARK_TYPES = {
     "DOUBLE": "double",
     "BOOLEAN": "boolean",
     "INTEGER[]": "array<int>",
+    "BIGINT[]": "array<bigint>",
+    "VARCHAR[]": "array<string>",
 }
 
 

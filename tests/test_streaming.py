@@ -6,15 +6,17 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
+from ledgersift.models.baselines import fit_count_model
 from ledgersift.models.linear import LinearModel
+from ledgersift.operators.labels import label_accounts
 from ledgersift.operators.legs import account_universe
 from ledgersift.plans.feature_tables import count_features
 from ledgersift.queries import streams
 from ledgersift.sources.dataset import TABLES, Dataset
 from ledgersift.sources.files import read_stream
-from ledgersift.streaming import bursts, fan_in, features, feed
+from ledgersift.streaming import bursts, fan_in, features, feed, lateness
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.ledgers import arrow_table, read_rows, transfer
+from tests.ledgers import arrow_table, read_rows, transfer, write_dataset
 
 # Each query's input table, and its job given a stream of that table, the dataset and an output folder.
 JOBS = {
@@ -92,6 +94,8 @@ def test_risk_scores_equal_batch_scores(spark, odd_dir, tmp_path, stop_before_pu
         stop_before_publishing,
     )
     model = LinearModel.load(spark, f"{tmp_path}/model")
+    on_ledger = fit_count_model(label_accounts(count_features(data.transfers), data.alerts))
+    assert model.weights == pytest.approx(on_ledger.weights)
     added = data.read("transfer_feed").distinct().select(data.transfers.columns)
     before, after = (
         dict(rows_of(count_features(rows).select("acct", model.score)))
@@ -100,6 +104,20 @@ def test_risk_scores_equal_batch_scores(spark, odd_dir, tmp_path, stop_before_pu
     in_feed = rows_of(account_universe(added))
     assert_rows(result, [(acct, before.get(acct), after[acct]) for (acct,) in in_feed])
     assert "new1" not in before
+    assert_rows(streams.stream_risk_scores(spark, odd_dir), rows_of(result))
+
+
+def test_lateness_audit_with_load_days_out_of_order(spark, odd_dir, tmp_path, stop_before_publishing):
+    messages = [(msg_id, 95 + msg_id % 4, *rest) for msg_id, _, *rest in read_rows(odd_dir, "transfer_feed")]
+    folder = write_dataset(tmp_path / "data", transfers=read_rows(odd_dir, "transfers"), transfer_feed=messages)
+    inbox, data = Inbox(spark, tmp_path, "transfer_feed"), Dataset(spark, folder)
+    result = run_with_a_crash(
+        inbox,
+        messages,
+        lambda: lateness.late_transfer_audit(inbox.stream, data.transfers, str(tmp_path)),
+        stop_before_publishing,
+    )
+    assert_matches_sql(spark, folder, streams.stream_late_transfer_audit, result)
 
 
 def test_batch_that_was_published_but_not_committed_is_stored_once(spark, tmp_path):
