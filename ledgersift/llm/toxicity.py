@@ -8,6 +8,7 @@ difference of their logits is added to the loss (counterfactual logit pairing, G
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ _LEAST_EVIDENCE = 10.83
 _RIDGE = 10
 _SWEEPS = 100
 _SETTLED = 0.01
+_UNTRAINED_LOGIT = -5.0
 
 
 def _features(words: Words, terms: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -93,12 +95,13 @@ def fit_toxicity_classifier(
     pairing: float = 1.0,
     shrinkage: float = 0.5,
     max_features: int = 20_000,
-    max_examples: int = 200_000,
+    part_texts: int = 10_000,
 ) -> ToxicityClassifier:
     """Learn from rows of `text` and `toxic` (1 or 0). Rows with a null label are ignored.
 
     All rows are counted to choose the `max_features` words and stems most typical of toxic texts.
-    Their weights are fitted on at most `max_examples` texts and sentence pairs, sampled by hash.
+    The texts are then dealt by hash into parts of about `part_texts`. One task fits each part, and a
+    weight is averaged over the parts that have its feature, so only the model is ever collected.
     `pairing` weighs a pair's squared logit difference against one text's log loss, and 0 turns the
     counterfactuals off. `shrinkage` scales an elastic-net penalty that is lighter on a feature the more
     typical it is. Equal texts are fitted once. Without examples nothing is called toxic.
@@ -107,9 +110,9 @@ def fit_toxicity_classifier(
     texts = save(labelled.where("toxic IS NOT NULL"))
     vocabulary, strengths = _select_features(texts.rows, max_features)
     rows = _training_rows(texts.rows, vocabulary, IdentitySwapper(identity_terms))
-    sample = rows.orderBy(*rows.columns).limit(max_examples).toArrow()
+    parts = max(math.ceil(texts.count / part_texts), 1)
+    weights, intercept = _mean_fit(rows, parts, shrinkage / strengths, pairing)
     texts.discard()
-    weights, intercept = _minimize(sample, shrinkage / strengths, pairing)
     return ToxicityClassifier(vocabulary[weights > 0], weights[weights > 0], intercept)
 
 
@@ -167,23 +170,40 @@ def _training_rows(texts: DataFrame, vocabulary: np.ndarray, swapper: IdentitySw
     return drawn.mapInArrow(encode, "lot long, toxic boolean, features array<int>, swapped array<int>").distinct()
 
 
-def _by_feature(sample: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _mean_fit(rows: DataFrame, parts: int, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
+    """The mean weights and intercept of separate fits. The intercept travels as the last feature."""
+
+    def fit(part: pa.Table) -> pa.Table:
+        weights, intercept = _minimize(part.sort_by("lot"), penalties, pairing)
+        seen = pc.list_flatten(part["features"]).unique().to_numpy().astype(np.int64)
+        return pa.table({"feature": np.r_[seen, len(weights)], "weight": np.r_[weights[seen], intercept]})
+
+    grouped = rows.withColumn("part", F.pmod("lot", F.lit(parts))).groupBy("part")
+    means = grouped.applyInArrow(fit, "feature long, weight double").groupBy("feature").avg("weight").toArrow()
+    weights = np.r_[np.zeros(len(penalties)), _UNTRAINED_LOGIT]
+    weights[means[0].to_numpy()] = means[1].to_numpy()
+    return weights[:-1], float(weights[-1])
+
+
+def _by_feature(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sparse design as (feature, row, value), sorted. A pair's row is the difference of its sides."""
-    sides = [sample[name].combine_chunks() for name in ("features", "swapped")]
-    own, swapped = (
-        side.flatten().to_numpy().astype(np.int64) << 32 | side.value_parent_indices().to_numpy() for side in sides
-    )
-    cells = np.setxor1d(own, swapped, assume_unique=True)
-    return cells >> 32, cells & 0xFFFFFFFF, np.where(np.isin(cells, swapped), -1.0, 1.0)
+
+    def cells(side: pa.ListArray) -> np.ndarray:
+        return side.flatten().to_numpy().astype(np.int64) << 32 | side.value_parent_indices().to_numpy()
+
+    own, swapped = (cells(part[name].combine_chunks()) for name in ("features", "swapped"))
+    differing = np.setxor1d(own, swapped, assume_unique=True)
+    values = np.where(np.isin(differing, swapped, assume_unique=True), -1.0, 1.0)
+    return differing >> 32, differing & 0xFFFFFFFF, values
 
 
-def _minimize(sample: pa.Table, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
+def _minimize(part: pa.Table, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
     """Weights and intercept by coordinate descent, with Newton steps of at most 1."""
-    features, rows, values = _by_feature(sample)
+    features, rows, values = _by_feature(part)
     bounds = np.searchsorted(features, np.arange(len(penalties) + 1))
-    is_text = sample["toxic"].is_valid().to_numpy()
-    labels = sample["toxic"].fill_null(False).to_numpy().astype(float)
-    weights, intercept, logits = np.zeros(len(penalties)), 0.0, np.zeros(len(sample))
+    is_text = part["toxic"].is_valid().to_numpy()
+    labels = part["toxic"].fill_null(False).to_numpy().astype(float)
+    weights, intercept, logits = np.zeros(len(penalties)), 0.0, np.zeros(len(part))
 
     def derivatives(at: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         scores = _sigmoid(logits[at])
