@@ -27,6 +27,7 @@ _STEM_LETTERS = (3, 4, 5, 6, 7)
 _RECURRING_SHARE = 1 / 200
 # A term is the upper part of a hash. The lower bits make room for the index of a text in its chunk.
 _OWNER_BITS = 20
+_PAIRS_AT_ONCE = 10_000
 # The likelihood-ratio statistic that chance exceeds for one feature in a thousand.
 _LEAST_EVIDENCE = 10.83
 _RIDGE = 10
@@ -150,31 +151,49 @@ def _select_features(texts: DataFrame, max_features: int) -> tuple[np.ndarray, n
     return best["feature"].to_numpy(), best["evidence"].to_numpy() * best["log_ratio"].to_numpy()
 
 
+def _without_copies(rows: pa.Table) -> pa.Table:
+    """One row for each `lot` and `item`, in their order."""
+    _, firsts = np.unique(np.column_stack([rows["lot"], rows["item"]]), axis=0, return_index=True)
+    return rows.take(firsts)
+
+
 def _training_rows(texts: DataFrame, vocabulary: np.ndarray, swapper: IdentitySwapper) -> DataFrame:
-    """A row per text with its `features`, and one without a label per sentence and its `swapped` form."""
+    """A row per text with its `features`, and one without a label per sentence and its `swapped` form.
+
+    `lot` is the text's hash, and `item` is its label or the sentence's number from 2. Copies are
+    thinned out here and again in their part, which spares a shuffle just for them.
+    """
+    names = ["lot", "item", "toxic", "features", "swapped"]
+
+    def chunk_rows(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        for first, chunk in text_chunks(batch["text"]):
+            own, words = batch.slice(first, len(chunk)), Words(chunk)
+            present = _present(words, vocabulary)
+            keys = [own["lot"], own["toxic"].cast(pa.int64()), own["toxic"]]
+            yield pa.table([*keys, present, pa.nulls(len(own), present.type)], names)
+            pairs = [
+                (owner, item, *pair)
+                for owner in swapper.mentioning(words)
+                for item, pair in enumerate(swapper.pairs(chunk[owner]), 2)
+            ]
+            for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+                owners, items, *sides = map(list, zip(*pairs[start : start + _PAIRS_AT_ONCE]))
+                keys = [own["lot"].take(owners), pa.array(items), pa.nulls(len(pairs), pa.bool_())]
+                yield pa.table(keys + [_present(Words(side), vocabulary) for side in sides], names)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lot", "toxic", "features", "swapped"]
-        for batch in batches:
-            for first, chunk in text_chunks(batch["text"]):
-                own, words = batch.slice(first, len(chunk)), Words(chunk)
-                present = _present(words, vocabulary)
-                yield pa.record_batch([own["lot"], own["toxic"], present, pa.nulls(len(own), present.type)], names)
-                pairs = [(i, *pair) for i in swapper.mentioning(words) for pair in swapper.pairs(chunk[i])]
-                if pairs:
-                    owners, *sides = zip(*pairs)
-                    labels = [own["lot"].take(list(owners)), pa.nulls(len(pairs), pa.bool_())]
-                    yield pa.record_batch(labels + [_present(Words(side), vocabulary) for side in sides], names)
-
-    drawn = texts.withColumn("lot", F.xxhash64("text"))
-    return drawn.mapInArrow(encode, "lot long, toxic boolean, features array<int>, swapped array<int>").distinct()
+        for batch in filter(len, batches):
+            yield from _without_copies(pa.concat_tables(chunk_rows(batch))).to_batches()
+
+    schema = "lot long, item long, toxic boolean, features array<int>, swapped array<int>"
+    return texts.withColumn("lot", F.xxhash64("text")).mapInArrow(encode, schema)
 
 
 def _mean_fit(rows: DataFrame, parts: int, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
     """The mean weights and intercept of separate fits. The intercept travels as the last feature."""
 
     def fit(part: pa.Table) -> pa.Table:
-        weights, intercept = _minimize(part.sort_by("lot"), penalties, pairing)
+        weights, intercept = _minimize(_without_copies(part), penalties, pairing)
         seen = pc.list_flatten(part["features"]).unique().to_numpy().astype(np.int64)
         return pa.table({"feature": np.r_[seen, len(weights)], "weight": np.r_[weights[seen], intercept]})
 
