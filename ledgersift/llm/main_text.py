@@ -120,10 +120,11 @@ def _is_marked(node: _Node, body: _Node) -> bool:
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
     is_most = 2 * node.all_chars > body.all_chars
-    if node.has_main or node.in_code or (node.has_headline and (is_most or node.tag == "article")):
+    is_wrapper = is_most and (node.has_headline or node.paragraphs == body.paragraphs > 1)
+    if is_wrapper or node.has_main or node.in_code or (node.tag == "article" and node.has_headline):
         return False
     if node.tag == "form":
-        return not (is_most and node.paragraphs == body.paragraphs > 1)
+        return True
     names = f"{node.tag} {attributes.get('class', '')} {attributes.get('id', '')}"
     words = {word.lower() for word in _NAME_WORDS.findall(names)}
     is_page_header = not (node.article or node.in_main or words & {"article", "entry", "post"})

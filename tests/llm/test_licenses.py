@@ -36,7 +36,8 @@ def test_similarity_is_the_tf_idf_cosine(spark):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     def closest(text):
-        return max((sum(w * vector(other).get(t, 0) for t, w in vector(text).items()), name) for name, other in templates)
+        own = vector(text).items()
+        return max((sum(w * vector(other).get(t, 0) for t, w in own), name) for name, other in templates)
 
     given = frame(spark, enumerate(passages), "passage long, text string")
     matches = match_templates(given, frame(spark, templates, "license string, text string"), 0.1).rows

@@ -14,6 +14,7 @@ from ledgersift.llm.main_text import composite_density, extract, main_text
 from tests.comparing import rows_of, run_sql
 from tests.llm.corpora import frame, plan_of, prose
 
+FRAGMENTS = "< > </ <! <p> <a href=x> </a> <div> </div> <h1> <main> <article> <form> ' & x".split()
 LAYOUTS = {
     "semantic": """<header><h1><a href=/>Site</a></h1><nav>{menu}</nav></header><main><article><header>{title}
         </header>{first}<aside>{note}</aside>{second}<footer>{note}</footer></article><section id=comments>
@@ -65,6 +66,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<article><h1>T</h1><pre><span class=comment># kept</span></pre></article>", "T\n# kept"),
         ("<nav><a href=/>Home</a></nav><div class=ad>Buy</div><article></article><footer>End</footer>", ""),
         ("<div><a href=/a>one</a> <a href=/b>two</a></div>", ""),
+        ("<div class=with-sidebar><div><p>one two<p>three</div><div class=sidebar>x</div></div>", "one two\nthree"),
         ("</div><p>open <script>never closed", "open"),
     ],
 )
@@ -84,7 +86,7 @@ def test_hostile_markup_takes_linear_time():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <p> <a href=x> </a> <div> </div> <h1> <main> <article> <form> ' & x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_breaks_the_reader(fragments):
     assert all(line == " ".join(line.split()) for line in extract(" ".join(fragments)).splitlines())
 

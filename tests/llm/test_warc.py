@@ -125,6 +125,7 @@ def test_no_pages(spark, tmp_path):
 def test_query_returns_every_payload(spark, medium_dir):
     expected, firsts = [], {}
     for key, page in run_sql(medium_dir, "SELECT page_id, encode(html) FROM pages ORDER BY page_id"):
-        kind = ("response", None) if len(page) < 100 or firsts.setdefault(page, key) == key else ("revisit", firsts[page])
+        is_original = len(page) < 100 or firsts.setdefault(page, key) == key
+        kind = ("response", None) if is_original else ("revisit", firsts[page])
         expected.append((key, len(page), hashlib.sha256(page).hexdigest(), *kind, None))
     assert sorted(rows_of(queries.archived_pages(spark, medium_dir))) == expected
