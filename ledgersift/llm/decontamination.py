@@ -4,6 +4,9 @@ An overlap is a window of 16 aligned words of which at most 3 differ. Places bey
 text count as differing, so any 13 equal words in a row are an overlap too. Case and punctuation are
 ignored. A spaced seed hashes only the words that its mask marks, and the masks are such that one of
 them fits between the differences wherever they fall. So the join on seeds misses no overlap.
+
+A seed that many items share, as in a common instruction, is crowded. It is tried with one of its
+items, and if that fails, with only those that also share one of the rarest words around the hit.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from ledgersift.sources.scratch import Saved, advance, save
 _FILTER_BITS_PER_SEED = 256
 _MOST_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (36, 8)
+_CROWDED_PLACES = 16
+_ITEM_PLACE = "item_id, item_position, item_words, item_around, needed"
 
 
 @dataclass(frozen=True)
@@ -149,49 +154,109 @@ def _item_seeds(benchmark: DataFrame, spec: SpacedSeeds) -> Saved:
     return save(described.where("needed IS NOT NULL"))
 
 
-def _verified(hits: DataFrame, window: int) -> DataFrame:
-    """Keep the hits with an overlap around them, and say from which word to which it reaches."""
+def _compared(hits: DataFrame, window: int) -> DataFrame:
+    """Add `matched`, with a bit for each word around the hit that is part of an overlap."""
     agreeing = " + ".join(f"if(around[{i}] = item_around[{i}], {1 << i}L, 0L)" for i in range(2 * window - 1))
     windows = (f"agreeing & {(1 << window) - 1 << shift}L" for shift in range(window))
     matched = " | ".join(f"if(bit_count({bits}) >= needed, {bits}, 0L)" for bits in windows)
     # A generator keeps the optimizer from copying these sums into every expression that uses them.
-    return (
-        hits.selectExpr("*", f"stack(1, {agreeing}) AS agreeing")
-        .selectExpr("*", f"stack(1, {matched}) AS matched")
-        .where("matched <> 0")
-        .selectExpr(
-            *KEY,
-            "item_id",
-            "item_words",
-            "position - item_position AS shift",
-            f"position - {window - 1} + bit_count((matched & -matched) - 1) AS first_word",
-            f"position - {window - 1} + length(bin(matched)) AS end_word",
-        )
+    counted = hits.selectExpr("*", f"stack(1, {agreeing}) AS agreeing")
+    return counted.selectExpr("*", f"stack(1, {matched}) AS matched")
+
+
+def _spans(compared: DataFrame, window: int) -> DataFrame:
+    """For each hit with an overlap around it, from which word to which that reaches."""
+    return compared.where("matched <> 0").selectExpr(
+        *KEY,
+        "item_id",
+        "item_words",
+        "position - item_position AS shift",
+        f"position - {window - 1} + bit_count((matched & -matched) - 1) AS first_word",
+        f"position - {window - 1} + length(bin(matched)) AS end_word",
     )
 
 
+def _alignments(spans: DataFrame) -> DataFrame:
+    """One span per document, item and shift between the two."""
+    extent = {"first_word": "min(first_word)", "end_word": "max(end_word)"}
+    return aggregate(spans, [*KEY, "item_id", "item_words", "shift"], extent)
+
+
+def _with_anchors(places: DataFrame, around: str) -> DataFrame:
+    """A row per word around each seed. Its `anchor` is the seed made longer by that word."""
+    words = places.selectExpr("*", f"posexplode({around}) AS (offset, word)")
+    return words.withColumn("anchor", F.xxhash64("seed", "offset", "word")).drop("word")
+
+
+def _rarest_anchors(contexts: Saved, postings: Saved, window: int) -> DataFrame:
+    """For each window of each context, one anchor more than may differ: those that fewest items have."""
+    frequencies = aggregate(postings.rows, ["anchor"], {"places": "count(*)"})
+    anchors = _with_anchors(contexts.rows, "around").drop("seed", "around")
+    rated = lookup_join(anchors, frequencies, ["anchor"], "left", postings.count)
+    ranking = {"ranked": "sort_array(collect_list(struct(places, offset, anchor)))"}
+    inside = f"filter(ranked, word -> word.offset >= start AND word.offset < start + {window})"
+    rarest = f"transform(sequence(0, {window - 1}), start -> slice({inside}, 1, {window + 1} - least_needed))"
+    ranked = aggregate(rated, ["context", "least_needed"], ranking)
+    chosen = ranked.selectExpr("context", f"inline(array_distinct(flatten({rarest})))").where("places > 0")
+    return chosen.join(contexts.rows, "context").select("context", "around", "anchor")
+
+
+def _search_crowds(hits: DataFrame, members: DataFrame, window: int) -> Saved:
+    """The spans of hits on crowded seeds, each with the smallest of the `members` that it overlaps.
+
+    Hits with the same words around them are one `context`, which is searched once.
+    """
+    hits = save(hits.withColumn("context", F.xxhash64("seed", "around")))
+    contexts = save(hits.rows.select("context", "seed", "around", "least_needed").distinct())
+    postings = save(_with_anchors(members, "item_around").drop("seed", "offset"))
+    anchors = advance(contexts, _rarest_anchors(contexts, postings, window))
+    compared = _compared(lookup_join(anchors.rows, postings.rows, ["anchor"], "inner", postings.count * window), window)
+    smallest = {"item": f"min(struct({_ITEM_PLACE}, matched))"}
+    found = advance(anchors, aggregate(compared.where("matched <> 0"), ["context"], smallest))
+    matches = lookup_join(hits.rows, found.rows.select("context", "item.*"), ["context"], "inner", found.count * window)
+    spans = advance(hits, _spans(matches, window))
+    postings.discard()
+    found.discard()
+    return spans
+
+
+def _outside(hits: DataFrame, spans: DataFrame) -> DataFrame:
+    """The hits that start in none of their text's spans."""
+    extents = spans.select("text_hash", "first_word", "end_word").distinct()
+    covered = extents.selectExpr("text_hash", "explode(sequence(first_word, end_word - 1)) AS position")
+    return lookup_join(hits, covered, ["text_hash", "position"], "left_anti")
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, spec: SpacedSeeds = SpacedSeeds()) -> Saved:
     """One row per document, item and alignment of the two at which they overlap.
 
     The overlap runs from `first_word` of the document up to `end_word`, counted from 0, and starts at
     `item_first_word` of the item's `item_words`. Items with equal texts are reported once, under their
-    smallest `item_id`, and so are repeated documents. Null and empty texts overlap nothing.
+    smallest `item_id`, and so are repeated documents. A passage that stands in over 16 places of the
+    benchmark is reported for at least one of them. Null and empty texts overlap nothing.
 
     Documents are read once and never shuffled. Only seeds that pass a filter of the benchmark's
     seeds leave a task, with the words around them.
     """
     items = _item_seeds(benchmark, spec)
     candidates = save(_seed_rows(keyed_texts(documents), spec, _SeedFilter.of(items), filler=0))
-    hits = lookup_join(candidates.rows, items.rows, ["seed"], "inner", items.count * spec.window)
-    spans = {
-        "first_word": "min(first_word)",
-        "end_word": "max(end_word)",
-        "item_first_word": "min(first_word) - shift",
-    }
-    alignments = aggregate(_verified(hits, spec.window), [*KEY, "item_id", "item_words", "shift"], spans)
-    overlaps = advance(candidates, alignments.drop("shift"))
-    items.discard()
-    return overlaps
+    summary = {"places": "count(*)", "least_needed": "min(needed)", "first": f"min(struct({_ITEM_PLACE}))"}
+    crowds = save(aggregate(items.rows, ["seed"], summary).where(f"places > {_CROWDED_PLACES}"))
+
+    def join_crowds(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, crowds.rows.select("seed", "least_needed"), ["seed"], how, crowds.count)
+
+    tried = join_crowds(items.rows, "left_anti").unionByName(crowds.rows.select("seed", "first.*"))
+    hits = lookup_join(candidates.rows, tried, ["seed"], "inner", items.count * spec.window)
+    overlaps = save(_alignments(_spans(_compared(hits, spec.window), spec.window)))
+    if crowds.count:
+        unexplained = _outside(join_crowds(candidates.rows, "inner"), overlaps.rows)
+        further = _search_crowds(unexplained, join_crowds(items.rows, "left_semi"), spec.window)
+        overlaps = advance(overlaps, _alignments(overlaps.rows.unionByName(further.rows)))
+        further.discard()
+    for used in (items, candidates, crowds):
+        used.discard()
+    return Saved(overlaps.rows.selectExpr("* EXCEPT (shift)", "first_word - shift AS item_first_word"), overlaps.folder)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, spec: SpacedSeeds = SpacedSeeds()) -> DataFrame:

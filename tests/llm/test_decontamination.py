@@ -54,6 +54,41 @@ def test_edited_passages_match_brute_force(spark, large_plans, monkeypatch, filt
     assert sorted(rows_of(overlaps.selectExpr("doc_id", "item_id", "first_word - item_first_word"))) == sorted(expected)
 
 
+@pytest.mark.parametrize("crowded_places", [0, 16])
+def test_phrases_shared_by_many_items_lose_no_document(spark, large_plans, monkeypatch, crowded_places):
+    monkeypatch.setattr(decontamination, "_CROWDED_PLACES", crowded_places)
+    rng = random.Random(6)
+    phrases = [prose(rng, words, "north") for words in (7, 9, 11, 12)]
+    items = [(item, f"{prose(rng, item % 7)} {phrases[item % 4]} {prose(rng, item % 9)}") for item in range(160)]
+    documents = [
+        (key, " ".join("other" if rng.random() < 0.25 else word for word in rng.choice(items)[1].split()))
+        for key in range(600)
+    ]
+    overlaps = benchmark_overlaps(frame(spark, documents), frame(spark, items, ITEMS)).rows
+    found = set(rows_of(overlaps.selectExpr("doc_id", "item_id", "first_word - item_first_word")))
+    expected = brute_force(documents, items)
+    leaking = {key for key, _, _ in expected}
+    assert 100 < len(leaking) < 500
+    assert found <= expected and {key for key, _, _ in found} == leaking
+
+
+def test_common_instructions_are_not_compared_for_every_item_and_document(spark, monkeypatch):
+    rng, comparisons, compare = random.Random(7), [], decontamination._compared
+
+    def counted(hits, window):
+        comparisons.append(hits.count())
+        return compare(hits, window)
+
+    monkeypatch.setattr(decontamination, "_compared", counted)
+    phrases = [prose(rng, 9, "north"), prose(rng, 18, "north")]
+    items = [(item, f"{phrases[item % 2]} {prose(rng, 10, 'east')}") for item in range(400)]
+    documents = [(key, f"{prose(rng, 10)} {phrases[key % 2]} {prose(rng, 10)}") for key in range(1000)]
+    overlaps = benchmark_overlaps(frame(spark, documents), frame(spark, items, ITEMS)).rows
+    spans = rows_of(overlaps.select("doc_id", "item_id", "first_word", "end_word"))
+    assert sorted(spans) == [(key, 1, 10, 28) for key in range(1, 1000, 2)]
+    assert sum(comparisons) < 20 * len(documents)
+
+
 def test_span_at_the_end_of_a_very_long_text(spark):
     rng = random.Random(1)
     words = prose(rng, 40, "north").split()
