@@ -35,15 +35,13 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None, str | None]]:
+def parse_records(archive: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes | None, str | None]]:
     """The (fields, block, problem) of each record in a plain or gzipped archive.
 
     Field names are in lower case. Damage gives an entry with a problem and no block, after which
     reading goes on at the next record if there is a way to find it.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+    stream = gzip.GzipFile(fileobj=archive, mode="rb") if archive.peek().startswith(_GZIP_MAGIC) else archive
     is_lost = False
     try:
         while line := stream.readline():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate, extend
 from ledgersift.llm.warc.framing import http_payload, parse_records
+from ledgersift.llm.warc.streams import file_pieces, open_files
 from ledgersift.llm.warc.writer import NO_URL
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import save
@@ -49,28 +50,27 @@ END"""
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record in the plain or gzipped archives at `path`, with its main fields and `block`.
 
-    A task holds one stored file at a time and unpacks it record by record.
+    Files named `.warc` or `.gz` are streamed, so a task needs memory for a record and not for an
+    archive. A file with any other name is read whole.
     """
     schema = pa.schema([*((name, pa.string()) for name in _TEXTS), ("block", pa.binary())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for fields, block, problem in parse_records(content.as_py()):
-                    row = {column: fields.get(name) for column, name in _FIELDS.items()}
-                    rows.append(row | {"archive": archive, "problem": problem, "block": block})
-                    size += len(block or b"") + _FIELD_BYTES
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
+        for archive, content in open_files(batches):
+            for fields, block, problem in parse_records(content):
+                row = {column: fields.get(name) for column, name in _FIELDS.items()}
+                rows.append(row | {"archive": archive, "problem": problem, "block": block})
+                size += len(block or b"") + _FIELD_BYTES
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     ddl = ", ".join([*(f"{name} string" for name in _TEXTS), "block binary"])
     numbers = {name: f"try_cast({name} AS long)" for name in ("page_id", "segment", "total_length")}
     cleaned = {"record_type": "lower(record_type)", "url": f"nullif(btrim(url, '<>'), '{NO_URL}')"}
-    parsed = files.select("path", "content").mapInArrow(parse, ddl)
+    parsed = file_pieces(spark, path, (".warc", ".gz")).mapInArrow(parse, ddl)
     return parsed.withColumns({name: F.expr(sql) for name, sql in (numbers | cleaned).items()})
 
 

@@ -14,6 +14,7 @@ import pytest
 from ledgersift.llm import queries
 from ledgersift.llm.warc import read_captures, write_archives
 from ledgersift.llm.warc.framing import chunked_response, format_record, http_payload, parse_records
+from ledgersift.llm.warc.streams import file_pieces, open_files
 from tests.comparing import rows_of, run_sql
 from tests.llm.corpora import frame, prose
 
@@ -77,7 +78,7 @@ def test_odd_pages_come_back_exactly(spark, large_plans, tmp_path):
         rest = archive.read_bytes()
         while rest:
             member = zlib.decompressobj(31)
-            [(fields, block, _)] = parse_records(member.decompress(rest))
+            [(fields, block, _)] = parse_records(io.BufferedReader(io.BytesIO(member.decompress(rest))))
             assert member.eof and len(block) <= 3000
             kinds[fields["warc-type"]] += 1
             rest = member.unused_data
@@ -117,6 +118,21 @@ def test_scattered_and_damaged_segments(spark, tmp_path):
     )
 
 
+def test_files_are_streamed_exactly_in_small_pieces(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 50_000})
+    noise = random.Random(2).randbytes(1 << 20)
+    files = {"a.warc": noise, "b.warc.gz": noise + b"\r", "c.gz": b"\r\r\n\r\r", "d.warc": b"\n", "e": noise[:900]}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    pieces = file_pieces(spark, str(tmp_path), (".warc", ".gz"))
+    opened = open_files(pieces.toArrow().to_batches(max_chunksize=3))
+    assert {file.rpartition("/")[2]: content.read() for file, content in opened} == files
+    longest, readers = pieces.selectExpr("*", "spark_partition_id() AS task").selectExpr(
+        "max(length(piece))", "count(DISTINCT file, task)"
+    ).first()
+    assert longest < 10_000 and readers == len(files)
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(frame(spark, [], PAGES), str(tmp_path / "out"))
     assert rows_of(read_captures(spark, str(tmp_path / "out"))) == []
