@@ -54,19 +54,23 @@ def one_hot_currency(transactions: DataFrame, currencies: Sequence[str] | None =
     return extend(with_currency_number(transactions, currencies), flags).drop("code_number")
 
 
-def account_currencies(legs: DataFrame, bounds: Bounds | None = None) -> DataFrame:
-    """Rows per account and currency, with the last week's if `bounds` are given.
-
-    Legs without a currency have a row of their own, so that every account appears. Wide forms are
-    pivoted from this, so that mostly empty wide rows are never built per transfer.
-    """
+def usage_formulas(bounds: Bounds | None = None) -> dict[str, str]:
+    """Rows per direction in a group of legs, with the last week's if `bounds` are given."""
     counts = {
         "sent_total": f"count_if({SENT})",
         "received_total": f"count_if({RECEIVED})",
         "both_total": "count(*)",
     }
-    recent = {"both_last_7d": f"count_if({bounds.within(7)})"} if bounds else {}
-    return aggregate(legs, ["acct", "currency_type"], counts | recent)
+    return counts | ({"both_last_7d": f"count_if({bounds.within(7)})"} if bounds else {})
+
+
+def account_currencies(legs: DataFrame, bounds: Bounds | None = None) -> DataFrame:
+    """The `usage_formulas` per account and currency.
+
+    Legs without a currency have a row of their own, so that every account appears. Wide forms are
+    pivoted from this, so that mostly empty wide rows are never built per transfer.
+    """
+    return aggregate(legs, ["acct", "currency_type"], usage_formulas(bounds))
 
 
 # The name of each per-currency column and the count of `account_currencies` that it shows.

@@ -8,38 +8,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import settings
-from ledgersift.functions.formulas import aggregate, or_zero
+from ledgersift.functions.fields import SECONDS_PER_HOUR
+from ledgersift.functions.formulas import aggregate, extend
 from ledgersift.scaling.hot_keys import row_hash
 from ledgersift.scaling.joins import lookup_join
+from ledgersift.sources.scratch import Saved, advance, save
 
 TIME_ORDER = ("txn_date", "txn_time_seconds")
 
 # Spark pads part numbers to five digits; beyond that, name order would not be sort order.
 _MAX_FILES = 100_000
+_HOUR = {"_hour": f"txn_time_seconds DIV {SECONDS_PER_HOUR}"}
+
+
+def _partition_count(rows: DataFrame) -> int:
+    return min(settings.shuffle_partitions(rows.sparkSession), _MAX_FILES)
 
 
 def sort_ledger(rows: DataFrame, by: Sequence[str] = TIME_ORDER) -> DataFrame:
     """Sort ascending across partitions. Rows that tie may span partitions, in no fixed order."""
-    partitions = min(settings.shuffle_partitions(rows.sparkSession), _MAX_FILES)
     spread = rows.withColumn("_tie_break", F.expr(row_hash(rows)))
-    ranged = spread.repartitionByRange(partitions, *by, "_tie_break").drop("_tie_break")
+    ranged = spread.repartitionByRange(_partition_count(rows), *by, "_tie_break").drop("_tie_break")
     return ranged.sortWithinPartitions(*by)
 
 
-def with_ledger_position(timed: DataFrame) -> DataFrame:
-    """Put first `ledger_position`: 1 + the number of strictly earlier rows in the whole ledger.
+def _stretches(timed: DataFrame, partitions: int) -> Saved:
+    """The ledger's hours, cut wherever a partition is full, each with the number of `_earlier` rows.
 
-    Seconds are ranked within their day, and only the table of days is ranked as a whole.
+    A second that spans partitions is a stretch of its own. Seconds are counted up within their day,
+    and only the table of days as a whole.
     """
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    on_earlier_days = or_zero(f"sum(transfers) OVER (ORDER BY txn_date {before})")
-    earlier_today = or_zero(
-        f"sum(transfers) OVER (PARTITION BY txn_date ORDER BY txn_time_seconds {before})"
+    seconds = save(aggregate(timed, TIME_ORDER, {"transfers": "count(*)"}))
+    days = aggregate(seconds.rows, ["txn_date"], {"transfers": "sum(transfers)"}).selectExpr(
+        "txn_date",
+        "sum(transfers) OVER (ORDER BY txn_date) - transfers AS on_earlier_days",
+        f"sum(transfers) OVER () DIV {partitions} + 1 AS _share",
     )
-    days = aggregate(timed, ["txn_date"], {"transfers": "count(*)"})
-    days = days.selectExpr("txn_date", f"{on_earlier_days} AS on_earlier_days")
-    seconds = aggregate(timed, TIME_ORDER, {"transfers": "count(*)"}).join(days, "txn_date")
-    positions = seconds.selectExpr(
-        *TIME_ORDER, f"1 + on_earlier_days + {earlier_today} AS ledger_position"
-    )
-    return lookup_join(timed, positions, TIME_ORDER).select("ledger_position", *timed.columns)
+    earlier_today = "sum(transfers) OVER (PARTITION BY txn_date ORDER BY txn_time_seconds) - transfers"
+    counted = extend(seconds.rows.join(days, "txn_date"), {"earlier": f"on_earlier_days + {earlier_today}"})
+    place = _HOUR | {"first_part": "earlier DIV _share", "last_part": "(earlier + transfers - 1) DIV _share"}
+    extent = {
+        "_start": "min(txn_time_seconds)",
+        "_end": "max(txn_time_seconds)",
+        "_earlier": "min(earlier)",
+        "_size": "sum(transfers)",
+    }
+    stretches = aggregate(extend(counted, place), ["txn_date", "_share", *place], extent)
+    return advance(seconds, stretches.drop("first_part", "last_part"))
+
+
+def in_ledger_order(timed: DataFrame) -> DataFrame:
+    """Sort by time across partitions, and put first `ledger_position`: 1 + the strictly earlier rows.
+
+    Partitions are cut from exact counts instead of a sample, so one shuffle both sorts and ranks.
+    """
+    partitions = _partition_count(timed)
+    stretches = _stretches(timed, partitions)
+    nearby = lookup_join(extend(timed, _HOUR), stretches.rows, ["txn_date", "_hour"], "inner", stretches.count)
+    part = {"_part": f"int((_earlier + pmod({row_hash(timed)}, _size)) DIV _share)"}
+    placed = extend(nearby.where("txn_time_seconds BETWEEN _start AND _end"), part)
+    ordered = placed.repartitionById(partitions, "_part").sortWithinPartitions("_part", "_earlier", "txn_time_seconds")
+    position = F.expr("_earlier + rank() OVER (PARTITION BY _part, _earlier ORDER BY txn_time_seconds)")
+    return ordered.select(position.alias("ledger_position"), *timed.columns)

@@ -160,6 +160,11 @@ def _entropy(share: str) -> str:
     return f"-sum({share} * log2({share} + {ENTROPY_EPSILON}))"
 
 
+HOUR_COUNTS = {name: FLOWS[name] for name in ("sent_count", "received_count")}
+HOUR_SHARES = {
+    f"{side}_share": f"try_divide({side}_count, sum({side}_count) OVER (PARTITION BY acct))"
+    for side in ("sent", "received")
+}
 HOUR_ENTROPY = {
     "hour_entropy_sent": _entropy("sent_share"),
     "hour_entropy_received": _entropy("received_share"),
@@ -169,9 +174,5 @@ HOUR_ENTROPY = {
 
 def hour_entropy(legs: DataFrame) -> DataFrame:
     """Entropy in bits of the hours at which an account sends and receives."""
-    hours = aggregate(legs, ["acct", "txn_hour"], FLOWS)
-    shares = {
-        f"{side}_share": f"try_divide({side}_count, sum({side}_count) OVER (PARTITION BY acct))"
-        for side in ("sent", "received")
-    }
-    return per_account(extend(hours, shares), HOUR_ENTROPY)
+    hours = aggregate(legs, ["acct", "txn_hour"], HOUR_COUNTS)
+    return per_account(extend(hours, HOUR_SHARES), HOUR_ENTROPY)

@@ -13,7 +13,7 @@ from ledgersift.operators.bounds import Bounds, ledger_bounds
 from ledgersift.operators.history import features_at_cutoffs
 from ledgersift.operators.legs import account_legs
 from ledgersift.operators.normalize import Rates, parse_time_of_day, prepare
-from ledgersift.operators.ordering import sort_ledger, with_ledger_position
+from ledgersift.operators.ordering import in_ledger_order
 from ledgersift.sources.scratch import save
 from ledgersift.sources.tables import Export, Table
 
@@ -54,7 +54,7 @@ def backfill_snapshots(
 
 def export_chronologically(transactions: DataFrame, output: str) -> Export:
     """Publish the ledger, with each row's position, as files whose name order is time order."""
-    ordered = sort_ledger(with_ledger_position(parse_time_of_day(transactions)))
+    ordered = in_ledger_order(parse_time_of_day(transactions))
     table = Export(transactions.sparkSession, output)
     table.replace(ordered.select("ledger_position", *transactions.columns))
     return table

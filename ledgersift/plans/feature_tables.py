@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.formulas import extend, per_account
+from ledgersift.functions.formulas import Formulas, extend, named, only, per_account
 from ledgersift.operators import currency, daily, forwarding, indicators, network, timing, volume
 from ledgersift.operators.assembly import attach_features, clean_features, select_features
 from ledgersift.operators.bounds import Bounds, slice_as_of
@@ -102,6 +102,14 @@ def daily_account_features(
     return select_features(features, columns)
 
 
+def _habits(legs: DataFrame, bounds: Bounds, currencies: Sequence[str], formulas: Formulas) -> DataFrame:
+    """Currency and hour features from one pass. A row counts one currency or one hour, and is null for the other."""
+    per_hour = {name: only("grouping(txn_hour) = 0", count) for name, count in timing.HOUR_COUNTS.items()}
+    groups = legs.groupingSets([["acct", "currency_type"], ["acct", "txn_hour"]], "acct", "currency_type", "txn_hour")
+    counts = groups.agg(*named(currency.usage_formulas(bounds) | per_hour)).repartition("acct")
+    return per_account(currency.with_currency_number(extend(counts, timing.HOUR_SHARES), currencies), formulas)
+
+
 def full_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = ()) -> DataFrame:
     """78 features, and four more per currency, for every account, without a label.
 
@@ -117,10 +125,10 @@ def full_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = (
         ("edges", network.recent_partner_formulas(bounds, 7)),
         ("legs", volume.recent_share_formulas(bounds, 7)),
         ("legs", volume.recent_flow_formulas(bounds, 30) | volume.recent_share_formulas(bounds, 30)),
-        ("currencies", currency.count_formulas(currencies, currency.LIFETIME_COLUMNS)),
-        ("currencies", currency.CURRENCY_MIX),
-        ("currencies", currency.count_formulas(currencies, currency.RECENT_COLUMNS)),
-        ("currencies", currency.RECENT_DIVERSITY),
+        ("habits", currency.count_formulas(currencies, currency.LIFETIME_COLUMNS)),
+        ("habits", currency.CURRENCY_MIX),
+        ("habits", currency.count_formulas(currencies, currency.RECENT_COLUMNS)),
+        ("habits", currency.RECENT_DIVERSITY),
         ("features", indicators.TXN_PER_DAY | indicators.TXN_PER_PARTNER),
         ("features", indicators.spike_formulas(bounds) | indicators.currency_shift_formulas(bounds)),
         ("timeline", timing.timeline_gap_formulas(bounds) | timing.BURSTS),
@@ -129,7 +137,7 @@ def full_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = (
         ("timeline", forwarding.FAST_FORWARDS),
         ("edges", network.CONCENTRATION),
         ("legs", volume.WEEKEND_ACTIVITY),
-        ("hours", timing.HOUR_ENTROPY),
+        ("habits", timing.HOUR_ENTROPY),
         ("features", indicators.MOMENTUM),
         ("features", indicators.PASS_THROUGH_PER_SENDER | indicators.RECEIVED_PER_SENDER),
     ]
@@ -137,14 +145,13 @@ def full_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = (
     def over(rows: str) -> dict[str, str]:
         return {name: sql for source, group in layout if source == rows for name, sql in group.items()}
 
-    hubs = HotKeys.measure(legs, ["acct"])
-    usage = currency.account_currencies(legs, bounds)
+    dealings = legs.select("acct", "counterparty", "is_sent", "txn_date", "txn_timestamp", "txn_amt_twd")
+    hubs = HotKeys.measure(dealings, ["acct"]).with_extract(dealings)
     features = attach_features(
         per_account(legs, over("legs")),
-        per_account(timing.account_timeline(legs, hubs), over("timeline")),
-        network.partner_features(legs, bounds, hubs),
-        currency.pivot_currencies(usage, currencies, over("currencies")),
-        timing.hour_entropy(legs),
+        per_account(timing.account_timeline(dealings, hubs), over("timeline")),
+        network.partner_features(dealings, bounds, hubs),
+        _habits(legs, bounds, currencies, over("habits")),
     )
     columns = ["acct", *(name for _, group in layout for name in group)]
     return clean_features(select_features(extend(features, over("features")), columns))

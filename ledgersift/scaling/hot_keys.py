@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import settings
 from ledgersift.functions.formulas import quoted
+from ledgersift.sources.scratch import save
 
 SALT = "_salt"
 
@@ -40,6 +41,7 @@ class HotKeys:
     keys: Sequence[str]
     bucket_count: int
     pieces: Mapping[int, int]
+    extract: DataFrame | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -62,6 +64,10 @@ class HotKeys:
         """Treat every key as hot, for rows that cannot be measured beforehand."""
         return cls(keys, 1, {0: pieces})
 
+    def with_extract(self, rows: DataFrame) -> HotKeys:
+        """Save the hot keys' rows, so that several chains over `rows` need not each scan for them."""
+        return replace(self, extract=save(rows.where(self.is_hot)).rows) if self.pieces else self
+
     @property
     def is_hot(self) -> Column:
         if not self.pieces:
@@ -116,4 +122,5 @@ def per_key(
     ordinary = compute(rows.where(~hot.is_hot).repartition(*keys))
     if not hot.pieces:
         return ordinary
-    return ordinary.unionByName((compute_hot or compute)(rows.where(hot.is_hot)))
+    hot_rows = rows.where(hot.is_hot) if hot.extract is None else hot.extract
+    return ordinary.unionByName((compute_hot or compute)(hot_rows))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift import basic_account_features, daily_account_features, full_account_features, settings
 from ledgersift.operators.legs import account_legs
 from ledgersift.operators.normalize import prepare
-from ledgersift.operators.ordering import sort_ledger
+from ledgersift.operators.ordering import in_ledger_order, sort_ledger
 from ledgersift.operators.timing import bursts
 from ledgersift.queries.accounts import account_degrees
 from ledgersift.scaling.hot_keys import SALT, HotKeys
@@ -116,6 +116,24 @@ def test_a_hub_adds_no_ledger_scan_or_shuffle_for_ordinary_accounts(spark, small
     assert below[: below.index("FileScan")].count("Exchange") == 1
 
 
+def test_full_table_with_a_hub_scans_the_ledger_four_times(spark, small_dir, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, settings.HOT_KEY_ROWS: 300})
+    data = Dataset(spark, small_dir)
+    plan = plan_of(full_account_features(data.transfers, data.alerts))
+    assert "Union" in plan and len(re.findall(r"FileScan parquet \[from_acct", plan)) == 4
+
+
+def test_one_shuffle_sorts_and_ranks_a_ledger_with_a_crowded_second(spark, plan_of):
+    moment = ["IF(id < 4000, 1, id % 3) AS txn_date", "IF(id < 4000, 77, id * 37 % 9000) AS txn_time_seconds"]
+    ordered = in_ledger_order(spark.range(8000).selectExpr("id", *moment))
+    rows = rows_of(ordered.select("txn_date", "txn_time_seconds", "ledger_position", F.spark_partition_id()))
+    firsts = {}
+    assert rows == sorted(rows) and len(rows) == 8000
+    assert all(row[2] == firsts.setdefault(row[:2], number) for number, row in enumerate(rows, 1))
+    assert all(850 < sum(row[3] == part for row in rows) < 1150 for part in range(8))
+    assert len(re.findall(r"\bExchange", plan_of(ordered))) == 1
+
+
 def test_scans_are_pruned_and_cutoffs_pushed_down(spark, small_dir, plan_of):
     assert "ReadSchema: struct<from_acct:string,to_acct:string>" in plan_of(account_degrees(spark, small_dir))
     data = Dataset(spark, small_dir)
