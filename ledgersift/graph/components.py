@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.formulas import aggregate, only
+from ledgersift.functions.formulas import aggregate, extend, only, rewrite
 from ledgersift.graph.structure import Adjacency, TransferGraph, both_ways, undirected
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import Saved, advance, save
@@ -65,27 +65,32 @@ def _smallest_reachable(links: DataFrame) -> Saved:
     return state
 
 
+def with_component(accounts: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a `label` that accounts share if `links` connect them, in whichever direction."""
+    mutual = undirected(_scrambled(links, "id", "neighbor")).selectExpr("*", "true AS pays", "true AS is_paid")
+    labels = _smallest_reachable(mutual).rows.selectExpr("id AS label", "upstream")
+    alone = _scrambled(extend(accounts, {"label": "id"}), "label")
+    return rewrite(alone.join(labels, "label", "left"), {"label": "coalesce(upstream, label)"}).drop("upstream")
+
+
 def same_owner_groups(tx: DataFrame, alerts: DataFrame) -> DataFrame:
     """Join accounts into owners through chains of transfers that are flagged as self transfers."""
     graph = TransferGraph(tx)
-    links = undirected(_scrambled(graph.links(where="is_self_txn_enc = 1"), "id", "neighbor"))
-    labels = _smallest_reachable(links.selectExpr("*", "true AS pays", "true AS is_paid")).rows
-    members = _scrambled(graph.accounts, "id").join(labels, "id", "left")
-    groups = graph.describe_groups(members.selectExpr("acct", "coalesce(upstream, id) AS label"), alerts)
-    return groups.withColumnRenamed("group_id", "owner_id")
+    members = with_component(graph.accounts, graph.links(where="is_self_txn_enc = 1"))
+    return graph.describe_groups(members.drop("id"), alerts).withColumnRenamed("group_id", "owner_id")
 
 
-def _within_parts(links: Saved, parts: DataFrame, size: int) -> Saved:
+def within_parts(links: DataFrame, parts: DataFrame, size: int) -> DataFrame:
     """Keep the links whose ends are both listed in `parts`, with the same `part`."""
-    kept = lookup_join(links.rows, parts, ["id"], "inner", size)
-    kept = lookup_join(kept, parts.toDF("neighbor", "other_part"), ["neighbor"], "inner", size, links.rows)
-    return advance(links, kept.where("part = other_part").select("id", "neighbor"))
+    kept = lookup_join(links, parts, ["id"], "inner", size)
+    kept = lookup_join(kept, parts.toDF("neighbor", "other_part"), ["neighbor"], "inner", size, links)
+    return kept.where("part = other_part").select("id", "neighbor")
 
 
 def _without_dead_ends(links: Saved) -> Saved:
     """An account that only pays or is only paid lies on no circle."""
     roles = aggregate(both_ways(links.rows), ["id"], {"part": "bool_or(pays) AND NOT bool_and(pays)"})
-    return _within_parts(links, roles.where("part"), links.count)
+    return advance(links, within_parts(links.rows, roles.where("part"), links.count))
 
 
 def circular_flow_groups(tx: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -103,6 +108,6 @@ def circular_flow_groups(tx: DataFrame, alerts: DataFrame) -> DataFrame:
         found = found.union(labels.rows.where("upstream = downstream").select("id", "upstream"))
         undecided = labels.rows.where("upstream <> downstream")
         parts = undecided.selectExpr("id", "struct(upstream, downstream) AS part")
-        links = _without_dead_ends(_within_parts(links, parts, labels.count))
+        links = _without_dead_ends(advance(links, within_parts(links.rows, parts, labels.count)))
     members = _scrambled(graph.accounts, "id").join(found, "id")
     return graph.describe_groups(members, alerts).where("group_size > 1")

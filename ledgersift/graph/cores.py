@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from ledgersift import settings
 from ledgersift.functions.formulas import aggregate, extend
-from ledgersift.graph.state import FallingValues
+from ledgersift.graph.components import with_component, within_parts
+from ledgersift.graph.state import FallingValues, lowest
 from ledgersift.graph.structure import Adjacency, TransferGraph, undirected
 from ledgersift.scaling.hot_keys import HotKeys, per_key
 from ledgersift.scaling.joins import lookup_join
@@ -18,6 +19,8 @@ from ledgersift.sources.scratch import Saved, advance, save
 _CHAINED_SWEEPS = 4
 # Once fewer than one account in this many still changes, only their neighbors are looked at again.
 _FEW_CHANGES = 20
+# A search that outlasts this many steps is peeling long chains, which are then lowered as a whole.
+_STEPS_BEFORE_COLLAPSE = 16
 
 
 def _h_index(heard: DataFrame) -> DataFrame:
@@ -39,6 +42,23 @@ def _links_of_affected(adjacency: Adjacency, bounds: FallingValues) -> Saved:
     return advance(around, adjacency.follow(affected.select("id")).selectExpr("neighbor AS id", "id AS neighbor"))
 
 
+def _collapsed(adjacency: Adjacency, bounds: FallingValues) -> Saved:
+    """The bounds, less one for every account that a fall is certain to reach.
+
+    An account with no supporting neighbor to spare falls as soon as one of them does. So a connected
+    group of such accounts with equal bounds falls together, if any of them lacks support already.
+    """
+    known = save(bounds.all())
+    heard = adjacency.follow(known.rows)
+    compared = lookup_join(heard, known.rows.toDF("neighbor", "part"), ["neighbor"], "inner", known.count)
+    support = aggregate(compared, ["neighbor", "part"], {"spare": "count_if(value >= part) - part"})
+    tight = advance(known, support.where("spare <= 0 AND part > 1").withColumnRenamed("neighbor", "id"))
+    groups = with_component(tight.rows, within_parts(adjacency.links, tight.rows.drop("spare"), tight.count))
+    failing = groups.where("spare < 0").select("label").distinct()
+    falling = lookup_join(groups, failing, ["label"], "left_semi", tight.count)
+    return advance(tight, lowest(bounds.all().union(falling.selectExpr("id", "part - 1"))).toDF("id", "core"))
+
+
 def _settle(adjacency: Adjacency, degrees: DataFrame, accounts: int) -> DataFrame:
     """Lower each account's `core` from its degree until none falls. Only the falls are written."""
     hubs = HotKeys.measure(adjacency.links, ["neighbor"])
@@ -49,9 +69,15 @@ def _settle(adjacency: Adjacency, degrees: DataFrame, accounts: int) -> DataFram
     def record(now: DataFrame, before: DataFrame) -> None:
         bounds.lower(now.toDF("id", "value").join(before.toDF("id", "was"), "id").where("value < was"))
 
-    changes = accounts
+    changes, steps, patience = accounts, 0, _STEPS_BEFORE_COLLAPSE
     while changes:
-        if is_small or changes * _FEW_CHANGES >= accounts:
+        steps += 1
+        if steps > patience:
+            collapsed = _collapsed(adjacency, bounds)
+            record(sweep(adjacency.follow(collapsed.rows)), bounds.all())
+            collapsed.discard()
+            patience *= 2
+        elif is_small or changes * _FEW_CHANGES >= accounts:
             cores = bounds.all().toDF("id", "core")
             for _ in range(_CHAINED_SWEEPS if is_small else 1):
                 cores = sweep(adjacency.follow(cores))

@@ -2,47 +2,97 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.fields import SECONDS_PER_DAY
-from ledgersift.functions.formulas import per_account
+from ledgersift.functions.formulas import Formulas, aggregate, extend, only, per_account, rewrite, whole_number
 from ledgersift.graph.state import FallingValues, lowest
 from ledgersift.graph.structure import Adjacency, TransferGraph
 from ledgersift.operators.labels import alerted_accounts
+from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import save
 
+# Most searches end within this many steps. One that goes on is following long chains.
+_STEPS_BEFORE_SHORTCUTS = 16
 
-def _cheapest(offers: DataFrame, onward: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Per account, the smallest (`cost`, `origin`) among the offers and all that follow from them.
 
-    `onward` turns accounts that have just improved into offers to their neighbors. A step writes only
-    those offers and the ones among them that are taken.
+@dataclass(frozen=True)
+class _Rules:
+    """SQL for what a route from `id` offers its `neighbor`, given the `cost` and `origin` of `id`.
+
+    `joined` puts the route `feed` in front of a route, which is possible where `joinable` holds.
     """
 
-    def best(rows: DataFrame) -> DataFrame:
-        return lowest(rows.selectExpr("id", "struct(cost, origin) AS value"))
+    cost: str
+    origin: str
+    joined: Formulas
+    usable: str = "true"
+    joinable: str = "true"
+
+    def offers(self, adjacency: Adjacency, reached: DataFrame) -> DataFrame:
+        """The best `value` that the reached accounts offer each of their neighbors."""
+        value = f"struct({self.cost} AS cost, {self.origin} AS origin) AS value"
+        return lowest(adjacency.follow(reached).where(self.usable).selectExpr("neighbor AS id", value))
+
 
-    known = FallingValues(best(offers))
-    while known.changed.count:
-        heard = save(best(onward(known.changed.rows.select("id", "value.*"))))
-        compared = heard.rows.join(known.of(heard).toDF("id", "known"), "id", "left")
-        known.lower(compared.where("known IS NULL OR value < known").drop("known"))
-        heard.discard()
-    return known.all().select("id", "value.*")
+_FEWEST_HOPS = _Rules(cost="cost + hops", origin="origin", joined={"hops": "feed.hops + hops"})
+_EARLIEST_ARRIVAL = _Rules(
+    cost="arrives",
+    origin="via",
+    joined={"leaves": "feed.leaves"},
+    usable="leaves > cost",
+    joinable="leaves > feed.arrives",
+)
+
+
+def _shortened(adjacency: Adjacency, known: FallingValues, rules: _Rules) -> Adjacency:
+    """Drop the routes that can improve nothing any more, and halve the chains among the others.
+
+    An account with a single way in can only pass on what comes that way, so its routes may as well
+    start one account earlier. Those of an account that has just improved stay where they are.
+    """
+    least = known.changed.rows.selectExpr("min(value.cost)").first()[0]
+    targets = known.all().selectExpr("id AS neighbor", "value.cost AS known")
+    at_best = extend(lookup_join(adjacency.links, targets, ["neighbor"], "left"), {"cost": whole_number(least)})
+    live = save(at_best.where(f"{rules.usable} AND (known IS NULL OR {rules.cost} <= known)").drop("cost", "known"))
+    ways_in = live.rows.selectExpr("neighbor AS id", "struct(*) AS feed")
+    entries = ways_in.unionByName(known.changed.rows.select("id"), allowMissingColumns=True)
+    feeds = aggregate(entries, ["id"], {"feed": only("count(*) = 1", "min(feed)")})
+    fed = lookup_join(live.rows, feeds, ["id"], "inner", live.count + known.changed.count)
+    moved = {name: f"coalesce({value}, {name})" for name, value in {"id": "feed.id", **rules.joined}.items()}
+    shorter = Adjacency(rewrite(fed.where(f"feed IS NULL OR {rules.joinable}"), moved).drop("feed"))
+    live.discard()
+    return shorter
+
+
+def _cheapest(adjacency: Adjacency, offers: DataFrame, rules: _Rules) -> DataFrame:
+    """Per account, the smallest (`cost`, `origin`) among the offers and all that follow from them.
+
+    A step writes only the offers of accounts that have just improved, and those that are taken.
+    Routes are shortened at growing intervals. The search frees `adjacency`.
+    """
+    known = FallingValues(offers)
+    for steps in chain([_STEPS_BEFORE_SHORTCUTS], count(2)):
+        with adjacency:
+            for _ in range(steps):
+                heard = save(rules.offers(adjacency, known.changed.rows.select("id", "value.*")))
+                compared = heard.rows.join(known.of(heard).toDF("id", "known"), "id", "left")
+                known.lower(compared.where("known IS NULL OR value < known").drop("known"))
+                heard.discard()
+                if not known.changed.count:
+                    return known.all().select("id", "value.*")
+            adjacency = _shortened(adjacency, known, rules)
 
 
 def hops_from_alerted(tx: DataFrame, alerts: DataFrame) -> DataFrame:
     """The fewest payments from an alerted account to each account, and the smallest such source."""
     graph = TransferGraph(tx)
     sources = graph.accounts.join(alerted_accounts(alerts), "acct")
-    with Adjacency(graph.links()) as adjacency:
-
-        def onward(reached: DataFrame) -> DataFrame:
-            return adjacency.follow(reached).selectExpr("neighbor AS id", "cost + 1 AS cost", "origin")
-
-        nearest = _cheapest(sources.selectExpr("id", "0L AS cost", "id AS origin"), onward)
+    adjacency = Adjacency(extend(graph.links(), {"hops": "1L"}))
+    nearest = _cheapest(adjacency, sources.selectExpr("id", "struct(0L AS cost, id AS origin) AS value"), _FEWEST_HOPS)
     distances = graph.accounts.join(graph.named(nearest, "origin", "source_acct"), "id", "left")
     return distances.selectExpr("acct", "int(cost) AS hops", "source_acct")
 
@@ -55,13 +105,8 @@ def trace_alerted_funds(tx: DataFrame, alerts: DataFrame) -> DataFrame:
     graph = TransferGraph(tx)
     just_before = {"cost": f"min(event_date) * {SECONDS_PER_DAY}L - 1"}
     sources = graph.accounts.join(per_account(alerts, just_before), "acct").select("id", "cost")
-    moments = graph.transfers.select("from_acct", "to_acct", "txn_timestamp").distinct()
-    with Adjacency(graph.numbered(moments)) as adjacency:
-
-        def onward(reached: DataFrame) -> DataFrame:
-            later = adjacency.follow(reached).where("txn_timestamp > cost")
-            return later.selectExpr("neighbor AS id", "txn_timestamp AS cost", "id AS origin")
-
-        earliest = _cheapest(onward(sources), onward)
+    moments = graph.numbered(graph.transfers.selectExpr("from_acct", "to_acct", "txn_timestamp AS leaves").distinct())
+    adjacency = Adjacency(extend(moments, {"arrives": "leaves", "via": "id"}))
+    earliest = _cheapest(adjacency, _EARLIEST_ARRIVAL.offers(adjacency, sources), _EARLIEST_ARRIVAL)
     reached = graph.accounts.join(graph.named(earliest, "origin", "via_acct"), "id")
     return reached.selectExpr("acct", "cost AS reached_time", "via_acct")

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ledgersift.graph import components, state
+from ledgersift.graph import components, cores, paths, state
 from ledgersift.queries import catalog, graphs
 from tests.comparing import assert_rows, by_key
 from tests.ledgers import ODD_KEYS, clock_at, read_rows, timestamp_of, transfer, write_dataset
@@ -138,35 +138,65 @@ def test_long_circle_takes_few_steps(spark, tmp_path, monkeypatch, query):
     assert len(steps) < 30
 
 
-def test_hops(net, result_of):
+def fewest_hops(net):
     reach = {source: distances(net.pays, source) for source in net.alerted}
     expected = []
     for acct in net.accounts:
         ways = [(hops[acct], source) for source, hops in reach.items() if acct in hops]
         expected.append((acct, *min(ways, default=(None, None))))
-    assert_rows(result_of(graphs.hops_from_alerted), expected)
+    return expected
 
 
-def test_traced_funds(net, result_of):
+def earliest_arrivals(net):
     first_alert = {acct: min(day for other, day in net.alerts if other == acct) for acct in net.alerted}
     reached = {}
     for time, sender, receiver, day in sorted((timestamp_of(row), *row[:2], row[4]) for row in net.transfers):
         if day >= first_alert.get(sender, day + 1) or reached.get(sender, (time,))[0] < time:
             reached.setdefault(receiver, (time, sender))
-    expected = [(acct, *way) for acct, way in reached.items()]
-    assert expected
-    assert_rows(result_of(graphs.trace_alerted_funds), expected)
+    assert reached
+    return [(acct, *way) for acct, way in reached.items()]
 
 
-def test_core_numbers(net, result_of):
-    left, cores, level = set(net.accounts), {}, 0
+def peeled_cores(net):
+    left, levels, level = set(net.accounts), {}, 0
     while left:
         weak = {acct for acct in left if len(net.neighbors[acct] & left) <= level}
-        cores |= dict.fromkeys(weak, level)
+        levels |= dict.fromkeys(weak, level)
         left -= weak
         level += not weak
-    expected = [(acct, len(net.neighbors[acct]), core) for acct, core in cores.items()]
-    assert_rows(result_of(graphs.account_core_numbers), expected)
+    return [(acct, len(net.neighbors[acct]), core) for acct, core in levels.items()]
+
+
+SEARCHES = {
+    graphs.hops_from_alerted: fewest_hops,
+    graphs.trace_alerted_funds: earliest_arrivals,
+    graphs.account_core_numbers: peeled_cores,
+}
+
+
+@pytest.mark.parametrize("query", SEARCHES)
+def test_searches(net, result_of, query):
+    assert_rows(result_of(query), SEARCHES[query](net))
+
+
+def test_searches_cross_a_long_chain_in_few_steps(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    forks = [(start, start + rng.randrange(2, 9)) for start in (40, 110, 150)] + [(90, 20), (200, 180)]
+    links = [(number, number + 1) for number in range(200)] + forks
+    rows = [transfer(f"c{a}", f"c{b}", day=2, clock=clock_at(10 * a)) for a, b in links]
+    for number in range(2, 200, 3):
+        around_arrival = clock_at(10 * number - rng.choice([5, 10, 15]))
+        rows.append(transfer(f"c{number}", f"side{number}", day=2, clock=around_arrival))
+    rows += [transfer(f"loose{number}", f"loose{number + 1}") for number in range(400)]
+    net = Network(write_dataset(tmp_path, transfers=rows, alerts=[("c0", 1), ("c3", 2)]))
+    steps, lower = Counter(), state.FallingValues.lower
+    monkeypatch.setattr(state.FallingValues, "lower", lambda own, step: steps.update([own]) or lower(own, step))
+    monkeypatch.setattr(paths, "_STEPS_BEFORE_SHORTCUTS", 2)
+    monkeypatch.setattr(cores, "_STEPS_BEFORE_COLLAPSE", 2)
+    result_of = run_side_by_side(spark, SEARCHES, net.folder, {})
+    for query, brute_force in SEARCHES.items():
+        assert_rows(result_of(query), brute_force(net))
+    assert max(steps.values()) < 30
 
 
 def test_cycles(net, result_of):
