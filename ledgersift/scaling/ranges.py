@@ -9,20 +9,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MOST_RANGES = 128
-# More values than this would touch most pages anyway.
-_MOST_VALUES = 4_096
+# About this many spans are collected, however many values there are.
+_MOST_SPANS = 4_096
+
+
+def _spans(values: DataFrame) -> list[tuple]:
+    """Ascending (first, last): one for each of a few values, or for each equal stretch that holds integers."""
+    found = values.distinct().take(_MOST_SPANS + 1)
+    if len(found) <= _MOST_SPANS:
+        return sorted((value, value) for (value,) in found)
+    extremes = F.min("value"), F.max("value")
+    first, last = values.agg(*extremes).first()
+    if isinstance(first, str):
+        return [(first, last)]
+    stretch = F.expr(f"value DIV {(last - first) // _MOST_SPANS + 1}L")
+    return sorted((low, high) for _, low, high in values.groupBy(stretch).agg(*extremes).collect())
 
 
 def covering_ranges(values: DataFrame) -> list[tuple]:
     """A few (first, last) ranges that hold all the integers or texts in a single column.
 
-    Integers are cut apart where the most are missing, so one stray value gets a range of its own.
+    Integers are cut apart where the most are missing, so one stray value gets a range of its own,
+    whatever the number of the others.
     """
-    values = values.toDF("value").dropna()
-    found = sorted(value for (value,) in values.distinct().take(_MOST_VALUES + 1))
-    if len(found) > _MOST_VALUES:
-        return [tuple(values.agg(F.min("value"), F.max("value")).first())]
-    missing = {(a, b): 1 if isinstance(a, str) else b - a - 1 for a, b in pairwise(found)}
+    spans = _spans(values.toDF("value").dropna())
+    if not spans:
+        return []
+    missing = {(a, b): 1 if isinstance(a, str) else b - a - 1 for (_, a), (b, _) in pairwise(spans)}
     cuts = sorted(heapq.nlargest(_MOST_RANGES - 1, filter(missing.get, missing), key=missing.get))
-    edges = [*found[:1], *chain.from_iterable(cuts), *found[-1:]]
+    edges = [spans[0][0], *chain.from_iterable(cuts), spans[-1][1]]
     return list(zip(edges[::2], edges[1::2]))
