@@ -74,11 +74,10 @@ def daily_features(legs: DataFrame, alerts: DataFrame, currencies: Sequence[str]
         **daily.RUNNING_PARTNERS,
         **daily.LAGS,
         **daily.ROLLING_MEANS,
-        **daily.running_currency_formulas(currencies),
     }
 
     def complete(panel: DataFrame) -> DataFrame:
-        running = daily.running_ratios(extend(panel, windows))
+        running = daily.running_ratios(daily.running_currency_counts(extend(panel, windows), currencies))
         return label_days(daily.running_currency_mix(running, currencies), alerts)
 
     return daily.daily_activity(legs, currencies, complete)
@@ -97,7 +96,7 @@ def daily_account_features(
     if currencies is None:
         currencies = currency.observed_currencies(transactions)
     features = daily_features(account_legs(prepare(transactions, rates)), alerts, currencies)
-    per_currency = daily.running_currency_formulas(currencies)
+    per_currency = daily.running_currency_names(currencies)
     columns = ["acct", "txn_date", *daily_feature_names(), "is_alert", *per_currency]
     return select_features(features, columns)
 

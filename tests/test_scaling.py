@@ -106,6 +106,14 @@ def test_ordinary_accounts_are_shuffled_once(spark, small_dir, configure, plan_o
     assert ledger_and_alerts.count("Exchange") == 2
 
 
+def test_each_running_currency_count_is_summed_once_beside_the_other_windows(spark, small_dir, configure, plan_of):
+    configure({"spark.sql.debug.maxToStringFields": 1000})
+    data = Dataset(spark, small_dir)
+    plan = plan_of(daily_account_features(data.transfers, data.alerts))
+    (window,) = [line for line in plan.splitlines() if "Window" in line and "sum(daily_" in line]
+    assert window.count("sum(daily_sent_currency_TWD#") == 1
+
+
 def test_a_hub_adds_no_ledger_scan_or_shuffle_for_ordinary_accounts(spark, small_dir, configure, plan_of):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, settings.HOT_KEY_ROWS: 300})
     data = Dataset(spark, small_dir)
