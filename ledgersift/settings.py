@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.ledgersift.hotKeyRows"
@@ -10,6 +13,19 @@ TILE_ROWS = "spark.ledgersift.tileRows"
 QUERY_OUTPUT = "spark.ledgersift.queryOutput"
 
 
+@contextmanager
+def unless_set(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those settings that the session leaves open."""
+    added = [name for name in values if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,6 +24,9 @@ _READERS = {
     "int": fields.day_number,
     "double": fields.optional_number,
 }
+# Spark infers constraints in time quadratic in a table's width. Feature tables gain nothing from them,
+# since null accounts are filtered out before every join.
+_WIDE_PLANS = {"spark.sql.constraintPropagation.enabled": "false"}
 
 
 class MissingColumnsError(ValueError):
@@ -97,7 +100,8 @@ def _write_features(
     if features.columns[: len(keys)] != keys:
         raise MissingColumnsError(f"This feature table must start with {', '.join(keys)}")
     table = Export(features.sparkSession, path)
-    table.replace(features, tag, file_format)
+    with settings.unless_set(features.sparkSession, _WIDE_PLANS):
+        table.replace(features, tag, file_format)
     return table
 
 

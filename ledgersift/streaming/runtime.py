@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgersift import settings
 from ledgersift.sources.tables import Table
 
+# A query copies these as it starts.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,19 +22,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open. A query copies them as it starts."""
-    added = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of `changes` and the function that stores each batch of them under a tag.
@@ -54,7 +42,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
         )
-        with _state_defaults(self.changes.sparkSession):
+        with settings.unless_set(self.changes.sparkSession, _STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
