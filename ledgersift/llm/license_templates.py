@@ -1,4 +1,4 @@
-"""Templates of common licences under their SPDX identifiers: names, notices and short full texts."""
+"""Templates of common licences under their SPDX identifiers: names, headings, notices and short full texts."""
 
 from __future__ import annotations
 
@@ -13,39 +13,65 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 _NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPLv3"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license"),
+    "Artistic-1.0": ("Artistic License",),
+    "Artistic-2.0": ("Artistic License 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
-    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0"),
-    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"),
-    "CC-BY-NC-ND-4.0": (
-        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-        "CC BY-NC-ND 4.0",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-        "CC BY-NC-SA 4.0",
-    ),
-    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
-    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication", "CC0 license"),
     "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License - v 2.0"),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2", "GPLv2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3", "GPLv3"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPLv2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPLv3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License Version 1.1", "MPL 1.1"),
     "MPL-2.0": ("Mozilla Public License Version 2.0", "MPL 2.0"),
     "Unlicense": ("Unlicense",),
 }
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_NAMES |= {
+    f"CC-{code}-{version}": (f"Creative Commons {spelt} {version} {reach} License", f"CC {code} {version}")
+    for code, terms in _COMMONS_TERMS.items()
+    for spelt, version, reach in (
+        (terms.replace("NoDerivatives", "NoDerivs"), "3.0", "Unported"),
+        (terms, "4.0", "International"),
+    )
+}
 _PHRASES = ("{}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}")
 
+# The headings of licence texts that are too long to be templates themselves.
+_TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+}
+
 # The wording that the licences' stewards publish for file headers and licence files.
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of
 the {name} as published by the Free Software Foundation, either version {version} of the License, or (at your
 option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
 WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
 {name} for more details. You should have received a copy of the {name} along with this program."""
+_GFDL_NOTICE = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+GNU Free Documentation License, Version {version} or any later version published by the Free Software Foundation;
+with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts. A copy of the license is included in
+the section entitled "GNU Free Documentation License"."""
 _BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce
@@ -65,12 +91,19 @@ KIND, either express or implied. See the License for the specific language gover
 limitations under the License.""",
     "BSD-2-Clause": _BSD_TEXT.format(third_clause=""),
     "BSD-3-Clause": _BSD_TEXT.format(third_clause=_BSD_THIRD_CLAUSE),
+    "CC0-1.0": """To the extent possible under law, the author(s) have dedicated all copyright and related and
+neighboring rights to this software to the public domain worldwide. This software is distributed without any
+warranty. You should have received a copy of the CC0 Public Domain Dedication along with this software.""",
+    "GFDL-1.2": _GFDL_NOTICE.format(version="1.2"),
+    "GFDL-1.3": _GFDL_NOTICE.format(version="1.3"),
+    "GPL-1.0": _GNU_NOTICE.format(name="GNU General Public License", version="1"),
     "GPL-2.0": _GNU_NOTICE.format(name="GNU General Public License", version="2"),
     "GPL-3.0": _GNU_NOTICE.format(name="GNU General Public License", version="3"),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
 fee is hereby granted, provided that the above copyright notice and this permission notice appear in all
 copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
 INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.""",
+    "LGPL-2.0": _GNU_NOTICE.format(name="GNU Library General Public License", version="2"),
     "LGPL-2.1": _GNU_NOTICE.format(name="GNU Lesser General Public License", version="2.1"),
     "LGPL-3.0": _GNU_NOTICE.format(name="GNU Lesser General Public License", version="3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
@@ -81,6 +114,11 @@ conditions: The above copyright notice and this permission notice shall be inclu
 substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS
 OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
 AND NONINFRINGEMENT.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+you may not use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/ Software distributed under the License is distributed on an "AS IS" basis, WITHOUT
+WARRANTY OF ANY KIND, either express or implied. See the License for the specific language governing rights and
+limitations under the License.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
 copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to
@@ -92,7 +130,7 @@ compiled binary, for any purpose, commercial or non-commercial, and by any means
 
 def default_templates(spark: SparkSession) -> DataFrame:
     """Rows of `license` and `text`, several for each licence."""
-    texts = list(NOTICES.items())
+    texts = [*NOTICES.items(), *_TITLES.items()]
     for spdx_id, names in _NAMES.items():
         texts.append((spdx_id, f"SPDX-License-Identifier: {spdx_id}"))
         texts += [(spdx_id, phrase.format(name)) for name in names for phrase in _PHRASES]

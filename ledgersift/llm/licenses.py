@@ -15,7 +15,7 @@ from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import Saved, advance, save
 
 UNRECOGNISED = "NOASSERTION"
-LEGAL_WORDING = "licen[cs]|copyright|rights reserved|warrant|permi[st]|distribut|public domain|gpl|cc[ -]by"
+LEGAL_WORDING = "licen[cs]|copyright|rights reserved|warrant|permi[st]|distribut|public domain|gpl|cc[ -]by|cc0 "
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser|lib|mit|bsd))?$"
 _SOURCE_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|json|php|py|rb|rs|sh|ts|xml|ya?ml)$"

@@ -51,6 +51,10 @@ def test_notices_are_recognised_anywhere_in_a_file(spark):
         (CODE * 3000 + "Released under the MIT Licence.", "MIT"),
         (f"{CODE}Some words. Licensed under CC BY-NC 4.0. More words follow here.\n{CODE}", "CC-BY-NC-4.0"),
         ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License.", "CC-BY-SA-3.0"),
+        ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n" + CODE, "CC0-1.0"),
+        ("  GNU LESSER GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n" + CODE, "LGPL-3.0"),
+        ("Released under the GNU Free Documentation License, Version 1.2.", "GFDL-1.2"),
         ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
         ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
         ("// SPDX-License-Identifier: LGPL-2.1-or-later\n" + CODE, "LGPL-2.1"),
