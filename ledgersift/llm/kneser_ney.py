@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate
+from ledgersift.llm.memory import releasing_memory
 from ledgersift.llm.texts import LETTERS, SPACE, mix, text_chunks
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import save
@@ -46,13 +47,14 @@ def count_ngrams(examples: DataFrame) -> DataFrame:
     keys = ["lang", "fold", "gram"]
 
     def chunk_counts(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-        for group in pa.table(batch).group_by(["lang", "fold"]).aggregate([]).to_pylist():
+        for group in pa.table(batch).group_by(["lang", "fold"], use_threads=False).aggregate([]).to_pylist():
             chosen = pc.and_(*(pc.equal(batch[name], value) for name, value in group.items()))
             for _, texts in text_chunks(batch["text"].filter(chosen)):
                 grams, seen = pa.array(_ngrams(texts)[0].view(np.int64)).value_counts().flatten()
                 labels = {name: pa.repeat(value, len(grams)) for name, value in group.items()}
                 yield pa.table({**labels, "gram": grams, "seen": seen})
 
+    @releasing_memory
     def batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             grouped = pa.concat_tables(chunk_counts(batch)).group_by(keys, use_threads=False)

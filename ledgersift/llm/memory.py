@@ -1,0 +1,35 @@
+"""Giving freed memory back to the system from inside tasks.
+
+Spark reuses its Python workers, and their allocators keep what was freed. In a chain of operators
+each worker, even an idle one, would otherwise go on holding much of what its largest task needed.
+"""
+
+from __future__ import annotations
+
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
+
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def release_freed_memory() -> None:
+    """Return what Arrow and the C heap hold unused, which takes a few milliseconds."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call. It is looked up here because it cannot be pickled.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def releasing_memory(task: Task) -> Task:
+    """Make a function for `mapInArrow` release its memory when it is done."""
+
+    @wraps(task)
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_freed_memory()
+
+    return released
