@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate
 from ledgersift.llm.documents import KEY, keyed_texts, lacking_keys
-from ledgersift.llm.memory import releasing_memory
 from ledgersift.llm.texts import Words, mix, text_chunks
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import Saved, advance, save
@@ -130,7 +129,6 @@ def _seed_rows(texts: DataFrame, spec: SpacedSeeds, only: _SeedFilter | None, fi
             }
             yield pa.record_batch(columns).filter(at + mask[-1] < end)
 
-    @releasing_memory
     def seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, chunk in text_chunks(batch["text"]):

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift import settings
-from ledgersift.llm.memory import releasing_memory
 from ledgersift.llm.numbering import number_within
 from ledgersift.llm.packing_plan import Layout, plan_layouts
 from ledgersift.llm.texts import byte_chunks
@@ -33,7 +32,6 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, window:
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
-    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition)
         end, size = encoder.pack([end_id]), window * encoder.width

@@ -12,8 +12,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from ledgersift.llm.memory import release_freed_memory
-
 SPACE = ord(" ")
 
 _CHUNK_BYTES = 1 << 20
@@ -33,7 +31,6 @@ def byte_chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
             first, chunk, size = first + len(chunk), [], 0
     if chunk:
         yield first, chunk
-    release_freed_memory()
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate
 from ledgersift.llm.counterfactuals import IDENTITY_TERMS, IdentitySwapper
-from ledgersift.llm.memory import releasing_memory
 from ledgersift.llm.texts import Words, text_chunks
 from ledgersift.sources.scratch import save
 
@@ -127,7 +126,6 @@ def _select_features(texts: DataFrame, max_features: int) -> tuple[np.ndarray, n
             owners, features = _features(Words(chunk))
             yield pa.table({"feature": features, "toxic": is_toxic[first + owners]})
 
-    @releasing_memory
     def batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             grouped = pa.concat_tables(chunk_counts(batch)).group_by("feature", use_threads=False)
@@ -183,7 +181,6 @@ def _training_rows(texts: DataFrame, vocabulary: np.ndarray, swapper: IdentitySw
                 keys = [own["lot"].take(owners), pa.array(items), pa.nulls(len(pairs), pa.bool_())]
                 yield pa.table(keys + [_present(Words(side), vocabulary) for side in sides], names)
 
-    @releasing_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             yield from _without_copies(pa.concat_tables(chunk_rows(batch))).to_batches()
