@@ -155,46 +155,56 @@ def _measure(nodes: list[_Node]) -> None:
             parent.density_sum += 0 if node.is_furniture else node.density
 
 
-def _peak(nodes: list[_Node]) -> _Node:
-    """The node with the largest density sum, inside the article or main element if the page has one."""
-    content = [node for node in nodes if not node.is_furniture]
-    in_article = [node for node in content if node.article and node.article.has_headline]
-    in_main = [node for node in content if node.in_main and node.chars]
+def _peaks(nodes: list[_Node]) -> tuple[_Node, _Node]:
+    """The node with the largest density sum on the whole page, and the largest once headlines weigh in."""
+    content = [node for node in reversed(nodes) if not node.is_furniture]
+    content = [node for node in content if node.chars] or content
 
     def weight(node: _Node) -> float:
-        is_titled = node.tag == "article" or any(child.tag == "h1" for child in node.children)
+        is_titled = node.tag in ("article", "main") or any(child.tag == "h1" for child in node.children)
         return node.density_sum * (_HEADLINE_WEIGHT if is_titled else 1)
 
-    return max(reversed(in_article or in_main or [n for n in content if n.chars] or content), key=weight)
+    return max(content, key=lambda node: node.density_sum), max(content, key=weight)
 
 
 def _selected(nodes: list[_Node], peak: _Node, threshold: float) -> set[_Node]:
-    """The subtree around the peak, its headline, and further parts that pass the threshold."""
-    root = peak.article or next(node for node in peak.path() if node.tag in _CONTAINERS)
-    chosen = {root}
+    """The subtree around the peak, its headline, and further parts that pass the threshold.
+
+    What shares an article element with the peak or its headline weighs more. Such an element may hold
+    only the lead, so paragraphs outside it can be parts too.
+    """
+    root = next(node for node in peak.path() if node.tag in _CONTAINERS)
+    chosen, article = {root}, root.article
     if not root.has_headline:
         earlier = (node for node in nodes if node.element.start <= root.element.start)
-        chosen.update([n for n in earlier if n.tag == "h1" and not n.is_furniture and not n.link_chars][-1:])
-    if peak.article and root.has_headline:
-        return chosen
+        for headline in [n for n in earlier if n.tag == "h1" and not n.is_furniture and not n.link_chars][-1:]:
+            chosen.add(headline)
+            article = article or headline.article
     on_path, kind = set(root.path()), _kind(root)
     pending = [child for node in on_path - {root} for child in node.children if child not in on_path]
+    pending += [root.article] if root.article else []
     while pending:
         node = pending.pop()
-        is_dense = node.density >= threshold
-        is_beside = node.parent is root.parent and node.parent.tag != "body"
-        if is_beside and node.tag in BLOCKS - _CONTAINERS and (is_dense or node.tag in HEADINGS):
+        is_akin = article is not None and node.article is article
+        is_dense = node.density * (_HEADLINE_WEIGHT if is_akin else 1) >= threshold
+        is_beside = node.parent is root.parent and node.parent.tag != "body" and node.tag in BLOCKS - _CONTAINERS
+        continues = root.article and not (node.article or node.has_headline) and _has_paragraphs(node)
+        if (is_akin or is_beside) and (is_dense or node.tag in HEADINGS):
             chosen.add(node)
-        elif is_dense and _kind(node) == kind and node.density_sum >= _PART_SHARE * peak.density_sum:
+        elif is_dense and (continues or _kind(node) == kind) and node.density_sum >= _PART_SHARE * peak.density_sum:
             chosen.add(node)
-        elif is_dense and "class" in root.element.attributes:
+        elif is_dense and (root.article or "class" in root.element.attributes):
             pending += node.children
     return chosen
 
 
+def _has_paragraphs(node: _Node) -> bool:
+    return any(child.tag == "p" for child in node.children)
+
+
 def _kind(node: _Node) -> tuple:
     """What the parts of one article have in common: tag, class, and whether they hold paragraphs."""
-    return node.tag, node.element.attributes.get("class"), any(child.tag == "p" for child in node.children)
+    return node.tag, node.element.attributes.get("class"), _has_paragraphs(node)
 
 
 def extract(source: str) -> str:
@@ -202,9 +212,9 @@ def extract(source: str) -> str:
     page = Page(source.removeprefix("\N{BYTE ORDER MARK}"))
     nodes = _outline(page)
     _measure(nodes)
-    peak = _peak(nodes)
-    threshold = min(node.density for node in peak.path())
-    chosen = _selected(nodes, peak, threshold)
+    peaks = set(_peaks(nodes))
+    threshold = min(node.density for peak in peaks for node in peak.path())
+    chosen = {node for peak in peaks for node in _selected(nodes, peak, threshold)}
     wanted = [False] * len(page.parts)
     shown: set[_Node] = set()
     for node in nodes:

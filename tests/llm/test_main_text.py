@@ -31,6 +31,10 @@ LAYOUTS = {
     "sections": "<nav>{menu}</nav><main>{title}<section>{first}</section><section>{second}</section></main>{note}",
     "table": "<table><tr><td colspan=2>{note}<tr><td>{menu}<td>{title}{first}{second}<tr><td>{note} {menu}</table>",
     "form": "<form><div class=menu>{menu}</div><div>{title}{first}{second}</div><div id=footer>{note}</div></form>",
+    "lead": "<nav>{menu}</nav><article>{title}{first}</article><div>{second}</div><div>{note} {menu}</div>",
+    "teaser": """<nav>{menu}</nav><article><h1>Elsewhere</h1><p>{note}</p></article><div>{title}{first}{second}
+        </div><div>{note} {menu}</div>""",
+    "nested": "<nav>{menu}</nav><article><header>{title}{first}</header><div><div>{second}</div></div></article>",
 }
 
 
@@ -74,6 +78,14 @@ def test_small_pages(page, text):
     assert extract(page) == text
 
 
+@pytest.mark.parametrize("paragraphs", [2, 5, 40])
+def test_a_story_beside_its_lead_is_kept_whatever_its_length(paragraphs):
+    rng = random.Random(paragraphs)
+    lead, *story = (prose(rng, 30) for _ in range(paragraphs + 1))
+    page = f"<article><h1>T</h1><p>{lead}</article><div><div><p>{'<p>'.join(story)}</div></div>"
+    assert extract(page) == "\n".join(["T", lead, *story])
+
+
 def test_links_lower_the_density():
     plain, some, only = (composite_density(300, 6, linked, links, 0.1) for linked, links in [(0, 0), (60, 2), (300, 6)])
     assert plain > some > only == 0
