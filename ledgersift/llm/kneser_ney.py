@@ -3,28 +3,35 @@
 Only letters are modelled. They are lower-cased, and anything between them counts as one space. An
 n-gram is packed into 64 bits, 16 for each symbol with the oldest lowest, so a shift gives its suffix
 and a mask its context. No symbol is 0, so n-grams of different lengths never coincide.
+
+Every n-gram is kept. Models are cut into shards by a hash of the context, so an n-gram lies with its
+context's back-off. Small models travel with the tasks; others are read from scratch shard by shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate
 from ledgersift.llm.texts import LETTERS, SPACE, mix, text_chunks
 from ledgersift.scaling.joins import lookup_join
-from ledgersift.sources.scratch import save
+from ledgersift.sources.scratch import ScratchFolder, save
 
 ORDER = 4
 
 _SYMBOL_BITS = 16
 _PADDING = ORDER - 1
+_SHARD_PRIME = 1_000_000_007
+_SHARD_ARRAYS = ("grams", "shares", "contexts", "backoffs")
 
 
 def _ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,18 +82,39 @@ class SortedHashes:
         order = np.argsort(hashes)
         return cls(hashes[order], values[order].astype(np.float32))
 
+    @classmethod
+    def from_bytes(cls, hashes: bytes, values: bytes) -> SortedHashes:
+        return cls(np.frombuffer(hashes, np.uint64), np.frombuffer(values, np.float32))
+
+    def to_bytes(self) -> tuple[bytes, bytes]:
+        return self.hashes.tobytes(), self.values.tobytes()
+
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
 
+# Per language, each n-gram's discounted share and what its context leaves to shorter ones.
+_Shard = Mapping[str, tuple[SortedHashes, SortedHashes]]
+
+
+def _shard_of(rows: pa.Table) -> _Shard:
+    return {
+        row["lang"]: (
+            SortedHashes.from_bytes(row["grams"], row["shares"]),
+            SortedHashes.from_bytes(row["contexts"], row["backoffs"]),
+        )
+        for row in rows.to_pylist()
+    }
+
+
 @dataclass(frozen=True)
 class CharacterModels:
-    """Per language, each n-gram's discounted share and what its context leaves to shorter ones."""
+    """The models of several languages. `shards` has each one that is not empty, or the path to it."""
 
     languages: Sequence[str]
-    shares: Sequence[SortedHashes]
-    backoffs: Sequence[SortedHashes]
+    shard_count: int
+    shards: Mapping[int, _Shard | str]
 
     def cross_entropies(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per symbol for each text and language, and the number of symbols in each text."""
@@ -100,56 +128,102 @@ class CharacterModels:
         return totals / np.maximum(lengths, 1)[:, None], lengths
 
     def _bits(self, grams: np.ndarray) -> np.ndarray:
-        probabilities = np.full((len(self.languages), len(grams)), 0.5**_SYMBOL_BITS)
-        for length in range(1, ORDER + 1):
-            suffixes, which = np.unique(grams >> _SYMBOL_BITS * (ORDER - length), return_inverse=True)
-            whole, context = mix(suffixes), mix(suffixes & (1 << _SYMBOL_BITS * (length - 1)) - 1)
-            for row, shares, backoffs in zip(probabilities, self.shares, self.backoffs):
-                row *= backoffs.get(context, 1)[which]
-                row += shares.get(whole, 0)[which]
+        levels = [np.unique(grams >> _SYMBOL_BITS * (_PADDING - n), return_inverse=True) for n in range(ORDER)]
+        contexts = [suffixes & (1 << _SYMBOL_BITS * n) - 1 for n, (suffixes, _) in enumerate(levels)]
+        shares, backoffs = self._look_up(np.concatenate([suffixes for suffixes, _ in levels]), np.concatenate(contexts))
+        probabilities, first = np.full((len(self.languages), len(grams)), 0.5**_SYMBOL_BITS), 0
+        for suffixes, which in levels:
+            for row, share, backoff in zip(probabilities, shares[:, first:], backoffs[:, first:]):
+                row *= backoff[which]
+                row += share[which]
+            first += len(suffixes)
         return np.where(grams == 0, 0, -np.log2(probabilities))
 
+    def _look_up(self, grams: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each language's shares of `grams` and back-offs of their `contexts`, one shard at a time."""
+        shape = len(self.languages), len(grams)
+        shares, backoffs = np.zeros(shape, np.float32), np.ones(shape, np.float32)
+        rows = {language: row for row, language in enumerate(self.languages)}
+        homes = contexts % _SHARD_PRIME % self.shard_count
+        for number in self.shards.keys() & np.unique(homes).tolist():
+            shard, at = self.shards[number], np.flatnonzero(homes == number)
+            if isinstance(shard, str):
+                shard = _shard_of(pq.read_table(shard, partitioning=None, use_threads=False))
+            whole, context = mix(grams[at]), mix(contexts[at])
+            for language, (own_shares, own_backoffs) in shard.items():
+                shares[rows[language], at] = own_shares.get(whole, 0)
+                backoffs[rows[language], at] = own_backoffs.get(context, 1)
+        return shares, backoffs
+
+
+def estimate_models(counts: DataFrame, shard_ngrams: int) -> CharacterModels:
+    """Smooth and keep all `counts`, in shards of about `shard_ngrams`. Results do not depend on that size.
+
+    Models of more than one shard stay in scratch until the application ends.
+    """
+    folder = ScratchFolder(counts.sparkSession)
+    [models] = _estimate(counts.withColumn("edition", F.lit(0)), 1, shard_ngrams, folder)
+    if models.shard_count == 1:
+        folder.discard()
+    return models
 
-def estimate_models(counts: DataFrame, max_ngrams: int) -> CharacterModels:
-    """Smooth all `counts`, and store the `max_ngrams` that are most frequent in their language.
 
-    The share of an n-gram that is not stored goes to its context's back-off, so the
-    probabilities still add up to 1.
-    """
-    stored = _smoothed(counts, max_ngrams)
-    languages = sorted(stored["lang"].unique().to_pylist())
-    shares, backoffs = [], []
-    for language in languages:
-        own = stored.filter(pc.equal(stored["lang"], language))
-        share = own["share"].to_numpy()
-        contexts, which = np.unique(own["context"].to_numpy(), return_inverse=True)
-        shares.append(SortedHashes.of(own["gram"].to_numpy(), share))
-        backoffs.append(SortedHashes.of(contexts, 1 - np.bincount(which, share)))
-    return CharacterModels(languages, shares, backoffs)
-
-
-def _smoothed(counts: DataFrame, max_ngrams: int) -> pa.Table:
+def _estimate(counts: DataFrame, editions: int, shard_ngrams: int, folder: ScratchFolder) -> list[CharacterModels]:
+    """Separate models for each `edition` of the counts. They are collected only if all fit one shard."""
+    grams = save(_weighted(counts))
+    shard_count = max(math.ceil(grams.count / editions / shard_ngrams), 1)
+    # Ney's estimate from the n-grams of weight one and two, kept inside (0, 1) when there are none.
+    discount = "(count_if(weight = 1) + 1) / (count_if(weight = 1) + 2 * count_if(weight = 2) + 2)"
+    levels = save(aggregate(grams.rows, ["edition", "lang", "length"], {"discount": discount}))
+    arrays = ", ".join(f"{name} binary" for name in _SHARD_ARRAYS)
+    packed = (
+        lookup_join(grams.rows, levels.rows, ["edition", "lang", "length"], "inner", levels.count)
+        .withColumn("context", F.expr(f"gram & (shiftleft(1L, {_SYMBOL_BITS} * (length - 1)) - 1)"))
+        .withColumn("shard", F.expr(f"context % {_SHARD_PRIME} % {shard_count}"))
+        .groupBy("edition", "shard", "lang")
+        .applyInArrow(_smoothed, f"edition int, shard long, lang string, {arrays}")
+    )
+    if grams.count <= shard_ngrams:
+        index, path = packed.toArrow(), None
+    else:
+        path = f"{folder.path}/shards"
+        packed.write.partitionBy("edition", "shard").parquet(path)
+        stored = counts.sparkSession.read.schema(packed.schema).parquet(path)
+        index = stored.select("edition", "shard", "lang").toArrow()
+        path = f"{folder.arrow_path}/shards"
+    grams.discard()
+    levels.discard()
+
+    def models(edition: int) -> CharacterModels:
+        own = index.filter(pc.equal(index["edition"], edition))
+        numbers = own["shard"].unique().to_pylist()
+        shards = {n: f"{path}/edition={edition}/shard={n}" if path else _shard_of(own) for n in numbers}
+        return CharacterModels(sorted(own["lang"].unique().to_pylist()), shard_count, shards)
+
+    return [models(edition) for edition in range(editions)]
+
+
+def _weighted(counts: DataFrame) -> DataFrame:
     """A full-length n-gram weighs its count, a shorter one the number of symbols seen before it."""
     suffixes = counts.selectExpr("*", f"explode(sequence(0, {ORDER - 1})) AS dropped").selectExpr(
+        "edition",
         "lang",
         "seen",
         f"{ORDER} - dropped AS length",
         f"shiftrightunsigned(gram, {_SYMBOL_BITS} * dropped) AS gram",
         f"shiftrightunsigned(gram, {_SYMBOL_BITS} * greatest(dropped - 1, 0)) AS longer",
     )
-    weights = {"seen": "sum(seen)", "weight": f"if(length = {ORDER}, sum(seen), count(DISTINCT longer))"}
-    grams = save(aggregate(suffixes, ["lang", "length", "gram"], weights))
-    # Ney's estimate from the n-grams of weight one and two, kept inside (0, 1) when there are none.
-    discount = "(count_if(weight = 1) + 1) / (count_if(weight = 1) + 2 * count_if(weight = 2) + 2)"
-    levels = save(aggregate(grams.rows, ["lang", "length"], {"discount": discount, "total": "sum(seen)"}))
-    context = f"gram & (shiftleft(1L, {_SYMBOL_BITS} * (length - 1)) - 1)"
-    shares = (
-        lookup_join(grams.rows, levels.rows, ["lang", "length"], "inner", levels.count)
-        .withColumn("context", F.expr(context))
-        .withColumn("share", F.expr("(weight - discount) / sum(weight) OVER (PARTITION BY lang, context)"))
-    )
-    frequent = shares.orderBy(F.expr("-seen / total"), "length", "lang", "gram").limit(max_ngrams)
-    stored = frequent.select("lang", "gram", "context", "share").toArrow()
-    grams.discard()
-    levels.discard()
-    return stored
+    weights = {"weight": f"if(length = {ORDER}, sum(seen), count(DISTINCT longer))"}
+    return aggregate(suffixes, ["edition", "lang", "length", "gram"], weights)
+
+
+def _smoothed(rows: pa.Table) -> pa.Table:
+    """One language's part of a shard, as a single row. Sorting fixes the order in which shares are summed."""
+    rows = rows.sort_by("gram")
+    weight = rows["weight"].to_numpy()
+    contexts, which = np.unique(rows["context"].to_numpy(), return_inverse=True)
+    share = (weight - rows["discount"].to_numpy()) / np.bincount(which, weight)[which]
+    shares = SortedHashes.of(rows["gram"].to_numpy(), share)
+    backoffs = SortedHashes.of(contexts, 1 - np.bincount(which, share))
+    arrays = {name: [data] for name, data in zip(_SHARD_ARRAYS, shares.to_bytes() + backoffs.to_bytes())}
+    return pa.table({name: rows[name][:1] for name in ("edition", "shard", "lang")} | arrays)

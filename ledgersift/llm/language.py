@@ -82,20 +82,20 @@ def _predictions(languages, scores, entropies, rejected) -> pa.StructArray:
 
 
 def fit_language_identifier(
-    examples: DataFrame, false_rejection: float = 0.001, max_ngrams: int = 1_000_000
+    examples: DataFrame, false_rejection: float = 0.001, shard_ngrams: int = 1_000_000
 ) -> LanguageIdentifier:
     """Learn from all rows of `examples` that have a `lang` and a letter in their `text`.
 
     A tenth of the texts, chosen by their hash so that copies stay together, is first scored by
     models of the rest, to calibrate rejection: at most about `false_rejection` of a language's own
     texts lie beyond its limit. A language with no text in that tenth rejects nothing.
-    `max_ngrams` bounds the size of the models, at about 16 bytes each.
+    All n-grams are kept. A task holds about `shard_ngrams` at a time, which changes no result.
     """
     fold = f"bigint(pmod(xxhash64(string(text)), {_CALIBRATION_SHARE}) = 0) AS fold"
     examples = examples.selectExpr("string(lang) AS lang", "string(text) AS text", fold).dropna()
     counts = save(count_ngrams(examples))
-    trial = estimate_models(counts.rows.where("fold = 0"), max_ngrams)
-    models = estimate_models(counts.rows, max_ngrams)
+    trial = estimate_models(counts.rows.where("fold = 0"), shard_ngrams)
+    models = estimate_models(counts.rows, shard_ngrams)
     counts.discard()
     return LanguageIdentifier(models, _calibrate(trial, examples.where("fold = 1"), false_rejection))
 

@@ -27,6 +27,14 @@ class Folder:
         """The path with glob characters escaped, so that a pattern can be appended to it."""
         return glob_escaped(self.path)
 
+    @property
+    def arrow_path(self) -> str:
+        """The path as PyArrow opens it: absolute, and naming its file system unless that is the local one."""
+        location = self._files.makeQualified(self._location).toUri()
+        if location.getScheme() == "file":
+            return location.getPath()
+        return re.sub(r"^s3[an]:", "s3:", location.toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.llm import queries
 from ledgersift.llm.kneser_ney import count_ngrams, estimate_models
-from ledgersift.llm.language import fit_language_identifier
+from ledgersift.llm.language import LanguageIdentifier, fit_language_identifier
 from tests.comparing import by_key, run_sql
 from tests.llm.corpora import frame, prose
 
@@ -74,9 +74,13 @@ def test_cross_entropy_is_that_of_textbook_kneser_ney(training, counts):
     assert lengths.tolist() == [len(grams_of(text)) for text in texts]
 
 
-def test_a_pruned_model_is_bounded_and_still_a_distribution(counts):
-    models = estimate_models(counts, 60)
-    assert len(models.shares[0].hashes) == 60
+def test_a_model_too_large_to_ship_loses_nothing_and_is_a_distribution(spark, training, counts):
+    models, shipped = estimate_models(counts, 60), estimate_models(counts, 10_000)
+    texts = [*training, prose(random.Random(99), 10), "文字 qué"]
+    assert np.array_equal(models.cross_entropies(texts)[0], shipped.cross_entropies(texts)[0])
+    assert len(models.shards) > 5 and all(isinstance(shard, str) for shard in models.shards.values())
+    in_tasks = [predictions(spark, LanguageIdentifier(each, {}), texts) for each in (models, shipped)]
+    assert in_tasks[0] == in_tasks[1]
     context = ord(" ") | ord("l") << 16 | ord("a") << 32
     assert (0.5 ** models._bits(np.arange(1 << 16, dtype=np.uint64) << 48 | context)[0, 1:]).sum() == pytest.approx(1)
 
