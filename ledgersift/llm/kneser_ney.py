@@ -168,6 +168,16 @@ def estimate_models(counts: DataFrame, shard_ngrams: int) -> CharacterModels:
     return models
 
 
+def estimate_held_out_models(
+    counts: DataFrame, folds: int, shard_ngrams: int, folder: ScratchFolder
+) -> list[CharacterModels]:
+    """For each fold, the models of all other folds. They can be used for as long as `folder` lasts."""
+    others = ", ".join(f"sum(if(fold = {fold}, 0, seen))" for fold in range(folds))
+    totals = aggregate(counts, ["lang", "gram"], {"others": f"array({others})"})
+    editions = totals.selectExpr("lang", "gram", "posexplode(others) AS (edition, seen)")
+    return _estimate(editions.where("seen > 0"), folds, shard_ngrams, folder)
+
+
 def _estimate(counts: DataFrame, editions: int, shard_ngrams: int, folder: ScratchFolder) -> list[CharacterModels]:
     """Separate models for each `edition` of the counts. They are collected only if all fit one shard."""
     grams = save(_weighted(counts))

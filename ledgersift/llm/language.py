@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from statistics import median
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate
-from ledgersift.llm.kneser_ney import CharacterModels, count_ngrams, estimate_models
+from ledgersift.llm.kneser_ney import CharacterModels, count_ngrams, estimate_held_out_models, estimate_models
 from ledgersift.llm.texts import text_chunks
-from ledgersift.sources.scratch import save
+from ledgersift.sources.scratch import ScratchFolder, save
 
 UNDETERMINED = "und"
 
-_CALIBRATION_SHARE = 10
+_FOLDS = 10
+_RELIABLE_TEXTS = 30
 _STANDARD_ERRORS = 3
 _LEAST_SPREAD = 1.0
+# A letter that was never seen costs over 16 bits, and at least every other symbol is a letter.
+_UNKNOWN_SCRIPT_BITS = 8.0
 _PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
 
 class Calibration(NamedTuple):
-    """The cross-entropy up to which a language accepts a long text, and the deviation of one symbol."""
+    """The cross-entropy up to which a language accepts a long text, and the deviation of one symbol.
 
-    limit: float = math.inf
+    The default is not `measured`: it only keeps out unknown scripts, and lowers no accepted text's score.
+    """
+
+    limit: float = _UNKNOWN_SCRIPT_BITS
     spread: float = _LEAST_SPREAD
+    measured: bool = False
 
 
 @dataclass(frozen=True)
@@ -64,10 +71,11 @@ class LanguageIdentifier:
         entropies, lengths = self.models.cross_entropies(texts)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         known = [self.calibrations.get(language, Calibration()) for language in self.models.languages]
-        limit, spread = np.array(known)[best].T
+        limit, spread, measured = np.array(known)[best].T
         error = spread / np.sqrt(np.maximum(lengths, 1))
         limit = limit + _STANDARD_ERRORS * error
-        leads = (lowest[:, None] - np.column_stack([entropies, limit])) / error[:, None]
+        rival = np.where((measured > 0) | (lowest > limit), limit, np.inf)
+        leads = (lowest[:, None] - np.column_stack([entropies, rival])) / error[:, None]
         return _predictions(
             np.where(blank, UNDETERMINED, np.array(self.models.languages, object)[best]),
             np.where(blank, 0, np.exp(-np.logaddexp.reduce(leads, axis=1))),
@@ -86,52 +94,84 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from all rows of `examples` that have a `lang` and a letter in their `text`.
 
-    A tenth of the texts, chosen by their hash so that copies stay together, is first scored by
-    models of the rest, to calibrate rejection: at most about `false_rejection` of a language's own
-    texts lie beyond its limit. A language with no text in that tenth rejects nothing.
+    The texts are dealt into ten folds by their hash, so that copies stay together. Each is scored by
+    models of the other folds, to calibrate rejection: at most about `false_rejection` of a language's
+    own texts lie beyond its limit. A language that gives no estimate, such as one with a single text,
+    gets the median limit of the others.
     All n-grams are kept. A task holds about `shard_ngrams` at a time, which changes no result.
     """
-    fold = f"bigint(pmod(xxhash64(string(text)), {_CALIBRATION_SHARE}) = 0) AS fold"
+    fold = f"pmod(xxhash64(string(text)), {_FOLDS}) AS fold"
     examples = examples.selectExpr("string(lang) AS lang", "string(text) AS text", fold).dropna()
-    counts = save(count_ngrams(examples))
-    trial = estimate_models(counts.rows.where("fold = 0"), shard_ngrams)
+    counts, folder = save(count_ngrams(examples)), ScratchFolder(examples.sparkSession)
+    trials = estimate_held_out_models(counts.rows, _FOLDS, shard_ngrams, folder)
     models = estimate_models(counts.rows, shard_ngrams)
     counts.discard()
-    return LanguageIdentifier(models, _calibrate(trial, examples.where("fold = 1"), false_rejection))
+    languages = models.languages
+    estimates = _estimates(_held_out_scores(trials, languages, examples), false_rejection) if languages else []
+    folder.discard()
+    return LanguageIdentifier(models, _calibrations(languages, estimates))
 
 
-def _calibrate(models: CharacterModels, unseen: DataFrame, false_rejection: float) -> dict[str, Calibration]:
-    """Set each language's limit from how its model scores its own unseen texts and foreign ones.
+def _held_out_scores(trials: Sequence[CharacterModels], languages: Sequence[str], examples: DataFrame) -> DataFrame:
+    """The `bits` of every text under each `model` that was learned without its fold.
 
-    The limit lies halfway from its own median to that of the nearest other language, or to twice its
-    own if none is that near. It is raised where it would cut off more than `false_rejection`. Texts
-    that another model explains better do not count as a language's own, so wrong labels do no harm.
+    Texts that another model explains better than their own are left out, so wrong labels do no harm.
     """
-    if not models.languages:
-        return {}
+    columns = [[languages.index(language) for language in trial.languages] for trial in trials]
 
     @F.arrow_udf("entropies array<double>, symbols long")
-    def cross_entropies(texts: pa.Array) -> pa.Array:
-        scored = [models.cross_entropies(chunk) for _, chunk in text_chunks(texts)]
-        entropies, lengths = map(np.concatenate, zip(*scored))
+    def cross_entropies(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        entropies, lengths = np.full((len(texts), len(languages)), np.inf), np.zeros(len(texts), np.int64)
+        for fold, trial in enumerate(trials):
+            own = np.flatnonzero(folds.to_numpy() == fold)
+            for first, chunk in text_chunks(texts.take(own)):
+                rows = own[first : first + len(chunk)]
+                entropies[np.ix_(rows, columns[fold])], lengths[rows] = trial.cross_entropies(chunk)
         return pa.StructArray.from_arrays([entropies.round(2).tolist(), lengths], ["entropies", "symbols"])
 
-    scores = (
-        unseen.select("lang", F.inline(F.array(cross_entropies("text"))))
-        .select("*", F.posexplode("entropies").alias("place", "bits"))
-        .withColumn("model", F.lit(list(models.languages))[F.col("place")])
-        .where("symbols > 0 AND (lang <> model OR bits = array_min(entropies))")
+    names = F.lit(list(languages))
+    return (
+        examples.select("lang", F.inline(F.array(cross_entropies("text", "fold"))))
+        .withColumn("own", F.get("entropies", F.array_position(names, F.col("lang")).cast("int") - 1))
+        .where("symbols > 0 AND own = array_min(entropies)")
+        .select("lang", "symbols", F.posexplode("entropies").alias("place", "bits"))
+        .withColumn("model", names[F.col("place")])
+        .where("bits < double('inf')")
     )
+
+
+def _estimates(scores: DataFrame, false_rejection: float) -> list[Row]:
+    """Each language's limit, from how its model scores its own unseen texts and foreign ones.
+
+    The limit lies halfway from its own median to that of the nearest other language, or to twice its
+    own if none is that near. It is raised where it would cut off more than `false_rejection`. A few
+    texts give no estimate if that limit would let in the nearest language.
+    """
     squares = "sum(symbols * bits * bits) - pow(sum(symbols * bits), 2) / sum(symbols)"
     per_pair = {
+        "texts": "count(*)",
         "middle": "median(bits)",
         "high": f"percentile(bits, {1 - false_rejection}D)",
-        "spread": f"round(sqrt(greatest({squares}, 0) / count(*)), 3)",
+        "spread": f"greatest(round(sqrt(greatest({squares}, 0) / count(*)), 3), {_LEAST_SPREAD}D)",
     }
     own = {name: f"max(if(lang = model, {name}, NULL))" for name in per_pair}
     nearest = {"nearest": "min(if(lang <> model, middle, NULL))"}
     per_model = aggregate(aggregate(scores, ["model", "lang"], per_pair), ["model"], own | nearest)
     limits = per_model.where("middle IS NOT NULL").selectExpr(
-        "model", "greatest(high, (middle + least(nearest, 2 * middle)) / 2)", "spread"
+        "*",
+        "greatest(high, (middle + least(nearest, 2 * middle)) / 2) AS bound",
+        f"texts >= {_RELIABLE_TEXTS} AS reliable",
     )
-    return {lang: Calibration(limit, max(spread, _LEAST_SPREAD)) for lang, limit, spread in limits.collect()}
+    return limits.where("reliable OR nearest IS NULL OR bound < nearest").collect()
+
+
+def _calibrations(languages: Sequence[str], estimates: Sequence[Row]) -> dict[str, Calibration]:
+    """Give every language a finite limit. The spread of a few texts can be wild, so the pooled one caps it."""
+    pool = [row for row in estimates if row.reliable]
+    pooled = Calibration()
+    if pool:
+        pooled = Calibration(median(row.bound for row in pool), median(row.spread for row in pool), True)
+    return dict.fromkeys(languages, pooled) | {
+        row.model: Calibration(row.bound, row.spread if row.reliable else min(row.spread, pooled.spread), True)
+        for row in estimates
+    }

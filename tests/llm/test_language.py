@@ -100,6 +100,21 @@ def test_unknown_languages_are_rejected_but_still_named(spark, identifier):
         assert result.rejected and result.lang_pred in KNOWN and 0 <= result.score < 0.5
 
 
+def test_rare_labels_do_not_switch_rejection_off(spark):
+    rng = random.Random(4)
+    common = [(language, prose(rng, 60, language)) for language in ("north", "south") for _ in range(100)]
+    # The rare labels and their texts are made up for the test.
+    rare = [("single", "jag xiv qud zep " * 5), *(("west", prose(rng, words, "west")) for words in (20, 80, 400))]
+    identifier = fit_language_identifier(frame(spark, common + rare, EXAMPLES), 0.001, 2000)
+    unknown = [prose(rng, 40, "east"), "文字" * 20, "αβγ δεζη θικ " * 9]
+    results = predictions(spark, identifier, [*unknown, rare[0][1], prose(rng, 40, "west")])
+    assert [result.rejected for result in results] == [True, True, True, False, False]
+    assert [result.lang_pred for result in results[3:]] == ["single", "west"]
+    limits = {language: calibration.limit for language, calibration in identifier.calibrations.items()}
+    assert limits["single"] == pytest.approx((limits["north"] + limits["south"]) / 2)
+    assert math.isfinite(limits["west"]) and limits["west"] != limits["single"]
+
+
 def test_odd_texts(spark, identifier):
     rng = random.Random(3)
     mostly_north = f"{prose(rng, 20_000)} {prose(rng, 200_000, 'north')}"
