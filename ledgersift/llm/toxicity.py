@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.formulas import aggregate
 from ledgersift.llm.counterfactuals import IDENTITY_TERMS, IdentitySwapper
 from ledgersift.llm.texts import Words, text_chunks
+from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import save
 
 _STEM_LETTERS = (3, 4, 5, 6, 7)
@@ -95,29 +96,35 @@ def fit_toxicity_classifier(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
     shrinkage: float = 0.5,
-    max_features: int = 20_000,
     part_texts: int = 10_000,
 ) -> ToxicityClassifier:
     """Learn from rows of `text` and `toxic` (1 or 0). Rows with a null label are ignored.
 
-    All rows are counted to choose the `max_features` words and stems most typical of toxic texts.
+    Every word and stem that toxic texts have significantly more often is a feature.
     The texts are then dealt by hash into parts of about `part_texts`. One task fits each part, and a
     weight is averaged over the parts that have its feature, so only the model is ever collected.
     `pairing` weighs a pair's squared logit difference against one text's log loss, and 0 turns the
     counterfactuals off. `shrinkage` scales an elastic-net penalty that is lighter on a feature the more
-    typical it is. Equal texts are fitted once. Without examples nothing is called toxic.
+    typical it is. Equal texts are counted and fitted once. Without examples nothing is called toxic.
     """
     labelled = examples.selectExpr("string(text) AS text", "int(toxic) <> 0 AS toxic")
-    texts = save(labelled.where("toxic IS NOT NULL"))
-    vocabulary, strengths = _select_features(texts.rows, max_features)
-    rows = _training_rows(texts.rows, vocabulary, IdentitySwapper(identity_terms))
-    parts = max(math.ceil(texts.count / part_texts), 1)
+    # Copies are found by their hashes, so that the texts need not be shuffled.
+    numbered = labelled.selectExpr("*", "xxhash64(text) AS lot", "monotonically_increasing_id() AS row")
+    texts = save(numbered.where("toxic IS NOT NULL"))
+    copied = save(aggregate(texts.rows, ["lot", "toxic"], {"first": "min(row)", "n": "count(*)"}).where("n > 1"))
+    marked = lookup_join(texts.rows, copied.rows, ["lot", "toxic"], "left", copied.count)
+    distinct = marked.where("first IS NULL OR first = row").select("lot", "text", "toxic")
+    toxic, clean = distinct.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    vocabulary, strengths = _select_features(distinct, toxic, clean)
+    rows = _training_rows(distinct, vocabulary, IdentitySwapper(identity_terms))
+    parts = max(math.ceil((toxic + clean) / part_texts), 1)
     weights, intercept = _mean_fit(rows, parts, shrinkage / strengths, pairing)
     texts.discard()
+    copied.discard()
     return ToxicityClassifier(vocabulary[weights > 0], weights[weights > 0], intercept)
 
 
-def _select_features(texts: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _select_features(texts: DataFrame, toxic: int, clean: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that toxic texts have significantly more often, best first, and how typical each is."""
 
     def chunk_counts(batch: pa.RecordBatch) -> Iterator[pa.Table]:
@@ -132,7 +139,6 @@ def _select_features(texts: DataFrame, max_features: int) -> tuple[np.ndarray, n
             sums = grouped.aggregate([("toxic", "sum"), ("toxic", "count")])
             yield from sums.select(["feature", "toxic_sum", "toxic_count"]).to_batches()
 
-    toxic, clean = texts.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     partial = texts.mapInArrow(batch_counts, "feature long, toxic_sum long, toxic_count long")
     sums = {"a": "double(sum(toxic_sum))", "b": "double(sum(toxic_count - toxic_sum))"}
     counts = aggregate(partial, ["feature"], sums)
@@ -147,21 +153,14 @@ def _select_features(texts: DataFrame, max_features: int) -> tuple[np.ndarray, n
         f"ln((a + 0.5D) / {toxic + 1}) - ln((b + 0.5D) / {clean + 1}) AS log_ratio",
     )
     typical = scored.where(f"log_ratio > 0 AND evidence >= {_LEAST_EVIDENCE}")
-    best = typical.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow()
+    best = typical.toArrow().sort_by([("evidence", "descending"), ("feature", "ascending")])
     return best["feature"].to_numpy(), best["evidence"].to_numpy() * best["log_ratio"].to_numpy()
 
 
-def _without_copies(rows: pa.Table) -> pa.Table:
-    """One row for each `lot` and `item`, in their order."""
-    _, firsts = np.unique(np.column_stack([rows["lot"], rows["item"]]), axis=0, return_index=True)
-    return rows.take(firsts)
-
-
 def _training_rows(texts: DataFrame, vocabulary: np.ndarray, swapper: IdentitySwapper) -> DataFrame:
     """A row per text with its `features`, and one without a label per sentence and its `swapped` form.
 
-    `lot` is the text's hash, and `item` is its label or the sentence's number from 2. Copies are
-    thinned out here and again in their part, which spares a shuffle just for them.
+    `lot` is the text's hash, and `item` is its label or the sentence's number from 2.
     """
     names = ["lot", "item", "toxic", "features", "swapped"]
 
@@ -183,17 +182,17 @@ def _training_rows(texts: DataFrame, vocabulary: np.ndarray, swapper: IdentitySw
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield from _without_copies(pa.concat_tables(chunk_rows(batch))).to_batches()
+            yield from pa.concat_tables(chunk_rows(batch)).combine_chunks().to_batches()
 
     schema = "lot long, item long, toxic boolean, features array<int>, swapped array<int>"
-    return texts.withColumn("lot", F.xxhash64("text")).mapInArrow(encode, schema)
+    return texts.mapInArrow(encode, schema)
 
 
 def _mean_fit(rows: DataFrame, parts: int, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
     """The mean weights and intercept of separate fits. The intercept travels as the last feature."""
 
     def fit(part: pa.Table) -> pa.Table:
-        weights, intercept = _minimize(_without_copies(part), penalties, pairing)
+        weights, intercept = _minimize(part.sort_by([("lot", "ascending"), ("item", "ascending")]), penalties, pairing)
         seen = pc.list_flatten(part["features"]).unique().to_numpy().astype(np.int64)
         return pa.table({"feature": np.r_[seen, len(weights)], "weight": np.r_[weights[seen], intercept]})
 
