@@ -5,8 +5,9 @@ text count as differing, so any 13 equal words in a row are an overlap too. Case
 ignored. A spaced seed hashes only the words that its mask marks, and the masks are such that one of
 them fits between the differences wherever they fall. So the join on seeds misses no overlap.
 
-A seed that many items share, as in a common instruction, is crowded. It is tried with one of its
-items, and if that fails, with only those that also share one of the rarest words around the hit.
+A seed that many items share, as in a common instruction, is crowded. The words around such a hit that
+many items have too make up a passage. The items that a passage overlaps are found and stored once,
+however many documents have it. A word that few items have leads to just those items.
 """
 
 from __future__ import annotations
@@ -23,14 +24,14 @@ from pyspark.sql import functions as F
 from ledgersift.functions.formulas import aggregate
 from ledgersift.llm.documents import KEY, keyed_texts, lacking_keys
 from ledgersift.llm.texts import Words, mix, text_chunks
-from ledgersift.scaling.joins import lookup_join
+from ledgersift.scaling.joins import lookup_join, tiled_join
 from ledgersift.sources.scratch import Saved, advance, save
 
 _FILTER_BITS_PER_SEED = 256
 _MOST_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (36, 8)
 _CROWDED_PLACES = 16
-_ITEM_PLACE = "item_id, item_position, item_words, item_around, needed"
+_MATCH = ("item_id", "item_position", "item_words", "matched")
 
 
 @dataclass(frozen=True)
@@ -164,10 +165,10 @@ def _compared(hits: DataFrame, window: int) -> DataFrame:
     return counted.selectExpr("*", f"stack(1, {matched}) AS matched")
 
 
-def _spans(compared: DataFrame, window: int) -> DataFrame:
+def _spans(compared: DataFrame, window: int, owner: Sequence[str] = KEY) -> DataFrame:
     """For each hit with an overlap around it, from which word to which that reaches."""
     return compared.where("matched <> 0").selectExpr(
-        *KEY,
+        *owner,
         "item_id",
         "item_words",
         "position - item_position AS shift",
@@ -176,10 +177,10 @@ def _spans(compared: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _alignments(spans: DataFrame) -> DataFrame:
-    """One span per document, item and shift between the two."""
+def _alignments(spans: DataFrame, owner: Sequence[str] = KEY) -> DataFrame:
+    """One span per document or passage, item and shift between the two."""
     extent = {"first_word": "min(first_word)", "end_word": "max(end_word)"}
-    return aggregate(spans, [*KEY, "item_id", "item_words", "shift"], extent)
+    return aggregate(spans, [*owner, "item_id", "item_words", "shift"], extent)
 
 
 def _with_anchors(places: DataFrame, around: str) -> DataFrame:
@@ -188,83 +189,178 @@ def _with_anchors(places: DataFrame, around: str) -> DataFrame:
     return words.withColumn("anchor", F.xxhash64("seed", "offset", "word")).drop("word")
 
 
-def _rarest_anchors(contexts: Saved, postings: Saved, window: int) -> DataFrame:
+def _rarest_anchors(contexts: DataFrame, frequencies: Saved, window: int) -> DataFrame:
     """For each window of each context, one anchor more than may differ: those that fewest items have."""
-    frequencies = aggregate(postings.rows, ["anchor"], {"places": "count(*)"})
-    anchors = _with_anchors(contexts.rows, "around").drop("seed", "around")
-    rated = lookup_join(anchors, frequencies, ["anchor"], "left", postings.count)
+    anchors = _with_anchors(contexts, "around").drop("seed", "around")
+    rated = lookup_join(anchors, frequencies.rows, ["anchor"], "left", frequencies.count)
     ranking = {"ranked": "sort_array(collect_list(struct(places, offset, anchor)))"}
     inside = f"filter(ranked, word -> word.offset >= start AND word.offset < start + {window})"
     rarest = f"transform(sequence(0, {window - 1}), start -> slice({inside}, 1, {window + 1} - least_needed))"
     ranked = aggregate(rated, ["context", "least_needed"], ranking)
     chosen = ranked.selectExpr("context", f"inline(array_distinct(flatten({rarest})))").where("places > 0")
-    return chosen.join(contexts.rows, "context").select("context", "around", "anchor")
+    return chosen.join(contexts, "context").select("context", "around", "anchor")
 
 
-def _search_crowds(hits: DataFrame, members: DataFrame, window: int) -> Saved:
-    """The spans of hits on crowded seeds, each with the smallest of the `members` that it overlaps.
+def _search_crowds(hits: DataFrame, places: DataFrame, window: int) -> tuple[Saved, Saved]:
+    """The hits on crowded seeds, and the `places` of items that each of their contexts overlaps.
 
-    Hits with the same words around them are one `context`, which is searched once.
+    A hit has two contexts. `own` has all words around it and is compared where it shares an uncrowded
+    anchor. `common` has only the crowded ones, which is all that any other place can agree with.
     """
-    hits = save(hits.withColumn("context", F.xxhash64("seed", "around")))
-    contexts = save(hits.rows.select("context", "seed", "around", "least_needed").distinct())
-    postings = save(_with_anchors(members, "item_around").drop("seed", "offset"))
-    anchors = advance(contexts, _rarest_anchors(contexts, postings, window))
-    compared = _compared(lookup_join(anchors.rows, postings.rows, ["anchor"], "inner", postings.count * window), window)
-    smallest = {"item": f"min(struct({_ITEM_PLACE}, matched))"}
-    found = advance(anchors, aggregate(compared.where("matched <> 0"), ["context"], smallest))
-    matches = lookup_join(hits.rows, found.rows.select("context", "item.*"), ["context"], "inner", found.count * window)
-    spans = advance(hits, _spans(matches, window))
+    hits = hits.withColumn("own", F.xxhash64("seed", "around"))
+    postings = save(_with_anchors(places, "item_around").drop("seed", "offset"))
+    frequencies = save(aggregate(postings.rows, ["anchor"], {"places": "count(*)"}))
+    names = ["own", "seed", "around", "least_needed"]
+    anchors = _with_anchors(hits.select(*names).distinct(), "around")
+    crowded_words = f"collect_list(struct(offset, if(places > {_CROWDED_PLACES}, around[offset], 0) AS word))"
+    sides = {
+        "shared": f"sort_array({crowded_words}).word",
+        "rare": f"collect_list(if(places <= {_CROWDED_PLACES}, anchor, NULL))",
+    }
+    split = aggregate(lookup_join(anchors, frequencies.rows, ["anchor"], "left", frequencies.count), names, sides)
+    contexts = save(split.withColumn("common", F.xxhash64("shared", "seed")))
+    common = contexts.rows.selectExpr("common AS context", "seed", "shared AS around", "least_needed").distinct()
+    rare = contexts.rows.selectExpr("own AS context", "around", "explode(rare) AS anchor")
+    probes = advance(frequencies, _rarest_anchors(common, frequencies, window).unionByName(rare))
+    pairs = tiled_join(probes.rows, postings.rows, ["anchor"]).drop("anchor").distinct()
+    found = advance(probes, _compared(pairs, window).where("matched <> 0").select("context", *_MATCH))
+    both = lookup_join(hits, contexts.rows.select("own", "common"), ["own"], "inner", contexts.count)
     postings.discard()
-    found.discard()
-    return spans
+    return advance(contexts, both.select(*KEY, "position", "own", "common")), found
+
+
+def _passages(hits: Saved, found: Saved, window: int) -> tuple[Saved, Saved]:
+    """Each document's `passage`, which is its overlapping common contexts from `origin` on, and their members."""
+    common = hits.rows.selectExpr(*KEY, "position", "common AS context")
+    overlapping = lookup_join(common, found.rows.select("context").distinct(), ["context"], "left_semi", found.count)
+    gathered = {"origin": "min(position)", "hits": "sort_array(collect_set(struct(position, context)))"}
+    relative = "transform(hits, hit -> struct(hit.position - origin AS position, hit.context AS context)) AS hits"
+    layouts = aggregate(overlapping, KEY, gathered).selectExpr(*KEY, "origin", relative)
+    passages = save(layouts.withColumn("passage", F.xxhash64("hits")))
+    distinct = passages.rows.select("passage", F.inline("hits")).distinct()
+    spans = _spans(tiled_join(distinct, found.rows, ["context"]), window, ["passage"])
+    return passages, save(_alignments(spans, ["passage"]))
+
+
+def _placed(members: DataFrame) -> DataFrame:
+    """Spans that count from a passage's `origin`, as spans of its document."""
+    moved = (f"{name} + origin AS {name}" for name in ("shift", "first_word", "end_word"))
+    return members.selectExpr(*KEY, "item_id", "item_words", *moved)
+
+
+def _completed(listed: DataFrame, passages: Saved, members: Saved) -> DataFrame:
+    """Mark the alignments that are also members of their document's passage, and add that one's extent."""
+    texts = passages.rows.select("text_hash", "passage", "origin").distinct()
+    alignment = "struct(passage, item_id, item_words, {} AS shift) AS alignment"
+    located = lookup_join(listed, texts, ["text_hash"], "left", passages.count)
+    keyed = located.selectExpr("*", alignment.format("shift - origin"))
+    extents = members.rows.selectExpr(alignment.format("shift"), "first_word AS shared_first", "end_word AS shared_end")
+    return lookup_join(keyed, extents, ["alignment"], "left", members.count).selectExpr(
+        *KEY,
+        "item_id",
+        "item_words",
+        "shift",
+        "least(first_word, shared_first + origin) AS first_word",
+        "greatest(end_word, shared_end + origin) AS end_word",
+        "shared_end IS NOT NULL AS is_member",
+    )
+
+
+def _reported(alignments: DataFrame) -> DataFrame:
+    return alignments.drop("is_member").selectExpr("* EXCEPT (shift)", "first_word - shift AS item_first_word")
 
 
-def _outside(hits: DataFrame, spans: DataFrame) -> DataFrame:
-    """The hits that start in none of their text's spans."""
-    extents = spans.select("text_hash", "first_word", "end_word").distinct()
-    covered = extents.selectExpr("text_hash", "explode(sequence(first_word, end_word - 1)) AS position")
-    return lookup_join(hits, covered, ["text_hash", "position"], "left_anti")
+@dataclass
+class Overlaps:
+    """All overlaps, without a row for each pair of a document and an item that share a common passage.
+
+    `passages` gives such documents their `passage` and its `origin`. `members` has all alignments of each
+    passage with the items, counted from that origin. Both are None if the benchmark has no crowded seed.
+    """
+
+    listed: Saved
+    passages: Saved | None = None
+    members: Saved | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        """Like `pairs`, but a common passage may stand with just the smallest of its items."""
+        return _reported(self.listed.rows)
+
+    @property
+    def count(self) -> int:
+        return self.listed.count
+
+    def pairs(self) -> DataFrame:
+        """One row for every document, item and alignment of the two at which they overlap."""
+        if not self.passages:
+            return self.rows
+        shared = _placed(tiled_join(self.passages.rows.drop("hits"), self.members.rows, ["passage"]))
+        return _reported(_alignments(self.listed.rows.drop("is_member").unionByName(shared)))
+
+    def totals(self) -> DataFrame:
+        """For each document in `pairs`, its `n_overlaps` and the words of its `longest_overlap`."""
+        parts = self.listed.rows.selectExpr(*KEY, "bigint(NOT is_member) AS n", "end_word - first_word AS words")
+        if self.passages:
+            sizes = aggregate(self.members.rows, ["passage"], {"n": "count(*)", "words": "max(end_word - first_word)"})
+            shared = lookup_join(self.passages.rows, sizes, ["passage"], "inner", self.passages.count)
+            parts = parts.unionByName(shared.select(*parts.columns))
+        return aggregate(parts, KEY, {"n_overlaps": "sum(n)", "longest_overlap": "max(words)"})
+
+    def discard(self) -> None:
+        for saved in filter(None, (self.listed, self.passages, self.members)):
+            saved.discard()
+
+
+def _with_crowds(direct: DataFrame, hits: Saved, found: Saved, window: int) -> Overlaps:
+    """Add what was found for the crowded seeds to the `direct` spans of the others."""
+    passages, members = _passages(hits, found, window)
+    own = lookup_join(hits.rows.withColumnRenamed("own", "context"), found.rows, ["context"], "inner", found.count)
+    smallest = {"item": "min(struct(item_id, item_words, shift, first_word, end_word))"}
+    firsts = aggregate(members.rows, ["passage"], smallest).select("passage", "item.*")
+    examples = _placed(lookup_join(passages.rows, firsts, ["passage"], "inner", passages.count))
+    listed = advance(hits, _alignments(direct.unionByName(_spans(own, window)).unionByName(examples)))
+    found.discard()
+    return Overlaps(advance(listed, _completed(listed.rows, passages, members)), passages, members)
 
 
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, spec: SpacedSeeds = SpacedSeeds()) -> Saved:
-    """One row per document, item and alignment of the two at which they overlap.
+def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, spec: SpacedSeeds = SpacedSeeds()) -> Overlaps:
+    """Every document, item and alignment of the two at which they overlap.
 
     The overlap runs from `first_word` of the document up to `end_word`, counted from 0, and starts at
     `item_first_word` of the item's `item_words`. Items with equal texts are reported once, under their
-    smallest `item_id`, and so are repeated documents. A passage that stands in over 16 places of the
-    benchmark is reported for at least one of them. Null and empty texts overlap nothing.
+    smallest `item_id`, and so are repeated documents. Null and empty texts overlap nothing.
 
     Documents are read once and never shuffled. Only seeds that pass a filter of the benchmark's
     seeds leave a task, with the words around them.
     """
     items = _item_seeds(benchmark, spec)
     candidates = save(_seed_rows(keyed_texts(documents), spec, _SeedFilter.of(items), filler=0))
-    summary = {"places": "count(*)", "least_needed": "min(needed)", "first": f"min(struct({_ITEM_PLACE}))"}
+    summary = {"places": "count(*)", "least_needed": "min(needed)"}
     crowds = save(aggregate(items.rows, ["seed"], summary).where(f"places > {_CROWDED_PLACES}"))
 
     def join_crowds(rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, crowds.rows.select("seed", "least_needed"), ["seed"], how, crowds.count)
 
-    tried = join_crowds(items.rows, "left_anti").unionByName(crowds.rows.select("seed", "first.*"))
-    hits = lookup_join(candidates.rows, tried, ["seed"], "inner", items.count * spec.window)
-    overlaps = save(_alignments(_spans(_compared(hits, spec.window), spec.window)))
+    uncrowded = join_crowds(items.rows, "left_anti")
+    hits = lookup_join(candidates.rows, uncrowded, ["seed"], "inner", items.count * spec.window)
+    direct = _spans(_compared(hits, spec.window), spec.window)
     if crowds.count:
-        unexplained = _outside(join_crowds(candidates.rows, "inner"), overlaps.rows)
-        further = _search_crowds(unexplained, join_crowds(items.rows, "left_semi"), spec.window)
-        overlaps = advance(overlaps, _alignments(overlaps.rows.unionByName(further.rows)))
-        further.discard()
+        crowded = join_crowds(candidates.rows, "inner"), join_crowds(items.rows, "left_semi")
+        overlaps = _with_crowds(direct, *_search_crowds(*crowded, spec.window), spec.window)
+    else:
+        overlaps = Overlaps(save(_alignments(direct).withColumn("is_member", F.lit(False))))
     for used in (items, candidates, crowds):
         used.discard()
-    return Saved(overlaps.rows.selectExpr("* EXCEPT (shift)", "first_word - shift AS item_first_word"), overlaps.folder)
+    return overlaps
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, spec: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """One row per document: `doc_id`, `contaminated`, `n_overlaps` and the words of the longest."""
     overlaps = benchmark_overlaps(documents, benchmark, spec)
     key = F.struct(*KEY).alias("key")
-    totals = {"n_overlaps": "count(*)", "longest_overlap": "max(end_word - first_word)"}
-    found = aggregate(overlaps.rows.select("*", key), ["key"], totals)
+    totals = ("n_overlaps", "longest_overlap")
+    found = overlaps.totals().select(key, *totals)
     return lookup_join(keyed_texts(documents).select(key), found, ["key"], "left", overlaps.count).selectExpr(
         "key.doc_id AS doc_id",
         "n_overlaps IS NOT NULL AS contaminated",

@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -72,6 +72,22 @@ def test_phrases_shared_by_many_items_lose_no_document(spark, large_plans, monke
     assert found <= expected and {key for key, _, _ in found} == leaking
 
 
+def test_every_item_of_a_shared_passage_is_counted_and_can_be_listed(spark):
+    rng = random.Random(8)
+    phrases = [prose(rng, words, "north") for words in (12, 18)]
+    items = [(item, f"{phrases[item % 2]} {prose(rng, 10)}") for item in range(80)]
+    documents = [(0, phrases[1]), (1, f"{items[79][1]} {phrases[1]}"), (2, " ".join(items[77][1].split()[:19]))]
+    for key in range(3, 150):
+        documents.append((key, " ".join("other" if rng.random() < 0.15 else w for w in rng.choice(items)[1].split())))
+    overlaps = benchmark_overlaps(frame(spark, documents), frame(spark, items, ITEMS))
+    expected = brute_force(documents, items)
+    pairs = overlaps.pairs().selectExpr("doc_id", "item_id", "first_word - item_first_word")
+    assert sorted(rows_of(pairs)) == sorted(expected)
+    totals = {key: (count, longest) for key, _, count, longest in rows_of(overlaps.totals())}
+    assert {key: count for key, (count, _) in totals.items()} == Counter(key for key, _, _ in expected)
+    assert [totals[key] for key in range(3)] == [(40, 18), (80, 28), (40, 19)]
+
+
 def test_common_instructions_are_not_compared_for_every_item_and_document(spark, monkeypatch):
     rng, comparisons, compare = random.Random(7), [], decontamination._compared
 
