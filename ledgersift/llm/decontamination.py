@@ -4,6 +4,7 @@ An overlap is a window of 16 aligned words of which at most 3 differ. Places bey
 text count as differing, so any 13 equal words in a row are an overlap too. Case and punctuation are
 ignored. A spaced seed hashes only the words that its mask marks, and the masks are such that one of
 them fits between the differences wherever they fall. So the join on seeds misses no overlap.
+Each character of a script without spaces counts as a word. An item too short for any mask is its own seed.
 
 A seed that many items share, as in a common instruction, is crowded. The words around such a hit that
 many items have too make up a passage. The items that a passage overlaps are found and stored once,
@@ -12,6 +13,8 @@ however many documents have it. A word that few items have leads to just those i
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -32,6 +35,11 @@ _MOST_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (36, 8)
 _CROWDED_PLACES = 16
 _MATCH = ("item_id", "item_position", "item_words", "matched")
+# Thai, Lao, Myanmar, Khmer, the Tai scripts, kana, Bopomofo, Han and Yi.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3005-\u3007\u3040-\u312f\u31f0-\u31ff"
+    r"\u3400-\ua48f\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+"
+)
 
 
 @dataclass(frozen=True)
@@ -53,6 +61,10 @@ class SpacedSeeds:
     def offsets(self) -> list[list[int]]:
         return [[place for place, mark in enumerate(mask) if mark == "#"] for mask in self.masks]
 
+    @property
+    def shortest_mask(self) -> int:
+        return min(mask[-1] for mask in self.offsets) + 1
+
     def _is_lossless(self, length: int, substitutions: int) -> bool:
         placed = [{p + shift for p in mask} for mask in self.offsets for shift in range(length - mask[-1])]
         return all(
@@ -61,13 +73,14 @@ class SpacedSeeds:
         )
 
     def needed(self, item_words: int) -> int | None:
-        """How many words in a window must agree with an item, or None if it is too short to tell.
+        """How many words in a window must agree with an item, or None if it has no words.
 
         An item shorter than the window is matched whole, with the substitutions that the masks allow.
+        One shorter than `shortest_item` is allowed none.
         """
         length = min(item_words, self.window)
         allowed = [k for k in range(min(self.substitutions, length) + 1) if self._is_lossless(length, k)]
-        return length - max(allowed) if allowed and item_words >= self.shortest_item else None
+        return length - max(allowed) if allowed and item_words >= self.shortest_item else length or None
 
 
 @dataclass(frozen=True)
@@ -105,18 +118,29 @@ def _seed_hashes(hashes: np.ndarray, mask: Sequence[int]) -> np.ndarray:
     return seeds
 
 
-def _seed_rows(texts: DataFrame, spec: SpacedSeeds, only: _SeedFilter | None, filler: int) -> DataFrame:
+def _spaced(text: str) -> str:
+    return text if text.isascii() else _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", text)
+
+
+def _seed_rows(
+    texts: DataFrame, spec: SpacedSeeds, short_lengths: Sequence[int], only: _SeedFilter | None, filler: int
+) -> DataFrame:
     """Replace `text` with rows of `seed`, its `position`, the text's `words` and the hashes `around` it.
 
-    `filler` stands for the words beyond the text's ends.
+    `filler` stands for the words beyond the text's ends. A run of words with one of the `short_lengths`
+    is a seed too: if it passes `only`, or without a filter if it is the whole text.
     """
+    masks = [(mask, False) for mask in spec.offsets] + [(list(range(n)), only is None) for n in short_lengths]
     reach = np.arange(1 - spec.window, spec.window)
 
     def chunk_rows(keys: pa.RecordBatch, words: Words) -> Iterator[pa.RecordBatch]:
         hashes = words.hashes()
-        for mask in spec.offsets:
+        for mask, is_whole in masks:
             seeds = _seed_hashes(hashes, mask)
-            at = np.arange(len(seeds)) if only is None else only.passing(seeds)
+            if is_whole:
+                at = words.bounds[:-1][np.diff(words.bounds) == len(mask)]
+            else:
+                at = np.arange(len(seeds)) if only is None else only.passing(seeds)
             owner = np.searchsorted(words.bounds, at, "right") - 1
             begin, end = words.bounds[owner], words.bounds[owner + 1]
             places = at[:, None] + reach
@@ -133,7 +157,7 @@ def _seed_rows(texts: DataFrame, spec: SpacedSeeds, only: _SeedFilter | None, fi
     def seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, chunk in text_chunks(batch["text"]):
-                yield from chunk_rows(batch.drop_columns("text").slice(first), Words(chunk))
+                yield from chunk_rows(batch.drop_columns("text").slice(first), Words(list(map(_spaced, chunk))))
 
     added = "seed long, position long, words long, around array<long>"
     return texts.mapInArrow(seed_rows, f"{texts.drop('text').schema.toDDL()}, {added}")
@@ -141,7 +165,8 @@ def _seed_rows(texts: DataFrame, spec: SpacedSeeds, only: _SeedFilter | None, fi
 
 def _item_seeds(benchmark: DataFrame, spec: SpacedSeeds) -> Saved:
     texts = benchmark.selectExpr("item_id", "string(text) AS text")
-    seeds = _seed_rows(aggregate(texts, ["text"], {"item_id": "min(item_id)"}), spec, None, filler=1)
+    distinct = aggregate(texts, ["text"], {"item_id": "min(item_id)"})
+    seeds = _seed_rows(distinct, spec, range(1, spec.shortest_mask), None, filler=1)
     longest = max(spec.window, spec.shortest_item)
     needed = ", ".join(str(spec.needed(words) or "NULL") for words in range(longest + 1))
     described = seeds.selectExpr(
@@ -152,7 +177,7 @@ def _item_seeds(benchmark: DataFrame, spec: SpacedSeeds) -> Saved:
         "around AS item_around",
         f"array({needed})[int(least(words, {longest}))] AS needed",
     )
-    return save(described.where("needed IS NOT NULL"))
+    return save(described)
 
 
 def _compared(hits: DataFrame, window: int) -> DataFrame:
@@ -276,11 +301,13 @@ class Overlaps:
 
     `passages` gives such documents their `passage` and its `origin`. `members` has all alignments of each
     passage with the items, counted from that origin. Both are None if the benchmark has no crowded seed.
+    `unmatchable_items` counts the items without a word, which nothing can overlap.
     """
 
     listed: Saved
     passages: Saved | None = None
     members: Saved | None = None
+    unmatchable_items: int = 0
 
     @property
     def rows(self) -> DataFrame:
@@ -335,7 +362,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, spec: SpacedS
     seeds leave a task, with the words around them.
     """
     items = _item_seeds(benchmark, spec)
-    candidates = save(_seed_rows(keyed_texts(documents), spec, _SeedFilter.of(items), filler=0))
+    short = items.rows.select("item_words").where(f"item_words < {spec.shortest_mask}").distinct()
+    short_lengths = [row.item_words for row in short.collect()]
+    candidates = save(_seed_rows(keyed_texts(documents), spec, short_lengths, _SeedFilter.of(items), filler=0))
     summary = {"places": "count(*)", "least_needed": "min(needed)"}
     crowds = save(aggregate(items.rows, ["seed"], summary).where(f"places > {_CROWDED_PLACES}"))
 
@@ -352,6 +381,10 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, spec: SpacedS
         overlaps = Overlaps(save(_alignments(direct).withColumn("is_member", F.lit(False))))
     for used in (items, candidates, crowds):
         used.discard()
+    has_word = F.col("text").cast("string").rlike(r"[\p{L}\p{M}\p{N}]")
+    overlaps.unmatchable_items = benchmark.where(~has_word.eqNullSafe(True)).count()
+    if overlaps.unmatchable_items:
+        logging.getLogger(__name__).warning("%d benchmark items have no word to match.", overlaps.unmatchable_items)
     return overlaps
 
 

@@ -35,7 +35,7 @@ def brute_force(documents, items):
 def test_masks_that_would_miss_overlaps_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=("######",))
-    assert [SpacedSeeds().needed(words) for words in (7, 8, 10, 13, 15, 16, 99)] == [None, 8, 9, 11, 13, 13, 13]
+    assert [SpacedSeeds().needed(words) for words in (7, 8, 10, 13, 15, 16, 99)] == [7, 8, 9, 11, 13, 13, 13]
 
 
 @pytest.mark.parametrize("filter_bits", [64, 1 << 28])
@@ -114,6 +114,18 @@ def test_span_at_the_end_of_a_very_long_text(spark):
     assert rows_of(overlaps.drop("text_hash")) == [(1, 3, 40, 300_000, 300_025, 5)]
 
 
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    # These questions are made up for the test.
+    question = "小明有三个苹果又买了五个请问他现在一共有多少个苹果"
+    items = [(1, question), (2, "Who built the blue mill?"), (3, "one two three four five six seven"), (4, "?!")]
+    texts = [f"今天的题目是{question}请回答", question.replace("五", "七"), "So WHO built the blue mill, then?"]
+    texts += [items[2][1], "who built the red mill", "one two three other five six seven", "他现在有苹果"]
+    overlaps = benchmark_overlaps(frame(spark, enumerate(texts)), frame(spark, [*items, (5, None)], ITEMS))
+    spans = rows_of(overlaps.rows.select("doc_id", "item_id", "first_word", "end_word"))
+    assert sorted(spans) == [(0, 1, 6, 6 + len(question)), (1, 1, 0, len(question)), (2, 2, 1, 6), (3, 3, 0, 7)]
+    assert overlaps.unmatchable_items == 2
+
+
 def test_odd_rows(spark):
     item, clean = prose(random.Random(1), 20), prose(random.Random(2), 50)
     staying = [(1, clean), (None, clean), (2, None), (3, ""), (4, clean), (4, clean)]
