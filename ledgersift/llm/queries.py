@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from ledgersift.llm import decontamination, embeddings, packing, sharding, simhash, warc
 from ledgersift.llm.language import LanguageIdentifier, fit_language_identifier
 from ledgersift.llm.main_text import main_text
+from ledgersift.llm.quality import fit_quality_classifier
 from ledgersift.llm.toxicity import ToxicityClassifier, fit_toxicity_classifier
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import ScratchFolder
 
 COSINE_THRESHOLD = 0.93
 TOXIC_SCORE = 0.5
+GOOD_SCORE = 0.3
 SHARDS = 8
 WINDOW = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -38,7 +40,7 @@ def _held_out_for_language() -> Column:
     return _is_in_fold(2, 4)
 
 
-def _held_out_for_toxicity() -> Column:
+def _held_out_from_labels() -> Column:
     return _is_in_fold(0, 5)
 
 
@@ -49,7 +51,7 @@ def corpus_language_identifier(documents: DataFrame) -> LanguageIdentifier:
 
 def corpus_toxicity_classifier(documents: DataFrame, labels: DataFrame) -> ToxicityClassifier:
     """Learn from the four fifths of the labels that are not held out. Of repeated labels, toxic wins."""
-    usable = labels.where(~_held_out_for_toxicity()).select("doc_id", "toxic").dropna()
+    usable = labels.where(~_held_out_from_labels()).select("doc_id", "toxic").dropna()
     verdicts = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = documents.select("doc_id", "text")
     return fit_toxicity_classifier(lookup_join(texts, verdicts, ["doc_id"], "inner", usable.count()))
@@ -133,5 +135,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be toxic."""
     documents = table(spark, folder, "documents")
     score = corpus_toxicity_classifier(documents, table(spark, folder, "labels")).score(F.col("text"))
-    scored = documents.select("doc_id", _held_out_for_toxicity().alias("held_out"), score.alias("score"))
+    scored = documents.select("doc_id", _held_out_from_labels().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good prose, learned from the four fifths of the labels not held out."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    score = fit_quality_classifier(documents, labels.where(~_held_out_from_labels())).score(F.col("text"))
+    scored = documents.select("doc_id", _held_out_from_labels().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
