@@ -13,7 +13,7 @@ from ledgersift import settings
 from ledgersift.plans import jobs
 from ledgersift.queries import catalog
 from ledgersift.session import build_session
-from ledgersift.sources.tables import Export
+from ledgersift.sources.publishing import Export
 
 # Each job's help text and default output format.
 _JOBS = {

@@ -14,8 +14,9 @@ from ledgersift.operators.history import features_at_cutoffs
 from ledgersift.operators.legs import account_legs
 from ledgersift.operators.normalize import Rates, parse_time_of_day, prepare
 from ledgersift.operators.ordering import in_ledger_order
+from ledgersift.sources.publishing import Export
 from ledgersift.sources.scratch import save
-from ledgersift.sources.tables import Export, Table
+from ledgersift.sources.tables import Table
 
 
 def regular_cutoffs(bounds: Bounds, step: int = 30) -> list[int]:

@@ -16,8 +16,8 @@ from ledgersift.operators.reports import feature_columns, label_summary
 from ledgersift.operators.validation import LedgerProfile, check_alerts, check_ledger
 from ledgersift.plans.feature_tables import basic_account_features, daily_account_features, full_table_at
 from ledgersift.sources import files
+from ledgersift.sources.publishing import Export
 from ledgersift.sources.scratch import save
-from ledgersift.sources.tables import Export
 
 
 @dataclass(frozen=True)

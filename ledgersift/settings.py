@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.ledgersift.hotKeyRows"
 BROADCAST_ROWS = "spark.ledgersift.broadcastRows"
 TILE_ROWS = "spark.ledgersift.tileRows"
+FILE_THREADS = "spark.ledgersift.fileThreads"
 QUERY_OUTPUT = "spark.ledgersift.queryOutput"
 
 
@@ -44,3 +45,8 @@ def broadcast_rows(spark: SparkSession) -> int:
 def tile_rows(spark: SparkSession) -> int:
     """Rows per side in one tile of a many-to-many join."""
     return int(spark.conf.get(TILE_ROWS, "2048"))
+
+
+def file_threads(spark: SparkSession) -> int:
+    """How many files are moved at a time when a table is published at a fixed path."""
+    return int(spark.conf.get(FILE_THREADS, "64"))

@@ -16,7 +16,7 @@ from ledgersift.functions import fields
 from ledgersift.functions.formulas import rewrite
 from ledgersift.sources.folders import Folder
 from ledgersift.sources.headed_csv import read_by_layout
-from ledgersift.sources.tables import Export
+from ledgersift.sources.publishing import Publication, publication
 
 _SPLIT_BYTES = 128 * 1024 * 1024
 _READERS = {
@@ -95,25 +95,25 @@ def read_stream(
 
 
 def _write_features(
-    features: DataFrame, keys: list[str], path: str, file_format: str, tag: str
-) -> Export:
+    features: DataFrame, keys: list[str], path: str, file_format: str, tag: str, name: str | None
+) -> Publication:
     if features.columns[: len(keys)] != keys:
         raise MissingColumnsError(f"This feature table must start with {', '.join(keys)}")
-    table = Export(features.sparkSession, path)
+    table = publication(features.sparkSession, path, name)
     with settings.unless_set(features.sparkSession, _WIDE_PLANS):
         table.replace(features, tag, file_format)
     return table
 
 
 def write_account_features(
-    features: DataFrame, path: str, file_format: str = "csv", tag: str = "all"
-) -> Export:
-    """Publish a table with a row per account, replacing earlier output."""
-    return _write_features(features, ["acct"], path, file_format, tag)
+    features: DataFrame, path: str, file_format: str = "csv", tag: str = "all", name: str | None = None
+) -> Publication:
+    """Publish a table with a row per account, replacing earlier output: at `path`, or in the catalog as `name`."""
+    return _write_features(features, ["acct"], path, file_format, tag, name)
 
 
 def write_daily_features(
-    features: DataFrame, path: str, file_format: str = "csv", tag: str = "all"
-) -> Export:
-    """Publish a table with a row per account and day, replacing earlier output."""
-    return _write_features(features, ["acct", "txn_date"], path, file_format, tag)
+    features: DataFrame, path: str, file_format: str = "csv", tag: str = "all", name: str | None = None
+) -> Publication:
+    """Publish a table with a row per account and day, in the same way."""
+    return _write_features(features, ["acct", "txn_date"], path, file_format, tag, name)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+from ledgersift import settings
+
 
 def glob_escaped(path: str) -> str:
     """A pattern that matches just this path."""
@@ -27,6 +31,11 @@ class Folder:
         """The path with glob characters escaped, so that a pattern can be appended to it."""
         return glob_escaped(self.path)
 
+    @property
+    def qualified(self) -> str:
+        """The path with its file system, which means the same in any working directory."""
+        return self._files.makeQualified(self._location).toString()
+
     @property
     def arrow_path(self) -> str:
         """The path as PyArrow opens it: absolute, and naming its file system unless that is the local one."""
@@ -41,6 +50,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._location, name))
+
     def subfolders_with(self, file_name: str) -> list[str]:
         """Names of the direct subfolders that hold such a file, in ascending order."""
         found = self._files.globStatus(self._hadoop_path(f"{self.as_pattern}/*/{file_name}"))
@@ -58,17 +70,27 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         """The names directly in the folder that match a glob pattern."""
         found = self._files.globStatus(self._hadoop_path(f"{self.as_pattern}/{pattern}"))
-        return [status.getPath().getName() for status in found or ()]
+        if not found:
+            return []
+        # One joined text crosses from the JVM at once; asking for each name would take three calls per file.
+        hadoop, java = self.spark._jvm.org.apache.hadoop, self.spark._jvm.java
+        paths = hadoop.util.StringUtils.join("\0", java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(found)))
+        return [path.rpartition("/")[2] for path in paths.split("\0")]
 
     def move(self, name: str, target: Folder, new_name: str) -> None:
         destination = self._hadoop_path(target._location, new_name)
         if not self._files.rename(self._hadoop_path(self._location, name), destination):
             raise OSError(f"Could not move {self.path}/{name} to {target.path}/{new_name}.")
 
+    def move_all(self, new_names: Mapping[str, str], target: Folder) -> None:
+        """Move many files at a time, since each move mostly waits on the file system. A failure stops the rest."""
+        self._files.mkdirs(target._location)
+        with ThreadPoolExecutor(settings.file_threads(self.spark)) as pool:
+            list(pool.map(lambda name: self.move(name, target, new_names[name]), new_names))
+
     def change_suffix(self, old: str, new: str) -> None:
         """Rename the files directly in the folder whose names end in `old`."""
-        for name in self.names(f"*{old}"):
-            self.move(name, self, name.removesuffix(old) + new)
+        self.move_all({name: name.removesuffix(old) + new for name in self.names(f"*{old}")}, self)
 
     def write_text(self, file_name: str, text: str) -> None:
         stream = self._files.create(self._hadoop_path(self._location, file_name), False)

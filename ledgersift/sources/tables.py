@@ -22,25 +22,16 @@ from pyspark.sql.types import StructType
 from ledgersift.functions.formulas import text
 from ledgersift.scaling.ranges import covering_ranges
 from ledgersift.sources.folders import Folder, glob_escaped
+from ledgersift.sources.formats import read_files, write_files
 
 # This many upserts or appends are compacted into one, as many of those into one again, and so on.
 # Reads stay short, and a row is rewritten a logarithmic number of times.
 COMPACT_EVERY = 8
 
-_ROWS_PER_PAGE = 512
+_SMALL_PAGES = {"parquet.page.row.count.limit": "512"}
 
 _MARKER = "_PUBLISHED"
 _SCHEMA = "_schema.json"
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
-}
-_WRITE_OPTIONS = {"csv": _CSV, "parquet": {}}
-# Giving nulls a spelling that no field has keeps a quoted empty key apart from a missing one.
-_READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\0null\0"}, "parquet": {}}
 
 
 class Write(NamedTuple):
@@ -166,10 +157,11 @@ class Table:
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of the given writes, as they were written."""
-        last = writes[-1]
-        schema = StructType.fromJson(json.loads(Folder(self.spark, self.location(last)).read_text(_SCHEMA)))
-        reader = self.spark.read.options(**_READ_OPTIONS[last.file_format], maxColumns=len(schema) + 1)
-        return reader.load([path for write in writes for path in self._paths(write)], last.file_format, schema)
+        patterns = [path for write in writes for path in self._paths(write)]
+        return read_files(self.spark, patterns, writes[-1].file_format, self.schema_of(writes[-1]))
+
+    def schema_of(self, write: Write) -> StructType:
+        return StructType.fromJson(json.loads(Folder(self.spark, self.location(write)).read_text(_SCHEMA)))
 
     def _paths(self, write: Write) -> list[str]:
         return [glob_escaped(self.location(write))]
@@ -203,47 +195,9 @@ class Table:
         since = replaced[0].since if replaced else number
         write = Write(number, since, uuid.uuid4().hex[:8], mode, file_format, tag)
         target = Folder(self.spark, self.location(write))
-        writer = rows.write
         if self.cluster_by:
-            writer = rows.sortWithinPartitions(self.cluster_by).write
-            writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
-        writer.save(target.path, format=file_format, **_WRITE_OPTIONS[file_format])
+            write_files(rows.sortWithinPartitions(self.cluster_by), target.path, file_format, **_SMALL_PAGES)
+        else:
+            write_files(rows, target.path, file_format)
         target.write_text(_SCHEMA, rows.schema.json())
         target.write_text(_MARKER, "")
-
-
-class Export(Table):
-    """A table that is only ever replaced, and that any CSV or Parquet reader finds at its own path.
-
-    A version is first completed below `<path>/_versions`, which readers skip. Then the files of the
-    earlier one move back there and the new ones move up. Other files at the path are left alone. If a
-    run stops during the moves, `read` still gives a whole table and `expose` finishes them.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._front = Folder(spark, path)
-        self.path = self._front.path
-        super().__init__(spark, f"{self.path}/_versions")
-
-    def replace(self, rows: DataFrame, tag: str = "all", file_format: str = "parquet") -> None:
-        super().replace(rows, tag, file_format)
-        self.expose()
-
-    def expose(self) -> None:
-        """Leave the newest version's files, and no other version's, directly at the path."""
-        *earlier, newest = self.history()
-        for write in earlier:
-            for name in self._front.names(f"{self._prefix(write)}*"):
-                self._front.move(name, Folder(self.spark, self.location(write)), name)
-        staged = Folder(self.spark, self.location(newest))
-        for name in staged.names("part-*"):
-            staged.move(name, self._front, self._prefix(newest) + name.removeprefix("part-"))
-
-    @staticmethod
-    def _prefix(write: Write) -> str:
-        return f"part-{write.number}-{write.attempt}-"
-
-    def _paths(self, write: Write) -> list[str]:
-        pattern = f"{self._prefix(write)}*"
-        exposed = [f"{self._front.as_pattern}/{pattern}"] if self._front.names(pattern) else []
-        return super()._paths(write) + exposed

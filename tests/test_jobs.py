@@ -14,7 +14,8 @@ from ledgersift.operators.bounds import Bounds, slice_as_of
 from ledgersift.plans import exports, jobs
 from ledgersift.sources.dataset import Dataset
 from ledgersift.sources.files import MissingColumnsError
-from ledgersift.sources.tables import Export, Table
+from ledgersift.sources.publishing import Export
+from ledgersift.sources.tables import Table
 from tests.comparing import assert_rows, by_key
 from tests.ledgers import HAND_ALERTS, HAND_TRANSFERS, alert_list, ledger, transfer
 

@@ -7,8 +7,9 @@ import pytest
 
 from ledgersift.sources import tables
 from ledgersift.sources.folders import Folder
+from ledgersift.sources.publishing import Export
 from ledgersift.sources.scratch import advance, save, shared_root
-from ledgersift.sources.tables import Export, Table
+from ledgersift.sources.tables import Table
 from tests.comparing import assert_rows
 from tests.ledgers import ODD_KEYS, alert_list
 
