@@ -10,7 +10,8 @@ import numpy as np
 
 from ledgersift.llm.texts import Words
 
-# Neutral names for groups of people. The words of one line can stand in for each other.
+# Neutral names for groups of people in English, German, French and Spanish.
+# The words of one line can stand in for each other.
 IDENTITY_TERMS = tuple(
     tuple(line.split())
     for line in (
@@ -26,6 +27,18 @@ IDENTITY_TERMS = tuple(
         "american canadian chinese indian japanese mexican nigerian",
         "citizens foreigners immigrants migrants refugees",
         "autistic blind deaf disabled elderly young",
+        "atheisten buddhisten christen juden katholiken muslime",
+        "bisexuell heterosexuell lesbisch schwul",
+        "frauen jungen mädchen männer",
+        "afrikaner araber asiaten ausländer deutsche europäer flüchtlinge türken",
+        "athées bouddhistes catholiques chrétiens juifs musulmans",
+        "bisexuels hétérosexuels homosexuels lesbiennes",
+        "femmes filles garçons hommes",
+        "africains arabes asiatiques européens français immigrés réfugiés",
+        "ateos budistas católicos cristianos judíos musulmanes",
+        "bisexuales heterosexuales homosexuales lesbianas",
+        "hombres mujeres niñas niños",
+        "africanos árabes asiáticos españoles europeos inmigrantes refugiados",
     )
 )
 

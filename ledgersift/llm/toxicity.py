@@ -8,6 +8,7 @@ difference of their logits is added to the loss (counterfactual logit pairing, G
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -97,6 +98,7 @@ def fit_toxicity_classifier(
     pairing: float = 1.0,
     shrinkage: float = 0.5,
     part_texts: int = 10_000,
+    max_texts: int = 1_000_000,
 ) -> ToxicityClassifier:
     """Learn from rows of `text` and `toxic` (1 or 0). Rows with a null label are ignored.
 
@@ -106,6 +108,8 @@ def fit_toxicity_classifier(
     `pairing` weighs a pair's squared logit difference against one text's log loss, and 0 turns the
     counterfactuals off. `shrinkage` scales an elastic-net penalty that is lighter on a feature the more
     typical it is. Equal texts are counted and fitted once. Without examples nothing is called toxic.
+    Of more than `max_texts` distinct texts, at most about that many are taken by hash, which bounds the
+    vocabulary that is collected and shipped. Other columns are ignored, whatever their names.
     """
     labelled = examples.selectExpr("string(text) AS text", "int(toxic) <> 0 AS toxic")
     # Copies are found by their hashes, so that the texts need not be shuffled.
@@ -114,7 +118,10 @@ def fit_toxicity_classifier(
     copied = save(aggregate(texts.rows, ["lot", "toxic"], {"first": "min(row)", "n": "count(*)"}).where("n > 1"))
     marked = lookup_join(texts.rows, copied.rows, ["lot", "toxic"], "left", copied.count)
     distinct = marked.where("first IS NULL OR first = row").select("lot", "text", "toxic")
-    toxic, clean = distinct.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    toxic, clean = _class_sizes(distinct)
+    if toxic + clean > max_texts:
+        distinct = distinct.where(f"pmod(xxhash64(lot), {toxic + clean}L) < {max_texts}")
+        toxic, clean = _class_sizes(distinct)
     vocabulary, strengths = _select_features(distinct, toxic, clean)
     rows = _training_rows(distinct, vocabulary, IdentitySwapper(identity_terms))
     parts = max(math.ceil((toxic + clean) / part_texts), 1)
@@ -124,6 +131,10 @@ def fit_toxicity_classifier(
     return ToxicityClassifier(vocabulary[weights > 0], weights[weights > 0], intercept)
 
 
+def _class_sizes(texts: DataFrame) -> tuple[int, int]:
+    return tuple(texts.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first())
+
+
 def _select_features(texts: DataFrame, toxic: int, clean: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that toxic texts have significantly more often, best first, and how typical each is."""
 
@@ -177,7 +188,7 @@ def _training_rows(texts: DataFrame, vocabulary: np.ndarray, swapper: IdentitySw
             ]
             for start in range(0, len(pairs), _PAIRS_AT_ONCE):
                 owners, items, *sides = map(list, zip(*pairs[start : start + _PAIRS_AT_ONCE]))
-                keys = [own["lot"].take(owners), pa.array(items), pa.nulls(len(pairs), pa.bool_())]
+                keys = [own["lot"].take(owners), pa.array(items), pa.nulls(len(owners), pa.bool_())]
                 yield pa.table(keys + [_present(Words(side), vocabulary) for side in sides], names)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,18 +200,23 @@ def _training_rows(texts: DataFrame, vocabulary: np.ndarray, swapper: IdentitySw
 
 
 def _mean_fit(rows: DataFrame, parts: int, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
-    """The mean weights and intercept of separate fits. The intercept travels as the last feature."""
+    """The mean weights and intercept of separate fits.
+
+    The intercept travels as one more feature, and so does whether a fit ran out of sweeps.
+    """
 
     def fit(part: pa.Table) -> pa.Table:
-        weights, intercept = _minimize(part.sort_by([("lot", "ascending"), ("item", "ascending")]), penalties, pairing)
+        weights, *others = _minimize(part.sort_by([("lot", "ascending"), ("item", "ascending")]), penalties, pairing)
         seen = pc.list_flatten(part["features"]).unique().to_numpy().astype(np.int64)
-        return pa.table({"feature": np.r_[seen, len(weights)], "weight": np.r_[weights[seen], intercept]})
+        return pa.table({"feature": np.r_[seen, -2, -1], "weight": np.r_[weights[seen], others]})
 
     grouped = rows.withColumn("part", F.pmod("lot", F.lit(parts))).groupBy("part")
     means = grouped.applyInArrow(fit, "feature long, weight double").groupBy("feature").avg("weight").toArrow()
-    weights = np.r_[np.zeros(len(penalties)), _UNTRAINED_LOGIT]
+    weights = np.r_[np.zeros(len(penalties)), _UNTRAINED_LOGIT, 0]
     weights[means[0].to_numpy()] = means[1].to_numpy()
-    return weights[:-1], float(weights[-1])
+    if weights[-1]:
+        logging.getLogger(__name__).warning("%.0f%% of the fits had not settled at their end.", 100 * weights[-1])
+    return weights[:-2], float(weights[-2])
 
 
 def _by_feature(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -215,8 +231,8 @@ def _by_feature(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return differing >> 32, differing & 0xFFFFFFFF, values
 
 
-def _minimize(part: pa.Table, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
-    """Weights and intercept by coordinate descent, with Newton steps of at most 1."""
+def _minimize(part: pa.Table, penalties: np.ndarray, pairing: float) -> tuple[np.ndarray, float, bool]:
+    """Weights and intercept by coordinate descent, with Newton steps of at most 1, and whether they still moved."""
     features, rows, values = _by_feature(part)
     bounds = np.searchsorted(features, np.arange(len(penalties) + 1))
     is_text = part["toxic"].is_valid().to_numpy()
@@ -247,4 +263,4 @@ def _minimize(part: pa.Table, penalties: np.ndarray, pairing: float) -> tuple[np
             largest = max(largest, abs(change))
         if largest < _SETTLED:
             break
-    return weights, float(intercept)
+    return weights, float(intercept), largest >= _SETTLED
