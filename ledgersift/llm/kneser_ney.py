@@ -5,26 +5,26 @@ n-gram is packed into 64 bits, 16 for each symbol with the oldest lowest, so a s
 and a mask its context. No symbol is 0, so n-grams of different lengths never coincide.
 
 Every n-gram is kept. Models are cut into shards by a hash of the context, so an n-gram lies with its
-context's back-off. Small models travel with the tasks; others are read from scratch shard by shard.
+context's back-off. They stay a table with a row per shard and language, which only Spark ever moves.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate
 from ledgersift.llm.texts import LETTERS, SPACE, mix, text_chunks
 from ledgersift.scaling.joins import lookup_join
-from ledgersift.sources.scratch import ScratchFolder, save
+from ledgersift.sources.scratch import Saved, advance, save
 
 ORDER = 4
 
@@ -83,8 +83,10 @@ class SortedHashes:
         return cls(hashes[order], values[order].astype(np.float32))
 
     @classmethod
-    def from_bytes(cls, hashes: bytes, values: bytes) -> SortedHashes:
-        return cls(np.frombuffer(hashes, np.uint64), np.frombuffer(values, np.float32))
+    def from_cells(cls, hashes: pa.Scalar, values: pa.Scalar) -> SortedHashes:
+        """From two binary cells of a table. They are only copied if they are misaligned."""
+        keys = np.require(np.frombuffer(hashes.as_buffer(), np.uint64), requirements="A")
+        return cls(keys, np.frombuffer(values.as_buffer(), np.float32))
 
     def to_bytes(self) -> tuple[bytes, bytes]:
         return self.hashes.tobytes(), self.values.tobytes()
@@ -94,92 +96,78 @@ class SortedHashes:
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
 
-# Per language, each n-gram's discounted share and what its context leaves to shorter ones.
-_Shard = Mapping[str, tuple[SortedHashes, SortedHashes]]
+def shard_of(contexts: np.ndarray, shard_count: int) -> np.ndarray:
+    return contexts % _SHARD_PRIME % shard_count
 
 
-def _shard_of(rows: pa.Table) -> _Shard:
-    return {
-        row["lang"]: (
-            SortedHashes.from_bytes(row["grams"], row["shares"]),
-            SortedHashes.from_bytes(row["contexts"], row["backoffs"]),
-        )
-        for row in rows.to_pylist()
-    }
+def look_up(shard: pa.Table, languages: Sequence[str], grams: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Per language, the discounted share of each n-gram and then what its context leaves to shorter ones.
+
+    A language that lacks the context has no share and leaves everything.
+    """
+    found = np.zeros((2, len(languages), len(grams)), np.float32)
+    found[1] = 1
+    grams, contexts = mix(grams), mix(contexts)
+    for language, *cells in zip(shard["lang"].to_pylist(), *(shard[name] for name in _SHARD_ARRAYS)):
+        found[0, languages.index(language)] = SortedHashes.from_cells(*cells[:2]).get(grams, 0)
+        found[1, languages.index(language)] = SortedHashes.from_cells(*cells[2:]).get(contexts, 1)
+    return found
+
+
+class Chunk:
+    """Some texts as the distinct n-grams of every length that their cross-entropies depend on."""
+
+    def __init__(self, texts: Sequence[str]):
+        grams, self._starts = _ngrams(texts)
+        self.symbols = np.diff(self._starts, append=len(grams)) - _PADDING
+        encoded = pa.array(grams).dictionary_encode()
+        self._distinct, self._which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        suffixes = (self._distinct >> _SYMBOL_BITS * (_PADDING - n) for n in range(ORDER))
+        self._levels = [np.unique(level, return_inverse=True) for level in suffixes]
+
+    @cached_property
+    def wanted(self) -> np.ndarray:
+        """The n-grams to look up, and in a second row their contexts."""
+        return np.hstack([[grams, grams & (1 << _SYMBOL_BITS * n) - 1] for n, (grams, _) in enumerate(self._levels)])
+
+    def cross_entropies(self, found: np.ndarray) -> np.ndarray:
+        """Bits per symbol for each text and language, from what `look_up` found for the `wanted` n-grams."""
+        totals = np.empty((len(self.symbols), found.shape[1]))
+        for column, (shares, backoffs) in enumerate(zip(*found)):
+            probabilities, first = np.full(len(self._distinct), 0.5**_SYMBOL_BITS), 0
+            for grams, which in self._levels:
+                probabilities *= backoffs[first:][which]
+                probabilities += shares[first:][which]
+                first += len(grams)
+            bits = np.where(self._distinct == 0, 0, -np.log2(probabilities))
+            totals[:, column] = np.add.reduceat(bits[self._which], self._starts)
+        return totals / np.maximum(self.symbols, 1)[:, None]
 
 
 @dataclass(frozen=True)
 class CharacterModels:
-    """The models of several languages. `shards` has each one that is not empty, or the path to it."""
+    """The models of several `languages`, in one or more editions, with `ngrams` in all."""
 
-    languages: Sequence[str]
+    shards: Saved
     shard_count: int
-    shards: Mapping[int, _Shard | str]
-
-    def cross_entropies(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per symbol for each text and language, and the number of symbols in each text."""
-        grams, starts = _ngrams(texts)
-        lengths = np.diff(starts, append=len(grams)) - _PADDING
-        encoded = pa.array(grams).dictionary_encode()
-        which = encoded.indices.to_numpy().astype(np.intp)
-        totals = np.empty((len(texts), len(self.languages)))
-        for column, bits in enumerate(self._bits(encoded.dictionary.to_numpy())):
-            totals[:, column] = np.add.reduceat(bits[which], starts)
-        return totals / np.maximum(lengths, 1)[:, None], lengths
-
-    def _bits(self, grams: np.ndarray) -> np.ndarray:
-        levels = [np.unique(grams >> _SYMBOL_BITS * (_PADDING - n), return_inverse=True) for n in range(ORDER)]
-        contexts = [suffixes & (1 << _SYMBOL_BITS * n) - 1 for n, (suffixes, _) in enumerate(levels)]
-        shares, backoffs = self._look_up(np.concatenate([suffixes for suffixes, _ in levels]), np.concatenate(contexts))
-        probabilities, first = np.full((len(self.languages), len(grams)), 0.5**_SYMBOL_BITS), 0
-        for suffixes, which in levels:
-            for row, share, backoff in zip(probabilities, shares[:, first:], backoffs[:, first:]):
-                row *= backoff[which]
-                row += share[which]
-            first += len(suffixes)
-        return np.where(grams == 0, 0, -np.log2(probabilities))
-
-    def _look_up(self, grams: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each language's shares of `grams` and back-offs of their `contexts`, one shard at a time."""
-        shape = len(self.languages), len(grams)
-        shares, backoffs = np.zeros(shape, np.float32), np.ones(shape, np.float32)
-        rows = {language: row for row, language in enumerate(self.languages)}
-        homes = contexts % _SHARD_PRIME % self.shard_count
-        for number in self.shards.keys() & np.unique(homes).tolist():
-            shard, at = self.shards[number], np.flatnonzero(homes == number)
-            if isinstance(shard, str):
-                shard = _shard_of(pq.read_table(shard, partitioning=None, use_threads=False))
-            whole, context = mix(grams[at]), mix(contexts[at])
-            for language, (own_shares, own_backoffs) in shard.items():
-                shares[rows[language], at] = own_shares.get(whole, 0)
-                backoffs[rows[language], at] = own_backoffs.get(context, 1)
-        return shares, backoffs
+    languages: list[str]
+    ngrams: int
 
 
 def estimate_models(counts: DataFrame, shard_ngrams: int) -> CharacterModels:
-    """Smooth and keep all `counts`, in shards of about `shard_ngrams`. Results do not depend on that size.
-
-    Models of more than one shard stay in scratch until the application ends.
-    """
-    folder = ScratchFolder(counts.sparkSession)
-    [models] = _estimate(counts.withColumn("edition", F.lit(0)), 1, shard_ngrams, folder)
-    if models.shard_count == 1:
-        folder.discard()
-    return models
+    """Smooth and keep all `counts` as edition 0, in shards of about `shard_ngrams`, which changes no result."""
+    return _estimate(counts.withColumn("edition", F.lit(0)), 1, shard_ngrams)
 
 
-def estimate_held_out_models(
-    counts: DataFrame, folds: int, shard_ngrams: int, folder: ScratchFolder
-) -> list[CharacterModels]:
-    """For each fold, the models of all other folds. They can be used for as long as `folder` lasts."""
+def estimate_held_out_models(counts: DataFrame, folds: int, shard_ngrams: int) -> CharacterModels:
+    """An edition for each fold, with the models of all other folds."""
     others = ", ".join(f"sum(if(fold = {fold}, 0, seen))" for fold in range(folds))
     totals = aggregate(counts, ["lang", "gram"], {"others": f"array({others})"})
     editions = totals.selectExpr("lang", "gram", "posexplode(others) AS (edition, seen)")
-    return _estimate(editions.where("seen > 0"), folds, shard_ngrams, folder)
+    return _estimate(editions.where("seen > 0"), folds, shard_ngrams)
 
 
-def _estimate(counts: DataFrame, editions: int, shard_ngrams: int, folder: ScratchFolder) -> list[CharacterModels]:
-    """Separate models for each `edition` of the counts. They are collected only if all fit one shard."""
+def _estimate(counts: DataFrame, editions: int, shard_ngrams: int) -> CharacterModels:
     grams = save(_weighted(counts))
     shard_count = max(math.ceil(grams.count / editions / shard_ngrams), 1)
     # Ney's estimate from the n-grams of weight one and two, kept inside (0, 1) when there are none.
@@ -193,24 +181,10 @@ def _estimate(counts: DataFrame, editions: int, shard_ngrams: int, folder: Scrat
         .groupBy("edition", "shard", "lang")
         .applyInArrow(_smoothed, f"edition int, shard long, lang string, {arrays}")
     )
-    if grams.count <= shard_ngrams:
-        index, path = packed.toArrow(), None
-    else:
-        path = f"{folder.path}/shards"
-        packed.write.partitionBy("edition", "shard").parquet(path)
-        stored = counts.sparkSession.read.schema(packed.schema).parquet(path)
-        index = stored.select("edition", "shard", "lang").toArrow()
-        path = f"{folder.arrow_path}/shards"
-    grams.discard()
+    languages = sorted(row.lang for row in levels.rows.select("lang").distinct().collect())
+    models = CharacterModels(advance(grams, packed), shard_count, languages, grams.count)
     levels.discard()
-
-    def models(edition: int) -> CharacterModels:
-        own = index.filter(pc.equal(index["edition"], edition))
-        numbers = own["shard"].unique().to_pylist()
-        shards = {n: f"{path}/edition={edition}/shard={n}" if path else _shard_of(own) for n in numbers}
-        return CharacterModels(sorted(own["lang"].unique().to_pylist()), shard_count, shards)
-
-    return [models(edition) for edition in range(editions)]
+    return models
 
 
 def _weighted(counts: DataFrame) -> DataFrame:

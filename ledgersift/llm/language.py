@@ -4,27 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from statistics import median
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate
-from ledgersift.llm.kneser_ney import CharacterModels, count_ngrams, estimate_held_out_models, estimate_models
-from ledgersift.llm.texts import text_chunks
-from ledgersift.sources.scratch import ScratchFolder, save
+from ledgersift.llm.entropy_scoring import Scorer, unused_name
+from ledgersift.llm.kneser_ney import count_ngrams, estimate_held_out_models, estimate_models
+from ledgersift.sources.scratch import save
 
 UNDETERMINED = "und"
 
-_FOLDS = 10
+_FOLDS = 3
 _RELIABLE_TEXTS = 30
 _STANDARD_ERRORS = 3
 _LEAST_SPREAD = 1.0
 # A letter that was never seen costs over 16 bits, and at least every other symbol is a letter.
 _UNKNOWN_SCRIPT_BITS = 8.0
+# What every symbol costs under a model that has seen no text.
+_UNLEARNED_BITS = 16.0
 _PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
 
@@ -43,45 +46,52 @@ class Calibration(NamedTuple):
 class LanguageIdentifier:
     """One character model per language, each with the cross-entropy that it still accepts."""
 
-    models: CharacterModels
+    scorer: Scorer
     calibrations: Mapping[str, Calibration]
 
-    def predict(self, text: Column) -> Column:
-        """A struct of `lang_pred`, `score`, `cross_entropy` in bits per symbol, and `rejected`.
+    @property
+    def languages(self) -> list[str]:
+        return self.scorer.models.languages
 
-        The language is that of the lowest cross-entropy over the whole text, the first by name on a
+    def identify(self, documents: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add a struct of `lang_pred`, `score`, `cross_entropy` in bits per symbol, and `rejected`.
+
+        The language is that of the lowest cross-entropy over the whole `text`, the first by name on a
         tie. The text is rejected if it lies over three standard errors beyond that language's limit,
         which gives short texts more room. The score, from 0 to 1, weighs the language against all
         others and against its limit.
 
         A null text or one without a letter is `und`, scores 0 and is rejected. If no language was
-        learned, all other texts are `und` too, but are not rejected.
+        learned, all other texts are `und` too, but are not rejected. Repeated rows get equal results,
+        an empty table stays empty, and all columns are kept, except that one called `name` is replaced.
         """
-
-        @F.arrow_udf(_PREDICTION)
-        def identify_language(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._predict(chunk) for _, chunk in text_chunks(texts)])
-
-        return identify_language(text.cast("string"))
-
-    def _predict(self, texts: Sequence[str]) -> pa.StructArray:
-        blank = np.array([not any(map(str.isalpha, text)) for text in texts])
-        if not self.models.languages:
-            return _predictions([UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts), blank)
-        entropies, lengths = self.models.cross_entropies(texts)
-        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        known = [self.calibrations.get(language, Calibration()) for language in self.models.languages]
-        limit, spread, measured = np.array(known)[best].T
-        error = spread / np.sqrt(np.maximum(lengths, 1))
-        limit = limit + _STANDARD_ERRORS * error
-        rival = np.where((measured > 0) | (lowest > limit), limit, np.inf)
-        leads = (lowest[:, None] - np.column_stack([entropies, rival])) / error[:, None]
-        return _predictions(
-            np.where(blank, UNDETERMINED, np.array(self.models.languages, object)[best]),
-            np.where(blank, 0, np.exp(-np.logaddexp.reduce(leads, axis=1))),
-            np.ma.array(lowest, mask=blank),
-            blank | (lowest > limit),
-        )
+        known = [self.calibrations.get(language, Calibration()) for language in self.languages]
+        return self.scorer.scored(documents, F.lit(0), name, _PREDICTION, partial(_choose, self.languages, known))
+
+    def accepted(self, documents: DataFrame) -> DataFrame:
+        """The documents that are not rejected, unchanged."""
+        name = unused_name(documents, "prediction")
+        return self.identify(documents, name).where(f"NOT {name}.rejected").drop(name)
+
+
+def _choose(
+    languages: Sequence[str], known: Sequence[Calibration], texts: list[str], entropies: np.ndarray, lengths: np.ndarray
+) -> pa.StructArray:
+    blank = np.array([not any(map(str.isalpha, text)) for text in texts])
+    if not languages:
+        return _predictions([UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts), blank)
+    best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
+    limit, spread, measured = np.array(known)[best].T
+    error = spread / np.sqrt(np.maximum(lengths, 1))
+    limit = limit + _STANDARD_ERRORS * error
+    rival = np.where((measured > 0) | (lowest > limit), limit, np.inf)
+    leads = (lowest[:, None] - np.column_stack([entropies, rival])) / error[:, None]
+    return _predictions(
+        np.where(blank, UNDETERMINED, np.array(languages, object)[best]),
+        np.where(blank, 0, np.exp(-np.logaddexp.reduce(leads, axis=1))),
+        np.ma.array(lowest, mask=blank),
+        blank | (lowest > limit),
+    )
 
 
 def _predictions(languages, scores, entropies, rejected) -> pa.StructArray:
@@ -90,48 +100,46 @@ def _predictions(languages, scores, entropies, rejected) -> pa.StructArray:
 
 
 def fit_language_identifier(
-    examples: DataFrame, false_rejection: float = 0.001, shard_ngrams: int = 1_000_000
+    examples: DataFrame,
+    false_rejection: float = 0.001,
+    shard_ngrams: int = 1_000_000,
+    broadcast_ngrams: int = 4_000_000,
 ) -> LanguageIdentifier:
-    """Learn from all rows of `examples` that have a `lang` and a letter in their `text`.
+    """Learn from all rows of `examples` that have a `lang` and a letter in their `text`. Other columns are ignored.
 
-    The texts are dealt into ten folds by their hash, so that copies stay together. Each is scored by
+    The texts are dealt into three folds by their hash, so that copies stay together. Each is scored by
     models of the other folds, to calibrate rejection: at most about `false_rejection` of a language's
     own texts lie beyond its limit. A language that gives no estimate, such as one with a single text,
     gets the median limit of the others.
-    All n-grams are kept. A task holds about `shard_ngrams` at a time, which changes no result.
+
+    All n-grams are kept. Up to `broadcast_ngrams` are broadcast, at about 16 bytes each; more are joined
+    with the texts in shards of about `shard_ngrams`. Neither size changes any result.
     """
     fold = f"pmod(xxhash64(string(text)), {_FOLDS}) AS fold"
     examples = examples.selectExpr("string(lang) AS lang", "string(text) AS text", fold).dropna()
-    counts, folder = save(count_ngrams(examples)), ScratchFolder(examples.sparkSession)
-    trials = estimate_held_out_models(counts.rows, _FOLDS, shard_ngrams, folder)
+    counts = save(count_ngrams(examples))
+    trials = Scorer(estimate_held_out_models(counts.rows, _FOLDS, shard_ngrams), broadcast_ngrams)
+    estimates = _estimates(_held_out_scores(trials, examples), false_rejection) if trials.models.languages else []
+    trials.discard()
     models = estimate_models(counts.rows, shard_ngrams)
     counts.discard()
-    languages = models.languages
-    estimates = _estimates(_held_out_scores(trials, languages, examples), false_rejection) if languages else []
-    folder.discard()
-    return LanguageIdentifier(models, _calibrations(languages, estimates))
+    return LanguageIdentifier(Scorer(models, broadcast_ngrams), _calibrations(models.languages, estimates))
 
 
-def _held_out_scores(trials: Sequence[CharacterModels], languages: Sequence[str], examples: DataFrame) -> DataFrame:
+def _held_out_scores(trials: Scorer, examples: DataFrame) -> DataFrame:
     """The `bits` of every text under each `model` that was learned without its fold.
 
     Texts that another model explains better than their own are left out, so wrong labels do no harm.
     """
-    columns = [[languages.index(language) for language in trial.languages] for trial in trials]
-
-    @F.arrow_udf("entropies array<double>, symbols long")
-    def cross_entropies(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        entropies, lengths = np.full((len(texts), len(languages)), np.inf), np.zeros(len(texts), np.int64)
-        for fold, trial in enumerate(trials):
-            own = np.flatnonzero(folds.to_numpy() == fold)
-            for first, chunk in text_chunks(texts.take(own)):
-                rows = own[first : first + len(chunk)]
-                entropies[np.ix_(rows, columns[fold])], lengths[rows] = trial.cross_entropies(chunk)
-        return pa.StructArray.from_arrays([entropies.round(2).tolist(), lengths], ["entropies", "symbols"])
-
-    names = F.lit(list(languages))
+
+    def rounded(texts: list[str], entropies: np.ndarray, lengths: np.ndarray) -> pa.StructArray:
+        learned = np.where(entropies == _UNLEARNED_BITS, np.inf, entropies.round(2))
+        return pa.StructArray.from_arrays([learned.tolist(), lengths], ["entropies", "symbols"])
+
+    names = F.lit(trials.models.languages)
     return (
-        examples.select("lang", F.inline(F.array(cross_entropies("text", "fold"))))
+        trials.scored(examples, F.col("fold"), "found", "entropies array<double>, symbols long", rounded)
+        .select("lang", F.inline(F.array("found")))
         .withColumn("own", F.get("entropies", F.array_position(names, F.col("lang")).cast("int") - 1))
         .where("symbols > 0 AND own = array_min(entropies)")
         .select("lang", "symbols", F.posexplode("entropies").alias("place", "bits"))

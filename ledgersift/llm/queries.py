@@ -68,9 +68,8 @@ def checked_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, and whether it fits none."""
     documents = table(spark, folder, "documents")
-    prediction = corpus_language_identifier(documents).predict(F.col("text")).alias("prediction")
-    predicted = documents.select("doc_id", _held_out_for_language().alias("held_out"), prediction)
-    return predicted.select("doc_id", "held_out", "prediction.*")
+    predicted = corpus_language_identifier(documents).identify(documents.select("doc_id", "text"))
+    return predicted.select("doc_id", _held_out_for_language().alias("held_out"), "prediction.*")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from ledgersift.llm import queries
-from ledgersift.llm.kneser_ney import count_ngrams, estimate_models
+from ledgersift.llm import entropy_scoring, queries
+from ledgersift.llm.entropy_scoring import Scorer
+from ledgersift.llm.kneser_ney import Chunk, count_ngrams, estimate_models, look_up
 from ledgersift.llm.language import LanguageIdentifier, fit_language_identifier
+from ledgersift.sources import scratch
 from tests.comparing import by_key, run_sql
 from tests.llm.corpora import frame, prose
 
@@ -43,7 +44,7 @@ def textbook_cross_entropy(training, text):
 
 
 def predictions(spark, identifier, texts):
-    predicted = frame(spark, enumerate(texts)).select("doc_id", identifier.predict(F.col("text")).alias("result"))
+    predicted = identifier.identify(frame(spark, enumerate(texts)), "result").select("doc_id", "result")
     return [row.result for row in sorted(predicted.collect())]
 
 
@@ -67,29 +68,58 @@ def counts(spark, training):
     return count_ngrams(examples.selectExpr("lang", "text", "0L AS fold"))
 
 
-def test_cross_entropy_is_that_of_textbook_kneser_ney(training, counts):
+def test_cross_entropy_is_that_of_textbook_kneser_ney_and_of_a_distribution(training, counts):
     texts = [training[0], prose(random.Random(99), 10), "Zzz... qué?!  la", "a"]
-    entropies, lengths = estimate_models(counts, 10_000).cross_entropies(texts)
+    shard, chunk = estimate_models(counts, 10_000).shards.rows.toArrow(), Chunk(texts)
+    entropies = chunk.cross_entropies(look_up(shard, ["south"], *chunk.wanted))
     assert entropies[:, 0] == pytest.approx([textbook_cross_entropy(training, text) for text in texts], rel=1e-5)
-    assert lengths.tolist() == [len(grams_of(text)) for text in texts]
-
-
-def test_a_model_too_large_to_ship_loses_nothing_and_is_a_distribution(spark, training, counts):
-    models, shipped = estimate_models(counts, 60), estimate_models(counts, 10_000)
-    texts = [*training, prose(random.Random(99), 10), "文字 qué"]
-    assert np.array_equal(models.cross_entropies(texts)[0], shipped.cross_entropies(texts)[0])
-    assert len(models.shards) > 5 and all(isinstance(shard, str) for shard in models.shards.values())
-    in_tasks = [predictions(spark, LanguageIdentifier(each, {}), texts) for each in (models, shipped)]
-    assert in_tasks[0] == in_tasks[1]
+    assert chunk.symbols.tolist() == [len(grams_of(text)) for text in texts]
     context = ord(" ") | ord("l") << 16 | ord("a") << 32
-    assert (0.5 ** models._bits(np.arange(1 << 16, dtype=np.uint64) << 48 | context)[0, 1:]).sum() == pytest.approx(1)
+    grams, probabilities = np.arange(1, 1 << 16, dtype=np.uint64) << 48 | context, 2**-16
+    for length in range(4):
+        suffixes = grams >> 16 * (3 - length)
+        shares, backoffs = look_up(shard, ["south"], suffixes, suffixes & (1 << 16 * length) - 1)
+        probabilities = shares.astype(float) + backoffs * probabilities
+    assert probabilities.sum() == pytest.approx(1)
+
+
+def test_a_model_too_large_to_ship_loses_nothing_in_a_folder_that_only_spark_opens(
+    spark, training, counts, tmp_path, monkeypatch
+):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "shared_root", lambda spark: "viewfs://models/shared")
+    monkeypatch.setattr(entropy_scoring, "_CHUNK_BYTES", 300)
+    monkeypatch.setattr(entropy_scoring, "_ANSWERS_AT_ONCE", 1)
+    texts = [*training, training[0], prose(random.Random(99), 10), "文字 qué", None, ""]
+    many, one = estimate_models(counts, 200), estimate_models(counts, 10_000)
+    assert many.shard_count > 3
+    scorers = Scorer(many, broadcast_ngrams=0), Scorer(many, 10_000), Scorer(one, 10_000)
+    joined, sharded, whole = (predictions(spark, LanguageIdentifier(scorer, {}), texts) for scorer in scorers)
+    assert joined == sharded == whole
+
+
+def test_choice_rejection_and_score_match_a_plain_version(spark):
+    rng = random.Random(8)
+    training = {language: [prose(rng, 25, language) for _ in range(35)] for language in ("north", "south")}
+    rows = [(language, text) for language, texts in training.items() for text in texts]
+    identifier = fit_language_identifier(frame(spark, rows, EXAMPLES))
+    texts = [f"{prose(rng, 8 - words, own)} {prose(rng, words, 'west')}" for own in training for words in range(9)]
+    results = predictions(spark, identifier, texts)
+    for text, result in zip(texts, results):
+        entropies = {language: textbook_cross_entropy(examples, text) for language, examples in training.items()}
+        best = min(entropies, key=entropies.get)
+        error = identifier.calibrations[best].spread / math.sqrt(len(grams_of(text)))
+        limit = identifier.calibrations[best].limit + 3 * error
+        score = 1 / sum(math.exp((entropies[best] - rival) / error) for rival in [*entropies.values(), limit])
+        assert tuple(result) == pytest.approx((best, score, entropies[best], entropies[best] > limit), abs=1e-4)
+    assert {result.rejected for result in results} == {True, False}
 
 
 def test_known_languages_are_named_and_kept(spark, identifier):
     rng = random.Random(1)
     cases = [(language, prose(rng, words, language)) for language in KNOWN for words in [3, 10, 400] * 30]
     results = predictions(spark, identifier, [text for _, text in cases])
-    assert identifier.models.languages == sorted(KNOWN)
+    assert identifier.languages == sorted(KNOWN)
     assert [result.lang_pred for result in results] == [language for language, _ in cases]
     assert all(0.5 < result.score <= 1 and not result.rejected for result in results)
 
