@@ -18,8 +18,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document's own `lang` plays no part in its verdict and may be null. Repeated rows share a verdict.
     """
-    identifier = queries.corpus_language_identifier(docs)
-    return docs.where(~identifier.predict(docs["text"])["rejected"])
+    return queries.corpus_language_identifier(docs).accepted(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
