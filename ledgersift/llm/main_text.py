@@ -3,6 +3,10 @@
 Articles have many characters per tag and few links; what surrounds them has the opposite. The
 element whose children's densities add up to most holds the article. The lowest density on the path
 from it to the body is the threshold that decides on the rest.
+
+Tags and roles that HTML reserves for page furniture settle the matter. The names that a page gives its
+blocks only weigh on their densities, since an article can be about cookies, or have a share price in it.
+Even a block that is plainly named as furniture stays if it holds the peak in spite of its weight.
 """
 
 from __future__ import annotations
@@ -31,6 +35,12 @@ _FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar".split()
 )
+# Words that say where a block lies or what holds it, and nothing of its topic.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content form global icons inner item left "
+    "link links list main media outer page post posts primary right secondary section site slot stories text "
+    "thread top unit user widget widgets wrap wrapper".split()
+)
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -41,9 +51,15 @@ _LINK_LISTS = frozenset("div dl ol section table ul".split())
 # must reach this share of the largest density sum.
 _HEADLINE_WEIGHT = 4
 _PART_SHARE = 0.2
+# What a block counts for if one of its names says furniture and nothing else, as `cookie-bar` does,
+# and if one only has such a word in it, as `market-share` does.
+_NAMED_WEIGHT = 0.02
+_HINTED_WEIGHT = 0.5
+# An article element with at most one paragraph and this many characters is only a lead.
+_LEAD_CHARS = 400
 
 
-def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
+def composite_density(chars: float, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
     """Characters per tag, scaled down by how much of the text and of the tags are links."""
     if not chars:
         return 0.0
@@ -60,15 +76,18 @@ class _Node:
     parent: _Node | None
     children: list[_Node] = field(default_factory=list)
     article: _Node | None = None
+    nearest_named: _Node | None = None
     in_main: bool = False
     in_link: bool = False
     in_code: bool = False
     has_headline: bool = False
     has_main: bool = False
     is_furniture: bool = False
+    weight: float = 1.0
+    standing: float = 1.0
     all_chars: int = 0
     paragraphs: int = 0
-    chars: int = 0
+    chars: float = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
@@ -94,6 +113,7 @@ def _outline(page: Page) -> list[_Node]:
         node = _Node(element, parent, has_headline=element.tag == "h1", paragraphs=int(element.tag == "p"))
         node.has_main = element.tag == "main" or element.attributes.get("role") == "main"
         node.article = parent.article or (node if element.tag == "article" else None)
+        node.nearest_named = node if {"class", "id"} & element.attributes.keys() else parent.nearest_named
         node.in_main = parent.in_main or node.has_main
         node.in_link = parent.in_link or (element.tag == "a" and "href" in element.attributes)
         node.in_code = parent.in_code or element.tag in ("pre", "code")
@@ -109,33 +129,47 @@ def _outline(page: Page) -> list[_Node]:
     return nodes
 
 
-def _is_marked(node: _Node, body: _Node) -> bool:
-    """Whether the page itself says that this is no article text.
+def _is_wrapper(node: _Node, body: _Node) -> bool:
+    """Whether the node is all around the article, as `<div class="has-sidebar">` or a page-wide form is."""
+    is_most = 2 * node.all_chars > body.all_chars
+    holds_article = node.has_main or (node.tag == "article" and node.has_headline)
+    return holds_article or (is_most and (node.has_headline or node.paragraphs == body.paragraphs > 1))
 
-    Names are not believed on a wrapper around the article, such as `<div class="has-sidebar">`.
-    """
+
+def _is_furniture(node: _Node, body: _Node) -> bool:
+    """Whether the node's tag or role says that it is no article text, or it is not shown at all."""
     attributes = node.element.attributes
     if node.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
         return not node.has_main
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
-    is_most = 2 * node.all_chars > body.all_chars
-    is_wrapper = is_most and (node.has_headline or node.paragraphs == body.paragraphs > 1)
-    if is_wrapper or node.has_main or node.in_code or (node.tag == "article" and node.has_headline):
-        return False
-    if node.tag == "form":
-        return True
-    names = f"{node.tag} {attributes.get('class', '')} {attributes.get('id', '')}"
-    words = {word.lower() for word in _NAME_WORDS.findall(names)}
-    is_page_header = not (node.article or node.in_main or words & {"article", "entry", "post"})
-    return bool(words & _FURNITURE_WORDS or (is_page_header and words & _HEADER_WORDS))
+    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
+    return bool(is_hidden) or (node.tag == "form" and not _is_wrapper(node, body))
+
+
+def _name_weight(node: _Node, body: _Node) -> float:
+    """What the node's classes and id leave of its density. Inline elements and headings keep all of it."""
+    attributes = node.element.attributes
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split() + ["header"] * (node.tag == "header")
+    if not names or node.tag not in BLOCKS or node.tag in HEADINGS or node.in_code or _is_wrapper(node, body):
+        return 1.0
+    # Within an article, the id of a section is made from its title.
+    if node.article and node.tag == "section" and "comment" not in attributes.get("id", ""):
+        names = attributes.get("class", "").split()
+    named = [{word.lower() for word in _NAME_WORDS.findall(name)} for name in names]
+    is_inner = node.article or node.in_main or any(words & {"article", "entry", "post"} for words in named)
+    furniture = _FURNITURE_WORDS if is_inner else _FURNITURE_WORDS | _HEADER_WORDS
+    others = [words - furniture - _LAYOUT_WORDS for words in named if words & furniture]
+    if any(all(len(word) <= 2 for word in words) for words in others):
+        return _NAMED_WEIGHT
+    return _HINTED_WEIGHT if others else 1.0
 
 
 def _measure(nodes: list[_Node]) -> None:
-    """Set all densities. Marked furniture counts with its tags and links, but not with its prose."""
+    """Set all densities. Furniture counts with its tags and links but not its prose, which a name scales down."""
     body = nodes[0]
     for node in nodes[1:]:
-        node.is_furniture = node.parent.is_furniture or _is_marked(node, body)
+        node.is_furniture = node.parent.is_furniture or _is_furniture(node, body)
+        node.weight = 0 if node.is_furniture else _name_weight(node, body)
+        node.standing = min(node.parent.standing, node.weight)
     linked = sum(node.element.own_chars for node in nodes if node.in_link)
     link_share = linked / max(linked + body.all_chars, 1)
     for node in reversed(nodes):
@@ -148,23 +182,38 @@ def _measure(nodes: list[_Node]) -> None:
             node.density_sum += composite_density(own, 0, 0, 0, link_share)
         node.density = composite_density(node.chars, node.tags, node.link_chars, node.links, link_share)
         if parent := node.parent:
-            parent.chars += node.chars
+            parent.chars += node.link_chars + node.weight * (node.chars - node.link_chars)
             parent.link_chars += node.link_chars
             parent.tags += node.tags + 1
             parent.links += node.links + (node.in_link and not parent.in_link)
-            parent.density_sum += 0 if node.is_furniture else node.density
+            parent.density_sum += node.weight * node.density
+
+
+def _may_continue(article: _Node, node: _Node) -> bool:
+    """Whether text outside an article element can belong to it. After a whole one, a named block is another thing."""
+    if article.paragraphs <= 1 and article.chars <= _LEAD_CHARS:
+        return True
+    own, named = article.element, node.nearest_named and node.nearest_named.element
+    return not named or (named.start <= own.start and own.end <= named.end)
 
 
-def _peaks(nodes: list[_Node]) -> tuple[_Node, _Node]:
-    """The node with the largest density sum on the whole page, and the largest once headlines weigh in."""
-    content = [node for node in reversed(nodes) if not node.is_furniture]
+def _peaks(nodes: list[_Node]) -> set[_Node]:
+    """The node with the largest density sum on the whole page, and the largest once headlines weigh in.
+
+    A block that is named as furniture can only win with several paragraphs, so an advert alone is no article.
+    """
+    content = [node for node in reversed(nodes) if node.standing > (0 if node.paragraphs > 1 else _NAMED_WEIGHT)]
     content = [node for node in content if node.chars] or content
 
     def weight(node: _Node) -> float:
         is_titled = node.tag in ("article", "main") or any(child.tag == "h1" for child in node.children)
-        return node.density_sum * (_HEADLINE_WEIGHT if is_titled else 1)
+        return node.standing * node.density_sum * (_HEADLINE_WEIGHT if is_titled else 1)
 
-    return max(content, key=lambda node: node.density_sum), max(content, key=weight)
+    plain, titled = max(content, key=lambda node: node.standing * node.density_sum), max(content, key=weight)
+    is_apart = titled.article and plain.article is not titled.article
+    if is_apart and (plain in titled.path() or not _may_continue(titled.article, plain)):
+        return {titled}
+    return {plain, titled}
 
 
 def _selected(nodes: list[_Node], peak: _Node, threshold: float) -> set[_Node]:
@@ -177,7 +226,7 @@ def _selected(nodes: list[_Node], peak: _Node, threshold: float) -> set[_Node]:
     chosen, article = {root}, root.article
     if not root.has_headline:
         earlier = (node for node in nodes if node.element.start <= root.element.start)
-        for headline in [n for n in earlier if n.tag == "h1" and not n.is_furniture and not n.link_chars][-1:]:
+        for headline in [n for n in earlier if n.tag == "h1" and n.standing > _NAMED_WEIGHT and not n.link_chars][-1:]:
             chosen.add(headline)
             article = article or headline.article
     on_path, kind = set(root.path()), _kind(root)
@@ -188,7 +237,8 @@ def _selected(nodes: list[_Node], peak: _Node, threshold: float) -> set[_Node]:
         is_akin = article is not None and node.article is article
         is_dense = node.density * (_HEADLINE_WEIGHT if is_akin else 1) >= threshold
         is_beside = node.parent is root.parent and node.parent.tag != "body" and node.tag in BLOCKS - _CONTAINERS
-        continues = root.article and not (node.article or node.has_headline) and _has_paragraphs(node)
+        is_loose = root.article and not (node.article or node.has_headline) and _has_paragraphs(node)
+        continues = is_loose and _may_continue(root.article, node)
         if (is_akin or is_beside) and (is_dense or node.tag in HEADINGS):
             chosen.add(node)
         elif is_dense and (continues or _kind(node) == kind) and node.density_sum >= _PART_SHARE * peak.density_sum:
@@ -212,14 +262,15 @@ def extract(source: str) -> str:
     page = Page(source.removeprefix("\N{BYTE ORDER MARK}"))
     nodes = _outline(page)
     _measure(nodes)
-    peaks = set(_peaks(nodes))
-    threshold = min(node.density for peak in peaks for node in peak.path())
+    peaks = _peaks(nodes)
+    on_path = {node for peak in peaks for node in peak.path()}
+    threshold = min(node.density for node in on_path)
     chosen = {node for peak in peaks for node in _selected(nodes, peak, threshold)}
     wanted = [False] * len(page.parts)
     shown: set[_Node] = set()
     for node in nodes:
         is_link_list = node.tag in _LINK_LISTS and node.links > 1 and 2 * node.link_chars > node.chars
-        is_shown = (node in chosen or node.parent in shown) and not node.is_furniture
+        is_shown = (node in chosen or node.parent in shown) and (node in on_path or node.weight > _NAMED_WEIGHT)
         if is_shown and is_link_list and (node not in chosen or node.link_chars == node.chars):
             is_shown = False
         if is_shown:
@@ -238,7 +289,7 @@ def main_text(html: Column) -> Column:
     Character references are decoded, white space within a block becomes one space, and blocks and
     line breaks are joined by one newline. A null page, or one with no article, gives an empty string.
     Broken and deeply nested markup is read as far as it goes. Each row stands alone, so nothing is
-    shuffled and repeated rows give equal results.
+    shuffled and repeated rows give equal results. Other columns play no part, and an empty table stays empty.
     """
 
     @F.arrow_udf("string")

@@ -1,6 +1,7 @@
 """All pages here are made up for the tests."""
 
 import html
+import math
 import random
 import re
 
@@ -9,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgersift.llm import main_text as densities
 from ledgersift.llm import queries
+from ledgersift.llm.dom import Page
 from ledgersift.llm.main_text import composite_density, extract, main_text
 from tests.comparing import rows_of, run_sql
 from tests.llm.corpora import frame, plan_of, prose
@@ -86,6 +89,67 @@ def test_a_story_beside_its_lead_is_kept_whatever_its_length(paragraphs):
     assert extract(page) == "\n".join(["T", lead, *story])
 
 
+TOPICAL_NAMES = [
+    "<article class='post category-social'><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>",
+    "<h1>{0}</h1><article class='post tag-cookies'><p>{1}<p>{2}<p>{3}</article>",
+    "<article><h1>{0}</h1><p>{1}<section id=market-share><h2>{2}</h2><p>{3}</section></article>",
+    "<article><h1>{0}</h1><p>{1}<section id=cookies><h2>{2}</h2><p>{3}</section></article>",
+    "<article><h1>{0}</h1><p>{1}<h2 id=Social_history>{2}</h2><p>{3}</article>",
+    "<article><h1>{0}</h1><p>{1}<p><span class=share-price>{2}</span><p><b class=ad>{3}</b></article>",
+    "<div class=social><h2>{0}</h2><p>{1}<p>{2}<p>{3}</div>",
+]
+
+
+@pytest.mark.parametrize("article", TOPICAL_NAMES)
+def test_a_name_that_sounds_like_furniture_costs_no_text(article):
+    blocks = [prose(random.Random(words), words) for words in (4, 50, 2, 30)]
+    page = f"<nav><a href=/>Home</a></nav>{article.format(*blocks)}<footer><p>All rights reserved</footer>"
+    assert extract(page) == "\n".join(blocks)
+
+
+@pytest.mark.parametrize("name", ["kommentare", "legal"])
+@pytest.mark.parametrize("paragraphs", [1, 3, 6])
+def test_a_block_with_an_unknown_name_is_not_added_to_a_whole_article(name, paragraphs):
+    rng = random.Random(paragraphs)
+    story, others = [prose(rng, 50) for _ in range(3)], [prose(rng, 50, "west") for _ in range(paragraphs)]
+    page = f"<article><h1>T</h1><p>{'<p>'.join(story)}</article><div class={name}><p>{'<p>'.join(others)}</div>"
+    assert extract(page) == "\n".join(["T", *story])
+
+
+def random_tree(rng, depth):
+    """(tag, text, children) of nested blocks with paragraphs and links."""
+    if not depth or rng.random() < 0.3:
+        return rng.choice("ppa"), prose(rng, rng.randint(1, 40)), []
+    return "div", "", [random_tree(rng, depth - 1) for _ in range(rng.randint(2, 4))]
+
+
+def test_densities_and_the_peak_are_those_of_a_plain_recursion():
+    def descendants(tree):
+        return [tree, *(below for child in tree[2] for below in descendants(child))]
+
+    def characters(tree, tags="ap"):
+        return sum(len(text) for tag, text, _ in descendants(tree) if tag in tags)
+
+    def density(tree):
+        below, chars, linked = descendants(tree)[1:], characters(tree), characters(tree, "a")
+        tags, links = len(below) or 1, sum(tag == "a" for tag, _, _ in below) or 1
+        share = characters(body, "a") / characters(body)
+        base = math.log(chars / (chars - linked or 1) * (linked or 1) + share * chars + math.e)
+        return chars / tags * math.log(chars / (linked or 1) * tags / links, base)
+
+    def markup(tree):
+        return f"<{tree[0]} href=x>{tree[1]}{''.join(map(markup, tree[2]))}</{tree[0]}>"
+
+    for seed in range(50):
+        body = ("body", "", [random_tree(random.Random(seed + extra), 3) for extra in (0, 100)])
+        trees, nodes = descendants(body), densities._outline(Page(markup(body)))
+        densities._measure(nodes)
+        sums = [sum(map(density, tree[2] or [tree])) for tree in trees]
+        assert [node.density for node in nodes] == pytest.approx(list(map(density, trees)))
+        assert [node.density_sum for node in nodes] == pytest.approx(sums)
+        assert [peak.density_sum for peak in densities._peaks(nodes)] == pytest.approx([max(sums)])
+
+
 def test_links_lower_the_density():
     plain, some, only = (composite_density(300, 6, linked, links, 0.1) for linked, links in [(0, 0), (60, 2), (300, 6)])
     assert plain > some > only == 0
