@@ -4,7 +4,8 @@ An overlap is a window of 16 aligned words of which at most 3 differ. Places bey
 text count as differing, so any 13 equal words in a row are an overlap too. Case and punctuation are
 ignored. A spaced seed hashes only the words that its mask marks, and the masks are such that one of
 them fits between the differences wherever they fall. So the join on seeds misses no overlap.
-Each character of a script without spaces counts as a word. An item too short for any mask is its own seed.
+A script without spaces is aligned character by character, and an item too short for any mask is its own
+seed. `short_matches` then decides which of the matches that these give are long enough to count.
 
 A seed that many items share, as in a common instruction, is crowded. The words around such a hit that
 many items have too make up a passage. The items that a passage overlaps are found and stored once,
@@ -14,9 +15,9 @@ however many documents have it. A word that few items have leads to just those i
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate
 from ledgersift.llm.documents import KEY, keyed_texts, lacking_keys
+from ledgersift.llm.short_matches import ShortMatches, spaced, weigh_items
 from ledgersift.llm.texts import Words, mix, text_chunks
 from ledgersift.scaling.joins import lookup_join, tiled_join
 from ledgersift.sources.scratch import Saved, advance, save
@@ -35,11 +37,11 @@ _MOST_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (36, 8)
 _CROWDED_PLACES = 16
 _MATCH = ("item_id", "item_position", "item_words", "matched")
-# Thai, Lao, Myanmar, Khmer, the Tai scripts, kana, Bopomofo, Han and Yi.
-_UNSPACED = re.compile(
-    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3005-\u3007\u3040-\u312f\u31f0-\u31ff"
-    r"\u3400-\ua48f\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+"
-)
+_TOTALS = {
+    "n_overlaps": "sum(n_overlaps)",
+    "longest_overlap": "max(longest_overlap)",
+    "n_short_matches": "sum(n_short_matches)",
+}
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,7 @@ class SpacedSeeds:
     substitutions: int = 3
     masks: Sequence[str] = ("###-###", "##--#----###")
     shortest_item: int = 8
+    short_matches: ShortMatches = ShortMatches()
 
     def __post_init__(self):
         if not 1 <= self.window <= 32:
@@ -118,10 +121,6 @@ def _seed_hashes(hashes: np.ndarray, mask: Sequence[int]) -> np.ndarray:
     return seeds
 
 
-def _spaced(text: str) -> str:
-    return text if text.isascii() else _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", text)
-
-
 def _seed_rows(
     texts: DataFrame, spec: SpacedSeeds, short_lengths: Sequence[int], only: _SeedFilter | None, filler: int
 ) -> DataFrame:
@@ -157,7 +156,7 @@ def _seed_rows(
     def seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, chunk in text_chunks(batch["text"]):
-                yield from chunk_rows(batch.drop_columns("text").slice(first), Words(list(map(_spaced, chunk))))
+                yield from chunk_rows(batch.drop_columns("text").slice(first), Words(list(map(spaced, chunk))))
 
     added = "seed long, position long, words long, around array<long>"
     return texts.mapInArrow(seed_rows, f"{texts.drop('text').schema.toDDL()}, {added}")
@@ -292,7 +291,7 @@ def _completed(listed: DataFrame, passages: Saved, members: Saved) -> DataFrame:
 
 
 def _reported(alignments: DataFrame) -> DataFrame:
-    return alignments.drop("is_member").selectExpr("* EXCEPT (shift)", "first_word - shift AS item_first_word")
+    return alignments.drop("is_member", "is_short").selectExpr("* EXCEPT (shift)", "first_word - shift AS item_first_word")
 
 
 @dataclass
@@ -323,16 +322,24 @@ class Overlaps:
         if not self.passages:
             return self.rows
         shared = _placed(tiled_join(self.passages.rows.drop("hits"), self.members.rows, ["passage"]))
-        return _reported(_alignments(self.listed.rows.drop("is_member").unionByName(shared)))
+        return _reported(_alignments(self.listed.rows.drop("is_member", "is_short").unionByName(shared)))
 
     def totals(self) -> DataFrame:
-        """For each document in `pairs`, its `n_overlaps` and the words of its `longest_overlap`."""
-        parts = self.listed.rows.selectExpr(*KEY, "bigint(NOT is_member) AS n", "end_word - first_word AS words")
+        """For each document in `pairs`, its `n_overlaps`, the words of the longest, and its `n_short_matches`."""
+
+        def tallies(weight: str) -> list[str]:
+            return [
+                f"IF(is_short, 0L, {weight}) AS n_overlaps",
+                "IF(is_short, 0L, end_word - first_word) AS longest_overlap",
+                f"IF(is_short, {weight}, 0L) AS n_short_matches",
+            ]
+
+        parts = self.listed.rows.selectExpr(*KEY, *tallies("bigint(NOT is_member)"))
         if self.passages:
-            sizes = aggregate(self.members.rows, ["passage"], {"n": "count(*)", "words": "max(end_word - first_word)"})
+            sizes = aggregate(self.members.rows.selectExpr("passage", *tallies("1L")), ["passage"], _TOTALS)
             shared = lookup_join(self.passages.rows, sizes, ["passage"], "inner", self.passages.count)
             parts = parts.unionByName(shared.select(*parts.columns))
-        return aggregate(parts, KEY, {"n_overlaps": "sum(n)", "longest_overlap": "max(words)"})
+        return aggregate(parts, KEY, _TOTALS)
 
     def discard(self) -> None:
         for saved in filter(None, (self.listed, self.passages, self.members)):
@@ -351,12 +358,26 @@ def _with_crowds(direct: DataFrame, hits: Saved, found: Saved, window: int) -> O
     return Overlaps(advance(listed, _completed(listed.rows, passages, members)), passages, members)
 
 
+def _mark_short_matches(overlaps: Overlaps, documents: DataFrame, benchmark: DataFrame, spec: SpacedSeeds) -> None:
+    weights = weigh_items(benchmark)
+    if weights.count or overlaps.listed.has(f"item_words < {spec.short_matches.telling_words}") or overlaps.members:
+        limits = {"full": spec.needed(spec.window), "slack": spec.substitutions}
+        mark = partial(spec.short_matches.marked, weights=weights, **limits)
+        overlaps.listed = advance(overlaps.listed, mark(overlaps.listed.rows, documents=documents.count()))
+        if overlaps.members:
+            overlaps.members = advance(overlaps.members, mark(overlaps.members.rows, documents=None))
+    else:
+        overlaps.listed.rows = overlaps.listed.rows.withColumn("is_short", F.lit(False))
+    weights.discard()
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, spec: SpacedSeeds = SpacedSeeds()) -> Overlaps:
     """Every document, item and alignment of the two at which they overlap.
 
     The overlap runs from `first_word` of the document up to `end_word`, counted from 0, and starts at
     `item_first_word` of the item's `item_words`. Items with equal texts are reported once, under their
-    smallest `item_id`, and so are repeated documents. Null and empty texts overlap nothing.
+    smallest `item_id`, and so are repeated documents. Null and empty texts overlap nothing, other columns
+    are ignored whatever their names, and if either table is empty there are no rows.
 
     Documents are read once and never shuffled. Only seeds that pass a filter of the benchmark's
     seeds leave a task, with the words around them.
@@ -381,6 +402,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, spec: SpacedS
         overlaps = Overlaps(save(_alignments(direct).withColumn("is_member", F.lit(False))))
     for used in (items, candidates, crowds):
         used.discard()
+    _mark_short_matches(overlaps, documents, benchmark, spec)
     has_word = F.col("text").cast("string").rlike(r"[\p{L}\p{M}\p{N}]")
     overlaps.unmatchable_items = benchmark.where(~has_word.eqNullSafe(True)).count()
     if overlaps.unmatchable_items:
@@ -389,19 +411,23 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, spec: SpacedS
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, spec: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """One row per document: `doc_id`, `contaminated`, `n_overlaps` and the words of the longest."""
+    """One row per document: `doc_id`, whether it is `contaminated`, and the totals of `Overlaps.totals`.
+
+    Short matches alone do not contaminate. Odd rows and empty tables are treated as in `benchmark_overlaps`.
+    """
     overlaps = benchmark_overlaps(documents, benchmark, spec)
     key = F.struct(*KEY).alias("key")
-    totals = ("n_overlaps", "longest_overlap")
-    found = overlaps.totals().select(key, *totals)
+    found = overlaps.totals().select(key, *_TOTALS)
     return lookup_join(keyed_texts(documents).select(key), found, ["key"], "left", overlaps.count).selectExpr(
         "key.doc_id AS doc_id",
-        "n_overlaps IS NOT NULL AS contaminated",
-        *(f"coalesce({name}, 0) AS {name}" for name in totals),
+        "coalesce(longest_overlap, 0) > 0 AS contaminated",
+        *(f"coalesce({name}, 0) AS {name}" for name in _TOTALS),
     )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, spec: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The documents that overlap no item, unchanged. An empty benchmark keeps them all."""
+    """The documents that are not contaminated, with all their columns. An empty benchmark keeps them all."""
     overlaps = benchmark_overlaps(documents, benchmark, spec)
-    return lacking_keys(documents, overlaps.rows, overlaps.count)
+    leaking = save(overlaps.totals().where("longest_overlap > 0").select(*KEY))
+    overlaps.discard()
+    return lacking_keys(documents, leaking.rows, leaking.count)

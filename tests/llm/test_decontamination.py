@@ -83,7 +83,7 @@ def test_every_item_of_a_shared_passage_is_counted_and_can_be_listed(spark):
     expected = brute_force(documents, items)
     pairs = overlaps.pairs().selectExpr("doc_id", "item_id", "first_word - item_first_word")
     assert sorted(rows_of(pairs)) == sorted(expected)
-    totals = {key: (count, longest) for key, _, count, longest in rows_of(overlaps.totals())}
+    totals = {key: (count, longest) for key, _, count, longest, _ in rows_of(overlaps.totals())}
     assert {key: count for key, (count, _) in totals.items()} == Counter(key for key, _, _ in expected)
     assert [totals[key] for key in range(3)] == [(40, 18), (80, 28), (40, 19)]
 
@@ -126,12 +126,31 @@ def test_short_items_and_unspaced_scripts_are_found(spark):
     assert overlaps.unmatchable_items == 2
 
 
+def test_short_answers_are_reported_but_drop_no_document(spark, medium_dir):
+    documents, benchmark = (queries.table(spark, medium_dir, name) for name in ("documents", "benchmark"))
+    answers = frame(spark, [(-1, "The"), (-2, "yes"), (-3, "42"), (-4, "of the")], ITEMS)
+    with_answers = benchmark.union(answers.select(benchmark.columns))
+    assert drop_contaminated(documents, with_answers).count() == drop_contaminated(documents, benchmark).count()
+    assert flag_contaminated(documents, with_answers).where("n_short_matches > 0").count() > documents.count() / 3
+
+
+def test_shared_names_and_common_phrases_are_no_leak_but_copied_questions_are(spark):
+    # These sentences are made up for the test. They name Bangkok and China's parliament.
+    thai, chinese = "ประชากรของกรุงเทพมหานครมีจำนวนเท่าใดในปีที่แล้ว", "请问中华人民共和国全国人民代表大会每届任期是多少年"
+    items = [(1, thai), (2, chinese), (3, "none of the above is correct"), (4, "Who built the blue mill?")]
+    clean = ["ฉันชอบไปเที่ยวกรุงเทพมหานครกับเพื่อน", "昨天中华人民共和国全国人民代表大会在北京开幕"]
+    clean += [f"Thus none of the above is correct, says reader {number}." for number in range(9)]
+    leaks = [f"คำถาม {thai}", f"第三题{chinese}请回答", "So who built the blue mill?"]
+    flags = flag_contaminated(frame(spark, enumerate(clean + leaks)), frame(spark, items, ITEMS)).orderBy("doc_id")
+    assert rows_of(flags.select("contaminated", "n_short_matches")) == [(False, 1)] * len(clean) + [(True, 0)] * 3
+
+
 def test_odd_rows(spark):
     item, clean = prose(random.Random(1), 20), prose(random.Random(2), 50)
     staying = [(1, clean), (None, clean), (2, None), (3, ""), (4, clean), (4, clean)]
     documents = frame(spark, [(1, item), (None, item), (5, item), (5, item), *staying])
     benchmark = frame(spark, [(None, item), (2, None), (3, ""), (4, "la la")], ITEMS)
-    flags = [(key, True, 1, 20) for key in (1, None, 5, 5)] + [(key, False, 0, 0) for key, _ in staying]
+    flags = [(key, True, 1, 20, 0) for key in (1, None, 5, 5)] + [(key, False, 0, 0, 0) for key, _ in staying]
     assert sorted(rows_of(flag_contaminated(documents, benchmark)), key=repr) == sorted(flags, key=repr)
     kept = drop_contaminated(documents, benchmark)
     assert kept.dtypes == documents.dtypes
