@@ -50,13 +50,18 @@ class GrayIndex:
         self.masks = [own & ~above.repeat(_FANOUT)[: len(own)] for own, above in pairwise(shared)]
         self.masks.append(shared[-1])
         self.patterns = [ones & mask for ones, mask in zip(always, self.masks)]
+        self.pruned = np.zeros(len(self.masks), np.int64)
 
-    def components(self, max_distance: int, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    def components(
+        self, max_distance: int, first: np.ndarray, stop: np.ndarray, exact: np.ndarray | None = None
+    ) -> np.ndarray:
         """Label each code with the first that it is connected to by steps within `max_distance`.
 
-        Code i is searched among the codes from `first[i]` up to `stop[i]`. A node whose codes are all
-        connected to it already is skipped, so a dense cluster costs far less than its pairs.
+        Code i is searched among the codes from `first[i]` up to `stop[i]`, and may not differ from them in
+        the bits of `exact[i]`. A node whose codes are all connected to it already is skipped, so a dense
+        cluster costs far less than its pairs. `pruned` counts per level the nodes that were too different.
         """
+        exact = np.zeros_like(self.codes) if exact is None else exact
         labels = np.arange(len(self.codes))
         common = _common_labels(labels)
         query = np.flatnonzero(first < stop)
@@ -65,7 +70,9 @@ class GrayIndex:
             level, query, node, distance = pending.pop()
             differing = (self.codes[query] & self.masks[level][node]) ^ self.patterns[level][node]
             distance = distance + np.bitwise_count(differing)
-            is_open = (distance <= max_distance) & (common[level][node] != labels[query])
+            is_near = (distance <= max_distance) & (differing & exact[query] == 0)
+            self.pruned[level] += len(query) - np.count_nonzero(is_near)
+            is_open = is_near & (common[level][node] != labels[query])
             query, node, distance = query[is_open], node[is_open], distance[is_open]
             if level:
                 width = _FANOUT ** (level - 1)

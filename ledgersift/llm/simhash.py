@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
@@ -28,6 +29,7 @@ _HASH_SEED = 42
 _VOTES_AT_ONCE = 65_535
 _BUCKET_ROWS = 256
 _EXTRA_BLOCKS = 3
+_PREFIX_BITS = 48
 
 
 def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
@@ -75,26 +77,47 @@ def bucket_masks(max_distance: int, codes: int) -> Iterator[int]:
         yield mask - (mask >> 63 << 64)
 
 
+def _rotated(mask: int) -> str:
+    """SQL for `node` with the bits of `mask` moved to the front, which changes no distance."""
+    bits = f"{mask % 2**64:064b}"
+    stretches = sorted(re.finditer("1+|0+", bits), key=lambda stretch: stretch[0][0], reverse=True)
+    parts, filled = [], 0
+    for stretch in stretches:
+        rest = 64 - len(stretch[0])
+        parts.append(f"shiftleft(shiftrightunsigned(shiftleft(node, {stretch.start()}), {rest}), {rest - filled})")
+        filled += len(stretch[0])
+    return " | ".join(parts)
+
+
 def hamming_links(codes: Saved, max_distance: int, tile_rows: int = TILE_ROWS) -> Saved:
     """Links that connect the distinct codes in `node` exactly as all pairs within `max_distance` do.
 
-    Each tile is searched through its own index and gives at most one link per code. Above the tiles
-    the same pruning applies: two are only brought together if the bits fixed in both nearly agree.
+    The codes are sorted by Gray rank once per mask, with that mask's bits rotated to the front. The upper
+    nodes of the index then hold those bits, in which a rotation need allow no difference, and the lower
+    ones add up the others. Each tile of that order has its own index and gives at most one link per code.
+    Two tiles are only brought together if they share their leading bits and the rest nearly agree.
     """
 
-    def search(rows: pa.Table, first: np.ndarray, stop: np.ndarray) -> pa.Table:
-        nodes = rows["node"].to_numpy()
-        roots = nodes[GrayIndex(nodes.view(np.uint64)).components(max_distance, first, stop)]
+    def search(rows: pa.Table, first: np.ndarray, _: np.ndarray) -> pa.Table:
+        nodes, rotations = rows["node"].to_numpy(), rows["rotation"].to_numpy()
+        leading = (-1 << 64 - rows["leading"].to_numpy()).view(np.uint64)
+        index = GrayIndex(rows["code"].to_numpy().view(np.uint64))
+        roots = nodes[index.components(max_distance, first, np.searchsorted(rotations, rotations, "right"), leading)]
         return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
-    buckets = ", ".join(f"xxhash64({m}L, node & {m}L)" for m in bucket_masks(max_distance, codes.count))
-    ranked = codes.rows.select("node", gray_rank(F.col("node")).alias("rank"))
-    entries = ranked.selectExpr("*", f"explode(array({buckets})) AS bucket")
-    tiles = Tiles.cut(entries, "bucket", F.col("rank"), tile_rows)
+    rotations = (
+        f"struct({number}L AS rotation, {(mask % 2**64).bit_count()}L AS leading, {_rotated(mask)} AS code)"
+        for number, mask in enumerate(bucket_masks(max_distance, codes.count))
+    )
+    ranked = codes.rows.selectExpr("node", f"inline(array({', '.join(rotations)}))")
+    ranked = ranked.withColumn("rank", gray_rank(F.col("code")))
+    # The leading bits of a Gray rank follow from those of the code, so this keeps the order of the ranks.
+    prefix = f"shiftleft(rotation, {_PREFIX_BITS}) + shiftright(rank, int(64 - least(`leading`, {_PREFIX_BITS})))"
+    tiles = Tiles.cut(ranked.withColumn("prefix", F.expr(prefix)), "prefix", F.col("rank"), tile_rows)
     links = tiles.search(
         search,
         "node long, root long",
-        summary={"ones": "bit_and(node)", "zeros": "bit_and(~node)"},
+        summary={"ones": "bit_and(code)", "zeros": "bit_and(~code)"},
         may_match=f"bit_count((a.ones & b.zeros) | (a.zeros & b.ones)) <= {max_distance}",
     )
     tiles.saved.discard()
@@ -114,7 +137,8 @@ def near_duplicate_groups(
     has it. Equal fingerprints are searched once, however many documents share them.
 
     Null and blank texts have fingerprint 0 and are linked like any other. Null ids come last, equal
-    ids are ordered by `text_hash`, and repeated rows get equal results.
+    ids are ordered by `text_hash`, and repeated rows get equal results. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     simhash = fingerprint(F.col("text"), shingle_words).alias("node")
     prints = save(keyed_texts(documents).select(*KEY, simhash)).rows

@@ -53,6 +53,26 @@ def test_index_finds_the_components_of_all_pairs(distance):
     assert dict(enumerate(labels)) == smallest_reachable(range(size), close_pairs(dict(enumerate(codes)), distance))
 
 
+def test_upper_nodes_prune_nearly_all_pairs(spark):
+    ranked = spark.range(20_000).select(F.xxhash64("id").alias("code")).orderBy(gray_rank(F.col("code")))
+    index = GrayIndex(ranked.toArrow()["code"].to_numpy().view(np.uint64))
+    size = len(index.codes)
+    labels = index.components(4, np.arange(1, size + 1), np.full(size, size), np.full(size, 0x1FFF << 51, np.uint64))
+    assert np.array_equal(labels, np.arange(size))
+    codes_pruned = index.pruned * 4 ** np.arange(len(index.pruned))
+    assert codes_pruned[3:].sum() > 0.98 * size * (size - 1) / 2
+    assert index.pruned.sum() < 40 * size
+
+
+@pytest.mark.parametrize("codes", [10, 10**12])
+def test_a_rotation_brings_the_masked_bits_to_the_front(spark, codes):
+    masks, code = list(simhash.bucket_masks(4, codes)), 0x1234_5678_9ABC_DEF1
+    (rotated,) = rows_of(spark.sql(f"SELECT {code}L AS node").selectExpr(*map(simhash._rotated, masks)))
+    for mask, result in zip(masks, rotated):
+        bits = sorted(zip(f"{mask % 2**64:064b}", f"{code:064b}"), key=lambda pair: pair[0], reverse=True)
+        assert f"{result % 2**64:064b}" == "".join(bit for _, bit in bits)
+
+
 @pytest.mark.parametrize("codes, count", [(10, 5), (10**8, 15), (10**12, 35)])
 def test_some_bucket_mask_avoids_any_four_bits(codes, count):
     masks, rng = list(simhash.bucket_masks(4, codes)), random.Random(0)
