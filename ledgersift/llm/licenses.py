@@ -21,6 +21,9 @@ _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md
 _SOURCE_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|json|php|py|rb|rs|sh|ts|xml|ya?ml)$"
 # Lines without legal wording that a header may have between two lines with it.
 _HEADER_GAP = 4
+# A licence explains a passage if a template of its holds nearly as much of it as the closest one does.
+_UNEXPLAINED_SHARE = 0.1
+_SPDX_TAG = "SPDX-License-Identifier:"
 
 
 def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
@@ -51,7 +54,8 @@ def match_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
 
     Only terms that a passage shares with a template meet. A term that no template has, such as an
     author's name, counts towards the passage's length with the lowest weight. `evidence` is the length
-    of the passage's vector along the template, so a longer match has more.
+    of the passage's vector along the template, so a longer match has more. `explained_by` lists the
+    licences whose own wording could account for the passage.
     """
     index = _inverted_index(templates)
     rarities = index.rows.select("term", "idf").distinct()
@@ -61,16 +65,18 @@ def match_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     )
     shared = lookup_join(vectors, index.rows.drop("idf"), ["term"], "inner", index.count)
     scores = {"similarity": "round(sum(value * weight / norm), 9)", "evidence": "round(sum(value * weight), 9)"}
-    cosines = aggregate(shared, ["passage", "license", "template"], scores)
-    close = cosines.where(F.col("similarity") >= min_similarity)
-    best = aggregate(close, ["passage"], {"best": "max(struct(similarity, evidence, license))"})
-    return advance(index, best.select("passage", "best.*"))
+    cosines = aggregate(shared, ["passage", "license", "template"], scores | {"held": "sum(pow(value / norm, 2))"})
+    rivals = aggregate(cosines, ["passage"], {"found": "collect_list(struct(similarity, evidence, license, held))"})
+    close = rivals.selectExpr("*", "array_max(found) AS best").where(F.col("best.similarity") >= min_similarity)
+    explaining = f"array_sort(array_distinct(filter(found, one -> one.held >= best.held - {_UNEXPLAINED_SHARE}).license))"
+    return advance(index, close.selectExpr("passage", "best.*", f"{explaining} AS explained_by").drop("held"))
 
 
 def _passages(wording: str) -> str:
     """SQL for the parts of a whole `text` that may be a notice: sentences, paragraphs and headers.
 
-    A header is a run of lines with legal wording. A licence file is also taken as a whole.
+    A header is a run of lines with legal wording. A licence file is also taken as a whole, and each licence
+    in an SPDX expression as a tag of its own.
     """
     legal = f"filter(transform(lines, (line, i) -> if(line RLIKE {wording}, i, -1)), i -> i >= 0)"
     starts = f"filter(legal, (i, k) -> coalesce(i - get(legal, k - 1) > {_HEADER_GAP + 1}, true))"
@@ -80,7 +86,10 @@ def _passages(wording: str) -> str:
     sentences = r"split(text, r'\n|(?<=[.!?])\s+')"
     paragraphs = r"split(text, r'\n[^\p{L}\p{N}\n]*\n')"
     parts = f"filter(concat({sentences}, {paragraphs}), part -> part RLIKE {wording})"
-    found = f"if(text RLIKE {wording}, concat({parts}, {headers}), array())"
+    expressions = f"array_join(regexp_extract_all(text, '{_SPDX_TAG}(.*)', 1), ' ')"
+    operands = rf"array_except(regexp_extract_all({expressions}, r'\w[\w.+-]*', 0), array('AND', 'OR', 'WITH'))"
+    tags = f"transform({operands}, operand -> concat('{_SPDX_TAG} ', operand))"
+    found = f"if(text RLIKE {wording}, concat({parts}, {headers}, {tags}), array())"
     return f"array_distinct(concat({found}, if(is_license_file, array(text), array())))"
 
 
@@ -106,18 +115,31 @@ def _located(files: DataFrame, id_column: str, legal_wording: str) -> DataFrame:
 
 
 def _own_licenses(located: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Add the `own` match with the most evidence to each file. Equal passages are scored once."""
+    """Add the `own` match with the most evidence to each file, and all its `licenses` that this does not explain.
+
+    Equal passages are scored once.
+    """
     found = located.selectExpr("row", "explode(passages) AS text").selectExpr("*", "md5(text) AS passage")
     matches = match_templates(found.drop("row").dropDuplicates(["passage"]), templates, min_similarity)
     matched = lookup_join(found.drop("text"), matches.rows, ["passage"], "inner", matches.count)
-    best = aggregate(matched, ["row"], {"own": "max(struct(evidence, similarity, license))"})
-    own = advance(matches, best)
+    gathered = {
+        "own": "max(struct(evidence, similarity, license))",
+        "found": "collect_set(struct(license, explained_by))",
+    }
+    further = "filter(found, one -> NOT array_contains(one.explained_by, own.license)).license"
+    licenses = f"array_sort(array_union(array(own.license), {further})) AS licenses"
+    own = advance(matches, aggregate(matched, ["row"], gathered).selectExpr("row", "own", licenses))
     return lookup_join(located.drop("passages"), own.rows, ["row"], "left", own.count)
 
 
 def _nearest_license_files(files: DataFrame) -> Saved:
     """For each `place`, the licence file `above` it. Directories are joined, however many files they hold."""
-    declared = save(aggregate(files.where("is_license_file"), ["place"], {"file": "max(struct(own, path))"}))
+    gathered = {
+        "main": "max(struct(own, path))",
+        "licenses": "array_sort(array_distinct(flatten(collect_set(licenses))))",
+    }
+    directories = aggregate(files.where("is_license_file"), ["place"], gathered)
+    declared = save(directories.selectExpr("place", "struct(main.own AS own, main.path AS path, licenses) AS file"))
     places = files.select("place").dropna().distinct()
     ancestors = places.selectExpr("place", "explode(sequence(0, size(place.steps))) AS depth").selectExpr(
         "*", "struct(place.repo AS repo, slice(place.steps, 1, depth) AS steps) AS ancestor"
@@ -139,11 +161,13 @@ def scan_licenses(
     text, its being a `license file`, or being `inherited` from the nearest licence file at or above its
     directory. `license_path` names that file, and `similarity` is the cosine that it reached. Of several
     notices in a file, or licence files in a directory, the longest match wins, then the last by name.
+    `licenses` lists them all, so that a restrictive one is never hidden behind the winner.
 
     A licence file that matches no template is NOASSERTION and still hides those further up. All four
     columns are null where nothing applies. A null text is empty, null repositories count as one, a file
     without a path inherits nothing, and repeated rows get equal results. `templates` has a `license` and
     a `text` per row; only passages that match the pattern `legal_wording` are compared with them.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     templates = default_templates(files.sparkSession) if templates is None else templates
     located = save(_located(files, id_column, legal_wording).withColumn("row", F.monotonically_increasing_id()))
@@ -151,7 +175,7 @@ def scan_licenses(
     nearest = _nearest_license_files(scanned)
     decided = lookup_join(scanned, nearest.rows, ["place"], "left", nearest.count).selectExpr(
         "*",
-        "if(is_license_file OR own IS NOT NULL, struct(own, path), above) AS source",
+        "if(is_license_file OR own IS NOT NULL, struct(own, path, licenses), above) AS source",
         "CASE WHEN is_license_file THEN 'license file' WHEN own IS NOT NULL THEN 'notice' "
         "WHEN above IS NOT NULL THEN 'inherited' END AS origin",
     )
@@ -163,4 +187,5 @@ def scan_licenses(
         "source.own.similarity AS similarity",
         "origin",
         "source.path AS license_path",
+        "coalesce(source.licenses, array()) AS licenses",
     ).withColumnRenamed("id", id_column)

@@ -1,6 +1,7 @@
 """The repositories and copyright holders here are made up for the tests."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -96,5 +97,33 @@ def test_files_inherit_from_the_nearest_directory(spark, large_plans):
     assert Counter(found) == Counter((repo, path, *verdict) for repo, path, _, verdict in cases)
 
 
+def test_every_licence_of_a_file_or_directory_is_listed(spark):
+    cases = [
+        ("a.c", "// SPDX-License-Identifier: (MIT AND GPL-3.0-only)", ["GPL-3.0", "MIT"]),
+        ("b.txt", f"{NOTICES['MIT']}\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"]),
+        ("dual/LICENSE-MIT", NOTICES["MIT"], ["MIT"]),
+        ("dual/LICENSE-APACHE", NOTICES["Apache-2.0"], ["Apache-2.0"]),
+        ("dual/lib.rs", CODE, ["Apache-2.0", "MIT"]),
+        ("plain.py", CODE, []),
+        *((f"texts/{name}.txt", text, [name]) for name, text in NOTICES.items()),
+    ]
+    result = scan_licenses(frame(spark, [(1, "r", path, text) for path, text, _ in cases], FILES))
+    assert dict(rows_of(result.select("path", "licenses"))) == {path: licenses for path, _, licenses in cases}
+
+
+def test_inheritance_matches_a_walk_up_random_trees(spark):
+    rng, names = random.Random(1), ["MIT", "ISC", "MPL-2.0"]
+    places = sorted({(rng.choice("xy"), *rng.choices("abc", k=rng.randint(0, 5))) for _ in range(400)})
+    declared = {place: rng.choice(names) for place in rng.sample(places, 30)}
+    files = [(None, place[0], "/".join([*place[1:], "LICENSE"]), NOTICES[name]) for place, name in declared.items()]
+    files += [(key, place[0], "/".join([*place[1:], "file.c"]), CODE) for key, place in enumerate(places)]
+
+    def nearest(place):
+        return place and (declared.get(place) or nearest(place[:-1])) or None
+
+    found = scan_licenses(frame(spark, files, FILES)).dropna(subset="doc_id").select("doc_id", "license")
+    assert dict(rows_of(found)) == dict(enumerate(map(nearest, places)))
+
+
 def test_no_files(spark):
     assert rows_of(scan_licenses(frame(spark, [], FILES))) == []
