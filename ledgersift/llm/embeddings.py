@@ -7,7 +7,6 @@ most the product of their norms, so a pair is dropped once even that cannot reac
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.formulas import aggregate
+from ledgersift import settings
+from ledgersift.functions.formulas import aggregate, row_sum
 from ledgersift.llm.components import duplicate_groups, merged
 from ledgersift.llm.tiles import Tiles
 from ledgersift.scaling.joins import lookup_join
-from ledgersift.sources.scratch import save
-
-TILE_ROWS = 8_192
+from ledgersift.sources.scratch import Saved, save
 
+_LEAST_TILE_ROWS = 1_024
+_MOST_TILE_BYTES = 64 << 20
+_BOXED_AXES = 8
 _BLOCK_ROWS = 512
 _ROUNDING = 1e-13
 _DENSE_SHARE = 1 / 32
@@ -149,7 +150,22 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
     return scoped.withColumn("digest", F.expr(f"if({_COMPARABLE}, {digest}, NULL)"))
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+def _tile_rows(vectors: Saved) -> int:
+    """As many as fit a task, since a vector is shuffled once per tile of its label, but leaving work for every task."""
+    longest = vectors.rows.selectExpr("coalesce(max(size(vector)), 1)").first()[0]
+    fair_share = vectors.count // settings.shuffle_partitions(vectors.rows.sparkSession)
+    return max(min(max(fair_share, _LEAST_TILE_ROWS), _MOST_TILE_BYTES // (8 * longest + 64)), 1)
+
+
+def _box_test(least: float) -> dict:
+    """Tiles are only paired if their bounding boxes on the leading axes are as near as linked vectors are."""
+    axes = range(_BOXED_AXES)
+    corners = {f"{end}{axis}": f"{end}(get(vector, {axis}))" for end in ("min", "max") for axis in axes}
+    gaps = [f"pow(greatest(b.min{axis} - a.max{axis}, a.min{axis} - b.max{axis}, 0), 2)" for axis in axes]
+    return {"summary": corners, "may_match": f"{row_sum(gaps)} <= {2 - 2 * least}D"}
+
+
+def near_duplicate_vectors(embeddings: DataFrame, threshold: float, tile_rows: int | None = None) -> DataFrame:
     """One row per row of (`vec_id`, `embedding`, `label`): `vec_id`, `n_links`, `component_id`, `kept`.
 
     Two vectors are linked if they have the same label and length and a cosine of at least `threshold`,
@@ -158,22 +174,22 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float, tile_rows: i
 
     A null label, and a vector that is null, empty or zero or holds a null or non-finite number, link
     with nothing. Repeated rows link with each other, and are compared with the rest only once. A null
-    id is never the smallest unless its whole component has no other.
+    id is never the smallest unless its whole component has no other. Other columns are ignored, whatever
+    their names, and an empty table gives no rows.
     """
     keyed = _keyed(embeddings)
     counted = {"first": "min(vec_id)", "copies": "count(*)"}
     distinct = save(aggregate(keyed.where("digest IS NOT NULL"), ["digest", "scope", "vector"], counted))
     axes = PrincipalAxes.fit(distinct.rows)
     rotated = distinct.rows.withColumn("vector", axes.rotate(F.col("vector")))
-    tiles = Tiles.cut(rotated, "scope", F.col("vector")[0], tile_rows)
+    tiles = Tiles.cut(rotated, "scope", F.col("vector")[0], tile_rows or _tile_rows(distinct))
     distinct.discard()
 
     least, step = threshold - _ROUNDING, axes.leading(_FIRST_STEP_MARGIN * (1 - threshold))
     found = tiles.search(
         lambda rows, first, stop: _search(rows, first, stop, least, step),
         "node long, root long, links long",
-        summary={"lowest": "min(vector[0])", "highest": "max(vector[0])"},
-        may_match=f"b.lowest - a.highest <= {math.sqrt(max(2 - 2 * least, 0))}D",
+        **_box_test(least),
     )
     degrees = aggregate(found.rows, ["node"], {"links": "sum(links)"})
     nodes = tiles.saved.rows.selectExpr("place AS node", "digest", "first", "copies")
