@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ def _fits_a_broadcast(lookup: DataFrame, size: int | None) -> bool:
     if size is None or size > limit:
         return False
     texts = [quoted(name) for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    texts += [f"to_json({quoted(name)})" for name, kind in lookup.dtypes if re.search("[<:,](string|binary)", kind)]
     if not texts or size <= limit * _UNMEASURED_SHARE:
         return True
     sizes = lookup.selectExpr(*(or_zero(f"sum(octet_length({name}))") for name in texts)).first()

@@ -62,6 +62,15 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explained(frame):
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture
 def large_plans(configure):
     configure(LARGE_PLANS)

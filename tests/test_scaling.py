@@ -19,15 +19,6 @@ from ledgersift.sources.dataset import Dataset
 from tests.comparing import assert_rows, rows_of
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(frame):
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explained
-
-
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds a third of the rows, all of them copies of one row."""
@@ -57,9 +48,10 @@ def test_lookup_is_only_broadcast_below_the_limit(spark, configure, skewed, plan
     assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, ["key"], lookup_size=301))
 
 
-def test_lookup_with_too_much_text_is_not_broadcast(spark, configure, skewed, plan_of):
+@pytest.mark.parametrize("holder", ["{}", "array({})", "struct(id, array({}))"])
+def test_lookup_with_too_much_text_is_not_broadcast(spark, configure, skewed, plan_of, holder):
     configure({settings.BROADCAST_ROWS: 300, "spark.sql.autoBroadcastJoinThreshold": -1})
-    lookup = spark.range(300).selectExpr("id AS key", "repeat('x', 512) AS name")
+    lookup = spark.range(300).selectExpr("id AS key", holder.format("repeat('x', 512)") + " AS name")
     assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, ["key"], lookup_size=300))
 
 
