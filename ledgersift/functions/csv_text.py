@@ -7,7 +7,25 @@ takes linear time and constant stack on fields of any length.
 
 from __future__ import annotations
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+# Readers take a quote in the middle of an unquoted field as an ordinary character.
+_LENIENT_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+
+
+def has_odd_quotes(line: str) -> str:
+    """Whether the line holds an odd number of quotes, as the first and the last line of a broken record do."""
+    return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1"""
+
+
+def leaves_field_open(line: str) -> str:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return rf"""{line} RLIKE r'\A(?:{_LENIENT_FIELD},)*+"{_QUOTED_TEXT}\z'"""
+
+
+def closes_field(line: str) -> str:
+    """Whether a line that starts inside a quoted field ends a well-formed record."""
+    return rf"""{line} RLIKE r'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'"""
 
 
 def raw_fields(line: str) -> str:

@@ -1,22 +1,26 @@
 """Ledgers, alert lists and rate sheets in, feature tables out.
 
 An input is a file or a folder of files, either Parquet or CSV with a header. Columns are found by
-name, in any order, and extra columns are ignored.
+name, in any order, and extra columns are ignored. A ledger may have a folder per day, named
+`txn_date=<day>`; the folders of days that are not asked for are then neither listed nor opened.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+import re
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersift import schemas, settings
 from ledgersift.functions import fields
 from ledgersift.functions.formulas import rewrite
-from ledgersift.sources.folders import Folder
+from ledgersift.sources.folders import Folder, glob_escaped
 from ledgersift.sources.headed_csv import read_by_layout
-from ledgersift.sources.publishing import Publication, publication
+from ledgersift.sources.publishing import Export, Publication, publication
 
 _SPLIT_BYTES = 128 * 1024 * 1024
 _READERS = {
@@ -41,11 +45,14 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return folder.exists() and (folder.first_data_file() or "").endswith(".parquet")
 
 
-def _read(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def _read(spark: SparkSession, path: str, columns: Mapping[str, str], subfolders: Sequence[str] = ()) -> DataFrame:
+    folder = Folder(spark, path)
+    paths = [glob_escaped(f"{folder.path}/{name}") for name in subfolders] or [folder.path]
+    root = {"basePath": folder.path} if folder.exists() and not folder.is_file() else {}
     if is_parquet(spark, path):
-        parts = [spark.read.parquet(str(path))]
+        parts = [spark.read.options(**root).parquet(*paths)]
     else:
-        parts = read_by_layout(spark, str(path), key_column=next(iter(columns)))
+        parts = read_by_layout(spark, paths, key_column=next(iter(columns)), **root)
     return reduce(lambda rows, more: rows.union(more), (_typed(part, path, columns) for part in parts))
 
 
@@ -59,9 +66,43 @@ def _typed(raw: DataFrame, path: str, columns: Mapping[str, str]) -> DataFrame:
     return rewrite(raw.select(*columns), converted)
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """The eight ledger columns. An unparseable day or amount fails when it is evaluated."""
-    return _read(spark, path, schemas.TRANSFERS)
+def _day_folders(spark: SparkSession, path: str) -> dict[str, int | None]:
+    """The day of each such folder of a ledger; None for the folder of missing days and any other odd one."""
+    names = Folder(spark, path).names("txn_date=*")
+    return {name: int(day[1]) if (day := re.fullmatch("txn_date=(-?[0-9]+)", name)) else None for name in names}
+
+
+def read_transactions(spark: SparkSession, path: str, since: int | None = None, until: int | None = None) -> DataFrame:
+    """The eight ledger columns, of all days or of those from `since` to `until`, both included.
+
+    An unparseable day or amount fails when it is evaluated. A row without a day is in every range, so
+    that no choice of days hides it from a check.
+    """
+    first, last = -math.inf if since is None else since, math.inf if until is None else until
+    folders = {} if since is until is None else _day_folders(spark, path)
+    wanted = [name for name, day in folders.items() if day is None or first <= day <= last]
+    if folders and not wanted:
+        return spark.createDataFrame([], schemas.ddl(schemas.TRANSFERS))
+    rows, day = _read(spark, path, schemas.TRANSFERS, wanted), F.col("txn_date")
+    if since is not None:
+        rows = rows.where((day >= since) | day.isNull())
+    return rows if until is None else rows.where((day <= until) | day.isNull())
+
+
+def read_recent_transactions(spark: SparkSession, path: str, days: int, as_of: int | None = None) -> DataFrame:
+    """The last `days` days up to `as_of`, or up to the ledger's last day, which its folders tell if it has any."""
+    if as_of is None:
+        as_of = max(set(_day_folders(spark, path).values()) - {None}, default=None)
+    if as_of is None:
+        as_of = read_transactions(spark, path).agg(F.max("txn_date")).first()[0] or 0
+    return read_transactions(spark, path, as_of - days + 1, as_of)
+
+
+def write_ledger_by_day(transactions: DataFrame, path: str) -> None:
+    """Write a ledger to a new `path` as Parquet, with a folder per day. Spark cuts a busy day into several files."""
+    rows = transactions.select(*schemas.TRANSFERS)
+    # Without rows there would be no folder and so no file, and readers could not tell the columns.
+    rows.hint("rebalance", "txn_date").write.parquet(path, partitionBy=None if rows.isEmpty() else "txn_date")
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
@@ -74,6 +115,12 @@ def read_rates(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.RATES)
 
 
+def read_features(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Some columns of a feature table that the library published at `path`, or that anyone else put there."""
+    export = Export(spark, path)
+    return _typed(export.read(), path, columns) if export.exists() else _read(spark, path, columns)
+
+
 def read_stream(
     spark: SparkSession, path: str, columns: Mapping[str, str], files_per_batch: int | None = None
 ) -> DataFrame:

@@ -36,14 +36,6 @@ class Folder:
         """The path with its file system, which means the same in any working directory."""
         return self._files.makeQualified(self._location).toString()
 
-    @property
-    def arrow_path(self) -> str:
-        """The path as PyArrow opens it: absolute, and naming its file system unless that is the local one."""
-        location = self._files.makeQualified(self._location).toUri()
-        if location.getScheme() == "file":
-            return location.getPath()
-        return re.sub(r"^s3[an]:", "s3:", location.toString())
-
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -53,9 +45,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._location, name))
 
-    def subfolders_with(self, file_name: str) -> list[str]:
-        """Names of the direct subfolders that hold such a file, in ascending order."""
-        found = self._files.globStatus(self._hadoop_path(f"{self.as_pattern}/*/{file_name}"))
+    def subfolders_with(self, file_name: str, pattern: str = "*") -> list[str]:
+        """Names of the direct subfolders that match the pattern and hold such a file, in ascending order."""
+        found = self._files.globStatus(self._hadoop_path(f"{self.as_pattern}/{pattern}/{file_name}"))
         return sorted(status.getPath().getParent().getName() for status in found or ())
 
     def first_data_file(self) -> str | None:
@@ -70,12 +62,7 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         """The names directly in the folder that match a glob pattern."""
         found = self._files.globStatus(self._hadoop_path(f"{self.as_pattern}/{pattern}"))
-        if not found:
-            return []
-        # One joined text crosses from the JVM at once; asking for each name would take three calls per file.
-        hadoop, java = self.spark._jvm.org.apache.hadoop, self.spark._jvm.java
-        paths = hadoop.util.StringUtils.join("\0", java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(found)))
-        return [path.rpartition("/")[2] for path in paths.split("\0")]
+        return [status.getPath().getName() for status in found or ()]
 
     def move(self, name: str, target: Folder, new_name: str) -> None:
         destination = self._hadoop_path(target._location, new_name)

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.functions.csv_text import has_odd_quotes, leaves_field_open
 from ledgersift.functions.formulas import aggregate
-from ledgersift.sources.folders import Folder, glob_escaped
+from ledgersift.sources.broken_records import BrokenRecords
+from ledgersift.sources.folders import glob_escaped
 
+_DIALECT = {"escape": '"'}
 
-def _layouts(spark: SparkSession, path: str, key_column: str) -> DataFrame:
+
+def _layouts(text: DataFrame, key_column: str) -> DataFrame:
     """The `files` that share a header and whether a record of theirs `spans_lines`, from one split pass."""
-    lines = spark.read.text(path).select(
+    lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.when(F.col("value").contains(key_column), F.xxhash64("value")).alias("header"),
-        F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").alias("is_open"),
+        F.expr(f"{has_odd_quotes('value')} AND {leaves_field_open('value')}").alias("is_open"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
     )
@@ -27,23 +32,35 @@ def _layouts(spark: SparkSession, path: str, key_column: str) -> DataFrame:
     return aggregate(aggregate(lines, ["file"], layout), list(layout), {"files": "collect_list(file)"})
 
 
-def read_by_layout(spark: SparkSession, path: str, key_column: str) -> list[DataFrame]:
-    """The text of the files at `path`, as one table per header. Every header should name `key_column`.
+def _patterns(files: Sequence[str]) -> list[str]:
+    return [glob_escaped(unquote(file)) for file in files]
+
 
-    A file with a line break inside quotes cannot be split, so it is read by one task. All others are
-    still read by as many as their size calls for.
+def read_by_layout(spark: SparkSession, paths: Sequence[str], key_column: str, **options: str) -> Iterator[DataFrame]:
+    """The text of the files at `paths`, as tables that each have one header, which should name `key_column`.
+
+    Every file is read by as many tasks as its size calls for, also if it breaks lines inside quotes. Only
+    one that does so and is badly quoted besides, or ends its lines with bare carriage returns, takes one task.
     """
 
-    def read(source: str | list[str], spans_lines: bool, **options: str) -> DataFrame:
+    def read(source: Sequence[str], whole_files: bool) -> DataFrame:
         # With enforceSchema off, a header that does not fit is an error instead of being read by position.
-        reader = spark.read.options(header=True, escape='"', enforceSchema=False, **options)
-        return reader.csv(source, multiLine=spans_lines)
-
-    layouts = _layouts(spark, path, key_column).collect()
-    if len(layouts) <= 1:
-        return [read(path, any(layout.spans_lines for layout in layouts))]
-    root = {"basePath": path} if Folder(spark, path).exists() else {}
-    return [
-        read([glob_escaped(unquote(file)) for file in layout.files], layout.spans_lines, **root)
-        for layout in layouts
-    ]
+        reader = spark.read.options(header=True, enforceSchema=False, **_DIALECT, **options)
+        return reader.csv(list(source), multiLine=whole_files)
+
+    layouts = _layouts(spark.read.options(**options).text(list(paths)), key_column).collect()
+    if len(layouts) <= 1 and not any(layout.spans_lines for layout in layouts):
+        yield read(paths, whole_files=False)
+        return
+    for layout in layouts:
+        files = _patterns(layout.files)
+        if not layout.spans_lines:
+            yield read(files, whole_files=False)
+            continue
+        records = BrokenRecords(spark.read.options(**options).text(files, lineSep="\n"))
+        if records.irregular_files:
+            yield read(_patterns(records.irregular_files), whole_files=True)
+        for sample in sorted(set(layout.files) - set(records.irregular_files))[:1]:
+            header = spark.read.options(header=True, **_DIALECT).csv(_patterns([sample])).columns
+            yield records.parsed(header, _DIALECT)
+        records.discard()
