@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain, count
 
-from ledgersift.functions.formulas import text_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgersift.functions.formulas import quoted, text_array
 
 # `currency_<label>` must not shadow the columns `currency_type` and `currency_flags`.
 _RESERVED_LABELS = ("type", "flags")
+_SPELLING = "ledgersift.spelling"
 
 
 def _caseless(label: str) -> str:
@@ -20,7 +25,7 @@ def numbered_labels(currencies: Sequence[str]) -> dict[int, str]:
     """Each currency's number, from 1, and the text that stands for it in column names.
 
     The label is the code itself. Spark ignores case in column names, so where `usd` follows `USD`
-    it is labelled `usd_2`.
+    it is labelled `usd_2` within a plan; `with_spellings` notes its own name for the outputs.
     """
     taken = set(_RESERVED_LABELS)
     labels = {}
@@ -31,6 +36,22 @@ def numbered_labels(currencies: Sequence[str]) -> dict[int, str]:
     return labels
 
 
+def with_spellings(table: DataFrame, currencies: Sequence[str], patterns: Iterable[str]) -> DataFrame:
+    """Note in its metadata the exact name of each column whose label, in one of the `patterns`, is not its code."""
+    relabelled = [pair for pair in zip(numbered_labels(currencies).values(), currencies) if pair[0] != pair[1]]
+    if not relabelled:
+        return table
+    exact = {pattern.format(label): pattern.format(code) for pattern in patterns for label, code in relabelled}
+    others = set(table.columns) - set(exact)
+    noted = {name: {_SPELLING: spelling} for name, spelling in exact.items() if spelling not in others}
+    return table.select([F.expr(quoted(name)).alias(name, metadata=noted.get(name)) for name in table.columns])
+
+
+def exact_names(schema: StructType) -> list[str]:
+    """The column names with every currency under its own spelling. Two of them may differ only in case."""
+    return [field.metadata.get(_SPELLING, field.name) for field in schema]
+
+
 def currency_number(currencies: Sequence[str]) -> str:
     """The number of each row's currency, null without one.
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.currency_columns import currency_number, numbered_labels
+from ledgersift.functions.currency_columns import currency_number, numbered_labels, with_spellings
 from ledgersift.functions.formulas import (
     RECEIVED,
     SENT,
@@ -51,7 +51,8 @@ def one_hot_currency(transactions: DataFrame, currencies: Sequence[str] | None =
         f"currency_{label}": f"int(code_number <=> {number})"
         for number, label in numbered_labels(currencies).items()
     }
-    return extend(with_currency_number(transactions, currencies), flags).drop("code_number")
+    wide = extend(with_currency_number(transactions, currencies), flags).drop("code_number")
+    return with_spellings(wide, currencies, ["currency_{}"])
 
 
 def usage_formulas(bounds: Bounds | None = None) -> dict[str, str]:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.currency_columns import with_spellings
 from ledgersift.operators import currency, sketches
 from ledgersift.operators.assembly import union_all
 from ledgersift.operators.bounds import Bounds, ledger_bounds
@@ -73,9 +74,9 @@ def export_currency_counts(transactions: DataFrame, output: str) -> DataFrame:
     codes = currency.observed_currencies(transactions)
     bounds = ledger_bounds(transactions)
     usage = save(currency.account_currencies(account_legs(transactions), bounds)).rows
-    formulas = currency.count_formulas(codes, currency.LIFETIME_COLUMNS | currency.RECENT_COLUMNS)
-    wide = currency.pivot_currencies(usage, codes, formulas)
-    Export(transactions.sparkSession, output).replace(wide)
+    columns = currency.LIFETIME_COLUMNS | currency.RECENT_COLUMNS
+    wide = currency.pivot_currencies(usage, codes, currency.count_formulas(codes, columns))
+    Export(transactions.sparkSession, output).replace(with_spellings(wide, codes, columns))
     return usage.dropna(subset=["currency_type"])
 
 

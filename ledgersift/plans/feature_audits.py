@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgersift.functions.currency_columns import exact_names
 from ledgersift.functions.formulas import aggregate, extend, only, or_zero, per_account, quoted, text_array
 from ledgersift.operators.assembly import attach_features, clean_features
 from ledgersift.operators.labels import label_accounts
@@ -36,7 +37,7 @@ def _with_count_below(histogram: DataFrame, count: str) -> DataFrame:
 
 def feature_profile(table: DataFrame) -> DataFrame:
     """A row per feature of a zero-filled table: how often it is used, its range, quantiles and moments."""
-    features = feature_columns(table)
+    features, spellings = feature_columns(table), dict(zip(table.columns, exact_names(table.schema)))
     values = _values(save(table).rows, features)
     summary = {
         "total": "count(*)",
@@ -51,7 +52,7 @@ def feature_profile(table: DataFrame) -> DataFrame:
     ranked = lookup_join(_with_count_below(histogram, "accounts"), summaries, ["position"], "inner", len(features))
     quantiles = {f"p{percent}": f"max({only(f'100 * below < {percent} * total', 'value')})" for percent in (50, 99)}
     return aggregate(ranked, summaries.columns, quantiles).selectExpr(
-        f"{text_array(features)}[position] AS feature",
+        f"{text_array(map(spellings.get, features))}[position] AS feature",
         "nonzero_accounts",
         "min_value",
         *quantiles,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,16 +15,24 @@ QUERY_OUTPUT = "spark.ledgersift.queryOutput"
 
 
 @contextmanager
-def unless_set(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, fill in those settings that the session leaves open."""
-    added = [name for name in values if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, values[name])
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the session has these settings."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def unless_set(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Within the block, fill in those settings that the session leaves open."""
+    return overridden(spark, {name: value for name, value in values.items() if spark.conf.get(name, None) is None})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

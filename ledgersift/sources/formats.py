@@ -1,17 +1,26 @@
-"""How the library's own tables are written as files and read back."""
+"""How the library's own tables are written as files and read back.
+
+Files name every currency column by its exact code, even where two differ only in case. A default Spark
+session cannot tell such names apart, so they are read back under the labels that plans use.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from ledgersift import settings
+from ledgersift.functions.currency_columns import exact_names
+from ledgersift.sources.scratch import save
 
 # By default a job's files are renamed one after another when it ends. This lets each task put its own in
 # place, which is safe because no reader looks at a folder before it is marked as finished. A committer
 # that the cluster sets for an object store takes precedence.
 COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+_CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 _CSV = {
     "header": "true",
     "escape": '"',
@@ -24,12 +33,26 @@ _WRITE_OPTIONS = {"csv": _CSV, "parquet": {}}
 READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "nullValue": "\x01null\x01"}, "parquet": {}}
 
 
-def write_files(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
-    """Write to a folder that does not exist yet."""
-    rows.write.save(path, format=file_format, **_WRITE_OPTIONS[file_format], **COMMIT_IN_TASKS, **options)
+def write_files(rows: DataFrame, path: str, file_format: str, exact: bool = False, **options: str) -> None:
+    """Write to a folder that does not exist yet, with the columns under their `exact` names or their labels."""
+    session = {}
+    if exact and exact_names(rows.schema) != rows.columns:
+        rows, session = rows.toDF(*exact_names(rows.schema)), _CASE_SENSITIVE
+    with settings.overridden(rows.sparkSession, session):
+        rows.write.save(path, format=file_format, **_WRITE_OPTIONS[file_format], **COMMIT_IN_TASKS, **options)
+
 
+def read_files(
+    spark: SparkSession, patterns: Sequence[str], file_format: str, schema: StructType, exact: bool = False
+) -> DataFrame:
+    """The rows that `write_files` was given with this schema.
 
-def read_files(spark: SparkSession, patterns: Sequence[str], file_format: str, schema: StructType) -> DataFrame:
-    """The rows that `write_files` wrote with this schema."""
+    CSV columns are matched by position. Parquet columns are matched by name when the read is run, so a
+    table whose exact names are not its labels is copied to scratch at once, while the session heeds case.
+    """
     reader = spark.read.options(**READ_OPTIONS[file_format], maxColumns=len(schema) + 1)
-    return reader.load(list(patterns), file_format, schema)
+    if file_format == "csv" or not exact or exact_names(schema) == schema.names:
+        return reader.load(list(patterns), file_format, schema)
+    stored = StructType([StructField(name, field.dataType) for name, field in zip(exact_names(schema), schema)])
+    with settings.overridden(spark, _CASE_SENSITIVE):
+        return save(reader.load(list(patterns), file_format, stored).toDF(*schema.names).to(schema.toNullable())).rows

@@ -71,6 +71,8 @@ class Export(Publication):
     On an object store a move is a copy. A `CatalogTable` moves nothing.
     """
 
+    exact_names = True
+
     def __init__(self, spark: SparkSession, path: str):
         self._front = Folder(spark, path)
         self.path = self._front.path
@@ -126,7 +128,7 @@ def read_exported(spark: SparkSession, path: str) -> DataFrame:
     if sorted(folder.names(pattern)) != marker["files"]:
         raise IncompleteTableError(f"The files at {path} are not those that its {MARKER} lists.")
     schema = StructType.fromJson(marker["schema"])
-    return read_files(spark, [f"{folder.as_pattern}/{pattern}"], marker["format"], schema)
+    return read_files(spark, [f"{folder.as_pattern}/{pattern}"], marker["format"], schema, exact=True)
 
 
 class CatalogTable(Publication):
@@ -135,6 +137,7 @@ class CatalogTable(Publication):
     Each version is an external table below `path`, and the name is a view of one of them. Altering that
     view is one step in the catalog that switches location, format and columns together; the columns change
     whenever a ledger gains a currency. A query that began before the switch goes on reading its version.
+    Catalogs ignore case, so here a currency `usd` beside `USD` keeps the label `usd_2`.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str):

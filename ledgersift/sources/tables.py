@@ -53,6 +53,9 @@ class Table:
     A `tag` identifies the input of a write, so that a retry can be skipped.
     """
 
+    # Whether the files name each currency column by its exact code.
+    exact_names = False
+
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str] = (), cluster_by: str | None = None
     ):
@@ -158,7 +161,7 @@ class Table:
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of the given writes, as they were written."""
         patterns = [path for write in writes for path in self._paths(write)]
-        return read_files(self.spark, patterns, writes[-1].file_format, self.schema_of(writes[-1]))
+        return read_files(self.spark, patterns, writes[-1].file_format, self.schema_of(writes[-1]), self.exact_names)
 
     def schema_of(self, write: Write) -> StructType:
         return StructType.fromJson(json.loads(Folder(self.spark, self.location(write)).read_text(_SCHEMA)))
@@ -198,6 +201,6 @@ class Table:
         if self.cluster_by:
             write_files(rows.sortWithinPartitions(self.cluster_by), target.path, file_format, **_SMALL_PAGES)
         else:
-            write_files(rows, target.path, file_format)
+            write_files(rows, target.path, file_format, self.exact_names)
         target.write_text(_SCHEMA, rows.schema.json())
         target.write_text(_MARKER, "")
