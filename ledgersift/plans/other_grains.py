@@ -1,14 +1,14 @@
-"""Labelled feature tables whose rows are owners or single transfers instead of accounts."""
+"""Labelled feature tables that describe owners, single transfers, or the accounts around an account."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.formulas import aggregate, named, only, or_zero, rewrite
+from ledgersift.functions.formulas import RECEIVED, SENT, aggregate, named, only, or_zero, per_account, rewrite
 from ledgersift.graph.components import same_owner_groups
 from ledgersift.operators.assembly import attach_features, clean_features
-from ledgersift.operators.labels import LABEL_HORIZON, with_alert_days
-from ledgersift.operators.legs import FLOWS, account_days, account_legs
+from ledgersift.operators.labels import LABEL_HORIZON, label_accounts, with_alert_days
+from ledgersift.operators.legs import FLOWS, account_days, account_legs, between_accounts
 from ledgersift.plans.feature_tables import BASIC_FEATURES, basic_features
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import save
@@ -35,6 +35,23 @@ def owner_features(tx: DataFrame, alerts: DataFrame) -> DataFrame:
     return clean_features(table.selectExpr("owner_id", "group_size", *BASIC_FEATURES, label))
 
 
+def counterparty_features(tx: DataFrame, alerts: DataFrame) -> DataFrame:
+    """For each account, the mean basic features of the other accounts that pay it, and of those that it pays.
+
+    A counterparty counts once per mean, however many transfers link the two. Means are summed where the
+    counterparties' features lie, so a hub receives one partial sum per task and not a row per partner.
+    """
+    basic = save(basic_features(account_legs(tx)))
+    links = save(between_accounts(tx).select(*_SIDES.values()).distinct()).rows
+    theirs = basic.rows.withColumnRenamed("acct", "counterparty")
+    partners = lookup_join(account_legs(links), theirs, ["counterparty"], "inner", basic.count)
+    roles = {"sender": RECEIVED, "recipient": SENT}
+    counts = {f"{role}_count": f"count_if({side})" for role, side in roles.items()}
+    means = {f"{role}s_{name}": f"avg({only(side, name)})" for role, side in roles.items() for name in BASIC_FEATURES}
+    table = attach_features(basic.rows.select("acct"), per_account(partners, counts | means))
+    return label_accounts(clean_features(table), alerts)
+
+
 def _before_today(measure: str, *keys: str) -> str:
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return f"{measure} OVER (PARTITION BY {', '.join(keys)} ORDER BY txn_date {frame})"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.graph import communities, components, cores, cycles, flow, paths, similarity
+from ledgersift.graph import communities, components, cores, cycles, flow, paths, relays, similarity
 from ledgersift.queries.inputs import QueryInputs
 
 
@@ -63,3 +63,9 @@ def three_account_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_recipient_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts that have at least 30% of their recipients in common."""
     return similarity.similar_recipient_accounts(QueryInputs(spark, data_dir).tx())
+
+
+def scatter_gather_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts between which money passes, within a day, through two or more intermediaries."""
+    data = QueryInputs(spark, data_dir)
+    return relays.scatter_gather_flows(data.tx(), data.alerts)
