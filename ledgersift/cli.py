@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift import settings
-from ledgersift.plans import jobs
+from ledgersift.plans import jobs, reconciliation
 from ledgersift.queries import catalog
 from ledgersift.session import build_session
+from ledgersift.sources import files
 from ledgersift.sources.publishing import Export
 
 # Each job's help text and default output format.
@@ -22,6 +23,10 @@ _JOBS = {
     "full": ("publish the full account table as of a cutoff day", "parquet"),
     "all": ("publish all three tables, resuming a run that was stopped", "parquet"),
 }
+_LEDGER_JOBS = {
+    "prepare": "check a ledger and store its legs by account, for any number of feature jobs",
+    "by-day": "copy a ledger to a folder per day, so that jobs with a cutoff skip the later ones",
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -30,12 +35,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (purpose, file_format) in _JOBS.items():
         job = commands.add_parser(name, help=purpose)
-        job.add_argument("--transactions", required=True, help="ledger as headed CSV or Parquet")
+        job.add_argument("--transactions", required=True, help="ledger as headed CSV, as Parquet, or prepared")
         job.add_argument("--alerts", required=True, help="alert list as headed CSV or Parquet")
-        job.add_argument("--rates", help="rate sheet; by default the built-in rates apply")
+        job.add_argument("--name", help="publish under this name in the catalog, with the files below --output")
         _add_output(job, file_format)
+    for name, purpose in _LEDGER_JOBS.items():
+        job = commands.add_parser(name, help=purpose)
+        job.add_argument("--transactions", required=True, help="ledger as headed CSV or Parquet")
+        job.add_argument("--output", required=True, help="folder to write to")
+    for name in (*_JOBS, "prepare"):
+        commands.choices[name].add_argument("--rates", help="rate sheet; by default the built-in rates apply")
+    for name in ("daily", "full"):
+        commands.choices[name].add_argument("--currencies", nargs="+", help="by default those in the ledger")
     commands.choices["full"].add_argument("--as-of", type=int, help="cutoff day; by default the last")
+    commands.choices["full"].add_argument("--profile", action="store_true", help="also report on both inputs")
     commands.choices["all"].add_argument("--run-id", help="a new id rebuilds from unchanged inputs")
+    check = commands.add_parser("reconcile", help="compare the three published tables with each other")
+    for kind in reconciliation.TABLES:
+        check.add_argument(f"--{kind}", required=True, help=f"where the {kind} table was published")
+    check.add_argument("--output", required=True, help="folder to publish the mismatches to")
     query = commands.add_parser("query", help="publish the result of a ready-made query")
     query.add_argument("name", choices=sorted(catalog()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with transfers.parquet and the other tables")
@@ -66,14 +84,31 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = jobs.Inputs(args.transactions, args.alerts, args.rates)
+    published = {"output": args.output, "file_format": args.format, "name": args.name}
     if args.command == "basic":
-        jobs.run_basic(spark, inputs, args.output, args.format)
+        jobs.run_basic(spark, inputs, **published)
     elif args.command == "daily":
-        _print_report(jobs.run_daily(spark, inputs, args.output, args.format).report())
+        _print_report(jobs.run_daily(spark, inputs, currencies=args.currencies, **published).report())
     elif args.command == "full":
-        _print_report(jobs.run_full(spark, inputs, args.output, args.as_of, args.format).report())
+        run = jobs.run_full(spark, inputs, as_of=args.as_of, currencies=args.currencies, **published)
+        if args.profile:
+            _print_report(run.input_profile())
+        _print_report(run.report())
+    else:
+        _print_report(jobs.run_all(spark, inputs, run_id=args.run_id, **published))
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.command == "query":
+        _run_query(spark, args)
+    elif args.command == "prepare":
+        jobs.run_prepare(spark, args.transactions, args.output, args.rates)
+    elif args.command == "by-day":
+        files.write_ledger_by_day(files.read_transactions(spark, args.transactions), args.output)
+    elif args.command == "reconcile":
+        _print_report(reconciliation.run_reconciliation(spark, args.basic, args.daily, args.full, args.output))
     else:
-        _print_report(jobs.run_all(spark, inputs, args.output, args.run_id, args.format))
+        _run_job(spark, args)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -84,6 +119,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgersift").setLevel(logging.INFO)
-    run = _run_query if args.command == "query" else _run_job
-    run(build_session(args.master), args)
+    _run(build_session(args.master), args)
     print(args.output)

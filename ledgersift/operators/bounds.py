@@ -50,6 +50,12 @@ def slice_as_of(transactions: DataFrame, as_of: int | None = None) -> DataFrame:
     return transactions if as_of is None else transactions.where(F.col("txn_date") <= as_of)
 
 
+def up_to_or_undated(transactions: DataFrame, as_of: int | None) -> DataFrame:
+    """Like `slice_as_of`, but rows without a day stay, so that a check of the slice still finds them."""
+    day = F.col("txn_date")
+    return transactions if as_of is None else transactions.where((day <= as_of) | day.isNull())
+
+
 def ledger_bounds(transactions: DataFrame, as_of: int | None = None) -> Bounds:
     """Scan the day column once. The cutoff is `as_of`, or else the ledger's last day."""
     days = slice_as_of(transactions, as_of).agg(F.min("txn_date"), F.max("txn_date"))

@@ -20,6 +20,7 @@ VALUED_COUNTS = {
     "received_valued": f"count_if({RECEIVED} AND txn_amt_twd IS NOT NULL)",
 }
 BOTH_DIRECTIONS = "sent_count > 0 AND received_count > 0"
+DIRECTION = {"direction": "IF(is_sent, 'sent', 'received')"}
 
 
 def account_legs(tx: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def account_legs(tx: DataFrame) -> DataFrame:
     view = {
         "acct": "IF(is_sent, from_acct, to_acct)",
         "counterparty": "IF(is_sent, to_acct, from_acct)",
-        "direction": "IF(is_sent, 'sent', 'received')",
+        **DIRECTION,
     }
     return extend(sides, view).drop("from_acct", "to_acct").where("acct IS NOT NULL")
 

@@ -19,7 +19,7 @@ from ledgersift.operators.assembly import attach_features, clean_features
 from ledgersift.operators.bounds import Bounds
 from ledgersift.operators.labels import flag_alerted
 from ledgersift.operators.legs import account_legs, account_universe, between_accounts
-from ledgersift.scaling.hot_keys import HotKeys, per_key
+from ledgersift.scaling.hot_keys import HotKeys, Layout, per_key
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import save
 
@@ -89,7 +89,7 @@ def counterparty_gini(edges: DataFrame) -> DataFrame:
     return per_account(_edge_classes(edges), CONCENTRATION)
 
 
-def partner_features(legs: DataFrame, bounds: Bounds, hubs: HotKeys | None = None) -> DataFrame:
+def partner_features(legs: DataFrame, bounds: Bounds, hubs: HotKeys | Layout | None = None) -> DataFrame:
     """Degrees, the last week's partners and concentration together, from one pass over the edges."""
 
     def compute(part: DataFrame) -> DataFrame:

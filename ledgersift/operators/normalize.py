@@ -90,8 +90,12 @@ def flag_weekend(transactions: DataFrame) -> DataFrame:
     return extend(transactions, {"day_of_week": weekday, "is_weekend": f"int({weekday} >= 5)"})
 
 
+def with_flags(timed: DataFrame) -> DataFrame:
+    """Add the night, round-amount and weekend flags to timed and converted rows."""
+    return flag_weekend(flag_round_amount(flag_night(timed)))
+
+
 def prepare(transactions: DataFrame, rates: Rates = None) -> DataFrame:
     """Apply every step above. Spark only evaluates the columns that a later step uses."""
     timed = event_timestamp(parse_time_of_day(transactions))
-    encoded = encode_channel(encode_self_flag(convert_currency(timed, rates)))
-    return flag_weekend(flag_round_amount(flag_night(encoded)))
+    return with_flags(encode_channel(encode_self_flag(convert_currency(timed, rates))))

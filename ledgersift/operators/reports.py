@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from ledgersift import schemas
 from ledgersift.functions.fields import UNKNOWN
 from ledgersift.functions.formulas import aggregate, named, or_zero, sum_where
-from ledgersift.operators.bounds import Bounds
 from ledgersift.operators.labels import alerted_accounts, flag_alerted
 from ledgersift.operators.legs import account_universe
 from ledgersift.operators.normalize import Rates, encode_self_flag, with_rate
+from ledgersift.operators.validation import LedgerProfile, check_ledger
 
 _NOT_FEATURES = ("acct", "txn_date", "is_alert")
 
@@ -40,27 +40,31 @@ def label_summary(labelled: DataFrame, alerts: DataFrame | None = None) -> DataF
     return summary.withColumn("flagged_accounts", alerted_accounts(alerts).groupBy().count().scalar())
 
 
-def input_profile(transactions: DataFrame, alerts: DataFrame, bounds: Bounds) -> DataFrame:
-    """One row with the size and day range of both inputs."""
-    alert_profile = alerts.selectExpr(
-        """struct(
-            count(*) AS alert_count,
-            count(DISTINCT acct) AS alerted_account_count,
-            min(event_date) AS first_alert_day,
-            max(event_date) AS last_alert_day)"""
-    )
-    by_currency = transactions.groupBy("currency_type").count()
-    ledger = {"transfer_count": or_zero("sum(count)"), "currency_count": "count(currency_type)"}
-    profile = aggregate(by_currency, [], ledger).select(
-        "transfer_count",
-        account_universe(transactions).groupBy().count().scalar().alias("account_count"),
-        "currency_count",
+def describe_inputs(
+    profile: LedgerProfile, accounts: DataFrame, alerts: DataFrame, as_of: int | None = None
+) -> DataFrame:
+    """`input_profile` of a ledger that has been profiled already, given a row for each of its `accounts`."""
+    bounds = profile.bounds(as_of)
+    alert_profile = {
+        "alert_count": "count(*)",
+        "alerted_account_count": "count(DISTINCT acct)",
+        "first_alert_day": "min(event_date)",
+        "last_alert_day": "max(event_date)",
+    }
+    return aggregate(alerts, [], alert_profile).select(
+        F.lit(profile.transfer_count(as_of)).cast("bigint").alias("transfer_count"),
+        accounts.groupBy().count().scalar().alias("account_count"),
+        F.lit(len(profile.currencies)).cast("bigint").alias("currency_count"),
         F.lit(bounds.first_day).cast("int").alias("first_txn_day"),
         F.lit(bounds.cutoff_day).cast("int").alias("cutoff_day"),
         F.lit(bounds.span_seconds).cast("bigint").alias("span_seconds"),
-        alert_profile.scalar().alias("alerts"),
+        *alert_profile,
     )
-    return profile.select("*", "alerts.*").drop("alerts")
+
+
+def input_profile(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row with the size and day range of both inputs."""
+    return describe_inputs(check_ledger(transactions), account_universe(transactions), alerts)
 
 
 def ledger_quality(transactions: DataFrame, rates: Rates = None) -> DataFrame:

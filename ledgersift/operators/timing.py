@@ -22,7 +22,7 @@ from ledgersift.functions.formulas import (
 from ledgersift.operators.bounds import Bounds
 from ledgersift.operators.forwarding import with_forwarding
 from ledgersift.operators.legs import FLOWS, SUMMED_FLOWS, account_seconds
-from ledgersift.scaling.hot_keys import HotKeys
+from ledgersift.scaling.hot_keys import HotKeys, Layout
 from ledgersift.scaling.scans import Scan, scan_by
 
 # Transfers less than this far apart belong to one burst.
@@ -34,7 +34,7 @@ ENTROPY_EPSILON = 1e-10
 _LINES = {"sent": "sent_count", "received": "received_count", "all": "sent_count + received_count"}
 
 
-def account_timeline(legs: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
+def account_timeline(legs: DataFrame, hubs: HotKeys | Layout | None = None) -> DataFrame:
     """The steps of each account's three timelines.
 
     A row says that `<line>_count` transfers each came `<line>_gap` seconds after the one before; the

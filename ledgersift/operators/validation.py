@@ -1,43 +1,70 @@
-"""One pass that checks every transfer and finds what decides the shape of the feature tables."""
+"""One pass that checks every transfer and finds all that the plans of the feature tables depend on."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
 from ledgersift.functions import fields
-from ledgersift.functions.formulas import aggregate
+from ledgersift.functions.formulas import aggregate, extend, only
 from ledgersift.operators.bounds import Bounds
 from ledgersift.operators.normalize import encode_channel, event_timestamp, parse_time_of_day
+from ledgersift.scaling.hot_keys import BucketCensus, HotKeys
+
+# What a row of the statistics counts: transfers on a day or in a currency, or legs in a bucket of accounts.
+_DAY, _CURRENCY, _BUCKET = range(3)
 
 
 @dataclass(frozen=True)
 class LedgerProfile:
-    """A ledger's range of days, None if it is empty, and its sorted currency codes if they were asked for."""
+    """A ledger's transfers per day, its sorted currency codes if they were asked for, and its hub accounts."""
 
-    first_day: int | None
-    last_day: int | None
+    transfers_by_day: Mapping[int, int]
     currencies: list[str] | None
+    hubs: HotKeys
 
     def bounds(self, as_of: int | None = None) -> Bounds:
-        return Bounds(self.first_day, self.last_day if as_of is None else as_of)
+        days = self.transfers_by_day
+        return Bounds(min(days, default=None), max(days, default=None) if as_of is None else as_of)
+
+    def transfer_count(self, as_of: int | None = None) -> int:
+        return sum(count for day, count in self.transfers_by_day.items() if as_of is None or day <= as_of)
+
+    def to_json(self) -> dict:
+        return asdict(self)
+
+    @classmethod
+    def from_json(cls, stored: Mapping) -> LedgerProfile:
+        def numbered(counts: Mapping[str, int]) -> dict[int, int]:
+            return {int(number): count for number, count in counts.items()}
+
+        hubs = HotKeys(**{**stored["hubs"], "pieces": numbered(stored["hubs"]["pieces"])})
+        return cls(numbered(stored["transfers_by_day"]), stored["currencies"], hubs)
 
 
 def check_ledger(transactions: DataFrame, with_currencies: bool = True) -> LedgerProfile:
-    """Fail on any unparseable day, clock or channel, which a table that does not use it never would."""
+    """Profile the ledger in one scan, and fail on any unparseable day, clock or channel.
+
+    A table that does not use such a field would never notice. What is shuffled and collected is bounded
+    by the calendar, the currencies and the shuffle partitions, whatever the number of transfers.
+    """
+    census = BucketCensus(transactions.sparkSession)
     parsed = encode_channel(event_timestamp(parse_time_of_day(transactions)))
-    measures = {
-        "first_day": "min(txn_date)",
-        "last_day": "max(txn_date)",
-        "parsed_fields": "max(txn_timestamp + channel_type)",
-    }
-    groups = aggregate(parsed, ["currency_type"] if with_currencies else [], measures).collect()
-    return LedgerProfile(
-        first_day=min((row.first_day for row in groups), default=None),
-        last_day=max((row.last_day for row in groups), default=None),
-        currencies=sorted({row.currency_type for row in groups} - {None}) if with_currencies else None,
-    )
+    entries = [f"{_DAY}, txn_date, string(NULL), txn_timestamp + channel_type"]
+    for side in ("from_acct", "to_acct"):
+        entries.append(f"{_BUCKET}, {only(f'{side} IS NOT NULL', census.bucket([side]))}, NULL, NULL")
+    if with_currencies:
+        entries.append(f"{_CURRENCY}, NULL, string(currency_type), NULL")
+    stacked = parsed.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (kind, number, code, fields)")
+    counts = aggregate(stacked, ["kind", "number", "code"], {"size": "count(*)", "parsed_fields": "max(fields)"})
+    rank = {"rank": "row_number() OVER (PARTITION BY kind ORDER BY size DESC)"}
+    ranked = extend(counts.where("number IS NOT NULL OR code IS NOT NULL"), rank)
+    rows = ranked.where(f"kind <> {_BUCKET} OR rank <= {census.shares}").collect()
+    by_day, largest = ({row.number: row.size for row in rows if row.kind == kind} for kind in (_DAY, _BUCKET))
+    codes = sorted(row.code for row in rows if row.kind == _CURRENCY) if with_currencies else None
+    return LedgerProfile(by_day, codes, census.hot_keys(["acct"], largest, total=2 * sum(by_day.values())))
 
 
 def check_alerts(alerts: DataFrame) -> None:

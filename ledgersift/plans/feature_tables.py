@@ -6,15 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgersift.functions.currency_columns import with_spellings
 from ledgersift.functions.formulas import Formulas, extend, named, only, per_account
 from ledgersift.operators import currency, daily, forwarding, indicators, network, timing, volume
-from ledgersift.operators.assembly import attach_features, clean_features, select_features
-from ledgersift.operators.bounds import Bounds, slice_as_of
+from ledgersift.operators.assembly import attach_features, clean_features, select_features, union_all
+from ledgersift.operators.bounds import Bounds, slice_as_of, up_to_or_undated
 from ledgersift.operators.labels import label_accounts, label_days, label_window
 from ledgersift.operators.legs import account_legs
 from ledgersift.operators.normalize import Rates, prepare
-from ledgersift.operators.validation import check_ledger
-from ledgersift.scaling.hot_keys import HotKeys
+from ledgersift.plans.prepared import PreparedLedger
+from ledgersift.scaling.hot_keys import HotKeys, Layout
 
 BASIC_FEATURES = (
     "pass_through_day_count",
@@ -53,6 +54,11 @@ def basic_account_features(
     return label_accounts(basic_features(account_legs(prepare(transactions, rates))), alerts)
 
 
+def basic_table(ledger: PreparedLedger, alerts: DataFrame) -> DataFrame:
+    """`basic_account_features` of a prepared ledger."""
+    return union_all(label_accounts(basic_features(part.legs), part.beside(alerts)) for part in ledger.parts)
+
+
 def daily_feature_names() -> list[str]:
     """The 24 daily features that exist whichever currencies the ledger has."""
     return [
@@ -66,7 +72,9 @@ def daily_feature_names() -> list[str]:
     ]
 
 
-def daily_features(legs: DataFrame, alerts: DataFrame, currencies: Sequence[str]) -> DataFrame:
+def daily_features(
+    legs: DataFrame, alerts: DataFrame, currencies: Sequence[str], hubs: HotKeys | Layout | None = None
+) -> DataFrame:
     """The daily panel with all of its running, lagged and rolling features, and its label."""
     windows = {
         **daily.RUNNING_TOTALS,
@@ -80,7 +88,15 @@ def daily_features(legs: DataFrame, alerts: DataFrame, currencies: Sequence[str]
         running = daily.running_ratios(daily.running_currency_counts(extend(panel, windows), currencies))
         return label_days(daily.running_currency_mix(running, currencies), alerts)
 
-    return daily.daily_activity(legs, currencies, complete)
+    return daily.daily_activity(legs, currencies, complete, hubs)
+
+
+def daily_table(ledger: PreparedLedger, alerts: DataFrame, currencies: Sequence[str] | None = None) -> DataFrame:
+    """`daily_account_features` of a prepared ledger."""
+    codes = ledger.profile.currencies if currencies is None else currencies
+    columns = ["acct", "txn_date", *daily_feature_names(), "is_alert", *daily.running_currency_names(codes)]
+    parts = (daily_features(part.legs, part.beside(alerts), codes, part.hubs) for part in ledger.parts)
+    return with_spellings(select_features(union_all(parts), columns), codes, daily.RUNNING_CURRENCY_COLUMNS)
 
 
 def daily_account_features(
@@ -93,12 +109,7 @@ def daily_account_features(
 
     Pass `currencies` to get the same columns from every ledger; by default they are the observed ones.
     """
-    if currencies is None:
-        currencies = currency.observed_currencies(transactions)
-    features = daily_features(account_legs(prepare(transactions, rates)), alerts, currencies)
-    per_currency = daily.running_currency_names(currencies)
-    columns = ["acct", "txn_date", *daily_feature_names(), "is_alert", *per_currency]
-    return select_features(features, columns)
+    return daily_table(PreparedLedger.of(transactions, rates, currencies is None), alerts, currencies)
 
 
 def _habits(legs: DataFrame, bounds: Bounds, currencies: Sequence[str], formulas: Formulas) -> DataFrame:
@@ -106,10 +117,13 @@ def _habits(legs: DataFrame, bounds: Bounds, currencies: Sequence[str], formulas
     per_hour = {name: only("grouping(txn_hour) = 0", count) for name, count in timing.HOUR_COUNTS.items()}
     groups = legs.groupingSets([["acct", "currency_type"], ["acct", "txn_hour"]], "acct", "currency_type", "txn_hour")
     counts = groups.agg(*named(currency.usage_formulas(bounds) | per_hour)).repartition("acct")
-    return per_account(currency.with_currency_number(extend(counts, timing.HOUR_SHARES), currencies), formulas)
+    numbered = currency.with_currency_number(extend(counts, timing.HOUR_SHARES), currencies)
+    return per_account(numbered, {**formulas, **timing.HOUR_ENTROPY})
 
 
-def full_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = ()) -> DataFrame:
+def full_features(
+    legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = (), hubs: HotKeys | Layout | None = None
+) -> DataFrame:
     """78 features, and four more per currency, for every account, without a label.
 
     `layout` lists the feature groups in column order, each with the rows that it is computed over.
@@ -124,10 +138,10 @@ def full_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = (
         ("edges", network.recent_partner_formulas(bounds, 7)),
         ("legs", volume.recent_share_formulas(bounds, 7)),
         ("legs", volume.recent_flow_formulas(bounds, 30) | volume.recent_share_formulas(bounds, 30)),
-        ("habits", currency.count_formulas(currencies, currency.LIFETIME_COLUMNS)),
-        ("habits", currency.CURRENCY_MIX),
-        ("habits", currency.count_formulas(currencies, currency.RECENT_COLUMNS)),
-        ("habits", currency.RECENT_DIVERSITY),
+        ("currencies", currency.count_formulas(currencies, currency.LIFETIME_COLUMNS)),
+        ("currencies", currency.CURRENCY_MIX),
+        ("currencies", currency.count_formulas(currencies, currency.RECENT_COLUMNS)),
+        ("currencies", currency.RECENT_DIVERSITY),
         ("features", indicators.TXN_PER_DAY | indicators.TXN_PER_PARTNER),
         ("features", indicators.spike_formulas(bounds) | indicators.currency_shift_formulas(bounds)),
         ("timeline", timing.timeline_gap_formulas(bounds) | timing.BURSTS),
@@ -136,7 +150,7 @@ def full_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = (
         ("timeline", forwarding.FAST_FORWARDS),
         ("edges", network.CONCENTRATION),
         ("legs", volume.WEEKEND_ACTIVITY),
-        ("habits", timing.HOUR_ENTROPY),
+        ("hours", timing.HOUR_ENTROPY),
         ("features", indicators.MOMENTUM),
         ("features", indicators.PASS_THROUGH_PER_SENDER | indicators.RECEIVED_PER_SENDER),
     ]
@@ -145,23 +159,35 @@ def full_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str] = (
         return {name: sql for source, group in layout if source == rows for name, sql in group.items()}
 
     dealings = legs.select("acct", "counterparty", "is_sent", "txn_date", "txn_timestamp", "txn_amt_twd")
-    hubs = HotKeys.measure(dealings, ["acct"]).with_extract(dealings)
+    if not isinstance(hubs, Layout):
+        hubs = (hubs or HotKeys.measure(dealings, ["acct"])).with_extract(dealings)
+    if hubs is Layout.BUCKETED:
+        # Grouping sets would save a scan, but make Spark forget the buckets.
+        usage = currency.with_currency_number(currency.account_currencies(legs, bounds), currencies)
+        habits = [per_account(usage, over("currencies")), timing.hour_entropy(legs)]
+    else:
+        habits = [_habits(legs, bounds, currencies, over("currencies"))]
     features = attach_features(
         per_account(legs, over("legs")),
         per_account(timing.account_timeline(dealings, hubs), over("timeline")),
         network.partner_features(dealings, bounds, hubs),
-        _habits(legs, bounds, currencies, over("habits")),
+        *habits,
     )
     columns = ["acct", *(name for _, group in layout for name in group)]
-    return clean_features(select_features(extend(features, over("features")), columns))
+    table = clean_features(select_features(extend(features, over("features")), columns))
+    return with_spellings(table, currencies, currency.LIFETIME_COLUMNS | currency.RECENT_COLUMNS)
 
 
-def full_table_at(
-    transactions: DataFrame, alerts: DataFrame, rates: Rates, bounds: Bounds, currencies: Sequence[str]
+def full_table(
+    ledger: PreparedLedger, alerts: DataFrame, as_of: int | None = None, currencies: Sequence[str] | None = None
 ) -> DataFrame:
-    """`full_account_features` for a ledger whose bounds and currencies are known already."""
-    legs = account_legs(prepare(slice_as_of(transactions, bounds.cutoff_day), rates))
-    return label_accounts(full_features(legs, bounds, currencies), label_window(alerts, bounds))
+    """`full_account_features` of a prepared ledger."""
+    bounds, codes = ledger.profile.bounds(as_of), ledger.profile.currencies if currencies is None else currencies
+    labelling = label_window(alerts, bounds)
+    return union_all(
+        label_accounts(full_features(slice_as_of(part.legs, as_of), bounds, codes, part.hubs), part.beside(labelling))
+        for part in ledger.parts
+    )
 
 
 def full_account_features(
@@ -174,8 +200,9 @@ def full_account_features(
     """The full table as of a cutoff day, by default the ledger's last.
 
     If any alert is later than the cutoff, only those of the next 31 days label; otherwise all do. The
-    currency columns follow the whole ledger, so that tables for different cutoffs line up.
+    currency columns follow the whole ledger, so that tables for different cutoffs line up. If `currencies`
+    gives them instead, nothing after the cutoff is read or checked.
     """
-    profile = check_ledger(transactions)
-    codes = profile.currencies if currencies is None else currencies
-    return full_table_at(transactions, alerts, rates, profile.bounds(as_of), codes)
+    if currencies is not None:
+        transactions = up_to_or_undated(transactions, as_of)
+    return full_table(PreparedLedger.of(transactions, rates, currencies is None), alerts, as_of, currencies)

@@ -1,7 +1,11 @@
-"""Jobs from input files to published feature tables."""
+"""Jobs from input files to published feature tables.
+
+A job publishes at its output path, or, if it is given a `name`, below that path and in the catalog.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,34 +14,37 @@ from pyspark.sql import functions as F
 from ledgersift.functions.currency_columns import numbered_labels
 from ledgersift.functions.formulas import aggregate, quoted, text
 from ledgersift.operators.assembly import union_all
-from ledgersift.operators.bounds import slice_as_of
 from ledgersift.operators.labels import label_mode, label_window
-from ledgersift.operators.reports import feature_columns, label_summary
-from ledgersift.operators.validation import LedgerProfile, check_alerts, check_ledger
-from ledgersift.plans.feature_tables import basic_account_features, daily_account_features, full_table_at
+from ledgersift.operators.reports import describe_inputs, feature_columns, label_summary
+from ledgersift.operators.validation import LedgerProfile, check_alerts
+from ledgersift.plans.feature_tables import basic_table, daily_table, full_table
+from ledgersift.plans.prepared import PreparedLedger, is_prepared
 from ledgersift.sources import files
-from ledgersift.sources.publishing import Export
+from ledgersift.sources.publishing import Publication, publication
 from ledgersift.sources.scratch import save
 
 
-@dataclass(frozen=True)
-class Ledger:
-    """Checked inputs, and the tables that can be built from them."""
-
-    transactions: DataFrame
-    alerts: DataFrame
-    rates: DataFrame | None
-    profile: LedgerProfile
+def load_ledger(
+    spark: SparkSession, path: str, rates: str | None = None, with_currencies: bool = True, until: int | None = None
+) -> PreparedLedger:
+    """Read and check a ledger, failing on a missing column or an unparseable value in any row up to day `until`.
 
-    def basic_table(self) -> DataFrame:
-        return basic_account_features(self.transactions, self.alerts, self.rates)
+    A CSV ledger is parsed once, into scratch. One that `run_prepare` stored is taken as it is.
+    """
+    if is_prepared(spark, path):
+        if rates:
+            raise ValueError("A prepared ledger has been valued already, so it takes no rate sheet.")
+        return PreparedLedger.open(spark, path)
+    transactions = files.read_transactions(spark, path, until=until)
+    sheet = files.read_rates(spark, rates) if rates else None
+    if not files.is_parquet(spark, path):
+        transactions = save(transactions).rows
+    return PreparedLedger.of(transactions, sheet, with_currencies)
 
-    def daily_table(self) -> DataFrame:
-        return daily_account_features(self.transactions, self.alerts, self.rates, self.profile.currencies)
 
-    def full_table(self, as_of: int | None = None) -> DataFrame:
-        bounds = self.profile.bounds(as_of)
-        return full_table_at(self.transactions, self.alerts, self.rates, bounds, self.profile.currencies)
+def run_prepare(spark: SparkSession, transactions: str, output: str, rates: str | None = None) -> PreparedLedger:
+    """Store a ledger's legs by account. Any job takes `output` in place of the ledger, and then shuffles far less."""
+    return load_ledger(spark, transactions, rates).store(output)
 
 
 @dataclass(frozen=True)
@@ -48,18 +55,13 @@ class Inputs:
     alerts: str
     rates: str | None = None
 
-    def load(self, spark: SparkSession, with_currencies: bool = True) -> Ledger:
-        """Read the inputs, failing on a missing column or an unparseable value in any row.
-
-        A CSV ledger is parsed once, into scratch, instead of once per feature family.
-        """
-        transactions = files.read_transactions(spark, self.transactions)
+    def load(
+        self, spark: SparkSession, with_currencies: bool = True, until: int | None = None
+    ) -> tuple[PreparedLedger, DataFrame]:
+        """The checked ledger, as `load_ledger` gives it, and the checked alerts."""
         alerts = files.read_alerts(spark, self.alerts)
-        rates = files.read_rates(spark, self.rates) if self.rates else None
         check_alerts(alerts)
-        if not files.is_parquet(spark, self.transactions):
-            transactions = save(transactions).rows
-        return Ledger(transactions, alerts, rates, check_ledger(transactions, with_currencies))
+        return load_ledger(spark, self.transactions, self.rates, with_currencies, until), alerts
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A short text that changes when an input file is added, removed or rewritten."""
@@ -68,18 +70,20 @@ class Inputs:
         return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
-def run_basic(spark: SparkSession, inputs: Inputs, output: str, file_format: str = "csv") -> Export:
+def run_basic(
+    spark: SparkSession, inputs: Inputs, output: str, file_format: str = "csv", name: str | None = None
+) -> Publication:
     """Publish the basic account table, replacing earlier output."""
-    ledger = inputs.load(spark, with_currencies=False)
-    return files.write_account_features(ledger.basic_table(), output, file_format)
+    table = basic_table(*inputs.load(spark, with_currencies=False))
+    return files.write_account_features(table, output, file_format, name=name)
 
 
 @dataclass(frozen=True)
 class DailyRun:
     """A published daily table and the currencies that it has columns for."""
 
-    table: Export
-    currencies: list[str]
+    table: Publication
+    currencies: Sequence[str]
 
     def report(self) -> DataFrame:
         """One row on the table as it was written: its shape, its labels and its currencies by usage.
@@ -104,33 +108,44 @@ class DailyRun:
         )
 
 
-def run_daily(spark: SparkSession, inputs: Inputs, output: str, file_format: str = "csv") -> DailyRun:
-    """Publish the daily table, replacing earlier output."""
-    ledger = inputs.load(spark)
-    table = files.write_daily_features(ledger.daily_table(), output, file_format)
-    return DailyRun(table, ledger.profile.currencies)
+def run_daily(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str,
+    file_format: str = "csv",
+    name: str | None = None,
+    currencies: Sequence[str] | None = None,
+) -> DailyRun:
+    """Publish the daily table, replacing earlier output, with columns for the given or else the observed currencies."""
+    ledger, alerts = inputs.load(spark)
+    codes = ledger.profile.currencies if currencies is None else currencies
+    features = daily_table(ledger, alerts, codes)
+    return DailyRun(files.write_daily_features(features, output, file_format, name=name), codes)
 
 
 @dataclass(frozen=True)
 class FullRun:
-    """A published full table and what it was built from."""
+    """A published full table and what it was built from. Neither of its reports reads the ledger again."""
 
-    table: Export
-    ledger: Ledger
+    table: Publication
+    profile: LedgerProfile
+    alerts: DataFrame
     as_of: int | None
 
+    def input_profile(self) -> DataFrame:
+        """One row with the size and day range of the alerts, and of the ledger up to the cutoff."""
+        return describe_inputs(self.profile, self.table.read(), self.alerts, self.as_of)
+
     def report(self) -> DataFrame:
         """One row on the table as it was written, its inputs and its labels."""
-        alerts, profile = self.ledger.alerts, self.ledger.profile
-        bounds = profile.bounds(self.as_of)
-        used = slice_as_of(self.ledger.transactions, self.as_of)
-        return label_summary(self.table.read(), label_window(alerts, bounds)).select(
+        bounds = self.profile.bounds(self.as_of)
+        return label_summary(self.table.read(), label_window(self.alerts, bounds)).select(
             F.lit(bounds.cutoff_day).cast("int").alias("cutoff_day"),
-            used.groupBy().count().scalar().alias("transfer_count"),
-            F.lit(len(profile.currencies)).cast("bigint").alias("currency_count"),
+            F.lit(self.profile.transfer_count(self.as_of)).cast("bigint").alias("transfer_count"),
+            F.lit(len(self.profile.currencies)).cast("bigint").alias("currency_count"),
             F.col("row_count").alias("account_count"),
             "feature_count",
-            F.lit(label_mode(alerts, bounds)).alias("label_mode"),
+            F.lit(label_mode(self.alerts, bounds)).alias("label_mode"),
             "flagged_accounts",
             "positives",
             "positive_rate",
@@ -138,39 +153,69 @@ class FullRun:
 
 
 def run_full(
-    spark: SparkSession, inputs: Inputs, output: str, as_of: int | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str,
+    as_of: int | None = None,
+    file_format: str = "parquet",
+    name: str | None = None,
+    currencies: Sequence[str] | None = None,
 ) -> FullRun:
-    """Publish the full account table as of a cutoff day, by default the last, replacing earlier output."""
-    ledger = inputs.load(spark)
-    return FullRun(files.write_account_features(ledger.full_table(as_of), output, file_format), ledger, as_of)
+    """Publish the full account table as of a cutoff day, by default the last, replacing earlier output.
+
+    Its currency columns follow the whole ledger. If `currencies` gives them instead, no day after the
+    cutoff is read or checked.
+    """
+    ledger, alerts = inputs.load(spark, until=None if currencies is None else as_of)
+    table = files.write_account_features(full_table(ledger, alerts, as_of, currencies), output, file_format, name=name)
+    return FullRun(table, ledger.profile, alerts, as_of)
 
 
 _TABLES = {
-    "basic": (Ledger.basic_table, files.write_account_features),
-    "daily": (Ledger.daily_table, files.write_daily_features),
-    "full": (Ledger.full_table, files.write_account_features),
+    "basic": (basic_table, files.write_account_features),
+    "daily": (daily_table, files.write_daily_features),
+    "full": (full_table, files.write_account_features),
 }
 
 
-def run_all(
-    spark: SparkSession, inputs: Inputs, output: str, run_id: str | None = None, file_format: str = "parquet"
-) -> DataFrame:
-    """Publish all three tables below `output`, replacing earlier output, and list them.
+def publish_all(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str,
+    run_id: str | None = None,
+    file_format: str = "parquet",
+    name: str | None = None,
+) -> dict[str, Publication]:
+    """Publish the `basic`, `daily` and `full` table below `output`, and as `<name>_basic` and so on if named.
 
-    A table that this run has published already is not built again, so a stopped run resumes when it
-    is started again. By default a run is identified by its input files; a new `run_id` forces a
-    rebuild from unchanged inputs.
+    The ledger is read twice, to check it and to store its legs, from which all tables are built. A table
+    that this run has published already is not built again, so a stopped run resumes when it is started
+    again. By default a run is identified by its input files; a new `run_id` forces a rebuild.
     """
     tag = f"{run_id or inputs.fingerprint(spark)}_{file_format}"
-    tables = {name: Export(spark, f"{output}/{name}") for name in _TABLES}
-    unfinished = [name for name, table in tables.items() if [write.tag for write in table.current()] != [tag]]
-    ledger = inputs.load(spark) if unfinished else None
-    for name in unfinished:
-        build, publish = _TABLES[name]
-        publish(build(ledger), tables[name].path, file_format, tag)
-    for name in tables.keys() - unfinished:
-        tables[name].expose()
-    return union_all(
-        label_summary(table.read()).select(F.lit(name).alias("table_name"), "*")
-        for name, table in tables.items()
-    )
+    places = {kind: (f"{output}/{kind}", name and f"{name}_{kind}") for kind in _TABLES}
+    tables = {kind: publication(spark, *place) for kind, place in places.items()}
+    unfinished = [kind for kind, table in tables.items() if [write.tag for write in table.current()] != [tag]]
+    for kind in tables.keys() - unfinished:
+        tables[kind].expose()
+    if unfinished:
+        ledger, alerts = inputs.load(spark)
+        with ledger.stored_in_scratch() as stored:
+            for kind in unfinished:
+                (build, publish), (path, own_name) = _TABLES[kind], places[kind]
+                publish(build(stored, alerts), path, file_format, tag, own_name)
+    return tables
+
+
+def run_all(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str,
+    run_id: str | None = None,
+    file_format: str = "parquet",
+    name: str | None = None,
+) -> DataFrame:
+    """`publish_all`, and a row on the shape and labels of each table as it was written."""
+    tables = publish_all(spark, inputs, output, run_id, file_format, name)
+    summaries = {kind: label_summary(table.read()) for kind, table in tables.items()}
+    return union_all(summary.select(F.lit(kind).alias("table_name"), "*") for kind, summary in summaries.items())

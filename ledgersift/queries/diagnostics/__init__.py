@@ -62,5 +62,5 @@ def full_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use, range, exact quantiles and moments of every full feature, to show empty and exploding ones."""
     data = QueryInputs(spark, data_dir)
     profile = check_ledger(data.transfers)
-    table = full_features(data.valued_legs(), profile.bounds(), profile.currencies)
+    table = full_features(data.valued_legs(), profile.bounds(), profile.currencies, profile.hubs)
     return feature_audits.feature_profile(table)

@@ -9,6 +9,7 @@ from ledgersift.operators.bounds import Bounds, ledger_bounds
 from ledgersift.operators.legs import account_legs
 from ledgersift.operators.normalize import prepare
 from ledgersift.sources.dataset import Dataset
+from ledgersift.sources.files import write_ledger_by_day
 from ledgersift.sources.scratch import ScratchFolder
 
 
@@ -30,6 +31,12 @@ class QueryInputs(Dataset):
     def bounds(self) -> Bounds:
         return ledger_bounds(self.transfers)
 
+    def ledger_by_day(self) -> str:
+        """The path of a copy of the ledger, in scratch, that has a folder per day."""
+        path = f"{ScratchFolder(self.spark).path}/ledger"
+        write_ledger_by_day(self.transfers, path)
+        return path
+
     def output(self) -> str:
         """Where a job keeps tables, models and checkpoints: as the session says, or else in new scratch."""
         return self.spark.conf.get(settings.QUERY_OUTPUT, None) or ScratchFolder(self.spark).path

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.plans import jobs, other_grains
+from ledgersift.functions.formulas import aggregate
+from ledgersift.operators.assembly import union_all
+from ledgersift.operators.currency import observed_currencies
+from ledgersift.operators.labels import LABEL_HORIZON
+from ledgersift.plans import jobs, other_grains, reconciliation
 from ledgersift.plans.exports import backfill_snapshots
 from ledgersift.plans.feature_tables import daily_feature_names
 from ledgersift.plans.incremental import AccountTable, DailyTotalsTable
 from ledgersift.queries.inputs import QueryInputs
+from ledgersift.sources.publishing import read_exported
 
 
 def _paths(spark: SparkSession, data_dir: str) -> tuple[jobs.Inputs, str]:
@@ -47,6 +54,61 @@ def all_feature_tables_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_all(spark, *_paths(spark, data_dir))
 
 
+def feature_tables_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all three tables and compare them; return per measure their totals and how often they disagree."""
+    inputs, output = _paths(spark, data_dir)
+    published = [table.path for table in jobs.publish_all(spark, inputs, output).values()]
+    return reconciliation.run_reconciliation(spark, *published, f"{output}/mismatches")
+
+
+def published_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the daily table as CSV; return per day the rows and labels that a reader of its marked files gets."""
+    inputs, output = _paths(spark, data_dir)
+    jobs.run_daily(spark, inputs, output)
+    counts = {"account_count": "count(*)", "alerted_accounts": "count_if(is_alert = 1)"}
+    return aggregate(read_exported(spark, output), ["txn_date"], counts)
+
+
+def feature_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all three tables in the catalog; return an overview of each account that joins them by name."""
+    name = f"ledgersift_{uuid.uuid4().hex}"
+    tables = jobs.publish_all(spark, *_paths(spark, data_dir), name=name)
+    overview = spark.sql(
+        f"""SELECT basic.*, active_days, last_active_day, night_txn_count
+        FROM {name}_basic basic
+        JOIN {name}_full USING (acct)
+        JOIN (SELECT acct, count(*) AS active_days, max(txn_date) AS last_active_day FROM {name}_daily GROUP BY acct)
+        USING (acct)"""
+    )
+    for table in tables.values():
+        table.unregister()
+    return overview
+
+
+def full_features_from_prepared_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger's legs by account, and publish the full table from them without another shuffle."""
+    raw, output = _paths(spark, data_dir)
+    jobs.run_prepare(spark, raw.transactions, f"{output}/ledger", raw.rates)
+    return jobs.run_full(spark, jobs.Inputs(f"{output}/ledger", raw.alerts), f"{output}/full").table.read()
+
+
+def prepared_ledger_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From one prepared ledger, publish a full table to train on, 31 days back, and one to score; report on each."""
+    raw, output = _paths(spark, data_dir)
+    bounds = jobs.run_prepare(spark, raw.transactions, f"{output}/ledger", raw.rates).profile.bounds()
+    inputs = jobs.Inputs(f"{output}/ledger", raw.alerts)
+    cutoffs = {"training": bounds.earlier(LABEL_HORIZON).cutoff_day, "scoring": bounds.cutoff_day}
+    return union_all(jobs.run_full(spark, inputs, f"{output}/{use}", day).report() for use, day in cutoffs.items())
+
+
+def cutoff_profile_from_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger by day, publish the full table 31 days back from those days alone, and profile its inputs."""
+    data = QueryInputs(spark, data_dir)
+    output, as_of = data.output(), data.bounds().earlier(LABEL_HORIZON).cutoff_day
+    inputs = jobs.Inputs(data.ledger_by_day(), data.path("alerts"), data.path("fx_rates"))
+    return jobs.run_full(spark, inputs, output, as_of, currencies=observed_currencies(data.transfers)).input_profile()
+
+
 def account_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the basic table from the ledger and merge the feed into it; return the merged table."""
     data = QueryInputs(spark, data_dir)
@@ -77,6 +139,12 @@ def owner_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return other_grains.owner_features(data.valued_tx(), data.alerts)
 
 
+def counterparty_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean basic features of each account's senders and of its recipients, with its own label."""
+    data = QueryInputs(spark, data_dir)
+    return other_grains.counterparty_features(data.valued_tx(), data.alerts)
+
+
 def point_in_time_transfer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transfer with both accounts' history up to the day before, labelled by the next 31 days."""
     data = QueryInputs(spark, data_dir)

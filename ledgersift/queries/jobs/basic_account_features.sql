@@ -1,13 +1 @@
-WITH money AS (
-    SELECT acct,
-           sum(amt) FILTER (sent) AS paid, sum(amt) FILTER (NOT sent) AS got,
-           avg(amt) FILTER (sent) AS mean_paid, avg(amt) FILTER (NOT sent) AS mean_got
-    FROM legs GROUP BY acct
-)
-SELECT acct, pass_through_day_count,
-       (coalesce(mean_paid, 0) + coalesce(mean_got, 0)) / 2 AS avg_txn_amount,
-       coalesce(paid, 0) AS total_sent_twd,
-       coalesce(got, 0) AS total_received_twd,
-       if(sent_count > 0 AND received_count > 0, total_sent_twd / (total_received_twd + 1e-6), 0) AS in_out_ratio,
-       in_degree, out_degree, sent_count, received_count, is_alert
-FROM accounts JOIN money USING (acct)
+SELECT * FROM basic

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.functions.formulas import quoted
+from ledgersift.functions.formulas import per_account, quoted
 from ledgersift.operators import extracts, legs, network, reports
 from ledgersift.operators.bounds import slice_recent
 from ledgersift.operators.normalize import convert_currency
 from ledgersift.plans import exports, ingest
 from ledgersift.queries.inputs import QueryInputs
+from ledgersift.sources.files import read_recent_transactions
 
 _IDENTIFYING = ("from_acct", "to_acct", "txn_date", "txn_time", "currency_type")
 
@@ -58,6 +59,13 @@ def recent_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent.selectExpr("*", f"{bounds.within(7)} AS in_last_7d")
 
 
+def last_week_from_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger by day; return each account's flows of the last week, read from seven folders alone."""
+    data = QueryInputs(spark, data_dir)
+    week = read_recent_transactions(spark, data.ledger_by_day(), days=7)
+    return per_account(legs.account_legs(convert_currency(week, data.rates)), legs.FLOWS)
+
+
 def account_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account that sent or received: the rows of the per-account tables."""
     return legs.account_universe(QueryInputs(spark, data_dir).transfers)
@@ -79,7 +87,7 @@ def counterparty_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and day range of the ledger and the alert list, with the cutoff day and time span."""
     data = QueryInputs(spark, data_dir)
-    return reports.input_profile(data.transfers, data.alerts, data.bounds())
+    return reports.input_profile(data.transfers, data.alerts)
 
 
 def ledger_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift import settings
@@ -29,6 +30,35 @@ def _bucket(keys: Sequence[str], bucket_count: int) -> str:
     return f"int(pmod(xxhash64({', '.join(map(quoted, keys))}), {bucket_count}))"
 
 
+class Layout(Enum):
+    """What is known of stored rows in which ordinary and hot keys have been separated already."""
+
+    BUCKETED = "ordinary keys only, each within one partition"
+    SPREAD = "hot keys only, over any number of partitions"
+
+
+class BucketCensus:
+    """The hash buckets that keys are counted in. At most `shares` of them can be hot."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self.shares = 2 * settings.shuffle_partitions(spark)
+        self.bucket_count = self.shares * _BUCKETS_PER_SHARE
+
+    def bucket(self, keys: Sequence[str]) -> str:
+        return _bucket(keys, self.bucket_count)
+
+    def hot_keys(self, keys: Sequence[str], largest: Mapping[int, int], total: int) -> HotKeys:
+        """From the rows in each of the `largest` buckets, and in all."""
+        limit = settings.hot_key_rows(self._spark, total // self.shares)
+        pieces = {
+            bucket: min(math.ceil(size / limit), self.shares) * _PIECES_PER_SHARE
+            for bucket, size in largest.items()
+            if size > limit
+        }
+        return HotKeys(keys, self.bucket_count, pieces)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hash buckets of a key that hold more than half of what one task should process.
@@ -46,18 +76,11 @@ class HotKeys:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count `rows` per bucket in one pass over the key columns."""
-        spark = rows.sparkSession
-        shares = 2 * settings.shuffle_partitions(spark)
-        bucket_count = shares * _BUCKETS_PER_SHARE
-        histogram = rows.selectExpr(f"{_bucket(keys, bucket_count)} AS bucket").rollup("bucket").count()
-        largest = dict(histogram.orderBy(F.desc("count"), "bucket").take(shares + 1))
-        limit = settings.hot_key_rows(spark, largest.pop(None, 0) // shares)
-        pieces = {
-            bucket: min(math.ceil(size / limit), shares) * _PIECES_PER_SHARE
-            for bucket, size in largest.items()
-            if size > limit
-        }
-        return cls(keys, bucket_count, pieces)
+        census = BucketCensus(rows.sparkSession)
+        histogram = rows.selectExpr(f"{census.bucket(keys)} AS bucket").rollup("bucket").count()
+        largest = dict(histogram.orderBy(F.desc("count"), "bucket").take(census.shares + 1))
+        total = largest.pop(None, 0)
+        return census.hot_keys(keys, largest, total)
 
     @classmethod
     def assumed(cls, keys: Sequence[str], pieces: int) -> HotKeys:
@@ -109,18 +132,22 @@ def per_key(
     keys: Sequence[str],
     compute: Transform,
     compute_hot: Transform | None = None,
-    hot: HotKeys | None = None,
+    hot: HotKeys | Layout | None = None,
 ) -> DataFrame:
     """Apply a chain of groupings and windows that all include `keys`, at the least shuffle cost.
 
     Ordinary keys are shuffled once, on `keys`, after which Spark needs no further exchange for the
     whole chain. Hot keys skip that shuffle and go through the chain's own finer groupings, each
     aggregated before it is exchanged, so the chain must start with groups of bounded size. Where it
-    does not, `compute_hot` gives the equivalent that does. Pass `hot` if it has been measured already.
+    does not, `compute_hot` gives the equivalent that does. Pass `hot` if it is known already;
+    rows that are bucketed by `keys` are not shuffled at all.
     """
+    compute_hot = compute_hot or compute
+    if isinstance(hot, Layout):
+        return compute(rows) if hot is Layout.BUCKETED else compute_hot(rows)
     hot = hot or HotKeys.measure(rows, keys)
     ordinary = compute(rows.where(~hot.is_hot).repartition(*keys))
     if not hot.pieces:
         return ordinary
     hot_rows = rows.where(hot.is_hot) if hot.extract is None else hot.extract
-    return ordinary.unionByName((compute_hot or compute)(hot_rows))
+    return ordinary.unionByName(compute_hot(hot_rows))

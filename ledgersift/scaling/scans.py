@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.formulas import aggregate, extend, named
-from ledgersift.scaling.hot_keys import HotKeys, per_key
+from ledgersift.scaling.hot_keys import HotKeys, Layout, per_key
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import save
 
@@ -98,7 +98,7 @@ def scan_by(
     compute: Callable[[DataFrame, Scan], DataFrame],
     block: str = "txn_date",
     position: str = "txn_timestamp",
-    hot: HotKeys | None = None,
+    hot: HotKeys | Layout | None = None,
 ) -> DataFrame:
     """Run `compute` on the ordinary keys and on the hot keys, each with the scan that suits it.
 

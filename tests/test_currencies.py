@@ -1,12 +1,18 @@
 """Any number of currency codes, with any spelling, and rate sheets of any length."""
 
 import pytest
+from pyarrow.dataset import dataset as arrow_dataset
 
 from ledgersift import daily_account_features, full_account_features, schemas
+from ledgersift.functions.currency_columns import exact_names
 from ledgersift.operators.normalize import convert_currency
-from ledgersift.queries import accounts, jobs
+from ledgersift.plans import exports
+from ledgersift.plans.jobs import Inputs, publish_all
+from ledgersift.queries import accounts, diagnostics, jobs
 from ledgersift.queries import ledger as ledger_queries
-from tests.comparing import assert_matches_sql, assert_rows
+from ledgersift.sources.dataset import Dataset
+from ledgersift.sources.publishing import read_exported
+from tests.comparing import assert_matches_sql, assert_rows, by_key
 from tests.ledgers import alert_list, arrow_table, ledger, transfer, write_dataset
 
 # Made-up codes that look like a helper column, a setting for Spark to expand, and SQL.
@@ -40,3 +46,35 @@ def test_short_and_long_rate_sheets_behave_alike(spark, others):
     assert_rows(converted(30.0, 30.0), [(*row, 3000.0)])
     with pytest.raises(ValueError, match="several rates"):
         converted(30.0, 31.0)
+
+
+def cased_ledger(folder):
+    codes = ["USD", "usd", "usd", "usd_2", "usd_2", "usd_2", "type"]
+    return write_dataset(folder, transfers=[transfer("A", None, currency=code) for code in codes])
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_published_tables_spell_every_code_as_the_ledger_does(spark, tmp_path, file_format):
+    data = Dataset(spark, cased_ledger(tmp_path))
+    inputs = Inputs(data.path("transfers"), data.path("alerts"))
+    tables = publish_all(spark, inputs, f"{tmp_path}/out", file_format=file_format)
+    for kind, period in (("daily", "so_far"), ("full", "total")):
+        files = sorted((tmp_path / "out" / kind).glob("part-*"))
+        (written,) = arrow_dataset(files, format=file_format).to_table().to_pylist()
+        assert [written[f"sent_currency_{code}_{period}"] for code in ("USD", "usd", "usd_2", "type")] == [1, 2, 3, 1]
+        for table in (tables[kind].read(), read_exported(spark, tables[kind].path)):
+            assert exact_names(table.schema) == list(written)
+            assert_rows(table.where(f"sent_currency_usd_2_{period} = 2"), [tuple(written.values())])
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_wide_exports_and_the_profile_spell_them_too(spark, tmp_path):
+    folder = cased_ledger(tmp_path)
+    transfers = Dataset(spark, folder).transfers
+    exports.export_currency_indicators(transfers, f"{tmp_path}/flags")
+    exports.export_currency_counts(transfers, f"{tmp_path}/counts")
+    flags, counts = (arrow_dataset(tmp_path / name).schema.names for name in ("flags", "counts"))
+    assert flags[8:] == ["currency_USD", "currency_type_2", "currency_usd", "currency_usd_2"]
+    assert counts[1::4] == [f"sent_currency_{code}_total" for code in ("USD", "type", "usd", "usd_2")]
+    profile = by_key(diagnostics.full_feature_profile(spark, folder), "feature")
+    assert [profile[name].max_value for name in counts[1::4]] == [1, 1, 2, 3]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ledgersift import basic_account_features, full_account_features
+from ledgersift.functions.currency_columns import exact_names
 from ledgersift.models.lookalikes import lookalikes
 from ledgersift.plans.feature_tables import BASIC_FEATURES
 from ledgersift.queries import diagnostics, jobs, models, plain_sql
@@ -16,7 +17,8 @@ from tests.ledgers import HAND_ALERTS, HAND_TRANSFERS, write_dataset
 
 def test_profile_describes_every_full_feature(spark, odd_dir, configure):
     data = Dataset(spark, odd_dir)
-    table = full_account_features(data.transfers, data.alerts, data.rates).toArrow()
+    features = full_account_features(data.transfers, data.alerts, data.rates)
+    table = features.toArrow().rename_columns(exact_names(features.schema))
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     profile = by_key(diagnostics.full_feature_profile(spark, odd_dir), "feature")
     assert set(profile) == set(table.column_names[1:-1])
