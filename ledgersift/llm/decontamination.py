@@ -291,7 +291,7 @@ def _completed(listed: DataFrame, passages: Saved, members: Saved) -> DataFrame:
 
 
 def _reported(alignments: DataFrame) -> DataFrame:
-    return alignments.drop("is_member", "is_short").selectExpr("* EXCEPT (shift)", "first_word - shift AS item_first_word")
+    return alignments.selectExpr("*", "first_word - shift AS item_first_word").drop("shift", "is_member", "is_short")
 
 
 @dataclass

@@ -68,8 +68,9 @@ def match_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     cosines = aggregate(shared, ["passage", "license", "template"], scores | {"held": "sum(pow(value / norm, 2))"})
     rivals = aggregate(cosines, ["passage"], {"found": "collect_list(struct(similarity, evidence, license, held))"})
     close = rivals.selectExpr("*", "array_max(found) AS best").where(F.col("best.similarity") >= min_similarity)
-    explaining = f"array_sort(array_distinct(filter(found, one -> one.held >= best.held - {_UNEXPLAINED_SHARE}).license))"
-    return advance(index, close.selectExpr("passage", "best.*", f"{explaining} AS explained_by").drop("held"))
+    explaining = f"filter(found, one -> one.held >= best.held - {_UNEXPLAINED_SHARE}).license"
+    explained_by = f"array_sort(array_distinct({explaining})) AS explained_by"
+    return advance(index, close.selectExpr("passage", "best.*", explained_by).drop("held"))
 
 
 def _passages(wording: str) -> str:

@@ -107,7 +107,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, windo
     ids, and the offsets in each sequence, are gapless from 0.
 
     A null or empty text is the end id alone. Each row is packed, so repeated rows and null ids are
-    packed like any other. No documents give no pieces.
+    packed like any other. No documents give no pieces, and other columns are ignored whatever their names.
     """
     if window < 1:
         raise ValueError("The window must hold at least one token.")

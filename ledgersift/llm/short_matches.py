@@ -22,8 +22,8 @@ from ledgersift.sources.scratch import Saved, save
 # Scripts without spaces, by the share of a word that one character is. The first are Thai, Lao, Myanmar,
 # Khmer and the Tai scripts; the second kana, Bopomofo, Han and Yi.
 _UNSPACED = {
-    0.25: "฀-໿က-႟ក-៿ᥐ-᧟ᨠ-᪯",
-    0.5: "々-〇぀-ㄯㇰ-ㇿ㐀-꒏豈-﫿ｦ-ﾟ\U00020000-\U0003ffff",
+    0.25: "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf",
+    0.5: "\u3005-\u3007\u3040-\u312f\u31f0-\u31ff\u3400-\ua48f\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff",
 }
 _ANY_UNSPACED = re.compile(f"[{''.join(_UNSPACED.values())}]+")
 _BY_SCRIPT = re.compile("|".join(f"([{characters}]+)" for characters in _UNSPACED.values()))

@@ -96,6 +96,7 @@ def write_archives(
     that with the smallest id is a response and the others are revisits of it. Null ids come last,
     equal ids are ordered by a hash of the URL, and repeated rows give repeated records. White space in
     a URL is percent-encoded. Each task writes one file, and a retried task leaves no second one.
+    Other columns are ignored, whatever their names, and no pages give a folder without records.
     """
     if min(segment_bytes, chunk_bytes) < 1:
         raise ValueError("Segments and chunks must hold at least one byte.")

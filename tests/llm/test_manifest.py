@@ -5,7 +5,6 @@ from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.llm.bitmap_rank import rank_by_id
