@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate, extend, real_number, row_sum
 from ledgersift.models.linear import compressed
+from ledgersift.scaling.joins import lookup_join
 from ledgersift.scaling.ranking import numbered
 from ledgersift.sources.scratch import advance, save
 
 # The boxes of at most this many tiles are sent to every task. Beyond that, tiles grow instead.
 _MOST_TILES = 100_000
+_GAPS_AT_ONCE = 1 << 18
 _CURVE_BITS = 62
 _CURVE_DEVIATIONS = 8
 
@@ -59,47 +61,58 @@ def _nearest_in_tiles(rows: DataFrame, count: int) -> DataFrame:
         points = tile["point"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         is_alert = tile["is_alert"].to_numpy() == 1
         queries, others = np.flatnonzero(is_alert), np.flatnonzero(~is_alert)
-        candidates, shape = points[others], (len(queries), min(count, len(others)))
+        shape = (len(queries), min(count, len(others)))
         nearest, distances = np.empty(shape, int), np.empty(shape)
-        for row, query in enumerate(queries if len(others) else ()):
-            gaps = np.linalg.norm(candidates - points[query], axis=1)
-            nearest[row] = np.argpartition(gaps, shape[1] - 1)[:count]
-            distances[row] = gaps[nearest[row]]
+        blocks = np.array_split(np.arange(len(queries)), 1 + len(queries) * len(others) // _GAPS_AT_ONCE)
+        for block in blocks if len(others) else ():
+            gaps = np.linalg.norm(points[others] - points[queries[block], None], axis=2)
+            nearest[block] = np.argpartition(gaps, shape[1] - 1)[:, :count]
+            distances[block] = np.take_along_axis(gaps, nearest[block], axis=1)
         names = [tile["acct"].take(at) for at in (queries.repeat(shape[1]), others[nearest.ravel()])]
         return pa.table([*names, distances.ravel()], names=["acct", "lookalike", "distance"])
 
     return rows.groupBy("tile").applyInArrow(search, "acct string, lookalike string, distance double")
 
 
-def _visits(queries: DataFrame, candidates: DataFrame, dimensions: int) -> DataFrame:
-    """Each query once for every other tile that may hold a candidate within its `radius`."""
+def _visits(queries: DataFrame, candidates: DataFrame, dimensions: int, count: int) -> DataFrame:
+    """Each query once for every other tile that may hold a candidate within its `radius`.
+
+    The far corner of any tile with `count` candidates bounds the radius too, in case the query's own had too few.
+    """
     corners = {f"{end}{axis}": f"{end}(point[{axis}])" for end in ("min", "max") for axis in range(dimensions)}
-    tiles, *sides = (column.to_numpy() for column in aggregate(candidates, ["tile"], corners).toArrow().columns)
+    boxes = aggregate(candidates, ["tile"], {"size": "count(*)"} | corners).toArrow()
+    tiles, sizes, *sides = (column.to_numpy() for column in boxes.columns)
     low, high = np.column_stack(sides[:dimensions]), np.column_stack(sides[dimensions:])
+    step = 1 + _GAPS_AT_ONCE // max(len(tiles), 1)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            reached = []
-            for point, own, radius in zip(*(batch[name].to_pylist() for name in ("point", "tile", "radius"))):
-                gaps = np.linalg.norm(np.clip(point, low, high) - point, axis=1)
-                reached.append(tiles[(gaps < radius) & (tiles != own)])
-            yield batch.select(["acct", "point"]).append_column("tiles", pa.array(reached, pa.list_(pa.int64())))
+        for some in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+            points = some["point"].flatten().to_numpy().reshape(len(some), 1, -1)
+            near = np.linalg.norm(np.clip(points, low, high) - points, axis=2)
+            far = np.linalg.norm(np.maximum(points - low, high - points), axis=2)
+            surely_within = far.min(axis=1, where=sizes >= count, initial=np.inf, keepdims=True)
+            own, radius = (some[name].to_numpy()[:, None] for name in ("tile", "radius"))
+            rows, reached = np.nonzero((near < radius) & (near <= surely_within) & (tiles != own))
+            yield some.select(["acct", "point"]).take(rows).append_column("tile", pa.array(tiles[reached]))
 
-    routed = queries.mapInArrow(route, "acct string, point array<double>, tiles array<long>")
-    return routed.selectExpr("acct", "1 AS is_alert", "point", "explode(tiles) AS tile")
+    routed = queries.mapInArrow(route, "acct string, point array<double>, tile long")
+    return routed.selectExpr("acct", "1 AS is_alert", "point", "tile")
 
 
 def lookalikes(labelled: DataFrame, features: Sequence[str], count: int = 10, tile_rows: int = 1_024) -> DataFrame:
     """For each alerted `acct`, its `count` nearest unalerted accounts with their distance and rank.
 
     Distance is Euclidean over the compressed, standardized features. Of accounts with equal features
-    only the first `count` by key can be anyone's lookalikes, so the rest are not searched.
+    only the first `count` by key can be anyone's lookalikes, so the rest are not searched, and alerted
+    ones with equal features share one search.
     """
     accounts = save(labelled)
     points = _points(accounts.rows, features)
     among_equals = {"copy": "row_number() OVER (PARTITION BY point ORDER BY acct)"}
     needed = extend(points.where("is_alert = 0"), among_equals).where(f"copy <= {count}").drop("copy")
-    placed = extend(needed.union(points.where("is_alert = 1")), {"curve": _curve_position(len(features))})
+    alerted = save(points.where("is_alert = 1"))
+    searchers = aggregate(alerted.rows, ["point", "is_alert"], {"acct": "min(acct)"})
+    placed = extend(needed.unionByName(searchers), {"curve": _curve_position(len(features))})
     ordered = numbered(placed, "place", "curve", "point", "acct")
     accounts.discard()
     size = max(tile_rows, math.ceil(ordered.count / _MOST_TILES))
@@ -109,8 +122,12 @@ def lookalikes(labelled: DataFrame, features: Sequence[str], count: int = 10, ti
     radii = aggregate(at_home.rows, ["acct"], {"radius": f"IF(count(*) = {count}, max(distance), NULL)"})
     queries = tiled.where("is_alert = 1").join(radii, "acct", "left").fillna(math.inf, ["radius"])
     candidates = tiled.where("is_alert = 0")
-    elsewhere = _nearest_in_tiles(candidates.union(_visits(queries, candidates, len(features))), count)
+    elsewhere = _nearest_in_tiles(candidates.union(_visits(queries, candidates, len(features), count)), count)
     rank = {"lookalike_rank": "row_number() OVER (PARTITION BY acct ORDER BY distance, lookalike)"}
-    result = advance(at_home, extend(at_home.rows.union(elsewhere), rank).where(F.col("lookalike_rank") <= count))
+    found = advance(at_home, extend(at_home.rows.union(elsewhere), rank).where(F.col("lookalike_rank") <= count))
+    by_point = found.rows.join(tiled.where("is_alert = 1").select("acct", "point"), "acct").drop("acct")
+    shared = lookup_join(alerted.rows, by_point, ["point"], "inner", found.count)
+    result = advance(found, shared.select(found.rows.columns))
     ordered.discard()
+    alerted.discard()
     return result.rows

@@ -7,6 +7,7 @@ import pytest
 
 from ledgersift import basic_account_features, full_account_features
 from ledgersift.functions.currency_columns import exact_names
+from ledgersift.models import lookalikes as search
 from ledgersift.models.lookalikes import lookalikes
 from ledgersift.plans.feature_tables import BASIC_FEATURES
 from ledgersift.queries import diagnostics, jobs, models, plain_sql
@@ -54,3 +55,18 @@ def test_lookalikes_are_exact_across_tiles(spark, small_dir):
 def test_lookalikes_with_fewer_than_ten_candidates(spark, tmp_path):
     folder = write_dataset(tmp_path, transfers=HAND_TRANSFERS, alerts=HAND_ALERTS)
     assert_nearest(models.alerted_account_lookalikes(spark, folder), folder)
+
+
+def test_equal_alerted_accounts_cost_no_more_visits_than_one(spark, monkeypatch):
+    visits, plan_visits = [], search._visits
+
+    def counted(*arguments):
+        planned = plan_visits(*arguments)
+        visits.extend(planned.select("acct", "tile").collect())
+        return planned
+
+    monkeypatch.setattr(search, "_visits", counted)
+    features = [f"IF(id < 0, 0, pmod(hash(id, {axis}), 2001) - 1000) AS x{axis}" for axis in range(2)]
+    accounts = spark.range(-4_000, 4_000).selectExpr("string(id) AS acct", "int(id < 0) AS is_alert", *features)
+    assert lookalikes(accounts, ["x0", "x1"], tile_rows=40).count() == 10 * 4_000
+    assert len({acct for acct, _ in visits}) == 1 and len(visits) == len(set(visits)) < 100
