@@ -14,7 +14,7 @@ from ledgersift.plans import jobs, reconciliation
 from ledgersift.queries import catalog
 from ledgersift.session import build_session
 from ledgersift.sources import files
-from ledgersift.sources.publishing import Export
+from ledgersift.sources.publishing import Export, publication
 
 # Each job's help text and default output format.
 _JOBS = {
@@ -54,6 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     for kind in reconciliation.TABLES:
         check.add_argument(f"--{kind}", required=True, help=f"where the {kind} table was published")
     check.add_argument("--output", required=True, help="folder to publish the mismatches to")
+    expose = commands.add_parser("expose", help="finish a publication that was stopped, and list what may be expired")
+    expose.add_argument("--output", required=True, help="folder that the table was published to")
+    expose.add_argument("--name", help="its name in the catalog, if it has one")
     query = commands.add_parser("query", help="publish the result of a ready-made query")
     query.add_argument("name", choices=sorted(catalog()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with transfers.parquet and the other tables")
@@ -84,6 +87,8 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = jobs.Inputs(args.transactions, args.alerts, args.rates)
+    if args.name and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logging.getLogger(__name__).warning("Without a metastore, the name %s ends with this application.", args.name)
     published = {"output": args.output, "file_format": args.format, "name": args.name}
     if args.command == "basic":
         jobs.run_basic(spark, inputs, **published)
@@ -105,6 +110,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         jobs.run_prepare(spark, args.transactions, args.output, args.rates)
     elif args.command == "by-day":
         files.write_ledger_by_day(files.read_transactions(spark, args.transactions), args.output)
+    elif args.command == "expose":
+        table = publication(spark, args.output, args.name)
+        table.expose()
+        print(json.dumps({"version": table.exposed_version(), "superseded": table.superseded()}))
     elif args.command == "reconcile":
         _print_report(reconciliation.run_reconciliation(spark, args.basic, args.daily, args.full, args.output))
     else:

@@ -74,13 +74,14 @@ class BrokenRecords:
 
     def __init__(self, text: DataFrame):
         self._folders = [name for name in text.columns if name != "value"]
+        folders = ", ".join(f"string({quoted(name)})" for name in self._folders)
         self._lines = text.selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS place",
             "value AS line",
             f"{has_odd_quotes('value')} AS is_odd",
-            f"CAST(array({', '.join(f'string({quoted(name)})' for name in self._folders)}) AS ARRAY<STRING>) AS folders",
+            f"CAST(array({folders}) AS ARRAY<STRING>) AS folders",
         )
         self._splits = save(_splits(self._lines))
         irregular = self._splits.rows.where("NOT is_regular").select("file").distinct()

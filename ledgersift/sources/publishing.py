@@ -34,6 +34,11 @@ class Publication(Table, ABC):
         super().replace(rows, tag, file_format)
         self.expose()
 
+    def newest(self) -> Write:
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been published at {self.folder.path}")
+        return self.history()[-1]
+
     @abstractmethod
     def exposed_version(self) -> str | None:
         """The version that outside readers get whole, if any. Fails if the place belongs to another writer."""
@@ -83,7 +88,7 @@ class Export(Publication):
         return marker and marker["version"]
 
     def expose(self) -> None:
-        *earlier, newest = self.history()
+        newest = self.newest()
         exposed, version, staged = self.exposed_version(), _version(newest), Folder(self.spark, self.location(newest))
         if exposed == version:
             return
@@ -94,7 +99,7 @@ class Export(Publication):
         def files_of(write: Write) -> list[str]:
             return [name for name in present if name.startswith(_file_prefix(_version(write)))]
 
-        for write in filter(files_of, earlier):
+        for write in filter(files_of, self.history()[:-1]):
             self._front.move_all({name: name for name in files_of(write)}, Folder(self.spark, self.location(write)))
         arriving = {name: _file_prefix(version) + name.removeprefix("part-") for name in staged.names("part-*")}
         staged.move_all(arriving, self._front)
@@ -160,7 +165,7 @@ class CatalogTable(Publication):
 
     def expose(self, write: Write | None = None) -> None:
         """Switch the name to the newest version, or back to an earlier one from `history`."""
-        write = write or self.history()[-1]
+        write = write or self.newest()
         exposed, table = self.exposed_version(), self._table_name(write)
         if not self.spark.catalog.tableExists(table):
             source = (self.location(write), write.file_format, self.schema_of(write))

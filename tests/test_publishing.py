@@ -9,10 +9,10 @@ from itertools import count
 
 import pytest
 
-from ledgersift import settings
+from ledgersift import cli, settings
 from ledgersift.sources.files import write_account_features, write_daily_features
 from ledgersift.sources.folders import Folder
-from ledgersift.sources.publishing import CatalogTable, Export, IncompleteTableError, read_exported
+from ledgersift.sources.publishing import CatalogTable, IncompleteTableError, read_exported
 from tests.comparing import assert_rows, rows_of
 from tests.ledgers import ODD_KEYS, alert_list
 
@@ -55,7 +55,7 @@ def test_two_thousand_files_with_a_stop_on_the_way_out_and_one_on_the_way_in(spa
         with pytest.raises(IncompleteTableError):
             read_exported(spark, str(tmp_path))
     assert_rows(export.read().groupBy("txn_date").count(), [(2, 2000)])
-    export.expose()
+    cli.main(["expose", f"--output={tmp_path}"])
     assert plain_read(tmp_path) == [2] * 2000
     assert len(list(tmp_path.glob("_versions/00000001-*/*.csv"))) == 2000
 
@@ -88,8 +88,9 @@ def test_files_move_side_by_side(spark, tmp_path, configure, monkeypatch):
 
 def test_tasks_commit_their_own_files_where_no_reader_looks(spark, tmp_path):
     export = write_daily_features(daily_table(spark, 1, 2), str(tmp_path))
+    failing = daily_table(spark, "IF(id < 99, 2, raise_error('the last task fails'))", rows=100, tasks=100)
     with pytest.raises(Exception, match="the last task fails"):
-        write_daily_features(daily_table(spark, "IF(id < 99, 2, raise_error('the last task fails'))", 100, 100), export.path)
+        write_daily_features(failing, export.path)
     assert list(tmp_path.glob("_versions/00000002-*/part-*.csv"))
     assert plain_read(tmp_path) == [1, 1]
     assert export.read().count() == 2
@@ -124,7 +125,8 @@ def test_the_name_switches_rows_columns_and_format_together_and_no_file_moves(sp
     old = [*zip(ODD_KEYS, range(len(ODD_KEYS))), (None, None)]
     write_account_features(alert_list(spark, old), str(tmp_path), "csv", name=named.name)
     begun_earlier = spark.table(named.name)
-    write_account_features(spark.sql("SELECT 'A' AS acct, 1.5D AS x, 2 AS y"), str(tmp_path), "parquet", name=named.name)
+    wider = spark.sql("SELECT 'A' AS acct, 1.5D AS x, 2 AS y")
+    write_account_features(wider, str(tmp_path), "parquet", name=named.name)
     assert_rows(spark.newSession().table(named.name), [("A", 1.5, 2)])
     assert_rows(begun_earlier, old)
     assert named.superseded() == [named.location(named.history()[0])]
@@ -156,7 +158,7 @@ def test_a_reader_by_name_only_ever_sees_whole_versions(spark, named):
     assert read() == ((5, 100),)
 
 
-def test_a_stop_before_the_switch_leaves_the_old_table_under_the_name(spark, named, stop_before_publishing, monkeypatch):
+def test_a_stop_before_the_switch_leaves_the_old_table(spark, named, stop_before_publishing, monkeypatch):
     named.replace(daily_table(spark, 1, 1))
     with stop_before_publishing("00000002"):
         named.replace(daily_table(spark, 2, 1))
