@@ -44,7 +44,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces in sequences. A null text is the end token alone."""
+    """Tokenize every row and place its pieces in sequences.
+
+    A null text is the end token alone, and repeated rows are packed repeatedly. Extra columns are dropped.
+    """
     return queries.checked_pieces(docs)
 
 

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.sources.folders import Folder
 
+_MADE_IN_SCOPE: ContextVar[list[ScratchFolder]] = ContextVar("scratch_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may do without one."""
@@ -35,12 +40,30 @@ class ScratchFolder(Folder):
         super().__init__(spark, f"{shared_root(spark)}/ledgersift-{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+        _MADE_IN_SCOPE.get([]).append(self)
 
     def discard(self) -> None:
         self._files.cancelDeleteOnExit(self._location)
         self._files.delete(self._location, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all scratch that this thread makes within the block, as it ends.
+
+    Many results are read from scratch, which otherwise stays until the application ends. Write them
+    out inside the block, since they cannot be evaluated after it.
+    """
+    made: list[ScratchFolder] = []
+    outer = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(outer)
+        for folder in made:
+            folder.discard()
+
+
 @dataclass
 class Saved:
     """A DataFrame that was written to scratch."""
