@@ -2,6 +2,9 @@
 
 Only the accounts that a delivery touches are written. Every write carries the delivery's tag, so a
 merge that stopped halfway is finished, not repeated, by the next one.
+
+What grows with time is stored by day, and a merge reads only the days that it concerns. What grows with
+the accounts is scanned whole, since any real delivery has accounts in every file.
 """
 
 from __future__ import annotations
@@ -13,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate, extend, named, only, or_zero, per_account, ratio
-from ledgersift.operators import daily
 from ledgersift.operators.assembly import attach_features
 from ledgersift.operators.labels import label_accounts
 from ledgersift.operators.legs import BOTH_DIRECTIONS, FLOWS, VALUED_COUNTS, account_days, account_legs
 from ledgersift.operators.normalize import Rates, convert_currency
 from ledgersift.plans.feature_tables import BASIC_FEATURES
+from ledgersift.sources.scratch import save
 from ledgersift.sources.tables import Table, Write
 
 _INITIAL = "initial"
@@ -28,9 +31,9 @@ _UNCHANGED = "unchanged"
 class IncrementalTable(ABC):
     """A table built once from a ledger and then kept current from a feed of messages."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], rates: Rates):
-        self.table = Table(spark, f"{path}/features", key, cluster_by="acct")
-        self._messages = Table(spark, f"{path}/messages", cluster_by="msg_id")
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], rates: Rates, day: str | None = None):
+        self.table = Table(spark, f"{path}/features", key, day)
+        self._messages = Table(spark, f"{path}/messages", day="load_date")
         self._rates = rates
 
     def _legs(self, transactions: DataFrame) -> DataFrame:
@@ -56,12 +59,13 @@ class IncrementalTable(ABC):
         """Add the transfers of the messages whose `msg_id` has not been merged before.
 
         New messages are logged before they are applied, so only the latest entry can be unfinished.
+        A message that is delivered again has the same `load_date`, so only those days of the log are read.
         """
         self._apply_latest_entry()
         entries = len(self._entries())
         unseen = feed.distinct()
         if entries:
-            seen = self._messages.read_matching(feed.select("msg_id"))
+            seen = self._messages.read_matching(feed.select("msg_id", "load_date"))
             unseen = unseen.join(seen.select("msg_id"), "msg_id", "left_anti")
             if unseen.isEmpty():
                 return
@@ -90,8 +94,8 @@ class AccountTable(IncrementalTable):
 
     def __init__(self, spark: SparkSession, path: str, alerts: DataFrame, rates: Rates = None):
         super().__init__(spark, path, ["acct"], rates)
-        self._partners = Table(spark, f"{path}/partners", cluster_by="pair")
-        self._active_days = Table(spark, f"{path}/active_days", cluster_by="txn_date")
+        self._partners = Table(spark, f"{path}/partners")
+        self._active_days = Table(spark, f"{path}/active_days", day="txn_date")
         self._alerts = alerts
 
     def read(self, accounts: DataFrame | None = None) -> DataFrame:
@@ -103,13 +107,13 @@ class AccountTable(IncrementalTable):
         return label_accounts(rows, self._alerts).select("acct", *BASIC_FEATURES, "is_alert", "merge_action")
 
     def _build(self, legs: DataFrame) -> None:
-        self._partners.append(_partners(legs), _INITIAL)
+        self._partners.append(_distinct(legs, _PARTNER), _INITIAL)
         self._active_days.append(_distinct(legs, _ACTIVE_DAY), _INITIAL)
         counters = _counters(legs, self._partners.read(), self._active_days.read())
         self.table.replace(_with_features(counters.withColumn("merge_action", F.lit(_UNCHANGED))), _INITIAL)
 
     def _add(self, legs: DataFrame, tag: str) -> None:
-        new_partners = _extend_set(self._partners, _partners(legs), tag)
+        new_partners = _extend_set(self._partners, _distinct(legs, _PARTNER), tag)
         new_days = _extend_set(self._active_days, _distinct(legs, _ACTIVE_DAY), tag)
         touched_days = self._active_days.read_matching(new_days.select("acct", "txn_date"))
         changes = _counters(legs, new_partners, touched_days)
@@ -139,11 +143,6 @@ def _distinct(legs: DataFrame, columns: Sequence[str]) -> DataFrame:
     return legs.select(*columns).dropna().distinct()
 
 
-def _partners(legs: DataFrame) -> DataFrame:
-    """Stored by the hash of the `pair`, so that looking one up never reads a hub's other partners."""
-    return extend(_distinct(legs, _PARTNER), {"pair": "xxhash64(acct, counterparty)"})
-
-
 def _extend_set(table: Table, members: DataFrame, tag: str) -> DataFrame:
     """Append the members that the table lacks and return them, also if an earlier try did so."""
     table.append(members.join(table.read_matching(members), members.columns, "left_anti"), tag)
@@ -165,54 +164,80 @@ def _counters(legs: DataFrame, new_partners: DataFrame, touched_days: DataFrame)
     ).fillna(0)
 
 
-_DAILY_FLOWS = {
-    "daily_sent_sum": "sent_twd",
-    "daily_received_sum": "received_twd",
-    "daily_sent_count": "sent_valued",
-    "daily_received_count": "received_valued",
+# Each running total, and the column of `account_days` that it adds up.
+_RUNNING = {
+    "total_sent_so_far": "sent_twd",
+    "total_received_so_far": "received_twd",
+    "sent_count_so_far": "sent_valued",
+    "received_count_so_far": "received_valued",
 }
-_DAILY_FEATURES = daily.RUNNING_TOTALS | {"daily_sent_sum_lag1": daily.LAGS["daily_sent_sum_lag1"]}
+_LAG = "daily_sent_sum_lag1"
+_DAY = ["acct", "txn_date"]
+# Every account has an empty row on this day, which carries its totals over to the days to come.
+_END_OF_TIME = 2**31 - 1
+
+
+def _with_totals(days: DataFrame) -> DataFrame:
+    """Add the features to each account's days, going on from the `opening` of the first one that has any.
+
+    A day's new `opening` holds the totals before it and its lag, so that a later merge can start there.
+    """
+    by_day = "PARTITION BY acct ORDER BY txn_date"
+    first = {"start": f"min_by(opening, {only('opening IS NOT NULL', 'txn_date')}) OVER (PARTITION BY acct)"}
+
+    def totals(last_row: str) -> dict[str, str]:
+        over = f"OVER ({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
+        return {name: f"{or_zero(f'start.{name}')} + {or_zero(f'sum({own}) {over}')}" for name, own in _RUNNING.items()}
+
+    lag = {_LAG: f"coalesce(lag(sent_twd) OVER ({by_day}), start.{_LAG}, 0)"}
+    opening = F.struct(*named(totals("1 PRECEDING") | lag))
+    return extend(extend(days, first), totals("CURRENT ROW") | lag).withColumn("opening", opening).drop("start")
 
 
 class DailyTotalsTable(IncrementalTable):
     """Running totals per account and active day.
 
-    A late transfer makes every later day of its accounts stale. Those days are restated from the
-    daily sums that are stored beside the totals, without going back to the ledger.
+    A late transfer makes every later day of its accounts stale. Those days are restated from the daily
+    sums that are stored beside the totals. Neither the ledger nor any day before the delivery's first is read.
     """
 
     def __init__(self, spark: SparkSession, path: str, rates: Rates = None):
-        super().__init__(spark, path, ["acct", "txn_date"], rates)
+        super().__init__(spark, path, _DAY, rates, day="txn_date")
 
     def read(self) -> DataFrame:
         """The table, with what merges did to each row in `merge_action`."""
-        return self.table.read().drop(*_DAILY_FLOWS)
+        return self.table.read().where(f"txn_date < {_END_OF_TIME}").select(*_DAY, *_RUNNING, _LAG, "merge_action")
 
     def changes(self) -> DataFrame:
         """The rows that merges have inserted or restated."""
         return self.read().where(F.col("merge_action") != _UNCHANGED)
 
     def _days(self, legs: DataFrame) -> DataFrame:
-        return account_days(legs).select(*self.table.key, *named(_DAILY_FLOWS))
+        twice = f"inline(array(struct(txn_date, txn_amt_twd), struct({_END_OF_TIME} AS txn_date, NULL AS txn_amt_twd)))"
+        days = account_days(legs.selectExpr("acct", "is_sent", twice))
+        opening = F.when(F.lit(False), F.struct(*named(_RUNNING | {_LAG: "sent_twd"})))
+        return days.select(*_DAY, *_RUNNING.values(), opening.alias("opening"))
 
     def _build(self, legs: DataFrame) -> None:
-        features = {**_DAILY_FEATURES, "merge_action": f"'{_UNCHANGED}'"}
-        self.table.replace(extend(self._days(legs), features), _INITIAL)
+        self.table.replace(_with_totals(self._days(legs)).withColumn("merge_action", F.lit(_UNCHANGED)), _INITIAL)
 
     def _add(self, legs: DataFrame, tag: str) -> None:
-        added = self._days(legs)
-        stored = self.table.read_matching(added.select("acct"))
+        added = save(self._days(legs))
+        (first_day,) = added.rows.selectExpr(f"coalesce(min(txn_date), {_END_OF_TIME})").first()
+        accounts = added.rows.where(f"txn_date = {_END_OF_TIME}").select("acct")
+        in_reach = F.col("txn_date") >= first_day
+        stored = self.table.read(lambda rows: rows.where(in_reach).join(accounts, "acct", "left_semi"))
         merged = {
-            **{name: f"sum({name})" for name in _DAILY_FLOWS},
+            **{name: f"sum({name})" for name in _RUNNING.values()},
+            "opening": "any_value(opening, true)",
             "has_news": "bool_or(merge_action IS NULL)",
             "was_in_ledger": "bool_or(merge_action <> 'inserted')",
         }
-        versions = stored.unionByName(added, allowMissingColumns=True).repartition("acct")
-        days = aggregate(versions, self.table.key, merged)
+        versions = stored.unionByName(added.rows, allowMissingColumns=True).repartition("acct")
         restated = {
-            **_DAILY_FEATURES,
             "merge_action": "IF(was_in_ledger, 'restated', 'inserted')",
             "is_stale": "bool_or(has_news) OVER (PARTITION BY acct ORDER BY txn_date)",
         }
-        stale = extend(days, restated).where("is_stale")
+        stale = extend(_with_totals(aggregate(versions, _DAY, merged)), restated).where("is_stale")
         self.table.upsert(stale.drop("has_news", "was_in_ledger", "is_stale"), tag)
+        added.discard()

@@ -11,16 +11,15 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgersift.functions.formulas import text
-from ledgersift.scaling.ranges import covering_ranges
 from ledgersift.sources.folders import Folder, glob_escaped
 from ledgersift.sources.formats import read_files, write_files
 
@@ -28,8 +27,6 @@ from ledgersift.sources.formats import read_files, write_files
 # Reads stay short, and a row is rewritten a logarithmic number of times.
 COMPACT_EVERY = 8
 
-_SMALL_PAGES = {"parquet.page.row.count.limit": "512"}
-
 _MARKER = "_PUBLISHED"
 _SCHEMA = "_schema.json"
 
@@ -45,24 +42,26 @@ class Write(NamedTuple):
     tag: str
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more), parts)
+
+
 class Table:
     """A folder of writes, read as one table.
 
     `key` names the columns that upserts match on. It need not be unique: an upsert replaces all rows
-    that have one of its keys. Files are sorted by `cluster_by`, so that filters on it skip most of them.
-    A `tag` identifies the input of a write, so that a retry can be skipped.
+    that have one of its keys. With `day`, a column of day numbers, each write has a folder per day, which Spark
+    skips unless it is asked for. A `tag` identifies the input of a write, so that a retry can be skipped.
     """
 
     # Whether the files name each currency column by its exact code.
     exact_names = False
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), cluster_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), day: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.key = list(key)
-        self.cluster_by = cluster_by
+        self.day = day
 
     def history(self) -> list[Write]:
         """All finished writes, oldest first."""
@@ -121,10 +120,7 @@ class Table:
             if len(alike) < COMPACT_EVERY:
                 return
             mode, newest = f"{merged_mode}{level}", [write for write in current if write >= alike[0]]
-            rows = self._combine(newest)
-            if self.cluster_by:
-                rows = rows.repartitionByRange(self.cluster_by, F.xxhash64(*rows.columns))
-            self._write(rows, mode, "compacted", replaced=newest)
+            self._write(self._combine(newest), mode, "compacted", replaced=newest)
 
     def read(self, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table's rows.
@@ -140,28 +136,27 @@ class Table:
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of `wanted`, whose columns are part of the key.
 
-        Only the pages that can hold a wanted value of `cluster_by` are read, so one old row in `wanted`
-        costs its own pages and not all that lie between. Spark broadcasts `wanted` if it finds it small.
+        If they include `day`, only those days' folders are read. Spark broadcasts `wanted` if it finds it small.
         """
-        in_reach = self._holding(wanted) if self.cluster_by in wanted.columns else F.lit(True)
-        keys = wanted.distinct()
+        keys, in_reach = wanted.distinct(), F.lit(True)
+        if self.day in keys.columns:
+            in_reach = F.col(self.day).isin([day for (day,) in wanted.select(self.day).distinct().collect()])
         return self.read(lambda rows: rows.where(in_reach).join(keys, keys.columns, "left_semi"))
 
-    def _holding(self, wanted: DataFrame) -> Column:
-        """A condition on `cluster_by` that Parquet can skip by, and that all of `wanted` meets."""
-        literal = text if dict(wanted.dtypes)[self.cluster_by] == "string" else str
-        ranges = covering_ranges(wanted.select(self.cluster_by))
-        within = (f"{self.cluster_by} BETWEEN {literal(first)} AND {literal(last)}" for first, last in ranges)
-        return F.expr(" OR ".join(within) or "false")
-
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that were written under a tag."""
         return self.read_writes([write for write in self.history() if write.tag == tag])
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of the given writes, as they were written."""
-        patterns = [path for write in writes for path in self._paths(write)]
-        return read_files(self.spark, patterns, writes[-1].file_format, self.schema_of(writes[-1]), self.exact_names)
+        schema = self.schema_of(writes[-1])
+
+        def read(some: Sequence[Write]) -> DataFrame:
+            patterns = [path for write in some for path in self._paths(write)]
+            return read_files(self.spark, patterns, writes[-1].file_format, schema, self.exact_names)
+
+        # Spark finds day folders below one root at a time, and puts their column last.
+        return _union(read([write]) for write in writes).select(schema.names) if self.day else read(writes)
 
     def schema_of(self, write: Write) -> StructType:
         return StructType.fromJson(json.loads(Folder(self.spark, self.location(write)).read_text(_SCHEMA)))
@@ -176,8 +171,7 @@ class Table:
             return select(self.read_writes(writes))
         if not self.key:
             raise ValueError(f"{self.folder.path} holds upserts; give its key to read it.")
-        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]+/[^/]+$", 1)
-        changes = select(self.read_writes(writes[1:]).withColumn("_write", number))
+        changes = select(_union(self.read_writes([w]).withColumn("_write", F.lit(w.number)) for w in writes[1:]))
         newest = F.max("_write").over(Window.partitionBy(*self.key))
         latest = changes.withColumn("_newest", newest).where("_write = _newest")
         base = self.read_writes(writes[:1])
@@ -198,8 +192,8 @@ class Table:
         since = replaced[0].since if replaced else number
         write = Write(number, since, uuid.uuid4().hex[:8], mode, file_format, tag)
         target = Folder(self.spark, self.location(write))
-        if self.cluster_by:
-            write_files(rows.sortWithinPartitions(self.cluster_by), target.path, file_format, **_SMALL_PAGES)
+        if self.day:
+            write_files(rows.hint("rebalance", self.day), target.path, file_format, partitionBy=self.day)
         else:
             write_files(rows, target.path, file_format, self.exact_names)
         target.write_text(_SCHEMA, rows.schema.json())

@@ -14,23 +14,20 @@ from ledgersift.functions.formulas import extend, named, only
 from ledgersift.operators.legs import FLOWS, account_legs
 from ledgersift.operators.normalize import Rates, prepare
 from ledgersift.operators.timing import BURST_SECONDS, chain_runs, hourly_runs
-from ledgersift.scaling.ranges import covering_ranges
 from ledgersift.sources.scratch import save
 from ledgersift.sources.tables import Table
 from ledgersift.streaming.runtime import StreamJob
 
+# A run is stored under the day on which it starts. The few that last over a day share one folder instead.
+_LONG_RUNS = 2**31 - 1
+_START_DAY = f"int(floor(start_time / {SECONDS_PER_DAY}))"
+_FOLDER = f"IF(end_time + {BURST_SECONDS} - start_time > {SECONDS_PER_DAY}, {_LONG_RUNS}, {_START_DAY})"
+
 
 def _stored_within_reach(table: Table, added: DataFrame) -> DataFrame:
-    """The stored runs of the batch's accounts that come close enough to its days to meet one of its runs."""
-    near = (
-        f"end_time > {first * SECONDS_PER_DAY - BURST_SECONDS} "
-        f"AND start_time < {(last + 1) * SECONDS_PER_DAY + BURST_SECONDS}"
-        for first, last in covering_ranges(added.selectExpr(f"floor(start_time / {SECONDS_PER_DAY})"))
-    )
-    in_reach = " OR ".join(near) or "false"
-    accounts = added.select("acct").distinct()
-    stored = table.read(lambda rows: rows.where(in_reach).join(accounts, "acct", "left_semi"))
-    return stored.dropna(subset=list(FLOWS))
+    """The stored runs of the batch's accounts that are long, or start within a day of one of its runs."""
+    folders = f"explode(array_append(sequence({_START_DAY} - 1, {_START_DAY} + 1), {_LONG_RUNS})) AS folder"
+    return table.read_matching(added.selectExpr("acct", folders)).dropna(subset=list(FLOWS)).drop("folder")
 
 
 def _revisions(runs: DataFrame) -> DataFrame:
@@ -44,15 +41,15 @@ def _revisions(runs: DataFrame) -> DataFrame:
 
 def burst_sessions(transfers: DataFrame, output: str, rates: Rates = None) -> StreamJob:
     """The runs of two or more transfers. A late row can join two of them."""
-    table = Table(transfers.sparkSession, f"{output}/table", ["acct", "start_time"], cluster_by="end_time")
+    table = Table(transfers.sparkSession, f"{output}/table", ["acct", "start_time"], day="folder")
 
     def store(batch: DataFrame, tag: str) -> None:
         added = save(hourly_runs(batch))
         runs = extend(added.rows, {"is_new": "true"})
         if table.exists():
             runs = runs.unionByName(extend(_stored_within_reach(table, added.rows), {"is_new": "false"}))
-        table.upsert(_revisions(runs), tag)
+        table.upsert(extend(_revisions(runs), {"folder": _FOLDER}), tag)
         added.discard()
 
     legs = account_legs(prepare(transfers, rates)).select("acct", "is_sent", "txn_timestamp", "txn_amt_twd")
-    return StreamJob(legs, output, store, lambda: table.read().where("sent_count + received_count >= 2"))
+    return StreamJob(legs, output, store, lambda: table.read().where("sent_count + received_count >= 2").drop("folder"))

@@ -40,7 +40,7 @@ def fan_in_windows(
     transfers: DataFrame, output: str, rates: Rates = None, days: int = 7, min_senders: int = 10
 ) -> StreamJob:
     """The windows of `days` in which an account is paid by at least `min_senders` other accounts."""
-    sender_days = Table(transfers.sparkSession, f"{output}/sender_days", cluster_by="txn_date")
+    sender_days = Table(transfers.sparkSession, f"{output}/sender_days", day="txn_date")
     table = Table(transfers.sparkSession, f"{output}/table", ["acct", "window_end_day"])
 
     def store(batch: DataFrame, tag: str) -> None:

@@ -11,7 +11,7 @@ from ledgersift.operators import forwarding
 from ledgersift.operators.legs import FLOWS, SUMMED_FLOWS, account_legs
 from ledgersift.operators.normalize import Rates, prepare
 from ledgersift.sources.tables import Table
-from ledgersift.streaming.runtime import StreamJob, into_derived_table, into_table, thin_copies
+from ledgersift.streaming.runtime import StreamJob, into_table, thin_copies
 
 
 def account_totals(transfers: DataFrame, output: str, rates: Rates = None) -> StreamJob:
@@ -53,7 +53,7 @@ def fast_forwards(transfers: DataFrame, output: str) -> StreamJob:
     day = ["acct", "txn_date"]
     second = [*day, "txn_timestamp"]
     counts = ("sent_count", "received_count")
-    seconds = Table(transfers.sparkSession, f"{output}/seconds", cluster_by="txn_date")
+    seconds = Table(transfers.sparkSession, f"{output}/seconds", day="txn_date")
     table = Table(transfers.sparkSession, f"{output}/table", day)
 
     def store(batch: DataFrame, tag: str) -> None:
@@ -66,11 +66,13 @@ def fast_forwards(transfers: DataFrame, output: str) -> StreamJob:
 
 
 def new_currency_use(transfers: DataFrame, output: str) -> StreamJob:
-    """The first use of each currency by accounts that had used another one before."""
+    """The first use of each currency by accounts that had used another one before.
+
+    The state store has the first use of every currency, and a batch upserts those that it changes. They
+    are ranked as the table is read, so a late row that withdraws a result needs no look at the others.
+    """
     legs = account_legs(prepare(transfers)).dropna(subset=["currency_type"])
     use = ["acct", "currency_type"]
-    first_uses = aggregate(legs, use, {"first_time": "min(txn_timestamp)"})
+    job = into_table(aggregate(legs, use, {"first_time": "min(txn_timestamp)"}), output, use)
     prior = {"prior_currency_count": "rank() OVER (PARTITION BY acct ORDER BY first_time) - 1L"}
-    job = into_derived_table(first_uses, output, use, ["acct"], lambda uses: extend(uses, prior))
-    # An account's first currencies are stored too, so that withdrawing a result is an ordinary upsert.
-    return replace(job, result=lambda: job.result().where("prior_currency_count > 0"))
+    return replace(job, result=lambda: extend(job.result(), prior).where("prior_currency_count > 0"))

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgersift.functions.formulas import aggregate, extend, named, per_account
+from ledgersift.functions.formulas import aggregate, extend, named
 from ledgersift.operators.legs import account_legs
+from ledgersift.sources.scratch import advance, save
 from ledgersift.sources.tables import Table
 from ledgersift.streaming.feed import first_deliveries
-from ledgersift.streaming.runtime import StreamJob, store_once
+from ledgersift.streaming.runtime import StreamJob
 
 _DAY = ["acct", "txn_date"]
 
 
-def _stale_days(days: DataFrame, since: DataFrame) -> DataFrame:
-    """The audit of some accounts from their `first_load` on. In `days`, the ledger has no load day."""
+def _stale_days(days: DataFrame, late: DataFrame) -> DataFrame:
+    """The audit of some accounts' load days, from all their `late` messages. In `days`, the ledger has no load day."""
     first_seen = {"in_ledger": "bool_or(load_date IS NULL)", "published_on": "min(load_date)"}
     published = aggregate(days, _DAY, first_seen)
-    late = days.join(since, "acct").where("txn_date < load_date AND load_date >= first_load")
-    loads = aggregate(late, ["acct", "load_date"], {"late": "collect_list(struct(txn_date AS day, messages))"})
+    per_day = aggregate(late, [*_DAY, "load_date"], {"messages": "sum(messages)"})
+    loads = aggregate(per_day, ["acct", "load_date"], {"late": "collect_list(struct(txn_date AS day, messages))"})
     pairs = loads.join(published, "acct").where("in_ledger OR published_on < load_date")
 
     def messages(condition: str) -> str:
@@ -38,23 +40,27 @@ def late_transfer_audit(feed: DataFrame, transactions: DataFrame, output: str) -
     A message is late if its day is before its load day. Daily features accumulate, so it makes that day
     and all later ones of both its accounts stale. Messages are kept as counts per account, day and load
     day, so even a hub's share is bounded by the calendar. A batch can only change its own accounts'
-    audit, from its own load days on, and only ever adds to it.
+    audit, from its own load days on, and only ever adds to it. It reads the late messages of those load
+    days, and the published days from the earliest that one of them is for.
     """
-    days = Table(feed.sparkSession, f"{output}/days", cluster_by="acct")
-    days.append(
-        extend(
-            account_legs(transactions).select(_DAY).distinct(),
-            {"load_date": "int(NULL)", "messages": "0L"},
-        ),
-        "ledger",
-    )
-    table = Table(feed.sparkSession, f"{output}/table", ["load_date", *_DAY])
+    spark = feed.sparkSession
+    days, late = Table(spark, f"{output}/days", day="txn_date"), Table(spark, f"{output}/late", day="load_date")
+    days.append(extend(account_legs(transactions).select(_DAY).distinct(), {"load_date": "int(NULL)"}), "ledger")
+    table = Table(spark, f"{output}/table", ["load_date", *_DAY])
+
+    def from_first(stored: Table, rows: DataFrame) -> DataFrame:
+        """What is stored for the accounts in `rows`, from the first of their days on."""
+        in_reach = F.col(stored.day) >= F.lit(rows.agg(F.min(stored.day)).first()[0])
+        return stored.read(lambda own: own.where(in_reach).join(rows.select("acct").distinct(), "acct", "left_semi"))
 
     def store(batch: DataFrame, tag: str) -> None:
         sides = account_legs(batch).where("is_sent OR NOT acct <=> counterparty")
-        store_once(days, aggregate(sides, [*_DAY, "load_date"], {"messages": "count(*)"}), tag)
-        since = per_account(days.read_tagged(tag), {"first_load": "min(load_date)"})
-        table.upsert(_stale_days(days.read_matching(since.select("acct")), since), tag)
+        counts = save(aggregate(sides, [*_DAY, "load_date"], {"messages": "count(*)"}))
+        days.append(counts.rows.drop("messages"), tag)
+        late.append(counts.rows.where("txn_date < load_date"), tag)
+        concerned = advance(counts, from_first(late, counts.rows))
+        table.upsert(_stale_days(from_first(days, concerned.rows), concerned.rows), tag)
+        concerned.discard()
 
     messages = first_deliveries(feed.select("msg_id", "load_date", "from_acct", "to_acct", "txn_date"))
     return StreamJob(messages, output, store, table.read)

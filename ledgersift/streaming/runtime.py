@@ -57,31 +57,6 @@ def into_table(changes: DataFrame, output: str, key: Sequence[str] = ()) -> Stre
     return StreamJob(changes, output, lambda batch, tag: store_once(table, batch, tag), table.read)
 
 
-def into_derived_table(
-    cells: DataFrame,
-    output: str,
-    cell_key: Sequence[str],
-    group_key: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
-) -> StreamJob:
-    """For results that a late row can merge, move or withdraw, and that therefore do not add up.
-
-    The stream aggregates small cells that do add up. For each group with a changed cell, `derive`
-    works the result out again from the group's cells, and it replaces the group's earlier rows.
-    """
-    cell_table = Table(cells.sparkSession, f"{output}/cells", cell_key, cluster_by=group_key[0])
-    table = Table(cells.sparkSession, f"{output}/table", group_key)
-
-    def store(batch: DataFrame, tag: str) -> None:
-        store_once(cell_table, batch, tag)
-        changed = cell_table.read_tagged(tag)
-        is_first = len(cell_table.history()) == 1
-        groups = changed if is_first else cell_table.read_matching(changed.select(*group_key))
-        table.upsert(derive(groups), tag)
-
-    return StreamJob(cells, output, store, table.read)
-
-
 def store_once(table: Table, batch: DataFrame, tag: str) -> None:
     """Write a batch of a stateful stream, unless an earlier try did."""
     if table.has(tag):

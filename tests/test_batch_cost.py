@@ -1,4 +1,4 @@
-"""A batch reads what it touches, however long the stored history is."""
+"""What a day's batch of over 5,000 accounts reads, when the history has ten times the days and the accounts."""
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -7,28 +7,29 @@ from pathlib import Path
 
 import pytest
 
+from ledgersift import settings
+from ledgersift.operators.legs import account_universe
 from ledgersift.plans.incremental import AccountTable, DailyTotalsTable
-from ledgersift.scaling.ranges import covering_ranges
 from ledgersift.sources.tables import Table
-from ledgersift.streaming import bursts, fan_in, features
+from ledgersift.streaming import bursts, fan_in, features, lateness
 from tests.ledgers import alert_list
 
-DAILY_TRANSFERS = 400
-ACCOUNTS = 1009
-SHORT, LONG = 30, 300
+DAILY_TRANSFERS = 6_000
+# The days and the accounts of two histories.
+SHORT, LONG = (12, 6_000), (120, 60_000)
+DAYS_LATE = 4
 
 
-def transfers(spark, *ranges):
-    """The transfers with the given numbers, of a made-up ledger that goes on day after day."""
-    rows = spark.range(0)
-    for first, stop in ranges:
-        rows = rows.union(spark.range(first, stop, numPartitions=1))
-    return rows.selectExpr(
-        f"md5(string(id % {ACCOUNTS})) AS from_acct",
-        f"md5(string(pmod(hash(id), {ACCOUNTS}))) AS to_acct",
+def transfers(spark, accounts, first_day, stop_day):
+    """Messages of a made-up ledger that goes on day after day. One in a thousand is some days late."""
+    return spark.range(first_day * DAILY_TRANSFERS, stop_day * DAILY_TRANSFERS, numPartitions=2).selectExpr(
+        "id AS msg_id",
+        f"int(id DIV {DAILY_TRANSFERS}) AS load_date",
+        f"hex(xxhash64(id % {accounts})) AS from_acct",
+        f"hex(xxhash64(pmod(xxhash64(id), {accounts}))) AS to_acct",
         "'N' AS is_self_txn",
         "100D AS txn_amt",
-        f"int(id DIV {DAILY_TRANSFERS}) AS txn_date",
+        f"int(id DIV {DAILY_TRANSFERS}) - IF(id % 1000 = 0, {DAYS_LATE}, 0) AS txn_date",
         "'12:00:00' AS txn_time",
         "'TWD' AS currency_type",
         "'1' AS channel_type",
@@ -61,42 +62,71 @@ JOBS = {
     "new_currencies": streamed(features.new_currency_use),
     "fan_in": streamed(fan_in.fan_in_windows),
     "bursts": streamed(bursts.burst_sessions),
+    "lateness": streamed(lambda rows, folder: lateness.late_transfer_audit(rows, rows.limit(0), folder)),
 }
 
 
 def rows_scanned(frame):
-    frame.collect()
-    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    counted = frame.groupBy().count()
+    counted.collect()
+    leaves = counted._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.relation().location().rootPaths().mkString().endswith(("-history", "-initial"))
+    )
 
 
-def test_a_batch_with_one_very_late_row_costs_alike_on_a_ten_times_longer_history(
-    spark, tmp_path, configure, monkeypatch
-):
-    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 1})
-    scanned, read = Counter(), Table.read
+@pytest.fixture(scope="module")
+def history_read(spark, tmp_path_factory):
+    """The rows that one batch reads of the history, by job, table and history."""
+    root, scanned, read = tmp_path_factory.mktemp("histories"), Counter(), Table.read
 
     def counted_read(table, *select):
         rows = read(table, *select)
-        scanned[Path(table.folder.path).parent] += rows_scanned(rows) if select else rows.count()
+        if Path(table.folder.path).parent in built:
+            scanned[table.folder.path] += rows_scanned(rows)
         return rows
 
-    def cost(name, days):
-        folder, end = tmp_path / f"{name}_{days}", days * DAILY_TRANSFERS
-        JOBS[name](transfers(spark, (0, end)), str(folder), "history")
-        scanned[folder] = 0
-        JOBS[name](transfers(spark, (0, 1), (end - 2, end + 3)), str(folder), "batch")
-        return scanned[folder]
+    def run(name, history):
+        (days, accounts), folder = history, root / f"{name}_{history[0]}"
+        JOBS[name](transfers(spark, accounts, 0, days), str(folder), "history")
+        built.add(folder)
+        JOBS[name](transfers(spark, accounts, days, days + 1), str(folder), "batch")
+
+    built, plain_plans = set(), {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"}
+    with pytest.MonkeyPatch.context() as patch, settings.overridden(spark, plain_plans), ThreadPoolExecutor(5) as pool:
+        patch.setattr(Table, "read", counted_read)
+        list(pool.map(run, *zip(*product(JOBS, (LONG, SHORT)))))
+    return lambda name, table: [scanned[f"{root}/{name}_{days}/{table}"] for days, _ in (SHORT, LONG)]
+
+
+def test_the_batch_has_thousands_of_accounts(spark):
+    assert all(account_universe(transfers(spark, size, days, days + 1)).count() > 5_000 for days, size in (SHORT, LONG))
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("accounts", "active_days"),
+        ("fast_forwards", "seconds"),
+        ("fan_in", "sender_days"),
+        ("bursts", "table"),
+        ("lateness", "days"),
+    ],
+)
+def test_a_table_by_day_costs_alike_on_both_histories(history_read, name, table):
+    short, long = history_read(name, table)
+    assert 0 < long <= 2 * short
+
 
-    monkeypatch.setattr(Table, "read", counted_read)
-    with ThreadPoolExecutor(6) as pool:
-        costs = {case: pool.submit(cost, *case) for case in product(JOBS, (SHORT, LONG))}
-    for name in JOBS:
-        assert 0 < costs[name, LONG].result() <= 2 * costs[name, SHORT].result(), name
+def test_state_store_jobs_read_no_table(history_read):
+    assert history_read("new_currencies", "table") == [0, 0]
 
 
-@pytest.mark.parametrize("strays", [[7], [-(2**63), 2**63 - 1]])
-def test_stray_values_do_not_widen_the_range_of_a_large_batch(spark, strays):
-    values = spark.range(1_000_000, 1_020_000).union(spark.sql(f"SELECT explode(array({str(strays)[1:-1]}))"))
-    assert covering_ranges(values) == sorted([(1_000_000, 1_019_999), *zip(strays, strays)])
+def test_merges_scan_a_row_per_account_and_pair_but_no_earlier_day(history_read):
+    assert history_read("accounts", "features") == [SHORT[1], LONG[1]]
+    assert history_read("accounts", "partners")[1] <= 2 * DAILY_TRANSFERS * LONG[0]
+    for rows, (_, accounts) in zip(history_read("daily_totals", "features"), (SHORT, LONG)):
+        assert accounts < rows <= accounts + 2 * DAILY_TRANSFERS * DAYS_LATE

@@ -8,7 +8,7 @@ import pytest
 from ledgersift.sources import tables
 from ledgersift.sources.folders import Folder
 from ledgersift.sources.publishing import Export
-from ledgersift.sources.scratch import advance, save, shared_root
+from ledgersift.sources.scratch import advance, save, scratch_scope, shared_root
 from ledgersift.sources.tables import Table
 from tests.comparing import assert_rows
 from tests.ledgers import ODD_KEYS, alert_list
@@ -67,7 +67,7 @@ def test_lookup_with_one_old_row_reads_no_more_of_a_longer_history(spark, tmp_pa
     configure({"spark.sql.adaptive.enabled": "false"})
 
     def rows_read(days):
-        table = Table(spark, str(tmp_path / str(days)), cluster_by="day")
+        table = Table(spark, str(tmp_path / str(days)), day="day")
         table.append(spark.range(0, days * 1000, 1, 2).selectExpr("id", f"int(id % {days}) AS day"), "all")
         wanted = spark.range(days - 12, days).union(spark.range(1)).selectExpr("int(id) AS day")
         found = table.read_matching(wanted)
@@ -75,12 +75,12 @@ def test_lookup_with_one_old_row_reads_no_more_of_a_longer_history(spark, tmp_pa
         scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
         return scan.metrics().apply("numOutputRows").value()
 
-    assert rows_read(400) <= 1.2 * rows_read(40)
+    assert rows_read(200) == rows_read(20) == 13_000
 
 
 def test_compacted_appends_keep_their_rows_and_tags(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
-    table = Table(spark, str(tmp_path), cluster_by="acct")
+    table = Table(spark, str(tmp_path), day="event_date")
     for number in [*range(6), 0]:
         table.append(alert_list(spark, [("it's", number)]), f"part-{number}")
     assert [write.mode for write in table.current()] == ["bundle2", "bundle1"]
@@ -130,6 +130,13 @@ def test_iteration_state_lies_in_the_checkpoint_folder_and_is_freed(spark):
     assert not first.folder.exists()
 
 
+def test_a_scope_frees_the_scratch_made_within_it_and_no_other(spark):
+    before = save(spark.range(1))
+    with scratch_scope():
+        within = advance(save(spark.range(2)), spark.range(3))
+    assert before.folder.exists() and not within.folder.exists()
+
+
 def test_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
