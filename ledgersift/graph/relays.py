@@ -40,7 +40,7 @@ def _edges(tx: DataFrame, alerts: DataFrame) -> Saved:
     open_days = extend(label_accounts(days, alerts), via)
     dated = lookup_join(contacts.rows, open_days, ["acct", "txn_date"])
     usable = dated.where("IF(is_sent, time > first_in, time < last_out)")
-    times = {"times": "map_from_entries(collect_list(struct(txn_date, time)))"}
+    times = {"times": "array_sort(collect_list(struct(txn_date AS day, time)))"}
     edges = advance(contacts, aggregate(usable, ["via", *_END], times))
     ends = aggregate(edges.rows, _END, {"costliest": "max(via)", "vias": "count(*)"}).where("vias > 1").drop("vias")
     return advance(edges, lookup_join(edges.rows, ends, _END))
@@ -48,7 +48,7 @@ def _edges(tx: DataFrame, alerts: DataFrame) -> Saved:
 
 def _paired(edges: DataFrame) -> DataFrame:
     """The relays through all but the costliest intermediaries per pair, and the one that was `left_out`."""
-    days = edges.where("via <> costliest").selectExpr("via", *_END, "costliest", "explode(times)")
+    days = edges.where("via <> costliest").selectExpr("via", *_END, "costliest", "inline(times)")
     sources, targets = (
         days.where(side).drop("is_sent").toDF("via", end, f"{way}_top", "day", f"{way}_time")
         for side, end, way in _SIDES
@@ -77,7 +77,8 @@ def scatter_gather_flows(tx: DataFrame, alerts: DataFrame) -> DataFrame:
     for side, end, way in _SIDES:
         lookup = edges.rows.where(side).selectExpr(f"counterparty AS {end}", "via AS left_out", f"times AS {way}_times")
         checked = lookup_join(checked, lookup, [end, "left_out"], "left", measure_on=pairs.rows)
-    days = {"days": "filter(map_keys(in_times), day -> in_times[day] < try_element_at(out_times, day))"}
+    is_passed_on = "paid -> exists(out_times, onward -> onward.day = paid.day AND onward.time > paid.time)"
+    days = {"days": f"filter(in_times, {is_passed_on}).day"}
     flows = extend(checked, days).selectExpr(
         *_PAIR,
         "intermediary_count + IF(array_size(days) > 0, 1, 0) AS intermediary_count",
