@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.functions.csv_text import has_odd_quotes, leaves_field_open
+from ledgersift.functions.csv_text import leaves_field_open
 from ledgersift.functions.formulas import aggregate
 from ledgersift.sources.broken_records import BrokenRecords
 from ledgersift.sources.folders import glob_escaped
@@ -21,7 +21,7 @@ def _layouts(text: DataFrame, key_column: str) -> DataFrame:
     lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.when(F.col("value").contains(key_column), F.xxhash64("value")).alias("header"),
-        F.expr(f"{has_odd_quotes('value')} AND {leaves_field_open('value')}").alias("is_open"),
+        (F.col("value").contains('"') & F.expr(leaves_field_open("value"))).alias("is_open"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
     )

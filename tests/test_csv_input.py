@@ -68,6 +68,7 @@ def test_files_with_odd_quotes_headers_or_line_ends_lose_no_record(spark, tmp_pa
         b'"long\nname",acct,event_date\nx,"two\nlines",10\n',
         b'\xef\xbb\xbfevent_date,acct\n11,"two\nlines"\n',
         b'\nacct,event_date\n"two\nlines",12\n',
+        b'memo,acct,event_date\n5" pipe,"two\nlines",13\n',
     ]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content)
