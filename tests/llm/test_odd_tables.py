@@ -11,13 +11,14 @@ from hashlib import sha256
 import pytest
 
 from ledgersift.llm import queries
+from ledgersift.llm.licenses import scan_licenses
 from tests.comparing import rows_of
 from tests.llm.corpora import frame, prose
 from tests.running import run_side_by_side
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string",
-    "labels": "doc_id long, toxic int",
+    "labels": "doc_id long, toxic int, quality int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>, label int",
@@ -26,7 +27,15 @@ RESULT_NAMES = (
     "component_id contaminated fingerprint held_out ids kept lang_pred n_chars offset predicted prediction size "
     "slot start text"
 ).split()
+
+
+def document_licenses(spark, folder):
+    documents = queries.table(spark, folder, "documents")
+    return scan_licenses(documents.selectExpr("*", "lang AS repo", "left(text, 20) AS path"))
+
+
 ONE_ROW_EACH = {
+    document_licenses: "documents",
     queries.document_languages: "documents",
     queries.archived_pages: "pages",
     queries.embedding_duplicates: "embeddings",
@@ -35,6 +44,7 @@ ONE_ROW_EACH = {
     queries.contaminated_documents: "documents",
     queries.page_texts: "pages",
     queries.document_toxicity: "documents",
+    queries.document_quality: "documents",
 }
 ALL_QUERIES = [*ONE_ROW_EACH, queries.packed_documents]
 
@@ -45,7 +55,7 @@ IDS = [None, -(2**63), 2**63 - 1, 0, 0]
 TEXT_ROWS = [*enumerate(TEXTS * 2, 1), *((key, LEAKED) for key in IDS), (None, None)]
 ODD = {
     "documents": [(key, text, None if key is None else "south") for key, text in TEXT_ROWS],
-    "labels": [(None, 1), (1, 1), (1, 0), (2, None), (9, 0), (10, 1), (999, 1)],
+    "labels": [(None, 1, 0), (1, 1, 0), (1, 0, 1), (2, None, None), (9, 0, 1), (10, 1, 0), (999, 1, 1)],
     "benchmark": [(None, None), (1, ""), (2, "short"), (None, LEAKED), (3, LEAKED), (3, LEAKED)],
     "pages": [(key, text and text[:20], text) for key, text in TEXT_ROWS],
     "embeddings": [(1, None, None), (2, [], 1), (3, [None, 1.0], 1), *((key, [1.0, 2.0], 1) for key in IDS)],
@@ -89,7 +99,7 @@ def test_a_leak_is_found_under_any_id_and_at_the_end_of_a_long_text(odd):
     assert Counter(flags) == Counter((key, LEAKED in (text or "")) for key, text in TEXT_ROWS)
 
 
-@pytest.mark.parametrize("query", [queries.document_languages, queries.document_toxicity])
+@pytest.mark.parametrize("query", [queries.document_languages, queries.document_toxicity, queries.document_quality])
 def test_scores_are_probabilities(odd, query):
     assert all(0 <= score <= 1 for (score,) in rows_of(odd(query).select("score")))
 
