@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     expose = commands.add_parser("expose", help="finish a publication that was stopped, and list what may be expired")
     expose.add_argument("--output", required=True, help="folder that the table was published to")
     expose.add_argument("--name", help="its name in the catalog, if it has one")
+    expose.add_argument("--version", type=int, help="go back to the version with this number; by default the newest")
     query = commands.add_parser("query", help="publish the result of a ready-made query")
     query.add_argument("name", choices=sorted(catalog()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with transfers.parquet and the other tables")
@@ -112,7 +113,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         files.write_ledger_by_day(files.read_transactions(spark, args.transactions), args.output)
     elif args.command == "expose":
         table = publication(spark, args.output, args.name)
-        table.expose()
+        table.expose(None if args.version is None else table.version(args.version))
         print(json.dumps({"version": table.exposed_version(), "superseded": table.superseded()}))
     elif args.command == "reconcile":
         _print_report(reconciliation.run_reconciliation(spark, args.basic, args.daily, args.full, args.output))

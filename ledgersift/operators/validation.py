@@ -15,15 +15,21 @@ from ledgersift.scaling.hot_keys import BucketCensus, HotKeys
 
 # What a row of the statistics counts: transfers on a day or in a currency, or legs in a bucket of accounts.
 _DAY, _CURRENCY, _BUCKET = range(3)
+_SIDES = ("from_acct", "to_acct")
+_BREAKS_A_LINE = " OR ".join(rf"contains({side}, '\n') OR contains({side}, '\r')" for side in _SIDES)
 
 
 @dataclass(frozen=True)
 class LedgerProfile:
-    """A ledger's transfers per day, its sorted currency codes if they were asked for, and its hub accounts."""
+    """A ledger's transfers per day, its sorted currency codes if they were asked for, and its hub accounts.
+
+    Unless some of its `keys_break_lines`, its tables can be read back from CSV in splits.
+    """
 
     transfers_by_day: Mapping[int, int]
     currencies: list[str] | None
     hubs: HotKeys
+    keys_break_lines: bool
 
     def bounds(self, as_of: int | None = None) -> Bounds:
         days = self.transfers_by_day
@@ -41,7 +47,7 @@ class LedgerProfile:
             return {int(number): count for number, count in counts.items()}
 
         hubs = HotKeys(**{**stored["hubs"], "pieces": numbered(stored["hubs"]["pieces"])})
-        return cls(numbered(stored["transfers_by_day"]), stored["currencies"], hubs)
+        return cls(numbered(stored["transfers_by_day"]), stored["currencies"], hubs, stored["keys_break_lines"])
 
 
 def check_ledger(transactions: DataFrame, with_currencies: bool = True) -> LedgerProfile:
@@ -52,19 +58,21 @@ def check_ledger(transactions: DataFrame, with_currencies: bool = True) -> Ledge
     """
     census = BucketCensus(transactions.sparkSession)
     parsed = encode_channel(event_timestamp(parse_time_of_day(transactions)))
-    entries = [f"{_DAY}, txn_date, string(NULL), txn_timestamp + channel_type"]
-    for side in ("from_acct", "to_acct"):
-        entries.append(f"{_BUCKET}, {only(f'{side} IS NOT NULL', census.bucket([side]))}, NULL, NULL")
+    entries = [f"{_DAY}, txn_date, string(NULL), txn_timestamp + channel_type, {_BREAKS_A_LINE}"]
+    for side in _SIDES:
+        entries.append(f"{_BUCKET}, {only(f'{side} IS NOT NULL', census.bucket([side]))}, NULL, NULL, NULL")
     if with_currencies:
-        entries.append(f"{_CURRENCY}, NULL, string(currency_type), NULL")
-    stacked = parsed.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (kind, number, code, fields)")
-    counts = aggregate(stacked, ["kind", "number", "code"], {"size": "count(*)", "parsed_fields": "max(fields)"})
+        entries.append(f"{_CURRENCY}, NULL, string(currency_type), NULL, NULL")
+    stacked = parsed.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (kind, number, code, fields, breaks)")
+    statistics = {"size": "count(*)", "parsed_fields": "max(fields)", "breaks": "bool_or(breaks)"}
+    counts = aggregate(stacked, ["kind", "number", "code"], statistics)
     rank = {"rank": "row_number() OVER (PARTITION BY kind ORDER BY size DESC)"}
     ranked = extend(counts.where("number IS NOT NULL OR code IS NOT NULL"), rank)
     rows = ranked.where(f"kind <> {_BUCKET} OR rank <= {census.shares}").collect()
     by_day, largest = ({row.number: row.size for row in rows if row.kind == kind} for kind in (_DAY, _BUCKET))
     codes = sorted(row.code for row in rows if row.kind == _CURRENCY) if with_currencies else None
-    return LedgerProfile(by_day, codes, census.hot_keys(["acct"], largest, total=2 * sum(by_day.values())))
+    hubs = census.hot_keys(["acct"], largest, total=2 * sum(by_day.values()))
+    return LedgerProfile(by_day, codes, hubs, any(row.breaks for row in rows))
 
 
 def check_alerts(alerts: DataFrame) -> None:

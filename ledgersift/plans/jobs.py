@@ -80,17 +80,23 @@ def run_basic(
 
 @dataclass(frozen=True)
 class DailyRun:
-    """A published daily table and the currencies that it has columns for."""
+    """A published daily table, the currencies that it has columns for, and the profile of its ledger."""
 
     table: Publication
     currencies: Sequence[str]
+    profile: LedgerProfile
+
+    def read(self) -> DataFrame:
+        """The table as it was written. CSV is read in splits, unless a key or a currency holds a line break."""
+        breaks_lines = self.profile.keys_break_lines or any("\n" in code or "\r" in code for code in self.currencies)
+        return self.table.read() if breaks_lines else self.table.read_in_splits()
 
     def report(self) -> DataFrame:
         """One row on the table as it was written: its shape, its labels and its currencies by usage.
 
         A currency's usage is the total of its running count, so early transfers weigh most.
         """
-        published = self.table.read()
+        published = self.read()
         usages = ", ".join(
             f"struct(-sum({quoted(f'total_currency_{label}_so_far')}), {text(code)})"
             for code, label in zip(self.currencies, numbered_labels(self.currencies).values())
@@ -120,7 +126,7 @@ def run_daily(
     ledger, alerts = inputs.load(spark)
     codes = ledger.profile.currencies if currencies is None else currencies
     features = daily_table(ledger, alerts, codes)
-    return DailyRun(files.write_daily_features(features, output, file_format, name=name), codes)
+    return DailyRun(files.write_daily_features(features, output, file_format, name=name), codes, ledger.profile)
 
 
 @dataclass(frozen=True)
@@ -171,11 +177,7 @@ def run_full(
     return FullRun(table, ledger.profile, alerts, as_of)
 
 
-_TABLES = {
-    "basic": (basic_table, files.write_account_features),
-    "daily": (daily_table, files.write_daily_features),
-    "full": (full_table, files.write_account_features),
-}
+_TABLES = {"basic": basic_table, "daily": daily_table, "full": full_table}
 
 
 def publish_all(
@@ -188,22 +190,22 @@ def publish_all(
 ) -> dict[str, Publication]:
     """Publish the `basic`, `daily` and `full` table below `output`, and as `<name>_basic` and so on if named.
 
-    The ledger is read twice, to check it and to store its legs, from which all tables are built. A table
-    that this run has published already is not built again, so a stopped run resumes when it is started
-    again. By default a run is identified by its input files; a new `run_id` forces a rebuild.
+    The ledger is read twice, to check it and to store its legs, from which all tables are built. Readers
+    keep the three earlier tables until all new ones are complete, which are then exposed one right after another.
+
+    A table that this run has completed already is not built again, so a stopped run resumes when it is
+    started again. By default a run is identified by its input files; a new `run_id` forces a rebuild.
     """
     tag = f"{run_id or inputs.fingerprint(spark)}_{file_format}"
-    places = {kind: (f"{output}/{kind}", name and f"{name}_{kind}") for kind in _TABLES}
-    tables = {kind: publication(spark, *place) for kind, place in places.items()}
+    tables = {kind: publication(spark, f"{output}/{kind}", name and f"{name}_{kind}") for kind in _TABLES}
     unfinished = [kind for kind, table in tables.items() if [write.tag for write in table.current()] != [tag]]
-    for kind in tables.keys() - unfinished:
-        tables[kind].expose()
     if unfinished:
         ledger, alerts = inputs.load(spark)
         with ledger.stored_in_scratch() as stored:
             for kind in unfinished:
-                (build, publish), (path, own_name) = _TABLES[kind], places[kind]
-                publish(build(stored, alerts), path, file_format, tag, own_name)
+                files.stage_features(_TABLES[kind](stored, alerts), tables[kind], file_format, tag)
+    for table in tables.values():
+        table.expose()
     return tables
 
 

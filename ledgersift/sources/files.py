@@ -20,7 +20,7 @@ from ledgersift.functions import fields
 from ledgersift.functions.formulas import rewrite
 from ledgersift.sources.folders import Folder, glob_escaped
 from ledgersift.sources.headed_csv import read_by_layout
-from ledgersift.sources.publishing import Export, Publication, publication
+from ledgersift.sources.publishing import Export, Publication, publication, read_exported
 
 _SPLIT_BYTES = 128 * 1024 * 1024
 _READERS = {
@@ -116,9 +116,14 @@ def read_rates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_features(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Some columns of a feature table that the library published at `path`, or that anyone else put there."""
+    """Some columns of a feature table that the library published at `path`, or that anyone else put there.
+
+    Of several versions this is the exposed one, or the newest while none is.
+    """
     export = Export(spark, path)
-    return _typed(export.read(), path, columns) if export.exists() else _read(spark, path, columns)
+    if not export.exists():
+        return _read(spark, path, columns)
+    return _typed(read_exported(spark, path) if export.exposed_version() else export.read(), path, columns)
 
 
 def read_stream(
@@ -141,14 +146,20 @@ def read_stream(
     return reader.schema(schemas.ddl(columns)).parquet(source)
 
 
+def stage_features(features: DataFrame, table: Publication, file_format: str, tag: str) -> None:
+    """Complete a new version of a feature table without exposing it."""
+    with settings.unless_set(features.sparkSession, _WIDE_PLANS):
+        table.stage(features, tag, file_format)
+
+
 def _write_features(
     features: DataFrame, keys: list[str], path: str, file_format: str, tag: str, name: str | None
 ) -> Publication:
     if features.columns[: len(keys)] != keys:
         raise MissingColumnsError(f"This feature table must start with {', '.join(keys)}")
     table = publication(features.sparkSession, path, name)
-    with settings.unless_set(features.sparkSession, _WIDE_PLANS):
-        table.replace(features, tag, file_format)
+    stage_features(features, table, file_format, tag)
+    table.expose()
     return table
 
 

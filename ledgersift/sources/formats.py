@@ -43,14 +43,21 @@ def write_files(rows: DataFrame, path: str, file_format: str, exact: bool = Fals
 
 
 def read_files(
-    spark: SparkSession, patterns: Sequence[str], file_format: str, schema: StructType, exact: bool = False
+    spark: SparkSession,
+    patterns: Sequence[str],
+    file_format: str,
+    schema: StructType,
+    exact: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """The rows that `write_files` was given with this schema.
+    """The rows that `write_files` was given with this schema. A CSV file that may hold `line_breaks` takes one task.
 
     CSV columns are matched by position. Parquet columns are matched by name when the read is run, so a
     table whose exact names are not its labels is copied to scratch at once, while the session heeds case.
     """
     reader = spark.read.options(**READ_OPTIONS[file_format], maxColumns=len(schema) + 1)
+    if not line_breaks:
+        reader = reader.option("multiLine", False)
     if file_format == "csv" or not exact or exact_names(schema) == schema.names:
         return reader.load(list(patterns), file_format, schema)
     stored = StructType([StructField(name, field.dataType) for name, field in zip(exact_names(schema), schema)])

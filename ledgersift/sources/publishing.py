@@ -1,8 +1,8 @@
 """Replacing a table that other teams read, either at a fixed path or under a name in the catalog.
 
 A new version is first completed where no reader looks, each task committing its own files. Only then is
-it exposed. Exposing can be repeated, so a run that stops at any point is finished by the next one, and
-earlier versions are kept until a retention job expires those that `superseded` lists.
+it exposed. Exposing can be repeated, so a run that stops at any point is finished by the next one. Earlier
+versions can be exposed again until a retention job expires those that `superseded` lists.
 """
 
 from __future__ import annotations
@@ -29,9 +29,13 @@ class IncompleteTableError(RuntimeError):
 class Publication(Table, ABC):
     """A table that is only ever replaced. `read` gives the newest finished version, exposed or not."""
 
-    def replace(self, rows: DataFrame, tag: str = "all", file_format: str = "parquet") -> None:
+    def stage(self, rows: DataFrame, tag: str = "all", file_format: str = "parquet") -> None:
+        """Complete a new version, which outside readers do not get before `expose`."""
         self.exposed_version()
         super().replace(rows, tag, file_format)
+
+    def replace(self, rows: DataFrame, tag: str = "all", file_format: str = "parquet") -> None:
+        self.stage(rows, tag, file_format)
         self.expose()
 
     def newest(self) -> Write:
@@ -39,13 +43,35 @@ class Publication(Table, ABC):
             raise FileNotFoundError(f"Nothing has been published at {self.folder.path}")
         return self.history()[-1]
 
+    def version(self, number: int) -> Write:
+        """The finished version with this number; the first is 1."""
+        for write in self.history():
+            if int(write.number) == number:
+                return write
+        raise FileNotFoundError(f"{self.folder.path} has no version {number}.")
+
+    def read_in_splits(self) -> DataFrame:
+        """`read`, for a caller who knows that no value or column name holds a line break.
+
+        A CSV file is then parsed by as many tasks as its size calls for, and only in the columns that are used.
+        """
+        write = self.newest()
+        source = (self._paths(write), write.file_format, self.schema_of(write))
+        return read_files(self.spark, *source, self.exact_names, line_breaks=False)
+
+    def superseded(self) -> list[str]:
+        return [self.location(write) for write in self.history()[:-1] if not self._is_in_use(write)]
+
+    def _is_in_use(self, write: Write) -> bool:
+        return _version(write) == self.exposed_version()
+
     @abstractmethod
     def exposed_version(self) -> str | None:
         """The version that outside readers get whole, if any. Fails if the place belongs to another writer."""
 
     @abstractmethod
-    def expose(self) -> None:
-        """Let outside readers see the newest version, and no other."""
+    def expose(self, write: Write | None = None) -> None:
+        """Let outside readers see the newest version, or else the given earlier one, and no other."""
 
 
 def _version(write: Write) -> str:
@@ -87,35 +113,39 @@ class Export(Publication):
         marker = _marker_of(self._front)
         return marker and marker["version"]
 
-    def expose(self) -> None:
-        newest = self.newest()
-        exposed, version, staged = self.exposed_version(), _version(newest), Folder(self.spark, self.location(newest))
+    def expose(self, write: Write | None = None) -> None:
+        write = write or self.newest()
+        exposed, version, staged = self.exposed_version(), _version(write), Folder(self.spark, self.location(write))
         if exposed == version:
             return
         if exposed:
-            self._front.move(MARKER, staged, f"_replaced-{exposed}.json")
-        present = self._front.names("part-*")
+            self._front.move(MARKER, staged, f"_replaced-{uuid.uuid4().hex}.json")
+        present, prefix = self._front.names("part-*"), _file_prefix(version)
 
-        def files_of(write: Write) -> list[str]:
-            return [name for name in present if name.startswith(_file_prefix(_version(write)))]
+        def files_of(owner: Write) -> list[str]:
+            return [name for name in present if name.startswith(_file_prefix(_version(owner)))]
 
-        for write in filter(files_of, self.history()[:-1]):
-            self._front.move_all({name: name for name in files_of(write)}, Folder(self.spark, self.location(write)))
-        arriving = {name: _file_prefix(version) + name.removeprefix("part-") for name in staged.names("part-*")}
+        for other in filter(files_of, set(self.history()) - {write}):
+            self._front.move_all({name: name for name in files_of(other)}, Folder(self.spark, self.location(other)))
+        # The files of a version that was exposed before have their prefix already.
+        arriving = {name: prefix + name.removeprefix(prefix).removeprefix("part-") for name in staged.names("part-*")}
         staged.move_all(arriving, self._front)
         marker = {
             "version": version,
-            "format": newest.file_format,
-            "files": sorted([*files_of(newest), *arriving.values()]),
-            "schema": self.schema_of(newest).jsonValue(),
+            "format": write.file_format,
+            "files": sorted([*files_of(write), *arriving.values()]),
+            "schema": self.schema_of(write).jsonValue(),
         }
         draft = f"_marker-{uuid.uuid4().hex}.json"
         staged.write_text(draft, json.dumps(marker))
         staged.move(draft, self._front, MARKER)
 
+    def _is_in_use(self, write: Write) -> bool:
+        """Also while only some of its files are at the path, since they must go back to its folder."""
+        return bool(self._front.names(f"{_file_prefix(_version(write))}*"))
+
     def _paths(self, write: Write) -> list[str]:
-        pattern = f"{_file_prefix(_version(write))}*"
-        exposed = [f"{self._front.as_pattern}/{pattern}"] if self._front.names(pattern) else []
+        exposed = [f"{self._front.as_pattern}/{_file_prefix(_version(write))}*"] if self._is_in_use(write) else []
         return super()._paths(write) + exposed
 
 
@@ -164,7 +194,6 @@ class CatalogTable(Publication):
         return "-".join(shown.groups())
 
     def expose(self, write: Write | None = None) -> None:
-        """Switch the name to the newest version, or back to an earlier one from `history`."""
         write = write or self.newest()
         exposed, table = self.exposed_version(), self._table_name(write)
         if not self.spark.catalog.tableExists(table):
@@ -172,10 +201,6 @@ class CatalogTable(Publication):
             self.spark.catalog.createTable(table, *source, **READ_OPTIONS[write.file_format])
         self.spark.sql(f"{'ALTER' if exposed else 'CREATE'} VIEW {self.name} AS SELECT * FROM {table}")
 
-    def superseded(self) -> list[str]:
-        exposed = self.exposed_version()
-        return [self.location(write) for write in self.history()[:-1] if _version(write) != exposed]
-
     def unregister(self) -> None:
         """Take the name and its versions out of the catalog. All files stay, and `expose` brings the name back."""
         if self.exposed_version():

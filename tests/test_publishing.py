@@ -10,11 +10,12 @@ from itertools import count
 import pytest
 
 from ledgersift import cli, settings
-from ledgersift.sources.files import write_account_features, write_daily_features
+from ledgersift.plans import jobs
+from ledgersift.sources.files import read_features, write_account_features, write_daily_features
 from ledgersift.sources.folders import Folder
 from ledgersift.sources.publishing import CatalogTable, IncompleteTableError, read_exported
 from tests.comparing import assert_rows, rows_of
-from tests.ledgers import ODD_KEYS, alert_list
+from tests.ledgers import ODD_KEYS, alert_list, transfer, write_dataset
 
 
 def daily_table(spark, day, rows, tasks=8):
@@ -113,6 +114,86 @@ def test_another_writers_output_is_refused_untouched(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_a_path_goes_back_and_forth_between_versions(spark, tmp_path, capsys):
+    for day in (1, 2):
+        export = write_daily_features(daily_table(spark, day, 2, tasks=2), str(tmp_path))
+    first_names = sorted(file.name for file in tmp_path.glob("_versions/00000001-*/*.csv"))
+    for version in (1, 2, 1):
+        cli.main(["expose", f"--output={tmp_path}", f"--version={version}"])
+        assert plain_read(tmp_path) == [version] * 2
+        assert len(json.loads(capsys.readouterr().out.splitlines()[0])["superseded"]) == version - 1
+    assert sorted(file.name for file in tmp_path.glob("*.csv")) == first_names
+    assert_rows(read_features(spark, export.path, {"txn_date": "int"}), [(1,), (1,)])
+    with pytest.raises(FileNotFoundError, match="no version 3"):
+        export.version(3)
+    write_daily_features(daily_table(spark, 3, 1), export.path)
+    assert plain_read(tmp_path) == [3]
+
+
+def test_a_version_with_files_at_the_path_is_never_offered_for_expiry(spark, tmp_path, monkeypatch):
+    export = write_daily_features(daily_table(spark, 1, 2, tasks=2), str(tmp_path))
+    export.stage(daily_table(spark, 2, 2), file_format="csv")
+    assert (plain_read(tmp_path), export.superseded()) == ([1, 1], [])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        stop_after(patch, 2)
+        export.expose()
+    assert (plain_read(tmp_path), export.superseded()) == (None, [])
+    export.expose(export.version(1))
+    assert (plain_read(tmp_path), export.superseded()) == ([1, 1], [])
+    export.expose()
+    assert (plain_read(tmp_path), export.superseded()) == ([2, 2], [export.location(export.version(1))])
+
+
+def job_inputs(folder, transfers):
+    written = write_dataset(folder, transfers=transfers)
+    return jobs.Inputs(f"{written}/transfers.parquet", f"{written}/alerts.parquet")
+
+
+def test_a_run_that_stops_at_its_last_table_leaves_all_three_earlier_ones(
+    spark, tmp_path, stop_before_publishing, monkeypatch
+):
+    def active_days(ledger, alerts):
+        return ledger.parts[0].legs.select("acct", "txn_date")
+
+    def publish(inputs):
+        jobs.publish_all(spark, inputs, f"{tmp_path}/out", file_format="csv")
+
+    def exposed_days():
+        return [plain_read(tmp_path / "out" / kind) for kind in kinds]
+
+    kinds = ("basic", "daily", "full")
+    monkeypatch.setattr(jobs, "_TABLES", dict.fromkeys(kinds, active_days))
+    earlier, later = (job_inputs(tmp_path / str(day), [transfer("A", None, day)]) for day in (1, 2))
+    publish(earlier)
+    with stop_before_publishing("/full/"):
+        publish(later)
+    assert exposed_days() == [[1]] * 3
+    publish(later)
+    assert exposed_days() == [[2]] * 3
+
+
+def test_one_csv_file_with_odd_keys_on_single_lines_is_read_by_many_tasks(spark, tmp_path, configure):
+    keys = [None, "\ufeffmark", "\0", "a\u2028b", *(key for key in ODD_KEYS if "\n" not in key)]
+    rows = [(key, number) for number in range(200) for key in keys]
+    export = write_account_features(alert_list(spark, rows).coalesce(1), str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": 2048, "spark.sql.files.openCostInBytes": 0})
+    split = export.read_in_splits()
+    assert export.read().rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 10
+    assert_rows(split, rows)
+    assert_rows(split.select("event_date"), [row[1:] for row in rows])
+
+
+@pytest.mark.parametrize(
+    "key, currency, is_split", [("B", "TWD", True), ("two\nlines", "TWD", False), ("B", "T\nWD", False)], ids=repr
+)
+def test_the_daily_report_splits_its_files_unless_they_break_lines(spark, tmp_path, configure, key, currency, is_split):
+    inputs = job_inputs(tmp_path, [transfer(None, key, day, currency=currency) for day in (1, 2)])
+    run = jobs.run_daily(spark, inputs, f"{tmp_path}/out")
+    configure({"spark.sql.files.maxPartitionBytes": 128, "spark.sql.files.openCostInBytes": 0})
+    assert (run.read().rdd.getNumPartitions() > len(run.read().inputFiles())) == is_split
+    assert_rows(run.report(), [(2, 27, 0, 0.0, [currency], [3])])
+
+
 @pytest.fixture
 def named(spark, tmp_path):
     table = CatalogTable(spark, str(tmp_path), "default.accounts_under_test")
