@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate
@@ -14,6 +15,9 @@ from ledgersift.llm.boosting import Boosting, Forest, fit_forest
 from ledgersift.llm.text_statistics import STATISTICS, text_statistics
 from ledgersift.llm.texts import text_chunks
 from ledgersift.scaling.joins import lookup_join
+from ledgersift.sources.folders import Folder
+
+_MODEL_FILE = "forest.json"
 
 
 def document_statistics(text: Column) -> Column:
@@ -47,6 +51,28 @@ class QualityClassifier:
 
         return quality(text.cast("string"))
 
+    def accepted(self, documents: DataFrame, threshold: float) -> DataFrame:
+        """The documents whose `text` scores at least `threshold`, with all their columns and repeats."""
+        return documents.where(self.score(documents["text"]) >= threshold)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees to a folder that holds none yet, so that later crawls are judged by the same ones."""
+        trees = {
+            "statistics": np.array(STATISTICS)[self.forest.features].tolist(),
+            "thresholds": np.where(np.isinf(self.forest.thresholds), None, self.forest.thresholds).tolist(),
+            "leaves": self.forest.leaves.tolist(),
+            "prior": self.forest.prior,
+        }
+        Folder(spark, path).write_text(_MODEL_FILE, json.dumps(trees))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """The classifier that was saved there. It fails if a tree tests a statistic that is no longer measured."""
+        trees = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
+        features = np.array([[STATISTICS.index(name) for name in tree] for tree in trees["statistics"]], np.intp)
+        cuts = np.array(trees["thresholds"], float)
+        return cls(Forest(features, np.where(np.isnan(cuts), np.inf, cuts), np.array(trees["leaves"]), trees["prior"]))
+
 
 def fit_quality_classifier(
     documents: DataFrame, labels: DataFrame, max_examples: int = 100_000, boosting: Boosting = Boosting()

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.llm import quality, queries
 from ledgersift.llm.boosting import Boosting, fit_forest
-from ledgersift.llm.quality import document_statistics, fit_quality_classifier
-from tests.comparing import rows_of, run_sql
+from ledgersift.llm.quality import QualityClassifier, document_statistics, fit_quality_classifier
+from tests.comparing import assert_rows, rows_of, run_sql
 from tests.llm.corpora import frame, plan_of, prose
 
 LABELS = "doc_id long, quality int"
@@ -137,6 +137,18 @@ def test_sample_is_bounded_and_ignores_order_repeats_and_nulls(spark, large_plan
     assert sizes == [60, 60]
 
 
+def test_a_saved_classifier_scores_alike_and_keeps_the_good_documents(spark, tmp_path):
+    rows, labels = labelled_corpus(60)
+    documents = frame(spark, rows * 2)
+    fitted = fit_quality_classifier(documents, frame(spark, labels, LABELS))
+    fitted.save(spark, str(tmp_path))
+    with pytest.raises(Exception, match="already exists"):
+        fitted.save(spark, str(tmp_path))
+    loaded = QualityClassifier.load(spark, str(tmp_path))
+    np.testing.assert_equal(vars(loaded.forest), vars(fitted.forest))
+    assert_rows(loaded.accepted(documents, 0.5), rows_of(documents.where("doc_id % 3 > 0")))
+
+
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(1, 1)], 0.6, 1), ([(1, 0)], 0, 0.3)])
 def test_too_few_labels_give_a_constant_score(spark, labels, low, high):
     documents = frame(spark, [(1, "some text"), (2, None)])
