@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift import settings
 from ledgersift.plans import jobs, reconciliation
+from ledgersift.plans.prepared import superseded_folders
 from ledgersift.queries import catalog
 from ledgersift.session import build_session
 from ledgersift.sources import files
@@ -25,6 +26,7 @@ _JOBS = {
 }
 _LEDGER_JOBS = {
     "prepare": "check a ledger and store its legs by account, for any number of feature jobs",
+    "deliver": "add further transfers to a prepared ledger, without reading those that it holds",
     "by-day": "copy a ledger to a folder per day, so that jobs with a cutoff skip the later ones",
 }
 
@@ -43,13 +45,14 @@ def _parser() -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=purpose)
         job.add_argument("--transactions", required=True, help="ledger as headed CSV or Parquet")
         job.add_argument("--output", required=True, help="folder to write to")
-    for name in (*_JOBS, "prepare"):
+    for name in (*_JOBS, "prepare", "deliver"):
         commands.choices[name].add_argument("--rates", help="rate sheet; by default the built-in rates apply")
     for name in ("daily", "full"):
         commands.choices[name].add_argument("--currencies", nargs="+", help="by default those in the ledger")
     commands.choices["full"].add_argument("--as-of", type=int, help="cutoff day; by default the last")
     commands.choices["full"].add_argument("--profile", action="store_true", help="also report on both inputs")
     commands.choices["all"].add_argument("--run-id", help="a new id rebuilds from unchanged inputs")
+    commands.choices["deliver"].add_argument("--delivery-id", help="an id counts once; by default the files give it")
     check = commands.add_parser("reconcile", help="compare the three published tables with each other")
     for kind in reconciliation.TABLES:
         check.add_argument(f"--{kind}", required=True, help=f"where the {kind} table was published")
@@ -109,6 +112,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         _run_query(spark, args)
     elif args.command == "prepare":
         jobs.run_prepare(spark, args.transactions, args.output, args.rates)
+        print(json.dumps({"superseded": superseded_folders(spark, args.output)}))
+    elif args.command == "deliver":
+        jobs.run_delivery(spark, args.transactions, args.output, args.rates, args.delivery_id)
     elif args.command == "by-day":
         files.write_ledger_by_day(files.read_transactions(spark, args.transactions), args.output)
     elif args.command == "expose":

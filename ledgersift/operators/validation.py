@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -23,13 +24,15 @@ _BREAKS_A_LINE = " OR ".join(rf"contains({side}, '\n') OR contains({side}, '\r')
 class LedgerProfile:
     """A ledger's transfers per day, its sorted currency codes if they were asked for, and its hub accounts.
 
-    Unless some of its `keys_break_lines`, its tables can be read back from CSV in splits.
+    Unless some of its `keys_break_lines`, its tables can be read back from CSV in splits. `busiest` has
+    the legs in the largest hash buckets of accounts, from which hubs are told as the ledger grows.
     """
 
     transfers_by_day: Mapping[int, int]
     currencies: list[str] | None
     hubs: HotKeys
     keys_break_lines: bool
+    busiest: Mapping[int, int]
 
     def bounds(self, as_of: int | None = None) -> Bounds:
         days = self.transfers_by_day
@@ -38,6 +41,23 @@ class LedgerProfile:
     def transfer_count(self, as_of: int | None = None) -> int:
         return sum(count for day, count in self.transfers_by_day.items() if as_of is None or day <= as_of)
 
+    def up_to(self, last_day: int) -> LedgerProfile:
+        """The profile without the later days. Its currencies and hubs remain those of the whole ledger."""
+        return replace(self, transfers_by_day={day: n for day, n in self.transfers_by_day.items() if day <= last_day})
+
+    def merged(self, added: LedgerProfile, census: BucketCensus) -> LedgerProfile:
+        """The profile of both ledgers together, which were counted by the same `census`. A hub stays one.
+
+        A bucket is only missing from the `busiest` of a ledger in which it has under one share of the legs.
+        So an account is found to be a hub by the time that it has two shares of all, however slowly it grew.
+        """
+        days = dict(Counter(self.transfers_by_day) + Counter(added.transfers_by_day))
+        busiest = dict(Counter(self.busiest) + Counter(added.busiest))
+        codes = None if None in (self.currencies, added.currencies) else sorted({*self.currencies, *added.currencies})
+        hot_now = census.hot_keys(self.hubs.keys, busiest, total=2 * sum(days.values()))
+        hubs = replace(hot_now, pieces={**self.hubs.pieces, **hot_now.pieces})
+        return LedgerProfile(days, codes, hubs, self.keys_break_lines or added.keys_break_lines, busiest)
+
     def to_json(self) -> dict:
         return asdict(self)
 
@@ -47,16 +67,19 @@ class LedgerProfile:
             return {int(number): count for number, count in counts.items()}
 
         hubs = HotKeys(**{**stored["hubs"], "pieces": numbered(stored["hubs"]["pieces"])})
-        return cls(numbered(stored["transfers_by_day"]), stored["currencies"], hubs, stored["keys_break_lines"])
+        counts = {name: numbered(stored[name]) for name in ("transfers_by_day", "busiest")}
+        return cls(**{**stored, **counts, "hubs": hubs})
 
 
-def check_ledger(transactions: DataFrame, with_currencies: bool = True) -> LedgerProfile:
+def check_ledger(
+    transactions: DataFrame, with_currencies: bool = True, census: BucketCensus | None = None
+) -> LedgerProfile:
     """Profile the ledger in one scan, and fail on any unparseable day, clock or channel.
 
     A table that does not use such a field would never notice. What is shuffled and collected is bounded
     by the calendar, the currencies and the shuffle partitions, whatever the number of transfers.
     """
-    census = BucketCensus(transactions.sparkSession)
+    census = census or BucketCensus(transactions.sparkSession)
     parsed = encode_channel(event_timestamp(parse_time_of_day(transactions)))
     entries = [f"{_DAY}, txn_date, string(NULL), txn_timestamp + channel_type, {_BREAKS_A_LINE}"]
     for side in _SIDES:
@@ -72,7 +95,7 @@ def check_ledger(transactions: DataFrame, with_currencies: bool = True) -> Ledge
     by_day, largest = ({row.number: row.size for row in rows if row.kind == kind} for kind in (_DAY, _BUCKET))
     codes = sorted(row.code for row in rows if row.kind == _CURRENCY) if with_currencies else None
     hubs = census.hot_keys(["acct"], largest, total=2 * sum(by_day.values()))
-    return LedgerProfile(by_day, codes, hubs, any(row.breaks for row in rows))
+    return LedgerProfile(by_day, codes, hubs, any(row.breaks for row in rows), largest)
 
 
 def check_alerts(alerts: DataFrame) -> None:

@@ -18,12 +18,26 @@ from ledgersift.operators.labels import label_mode, label_window
 from ledgersift.operators.reports import describe_inputs, feature_columns, label_summary
 from ledgersift.operators.validation import LedgerProfile, check_alerts
 from ledgersift.plans.feature_tables import basic_table, daily_table, full_table
-from ledgersift.plans.prepared import PreparedLedger, is_prepared
+from ledgersift.plans.prepared import PreparedLedger, add_delivery, is_prepared
 from ledgersift.sources import files
 from ledgersift.sources.publishing import Publication, publication
 from ledgersift.sources.scratch import save
 
 
+def _parsed_once(spark: SparkSession, path: str, until: int | None = None) -> DataFrame:
+    transactions = files.read_transactions(spark, path, until=until)
+    return transactions if files.is_parquet(spark, path) else save(transactions).rows
+
+
+def _rate_sheet(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return files.read_rates(spark, path) if path else None
+
+
+def _fingerprint(spark: SparkSession, *paths: str | None) -> str:
+    listing = spark.read.load([str(path) for path in paths if path], format="binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def load_ledger(
     spark: SparkSession, path: str, rates: str | None = None, with_currencies: bool = True, until: int | None = None
 ) -> PreparedLedger:
@@ -34,12 +48,9 @@ def load_ledger(
     if is_prepared(spark, path):
         if rates:
             raise ValueError("A prepared ledger has been valued already, so it takes no rate sheet.")
-        return PreparedLedger.open(spark, path)
-    transactions = files.read_transactions(spark, path, until=until)
-    sheet = files.read_rates(spark, rates) if rates else None
-    if not files.is_parquet(spark, path):
-        transactions = save(transactions).rows
-    return PreparedLedger.of(transactions, sheet, with_currencies)
+        return PreparedLedger.open(spark, path, until)
+    sheet = _rate_sheet(spark, rates)
+    return PreparedLedger.of(_parsed_once(spark, path, until), sheet, with_currencies)
 
 
 def run_prepare(spark: SparkSession, transactions: str, output: str, rates: str | None = None) -> PreparedLedger:
@@ -47,6 +58,17 @@ def run_prepare(spark: SparkSession, transactions: str, output: str, rates: str
     return load_ledger(spark, transactions, rates).store(output)
 
 
+def run_delivery(
+    spark: SparkSession, transactions: str, prepared: str, rates: str | None = None, delivery_id: str | None = None
+) -> None:
+    """Add further transfers to a prepared ledger, once however often this is run.
+
+    By default a delivery is identified by its files, so a folder that has gained one is a new delivery as a whole.
+    """
+    sheet, delivery_id = _rate_sheet(spark, rates), delivery_id or _fingerprint(spark, transactions)
+    add_delivery(_parsed_once(spark, transactions), prepared, delivery_id, sheet)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Where a job's inputs lie, as headed CSV or Parquet. Without a rate sheet the default rates apply."""
@@ -65,9 +87,7 @@ class Inputs:
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A short text that changes when an input file is added, removed or rewritten."""
-        paths = [str(path) for path in (self.transactions, self.alerts, self.rates) if path]
-        listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        return listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+        return _fingerprint(spark, self.transactions, self.alerts, self.rates)
 
 
 def run_basic(
@@ -169,10 +189,11 @@ def run_full(
 ) -> FullRun:
     """Publish the full account table as of a cutoff day, by default the last, replacing earlier output.
 
-    Its currency columns follow the whole ledger. If `currencies` gives them instead, no day after the
-    cutoff is read or checked.
+    Its currency columns follow the whole ledger. If `currencies` gives them instead, or the ledger is a
+    prepared one, which knows them, no folder that begins after the cutoff is read or checked.
     """
-    ledger, alerts = inputs.load(spark, until=None if currencies is None else as_of)
+    knows_currencies = currencies is not None or is_prepared(spark, inputs.transactions)
+    ledger, alerts = inputs.load(spark, until=as_of if knows_currencies else None)
     table = files.write_account_features(full_table(ledger, alerts, as_of, currencies), output, file_format, name=name)
     return FullRun(table, ledger.profile, alerts, as_of)
 

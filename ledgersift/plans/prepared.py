@@ -3,6 +3,9 @@
 Stored, its legs are bucketed by account. Every grouping, window and join of the three tables is by account,
 so an ordinary account then goes from its bucket to its finished rows within one task, with no shuffle. Hubs
 would overfill a bucket; their legs lie apart and take the plans that cut an account into days.
+
+New transfers are added as a further folder with the same buckets, so each is shuffled once in its life,
+however often the tables are rebuilt.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,10 +23,11 @@ from pyspark.sql.types import StructType
 from ledgersift import settings
 from ledgersift.functions.formulas import extend
 from ledgersift.operators.assembly import union_all
+from ledgersift.operators.bounds import slice_as_of
 from ledgersift.operators.legs import DIRECTION, account_legs
 from ledgersift.operators.normalize import Rates, event_timestamp, prepare, with_flags
 from ledgersift.operators.validation import LedgerProfile, check_ledger
-from ledgersift.scaling.hot_keys import HotKeys, Layout
+from ledgersift.scaling.hot_keys import BucketCensus, HotKeys, Layout
 from ledgersift.sources.buckets import MOST_BUCKETS, read_buckets, read_hot_rows, write_buckets
 from ledgersift.sources.folders import Folder
 from ledgersift.sources.scratch import ScratchFolder
@@ -59,12 +64,55 @@ class Part:
         return alerts.select("acct", "event_date").distinct().repartition(self.buckets, "acct")
 
 
+class _Segment(NamedTuple):
+    """A folder of legs, the first day in it, and the number of hubs that were known when it was written."""
+
+    name: str
+    first_day: int
+    hub_count: int
+
+
+@dataclass(frozen=True)
+class _Description:
+    """All that is needed to read a stored ledger or to add to it. Each new folder has one for the whole ledger."""
+
+    profile: LedgerProfile
+    buckets: int
+    schema: StructType
+    segments: Sequence[_Segment]
+    deliveries: Sequence[str]
+
+    @classmethod
+    def newest(cls, spark: SparkSession, path: str) -> _Description:
+        finished = _finished(spark, path)
+        if not finished:
+            raise FileNotFoundError(f"No ledger has been prepared at {path}")
+        stored = json.loads(Folder(spark, f"{path}/{finished[-1]}").read_text(_DESCRIPTION))
+        profile, schema = LedgerProfile.from_json(stored["profile"]), StructType.fromJson(stored["schema"])
+        segments = [_Segment(*fields) for fields in stored["segments"]]
+        return cls(profile, stored["buckets"], schema, segments, stored["deliveries"])
+
+    def write_with(self, legs: DataFrame, first_day: int | None, path: str) -> None:
+        """Write further legs, which the profile counts already, and then the description that makes them visible."""
+        spark, hubs, segments = legs.sparkSession, self.profile.hubs, list(self.segments)
+        number = 1 + max((int(name[:8]) for name in _finished(spark, path)), default=0)
+        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = Folder(spark, f"{path}/{name}")
+        if first_day is not None:
+            write_buckets(legs.to(self.schema), folder.path, hubs, self.buckets)
+            segments.append(_Segment(name, first_day, len(hubs.pieces)))
+        encoded = {"profile": self.profile.to_json(), "schema": self.schema.jsonValue(), "segments": segments}
+        folder.write_text(f"{_DESCRIPTION}.draft", json.dumps(vars(self) | encoded))
+        folder.move(f"{_DESCRIPTION}.draft", folder, _DESCRIPTION)
+
+
 @dataclass(frozen=True)
 class PreparedLedger:
-    """A ledger's `profile`, and its legs in `parts` that share no account."""
+    """A ledger's `profile`, its legs in `parts` that share no account, and the ids of the `deliveries` added to it."""
 
     profile: LedgerProfile
     parts: Sequence[Part]
+    deliveries: Sequence[str] = ()
 
     @classmethod
     def of(cls, transactions: DataFrame, rates: Rates = None, with_currencies: bool = True) -> PreparedLedger:
@@ -76,18 +124,15 @@ class PreparedLedger:
         """Write the legs below `path`, with one more scan, and return the ledger that reads them from there.
 
         It becomes the one that `open` finds only when it is complete. Earlier ones stay in their folders.
-        By default there is a bucket per shuffle partition, or fewer for a small ledger.
+        By default there is a bucket per shuffle partition, or fewer for a small ledger. Storing a ledger
+        again gathers its deliveries in one folder, and gives it the buckets for the size that it has reached.
         """
-        stored = union_all(part.legs.select(*_STORED) for part in self.parts)
-        spark = stored.sparkSession
-        number = 1 + max((int(name[:8]) for name in _finished(spark, path)), default=0)
-        folder = Folder(spark, f"{path}/{number:08d}-{uuid.uuid4().hex[:8]}")
+        legs = union_all(part.legs.select(*_STORED) for part in self.parts)
+        spark = legs.sparkSession
         worthwhile = 1 + 2 * self.profile.transfer_count() // _LEAST_BUCKET_LEGS
         buckets = buckets or min(worthwhile, settings.shuffle_partitions(spark), MOST_BUCKETS)
-        write_buckets(stored, f"{folder.path}/legs", self.profile.hubs, buckets)
-        description = {"profile": self.profile.to_json(), "buckets": buckets, "schema": stored.schema.jsonValue()}
-        folder.write_text(f"{_DESCRIPTION}.draft", json.dumps(description))
-        folder.move(f"{_DESCRIPTION}.draft", folder, _DESCRIPTION)
+        description = _Description(self.profile, buckets, legs.schema.toNullable(), (), self.deliveries)
+        description.write_with(legs, self.profile.bounds().first_day, path)
         return self.open(spark, path)
 
     @contextmanager
@@ -103,22 +148,54 @@ class PreparedLedger:
             folder.discard()
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> PreparedLedger:
-        """The newest ledger that was stored below `path`, by any application. No leg is read yet."""
-        if not is_prepared(spark, path):
-            raise FileNotFoundError(f"No ledger has been prepared at {path}")
-        folder = Folder(spark, f"{path}/{_finished(spark, path)[-1]}")
-        description = json.loads(folder.read_text(_DESCRIPTION))
-        source = (spark, f"{folder.path}/legs", StructType.fromJson(description["schema"]).toNullable(), "acct")
-        buckets = description["buckets"]
-        parts = [Part(_completed(read_buckets(*source, buckets)), Layout.BUCKETED, buckets)]
-        if (hubs := read_hot_rows(*source)) is not None:
-            parts.append(Part(_completed(hubs), Layout.SPREAD))
-        return cls(LedgerProfile.from_json(description["profile"]), parts)
-
-
-def _completed(stored: DataFrame) -> DataFrame:
-    return with_flags(event_timestamp(extend(stored, DIRECTION)))
+    def open(cls, spark: SparkSession, path: str, until: int | None = None) -> PreparedLedger:
+        """The newest ledger that was stored below `path`, by any application. No leg is read yet.
+
+        With `until` it ends on that day, and deliveries that begin later are neither listed nor opened.
+        """
+        stored = _Description.newest(spark, path)
+        hubs = stored.profile.hubs
+        segments = [segment for segment in stored.segments if until is None or segment.first_day <= until]
+
+        def source(some: Sequence[_Segment]) -> tuple:
+            return spark, path, [segment.name for segment in some], stored.schema, "acct"
+
+        def completed(legs: DataFrame) -> DataFrame:
+            return with_flags(event_timestamp(extend(slice_as_of(legs, until), DIRECTION)))
+
+        ordinary, hot = read_buckets(*source(segments), stored.buckets), read_hot_rows(*source(segments))
+        # What an account did before it became a hub still lies in its bucket.
+        if outdated := [segment for segment in segments if segment.hub_count < len(hubs.pieces)]:
+            earlier = read_buckets(*source(outdated), stored.buckets).where(hubs.is_hot)
+            ordinary, hot = ordinary.where(~hubs.is_hot), earlier if hot is None else hot.unionByName(earlier)
+        parts = [Part(completed(ordinary), Layout.BUCKETED, stored.buckets)]
+        if hot is not None:
+            parts.append(Part(completed(hot), Layout.SPREAD))
+        if until is None:
+            return cls(stored.profile, parts, stored.deliveries)
+        return cls(stored.profile.up_to(until), parts)
+
+
+def add_delivery(transactions: DataFrame, path: str, delivery_id: str, rates: Rates = None) -> None:
+    """Add transfers of any days to the ledger that is stored below `path`, unless it has this delivery already.
+
+    They are scanned twice, to check and to write them, and no stored leg is read. So earlier transfers
+    keep the rates that they were valued at. A delivery that fails or stops changes nothing and can be
+    repeated. A ledger takes one delivery at a time, and readers keep the state that they opened.
+    """
+    stored = _Description.newest(transactions.sparkSession, path)
+    if delivery_id in stored.deliveries:
+        return
+    census = BucketCensus(transactions.sparkSession, stored.profile.hubs.bucket_count)
+    added = check_ledger(transactions, census=census)
+    grown = replace(stored, profile=stored.profile.merged(added, census), deliveries=[*stored.deliveries, delivery_id])
+    grown.write_with(account_legs(prepare(transactions, rates)), added.bounds().first_day, path)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders below `path` that the newest ledger does not need, for a retention job to expire."""
+    needed = {segment.name for segment in _Description.newest(spark, path).segments}
+    return [f"{path}/{name}" for name in _finished(spark, path)[:-1] if name not in needed]
 
 
 def _finished(spark: SparkSession, path: str) -> list[str]:

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift import schemas
 from ledgersift.functions.formulas import aggregate
 from ledgersift.operators.assembly import union_all
 from ledgersift.operators.currency import observed_currencies
@@ -14,6 +15,7 @@ from ledgersift.plans import jobs, other_grains, reconciliation
 from ledgersift.plans.exports import backfill_snapshots
 from ledgersift.plans.feature_tables import daily_feature_names
 from ledgersift.plans.incremental import AccountTable, DailyTotalsTable
+from ledgersift.plans.prepared import add_delivery
 from ledgersift.queries.inputs import QueryInputs
 from ledgersift.sources.publishing import read_exported
 
@@ -101,6 +103,27 @@ def prepared_ledger_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(jobs.run_full(spark, inputs, f"{output}/{use}", day).report() for use, day in cutoffs.items())
 
 
+def _after_weekly_deliveries(spark: SparkSession, data_dir: str) -> tuple[jobs.Inputs, str]:
+    """Prepare the ledger and add each week of the feed to it. A message that came twice has one `load_date`."""
+    data, (raw, output) = QueryInputs(spark, data_dir), _paths(spark, data_dir)
+    feed, ledger = data.read("transfer_feed"), f"{output}/ledger"
+    jobs.run_prepare(spark, raw.transactions, ledger, raw.rates)
+    for (start,) in sorted(feed.selectExpr("7 * floor(load_date / 7)").distinct().collect()):
+        messages = feed.where(feed["load_date"].between(start, start + 6)).distinct()
+        add_delivery(messages.select(*schemas.TRANSFERS), ledger, f"week from day {start}", data.rates)
+    return jobs.Inputs(ledger, raw.alerts), f"{output}/features"
+
+
+def basic_features_after_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed to a prepared ledger week by week, never reading its history, and publish the basic table."""
+    return jobs.run_basic(spark, *_after_weekly_deliveries(spark, data_dir)).read()
+
+
+def full_features_after_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full table of the ledger and its feed, from a prepared ledger in which no transfer was shuffled twice."""
+    return jobs.run_full(spark, *_after_weekly_deliveries(spark, data_dir)).table.read()
+
+
 def cutoff_profile_from_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger by day, publish the full table 31 days back from those days alone, and profile its inputs."""
     data = QueryInputs(spark, data_dir)

@@ -38,12 +38,15 @@ class Layout(Enum):
 
 
 class BucketCensus:
-    """The hash buckets that keys are counted in. At most `shares` of them can be hot."""
+    """The hash buckets that keys are counted in. At most `shares` of them can be hot.
 
-    def __init__(self, spark: SparkSession):
+    Their number follows the session, unless counts must add up with earlier ones of a given `bucket_count`.
+    """
+
+    def __init__(self, spark: SparkSession, bucket_count: int | None = None):
         self._spark = spark
-        self.shares = 2 * settings.shuffle_partitions(spark)
-        self.bucket_count = self.shares * _BUCKETS_PER_SHARE
+        self.bucket_count = bucket_count or 2 * settings.shuffle_partitions(spark) * _BUCKETS_PER_SHARE
+        self.shares = self.bucket_count // _BUCKETS_PER_SHARE
 
     def bucket(self, keys: Sequence[str]) -> str:
         return _bucket(keys, self.bucket_count)

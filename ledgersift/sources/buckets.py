@@ -7,7 +7,7 @@ with random names that last for one call, so they neither clash nor pile up, and
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift.scaling.hot_keys import HotKeys, row_hash
-from ledgersift.sources.folders import Folder
+from ledgersift.sources.folders import Folder, glob_escaped
 from ledgersift.sources.formats import COMMIT_IN_TASKS
 
 # Spark's default limit.
@@ -23,8 +23,9 @@ MOST_BUCKETS = 100_000
 
 
 @contextmanager
-def _passing_table(spark: SparkSession) -> Iterator[str]:
-    name = f"ledgersift_buckets_{uuid.uuid4().hex}"
+def _passing_table(spark: SparkSession, schema: StructType, layout: str, location: str) -> Iterator[str]:
+    name, escaped = f"ledgersift_buckets_{uuid.uuid4().hex}", location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION '{escaped}'")
     try:
         yield name
     finally:
@@ -42,27 +43,41 @@ def write_buckets(rows: DataFrame, path: str, hot: HotKeys, buckets: int) -> Non
     task = F.when(is_hot, F.expr(row_hash(rows)).cast(rows.schema[key].dataType)).otherwise(own)
     placed = rows.withColumn("is_hot", hot.is_hot).withColumn("_task", task).repartition(buckets, "_task")
     split = placed.drop("_task").withColumns({key: F.when(~is_hot, own), "hot_key": F.when(is_hot, own)})
-    writer = split.write.partitionBy("is_hot").bucketBy(buckets, key).sortBy(key)
-    with _passing_table(spark) as name:
-        writer.saveAsTable(name, "parquet", path=Folder(spark, path).qualified, **COMMIT_IN_TASKS)
+    options = ", ".join(f"'{option}' = '{value}'" for option, value in COMMIT_IN_TASKS.items())
+    clustering = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+    layout = f"OPTIONS ({options}) PARTITIONED BY (is_hot) {clustering}"
+    # Unlike an insert, saveAsTable would take brackets in the path for a pattern.
+    with _passing_table(spark, split.schema, layout, Folder(spark, path).qualified) as name:
+        split.select(*rows.columns, "hot_key", "is_hot").write.insertInto(name)
 
 
-def read_buckets(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> DataFrame:
-    """The rows of the ordinary keys, which Spark knows to be partitioned by `key`."""
-    folder = Folder(spark, f"{path}/is_hot=false")
-    if not folder.exists():
+def _pattern(spark: SparkSession, root: str, names: Sequence[str], side: str) -> str | None:
+    """One path that matches this side of all named folders, or None if none has it."""
+    folder = Folder(spark, root)
+    present = [name for name in names if folder.holds(f"{name}/{side}")]
+    return f"{glob_escaped(folder.qualified)}/{{{','.join(present)}}}/{side}" if present else None
+
+
+def read_buckets(
+    spark: SparkSession, root: str, names: Sequence[str], schema: StructType, key: str, buckets: int
+) -> DataFrame:
+    """The rows of the ordinary keys in some folders below `root`, which Spark knows to be partitioned by `key`.
+
+    It is one scan however many folders there are: a task reads its bucket's file from each.
+    """
+    pattern = _pattern(spark, root, names, "is_hot=false")
+    if not pattern:
         return spark.createDataFrame([], schema)
-    location = folder.qualified.replace("\\", "\\\\").replace("'", "\\'")
-    with _passing_table(spark) as name:
-        layout = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
-        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout}")
+    with _passing_table(spark, schema, f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS", pattern) as name:
         return spark.table(name).select("*")
 
 
-def read_hot_rows(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame | None:
-    """The rows of the hot keys, in as many splits as their size calls for. None if there are none."""
-    folder = Folder(spark, f"{path}/is_hot=true")
-    if not folder.exists():
+def read_hot_rows(
+    spark: SparkSession, root: str, names: Sequence[str], schema: StructType, key: str
+) -> DataFrame | None:
+    """The rows of the hot keys in such folders, in as many splits as their size calls for. None if there are none."""
+    pattern = _pattern(spark, root, names, "is_hot=true")
+    if not pattern:
         return None
     stored = StructType(list(schema)).add("hot_key", schema[key].dataType)
-    return spark.read.schema(stored).parquet(folder.as_pattern).withColumn(key, F.col("hot_key")).drop("hot_key")
+    return spark.read.schema(stored).parquet(pattern).withColumn(key, F.col("hot_key")).drop("hot_key")

@@ -91,7 +91,7 @@ def test_a_hot_key_is_dealt_over_all_tasks_and_the_others_get_a_file_per_bucket(
     for kind in ("true", "false"):
         sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob(f"is_hot={kind}/part-*")]
         assert len(sizes) == 6 and max(sizes) < 1.5 * min(sizes)
-    source = (spark, str(tmp_path), rows.schema, "key")
+    source = (spark, str(tmp_path.parent), [tmp_path.name], rows.schema, "key")
     assert_rows(read_buckets(*source, 6).union(read_hot_rows(*source)), rows_of(rows))
     assert not [table for table in spark.catalog.listTables() if "buckets" in table.name]
 
