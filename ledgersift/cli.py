@@ -10,17 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift import settings
-from ledgersift.plans import jobs, reconciliation
+from ledgersift.plans import daily_refresh, jobs, reconciliation
 from ledgersift.plans.prepared import superseded_folders
 from ledgersift.queries import catalog
 from ledgersift.session import build_session
 from ledgersift.sources import files
-from ledgersift.sources.publishing import Export, publication
+from ledgersift.sources.day_partitions import DayPartitionedTable
+from ledgersift.sources.publishing import Export, Publication, publication
 
 # Each job's help text and default output format.
 _JOBS = {
     "basic": ("publish nine features and a label per account", "csv"),
     "daily": ("publish features and a label per account and active day", "csv"),
+    "refresh": ("bring a named daily table up to date, writing only the days that changed", "parquet"),
     "full": ("publish the full account table as of a cutoff day", "parquet"),
     "all": ("publish all three tables, resuming a run that was stopped", "parquet"),
 }
@@ -39,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=purpose)
         job.add_argument("--transactions", required=True, help="ledger as headed CSV, as Parquet, or prepared")
         job.add_argument("--alerts", required=True, help="alert list as headed CSV or Parquet")
-        job.add_argument("--name", help="publish under this name in the catalog, with the files below --output")
+        naming = "publish under this name in the catalog, with the files below --output"
+        job.add_argument("--name", required=name == "refresh", help=naming)
         _add_output(job, file_format)
     for name, purpose in _LEDGER_JOBS.items():
         job = commands.add_parser(name, help=purpose)
@@ -47,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--output", required=True, help="folder to write to")
     for name in (*_JOBS, "prepare", "deliver"):
         commands.choices[name].add_argument("--rates", help="rate sheet; by default the built-in rates apply")
-    for name in ("daily", "full"):
+    for name in ("daily", "refresh", "full"):
         commands.choices[name].add_argument("--currencies", nargs="+", help="by default those in the ledger")
     commands.choices["full"].add_argument("--as-of", type=int, help="cutoff day; by default the last")
     commands.choices["full"].add_argument("--profile", action="store_true", help="also report on both inputs")
@@ -98,6 +101,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         jobs.run_basic(spark, inputs, **published)
     elif args.command == "daily":
         _print_report(jobs.run_daily(spark, inputs, currencies=args.currencies, **published).report())
+    elif args.command == "refresh":
+        run = daily_refresh.refresh_daily(spark, inputs, currencies=args.currencies, **published)
+        print(json.dumps({"version": run.table.exposed_version(), "written_days": run.written_days}))
     elif args.command == "full":
         run = jobs.run_full(spark, inputs, as_of=args.as_of, currencies=args.currencies, **published)
         if args.profile:
@@ -107,6 +113,12 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         _print_report(jobs.run_all(spark, inputs, run_id=args.run_id, **published))
 
 
+def _published(spark: SparkSession, path: str, name: str | None) -> Publication:
+    if name and (by_day := DayPartitionedTable(spark, path, name)).exists():
+        return by_day
+    return publication(spark, path, name)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.command == "query":
         _run_query(spark, args)
@@ -118,7 +130,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command == "by-day":
         files.write_ledger_by_day(files.read_transactions(spark, args.transactions), args.output)
     elif args.command == "expose":
-        table = publication(spark, args.output, args.name)
+        table = _published(spark, args.output, args.name)
         table.expose(None if args.version is None else table.version(args.version))
         print(json.dumps({"version": table.exposed_version(), "superseded": table.superseded()}))
     elif args.command == "reconcile":

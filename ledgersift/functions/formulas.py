@@ -47,6 +47,11 @@ def text(value: str) -> str:
     return f"'{value}'" if value.isidentifier() else f"string(X'{value.encode().hex()}')"
 
 
+def ddl_text(value: str) -> str:
+    """A STRING literal for table locations and options, where no expression may stand."""
+    return "'" + "".join(c if c.isalnum() or c in "/:=._-" else f"\\U{ord(c):08X}" for c in value) + "'"
+
+
 def text_array(values: Iterable[str]) -> str:
     """An ARRAY<STRING> literal, which may be empty."""
     return f"CAST(array({', '.join(map(text, values))}) AS ARRAY<STRING>)"

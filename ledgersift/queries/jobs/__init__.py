@@ -12,6 +12,7 @@ from ledgersift.operators.assembly import union_all
 from ledgersift.operators.currency import observed_currencies
 from ledgersift.operators.labels import LABEL_HORIZON
 from ledgersift.plans import jobs, other_grains, reconciliation
+from ledgersift.plans.daily_refresh import DailyRefresh, refresh_daily
 from ledgersift.plans.exports import backfill_snapshots
 from ledgersift.plans.feature_tables import daily_feature_names
 from ledgersift.plans.incremental import AccountTable, DailyTotalsTable
@@ -124,6 +125,28 @@ def full_features_after_deliveries(spark: SparkSession, data_dir: str) -> DataFr
     return jobs.run_full(spark, *_after_weekly_deliveries(spark, data_dir)).table.read()
 
 
+def _refreshed_after_feed(spark: SparkSession, data_dir: str) -> DailyRefresh:
+    """Publish the daily table of a prepared ledger by day, deliver the feed to that ledger, and refresh the table."""
+    data, (raw, output) = QueryInputs(spark, data_dir), _paths(spark, data_dir)
+    ledger, name = f"{output}/ledger", f"ledgersift_{uuid.uuid4().hex}"
+    jobs.run_prepare(spark, raw.transactions, ledger, raw.rates)
+    refresh_daily(spark, jobs.Inputs(ledger, raw.alerts), f"{output}/daily", name)
+    add_delivery(data.read("transfer_feed").distinct().select(*schemas.TRANSFERS), ledger, "feed", data.rates)
+    run = refresh_daily(spark, jobs.Inputs(ledger, raw.alerts), f"{output}/daily", name)
+    run.table.unregister()
+    return run
+
+
+def daily_features_after_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily table of the ledger and its feed, of which only the days that the feed changed were rewritten."""
+    return _refreshed_after_feed(spark, data_dir).read()
+
+
+def daily_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the published daily table with the feed; return per day its totals and whether it was rewritten."""
+    return _refreshed_after_feed(spark, data_dir).days()
+
+
 def cutoff_profile_from_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger by day, publish the full table 31 days back from those days alone, and profile its inputs."""
     data = QueryInputs(spark, data_dir)

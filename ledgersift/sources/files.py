@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,9 +147,14 @@ def read_stream(
     return reader.schema(schemas.ddl(columns)).parquet(source)
 
 
+def planning_wide_tables(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark skips the planning that is slow for a table of many columns."""
+    return settings.unless_set(spark, _WIDE_PLANS)
+
+
 def stage_features(features: DataFrame, table: Publication, file_format: str, tag: str) -> None:
     """Complete a new version of a feature table without exposing it."""
-    with settings.unless_set(features.sparkSession, _WIDE_PLANS):
+    with planning_wide_tables(features.sparkSession):
         table.stage(features, tag, file_format)
 
 

@@ -175,11 +175,13 @@ class CatalogTable(Publication):
     Catalogs ignore case, so here a currency `usd` beside `USD` keeps the label `usd_2`.
     """
 
+    subfolder = "_catalog"
+
     def __init__(self, spark: SparkSession, path: str, name: str):
         if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
             raise ValueError(f"A table's name may only hold letters, digits and '_': {name!r}")
         self.name = name
-        super().__init__(spark, f"{Folder(spark, path).qualified}/_catalog")
+        super().__init__(spark, f"{Folder(spark, path).qualified}/{self.subfolder}")
 
     def _table_name(self, write: Write) -> str:
         return f"{self.name}_v{_version(write).replace('-', '_')}"
@@ -188,18 +190,22 @@ class CatalogTable(Publication):
         if not self.spark.catalog.tableExists(self.name):
             return None
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        shown = re.fullmatch(r"SELECT \* FROM \S+_v(\d{8})_(\w{8})", details.get("View Text", ""))
+        shown = re.fullmatch(r"SELECT .+ FROM \S+_v(\d{8})_(\w{8})", details.get("View Text", ""), re.DOTALL)
         if not shown:
             raise FileExistsError(f"The name {self.name} belongs to another writer's table or view.")
         return "-".join(shown.groups())
 
     def expose(self, write: Write | None = None) -> None:
         write = write or self.newest()
-        exposed, table = self.exposed_version(), self._table_name(write)
+        verb = "ALTER" if self.exposed_version() else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name} AS {self._register(write, self._table_name(write))}")
+
+    def _register(self, write: Write, table: str) -> str:
+        """Enter a version in the catalog as `table`, unless it is there, and return the query that readers get."""
         if not self.spark.catalog.tableExists(table):
             source = (self.location(write), write.file_format, self.schema_of(write))
             self.spark.catalog.createTable(table, *source, **READ_OPTIONS[write.file_format])
-        self.spark.sql(f"{'ALTER' if exposed else 'CREATE'} VIEW {self.name} AS SELECT * FROM {table}")
+        return f"SELECT * FROM {table}"
 
     def unregister(self) -> None:
         """Take the name and its versions out of the catalog. All files stay, and `expose` brings the name back."""

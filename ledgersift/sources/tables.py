@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import count
 from typing import NamedTuple
@@ -186,15 +187,23 @@ class Table:
         file_format: str = "parquet",
         replaced: Sequence[Write] = (),
     ) -> None:
+        with self._new_write(rows.schema, mode, tag, file_format, replaced) as target:
+            if self.day:
+                write_files(rows.hint("rebalance", self.day), target.path, file_format, partitionBy=self.day)
+            else:
+                write_files(rows, target.path, file_format, self.exact_names)
+
+    @contextmanager
+    def _new_write(
+        self, schema: StructType, mode: str, tag: str, file_format: str, replaced: Sequence[Write]
+    ) -> Iterator[Folder]:
+        """A folder for the block to fill, which is marked as finished unless the block fails."""
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"A tag may only hold letters, digits, '_', '.' and '-': {tag!r}")
         number = f"{1 + max((int(write.number) for write in self.history()), default=0):08d}"
         since = replaced[0].since if replaced else number
         write = Write(number, since, uuid.uuid4().hex[:8], mode, file_format, tag)
         target = Folder(self.spark, self.location(write))
-        if self.day:
-            write_files(rows.hint("rebalance", self.day), target.path, file_format, partitionBy=self.day)
-        else:
-            write_files(rows, target.path, file_format, self.exact_names)
-        target.write_text(_SCHEMA, rows.schema.json())
+        yield target
+        target.write_text(_SCHEMA, schema.json())
         target.write_text(_MARKER, "")
