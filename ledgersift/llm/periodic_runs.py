@@ -12,6 +12,7 @@ from ledgersift.llm.synchronizing import LEAST_REPEATS, find_runs
 from ledgersift.llm.texts import byte_chunks
 
 _RESULT = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
+_CUTS = "spans array<struct<start: long, stop: long>>, text string"
 
 
 def _split(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -22,10 +23,12 @@ def _split(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return pieces.flatten().filter(is_word), np.searchsorted(owners, np.arange(len(texts) + 1))
 
 
-def _describe(texts: list[bytes], min_words: int, min_repeats: int) -> pa.StructArray:
-    """Several texts are searched as one sequence, each ended by a symbol of its own that no run can cross."""
-    words, bounds = _split(texts)
-    ends = len(words) + np.arange(len(texts))
+def _search(words: pa.Array, bounds: np.ndarray, min_words: int, min_repeats: int) -> tuple[pa.ListArray, np.ndarray]:
+    """Each text's runs, and for each word whether some run holds it after its first period.
+
+    The texts are searched as one sequence, each ended by a symbol of its own that no run can cross.
+    """
+    ends = len(words) + np.arange(len(bounds) - 1)
     symbols = np.insert(words.dictionary_encode().indices.to_numpy(), bounds[1:], ends)
     runs = find_runs(symbols, longest=np.diff(bounds).max())
     places, lengths, periods = runs[runs[:, 1] >= np.maximum(min_words, min_repeats * runs[:, 2])].T.copy()
@@ -34,11 +37,44 @@ def _describe(texts: list[bytes], min_words: int, min_repeats: int) -> pa.Struct
 
     size = len(words) + 1
     covering = np.bincount(firsts + periods, minlength=size) - np.bincount(firsts + lengths, minlength=size)
-    kept = np.flatnonzero(np.cumsum(covering[:-1]) == 0)
-    collapsed = pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(kept, bounds), words.take(kept)), " ")
     entries = pa.StructArray.from_arrays([firsts - bounds[owners], lengths, periods], ["start", "length", "period"])
     listed = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(bounds))), entries)
-    return pa.StructArray.from_arrays([np.diff(bounds), listed, collapsed], ["n_words", "runs", "collapsed"])
+    return listed, np.cumsum(covering[:-1]) > 0
+
+
+def _describe(texts: list[bytes], min_words: int, min_repeats: int) -> pa.StructArray:
+    words, bounds = _split(texts)
+    runs, is_repeat = _search(words, bounds, min_words, min_repeats)
+    kept = np.flatnonzero(~is_repeat)
+    collapsed = pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(kept, bounds), words.take(kept)), " ")
+    return pa.StructArray.from_arrays([np.diff(bounds), runs, collapsed], ["n_words", "runs", "collapsed"])
+
+
+def _cut_one(text: bytes, is_repeat: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The starts and stops of the cuts in code points, and what remains. A text's first word is never a repeat."""
+    if not is_repeat.any():
+        return np.empty(0, np.int64), text
+    codes = np.frombuffer(text + b" ", np.uint8)
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    word_stops = np.flatnonzero(~is_space[:-1] & is_space[1:]) + 1
+    edges = word_stops[is_repeat != np.r_[is_repeat[1:], False]]
+    remaining = np.r_[0, edges, len(text)].reshape(-1, 2).tolist()
+    continuations = np.flatnonzero(codes >> 6 == 0b10)
+    return edges - np.searchsorted(continuations, edges), b"".join(text[start:stop] for start, stop in remaining)
+
+
+def _cut(texts: list[bytes], min_words: int, min_repeats: int) -> pa.StructArray:
+    words, bounds = _split(texts)
+    _, is_repeat = _search(words, bounds, min_words, min_repeats)
+    edges, remains = zip(*map(_cut_one, texts, np.split(is_repeat, bounds[1:-1])))
+    pairs = pa.StructArray.from_arrays(list(np.concatenate(edges).reshape(-1, 2).T.copy()), ["start", "stop"])
+    spans = pa.ListArray.from_arrays(np.cumsum([0, *map(len, edges)]) // 2, pairs)
+    return pa.StructArray.from_arrays([spans, pa.array(remains, pa.binary()).view(pa.string())], ["spans", "text"])
+
+
+def _check_repeats(min_repeats: int) -> None:
+    if min_repeats < LEAST_REPEATS:
+        raise ValueError(f"Runs of fewer than {LEAST_REPEATS} periods cannot be found.")
 
 
 def periodic_runs(text: Column, min_words: int = 6, min_repeats: int = LEAST_REPEATS) -> Column:
@@ -54,8 +90,7 @@ def periodic_runs(text: Column, min_words: int = 6, min_repeats: int = LEAST_REP
     time n log n and memory n, whatever its periods. Each row stands alone: nothing is shuffled, repeated
     rows give equal results, other columns are not looked at, and an empty table stays empty.
     """
-    if min_repeats < LEAST_REPEATS:
-        raise ValueError(f"Runs of fewer than {LEAST_REPEATS} periods cannot be found.")
+    _check_repeats(min_repeats)
 
     @F.arrow_udf(_RESULT)
     def find_periodic_runs(texts: pa.Array) -> pa.Array:
@@ -68,3 +103,25 @@ def collapse_periodic_runs(documents: DataFrame, min_words: int = 6, min_repeats
     """The same rows and columns, with `text` collapsed where it has a run. Other texts, nulls too, stay as they are."""
     found = periodic_runs(documents["text"], min_words, min_repeats)
     return documents.withColumn("text", F.when(F.size(found["runs"]) > 0, found["collapsed"]).otherwise(F.col("text")))
+
+
+def repeat_cuts(text: Column, min_words: int = 6, min_repeats: int = LEAST_REPEATS) -> Column:
+    """A struct of the `spans` that hold the words which collapsing drops, and the `text` without them.
+
+    Each word goes with the white space before it, and all other characters stay, so lines, paragraphs and
+    indentation survive. Spans ascend and never touch; they count code points from 0 and exclude their `stop`.
+    A null text gives no spans and an empty text. Costs and all other cases are those of `periodic_runs`.
+    """
+    _check_repeats(min_repeats)
+
+    @F.arrow_udf(_CUTS)
+    def cut_repeats(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_cut(chunk, min_words, min_repeats) for _, chunk in byte_chunks(texts)])
+
+    return cut_repeats(text.cast("string"))
+
+
+def cut_periodic_runs(documents: DataFrame, min_words: int = 6, min_repeats: int = LEAST_REPEATS) -> DataFrame:
+    """The same rows and columns, with the repeats cut out of `text` and its layout kept. Null texts stay null."""
+    cuts = repeat_cuts(documents["text"], min_words, min_repeats)
+    return documents.withColumn("text", F.when(F.col("text").isNotNull(), cuts["text"]))

@@ -1,6 +1,7 @@
 """Periodic runs against a direct reading of their definition. All texts here are made up."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgersift.llm.periodic_runs import collapse_periodic_runs, periodic_runs
+from ledgersift.llm.periodic_runs import collapse_periodic_runs, cut_periodic_runs, periodic_runs, repeat_cuts
 from ledgersift.llm.synchronizing import find_runs, synchronizing_set
 from ledgersift.llm.texts import mix
 from tests.comparing import assert_rows
@@ -104,3 +105,32 @@ def test_collapsing_changes_only_the_texts_that_loop(spark):
     assert collapse_periodic_runs(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="fewer than 4"):
         collapse_periodic_runs(documents, min_repeats=3)
+
+
+def plain_cuts(text):
+    """Mark every character of a repeated word and of the space before it, and list the marked stretches."""
+    pieces, marks = list(re.finditer(r"[ \t-\r]*[^ \t-\r]+", text)), [" "] * len(text)
+    for start, length, period in plain_runs(words_of(text)):
+        for piece in pieces[start + period : start + length]:
+            marks[piece.start() : piece.end()] = "x" * len(piece[0])
+    remaining = "".join(character for character, mark in zip(text, marks) if mark == " ")
+    return [cut.span() for cut in re.finditer("x+", "".join(marks))], remaining
+
+
+def test_cuts_match_the_definition_in_any_script_and_spacing(spark):
+    rng, words, gaps = random.Random(6), ["a", "wörd", "猫\xa0", "\U0001f600"], [" ", " ", "\n\n", "\t ", "\r\n"]
+    looping = ["".join(rng.choice(gaps) + words[symbol] for symbol in nested_repeats(rng, 3)) for _ in range(40)]
+    texts = [None, "", " \n", "a " * 6, *looping, looping[0], "é" * 600_000 + " b" * 6, prose(rng, 300)]
+    found = dict(frame(spark, enumerate(texts)).select("doc_id", repeat_cuts(F.col("text"))).collect())
+    for key, text in enumerate(texts):
+        assert tuple(found[key]) == plain_cuts(text or "")
+
+
+def test_cutting_keeps_the_layout_and_searches_once(spark):
+    rows = [(1, "Title\n\n" + "    buy now\n" * 5 + "\nThe end.\n"), (None, " a\n b"), (None, " a\n b"), (3, None), (4, "")]
+    documents = frame(spark, rows).selectExpr("*", "1 AS spans")
+    cut = cut_periodic_runs(documents)
+    assert cut.columns == documents.columns
+    assert plan_of(cut).count("cut_repeats") == 1
+    assert_rows(cut.select("doc_id", "text"), [(1, "Title\n\n    buy now\n\nThe end.\n"), *rows[1:]])
+    assert cut_periodic_runs(frame(spark, [])).collect() == []
