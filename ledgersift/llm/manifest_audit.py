@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate, extend
 from ledgersift.llm.manifest import DOCUMENT_FIELDS, fold_proof, leaf_digest
 
+_DIGEST_LENGTH = 64
 _COPIES = {
     "found": "count_if(is_proven IS NULL)",
     "proven": "count_if(is_proven)",
@@ -33,6 +34,10 @@ _STATUS = """CASE
     ELSE 'intact' END"""
 
 
+def _leads_to(root: str | None) -> Column:
+    return (fold_proof(F.col("leaf"), F.col("proof")) == F.lit(root).cast("string")).eqNullSafe(True)
+
+
 def audit_dataset(
     documents: DataFrame,
     entries: DataFrame,
@@ -45,18 +50,44 @@ def audit_dataset(
     `intact_rows` have an entry that leads to `root`, `unlisted_rows` have none, and `lost_rows` are such
     entries without a row. An id is `intact`, `added`, `missing`, `changed` if it has both unlisted and lost
     rows, or `unproven` if one of its entries leads elsewhere. A row that is gone from both tables
-    leaves no trace here; only a new manifest's root shows that.
+    leaves no trace here; `manifest_gaps` shows that.
 
     Null ids count as one id. Repeated rows need an entry each, and a repeated entry counts once. Texts are
     hashed whole, a null field differs from an empty one, other columns are ignored whatever their names,
     and two empty tables give no rows. Each table is read once, and only ids and digests are shuffled,
     already counted, so copies of any number cost one row per task.
     """
-    leaf, proof = F.col("leaf"), F.col("proof")
-    is_proven = (fold_proof(leaf, proof) == F.lit(root).cast("string")).eqNullSafe(True).alias("is_proven")
-    path = F.sha2(F.to_json(proof), 256).alias("path")
-    listed = entries.select(entries[id_column].alias("id"), leaf, is_proven, path).distinct().drop("path")
+    is_proven, path = _leads_to(root).alias("is_proven"), F.sha2(F.to_json("proof"), 256).alias("path")
+    listed = entries.select(entries[id_column].alias("id"), "leaf", is_proven, path).distinct().drop("path")
     digest = leaf_digest(*(documents[name] for name in fields))
     found = documents.select(documents[id_column].alias("id"), digest.alias("leaf"))
     copies = aggregate(listed.unionByName(found, allowMissingColumns=True), ["id", "leaf"], _COPIES)
     return extend(aggregate(copies, ["id"], _DIFFERENCES), {"status": _STATUS}).withColumnRenamed("id", id_column)
+
+
+def manifest_gaps(entries: DataFrame, root: str | None) -> DataFrame:
+    """Where entries are missing: no rows if, and only if, every leaf below `root` has one that leads to it.
+
+    A row is the `path` of a node, as slots from the root down, whose first leaf has no such entry. That leaf
+    stands for its node in the run above, and any proof through a run tells how many nodes it has. Other
+    leaves below a listed node may be missing too, and those to its right if nothing else stands for their run.
+
+    Entries that are null or lead elsewhere count as missing, repeated ones count once, and other columns are
+    ignored. Without any entry the empty path is listed, unless the dataset was empty and so has no root.
+    Little more than one short row per entry is shuffled, without its digests, and a key gathers one run's slots.
+    """
+    proven = entries.select("leaf", "proof").where(_leads_to(root))
+    steps = proven.selectExpr(
+        f"transform(proof, step -> int(length(step.before) DIV {_DIGEST_LENGTH})) AS slots",
+        f"transform(proof, step -> int(length(step.before || step.after) DIV {_DIGEST_LENGTH})) AS last_slots",
+    )
+    reach = "coalesce(nullif(array_position(transform(slots, slot -> slot > 0), true), 0), size(slots))"
+    standing = steps.selectExpr("*", f"posexplode(slice(slots, 1, int({reach}))) AS (level, slot)").selectExpr(
+        "reverse(slice(slots, level + 2, size(slots))) AS run", "slot", "last_slots[level] AS last_slot"
+    )
+    runs = aggregate(standing, ["run"], {"vacant": "array_except(sequence(0, max(last_slot)), collect_set(slot))"})
+    gaps = runs.selectExpr("run", "explode(vacant) AS slot").selectExpr("array_append(run, slot) AS path")
+    if root is None:
+        return gaps
+    all_gone = aggregate(proven.limit(1), [], {"found": "count(*)"}).where("found = 0")
+    return gaps.union(all_gone.selectExpr("CAST(array() AS ARRAY<INT>)"))
