@@ -21,6 +21,7 @@ from ledgersift.plans.feature_tables import basic_table, daily_table, full_table
 from ledgersift.plans.prepared import PreparedLedger, add_delivery, is_prepared
 from ledgersift.sources import files
 from ledgersift.sources.publishing import Publication, publication
+from ledgersift.sources.releases import Release
 from ledgersift.sources.scratch import save
 
 
@@ -213,18 +214,22 @@ def publish_all(
 
     The ledger is read twice, to check it and to store its legs, from which all tables are built. Readers
     keep the three earlier tables until all new ones are complete, which are then exposed one right after another.
+    Those who join named tables should read the `Release` called `<name>_all`, which switches all three in one step.
 
     A table that this run has completed already is not built again, so a stopped run resumes when it is
     started again. By default a run is identified by its input files; a new `run_id` forces a rebuild.
     """
     tag = f"{run_id or inputs.fingerprint(spark)}_{file_format}"
     tables = {kind: publication(spark, f"{output}/{kind}", name and f"{name}_{kind}") for kind in _TABLES}
+    release = Release(spark, f"{name}_all") if name else None
     unfinished = [kind for kind, table in tables.items() if [write.tag for write in table.current()] != [tag]]
     if unfinished:
         ledger, alerts = inputs.load(spark)
         with ledger.stored_in_scratch() as stored:
             for kind in unfinished:
                 files.stage_features(_TABLES[kind](stored, alerts), tables[kind], file_format, tag)
+    if release:
+        release.expose(tables)
     for table in tables.values():
         table.expose()
     return tables

@@ -19,6 +19,7 @@ from ledgersift.plans.incremental import AccountTable, DailyTotalsTable
 from ledgersift.plans.prepared import add_delivery
 from ledgersift.queries.inputs import QueryInputs
 from ledgersift.sources.publishing import read_exported
+from ledgersift.sources.releases import Release
 
 
 def _paths(spark: SparkSession, data_dir: str) -> tuple[jobs.Inputs, str]:
@@ -83,11 +84,22 @@ def feature_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
         JOIN (SELECT acct, count(*) AS active_days, max(txn_date) AS last_active_day FROM {name}_daily GROUP BY acct)
         USING (acct)"""
     )
-    for table in tables.values():
-        table.unregister()
+    for named in (Release(spark, f"{name}_all"), *tables.values()):
+        named.unregister()
     return overview
 
 
+def feature_tables_from_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all three tables under one name; return each account's labels and sends as that one run has them."""
+    name = f"ledgersift_{uuid.uuid4().hex}"
+    tables, release = jobs.publish_all(spark, *_paths(spark, data_dir), name=name), Release(spark, f"{name}_all")
+    accounts = reconciliation.side_by_side(**release.read())
+    for named in (release, *tables.values()):
+        named.unregister()
+    shown = (f"bigint({kind}.{value}) AS {kind}_{value}" for value in ("is_alert", "sent_count") for kind in tables)
+    return accounts.selectExpr("acct", *shown)
+
+
 def full_features_from_prepared_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger's legs by account, and publish the full table from them without another shuffle."""
     raw, output = _paths(spark, data_dir)

@@ -166,6 +166,13 @@ def read_exported(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, [f"{folder.as_pattern}/{pattern}"], marker["format"], schema, exact=True)
 
 
+def checked_name(name: str) -> str:
+    """A name for the catalog, optionally with a database, that is safe to put into SQL."""
+    if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
+        raise ValueError(f"A table's name may only hold letters, digits and '_': {name!r}")
+    return name
+
+
 class CatalogTable(Publication):
     """A table that readers find by `name`, optionally with a database. Its files are written once and never move.
 
@@ -178,9 +185,7 @@ class CatalogTable(Publication):
     subfolder = "_catalog"
 
     def __init__(self, spark: SparkSession, path: str, name: str):
-        if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
-            raise ValueError(f"A table's name may only hold letters, digits and '_': {name!r}")
-        self.name = name
+        self.name = checked_name(name)
         super().__init__(spark, f"{Folder(spark, path).qualified}/{self.subfolder}")
 
     def _table_name(self, write: Write) -> str:
@@ -196,12 +201,15 @@ class CatalogTable(Publication):
         return "-".join(shown.groups())
 
     def expose(self, write: Write | None = None) -> None:
-        write = write or self.newest()
         verb = "ALTER" if self.exposed_version() else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.name} AS {self._register(write, self._table_name(write))}")
+        self.spark.sql(f"{verb} VIEW {self.name} AS {self.query_of(write)}")
+
+    def query_of(self, write: Write | None = None) -> str:
+        """SQL that reads the newest version, or else the given one, which is entered in the catalog for that."""
+        write = write or self.newest()
+        return self._register(write, self._table_name(write))
 
     def _register(self, write: Write, table: str) -> str:
-        """Enter a version in the catalog as `table`, unless it is there, and return the query that readers get."""
         if not self.spark.catalog.tableExists(table):
             source = (self.location(write), write.file_format, self.schema_of(write))
             self.spark.catalog.createTable(table, *source, **READ_OPTIONS[write.file_format])
