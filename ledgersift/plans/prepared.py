@@ -108,11 +108,15 @@ class _Description:
 
 @dataclass(frozen=True)
 class PreparedLedger:
-    """A ledger's `profile`, its legs in `parts` that share no account, and the ids of the `deliveries` added to it."""
+    """A ledger's `profile`, its legs in `parts` that share no account, and the ids of the `deliveries` added to it.
+
+    One that was opened whole also has the names of the `folders` that its legs lie in.
+    """
 
     profile: LedgerProfile
     parts: Sequence[Part]
     deliveries: Sequence[str] = ()
+    folders: Sequence[str] = ()
 
     @classmethod
     def of(cls, transactions: DataFrame, rates: Rates = None, with_currencies: bool = True) -> PreparedLedger:
@@ -172,7 +176,7 @@ class PreparedLedger:
         if hot is not None:
             parts.append(Part(completed(hot), Layout.SPREAD))
         if until is None:
-            return cls(stored.profile, parts, stored.deliveries)
+            return cls(stored.profile, parts, stored.deliveries, [segment.name for segment in segments])
         return cls(stored.profile.up_to(until), parts)
 
 
@@ -192,6 +196,14 @@ def add_delivery(transactions: DataFrame, path: str, delivery_id: str, rates: Ra
     grown.write_with(account_legs(prepare(transactions, rates)), added.bounds().first_day, path)
 
 
+def legs_in_folder(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The stored columns of the legs in one of a ledger's `folders`. No name is ever used again for other legs."""
+    stored = _Description.newest(spark, path)
+    source = (spark, path, [name], stored.schema, "acct")
+    sides = (read_buckets(*source, stored.buckets), read_hot_rows(*source))
+    return union_all(legs for legs in sides if legs is not None)
+
+
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders below `path` that the newest ledger does not need, for a retention job to expire."""
     needed = {segment.name for segment in _Description.newest(spark, path).segments}
