@@ -20,6 +20,7 @@ from ledgersift.sources.formats import READ_OPTIONS, read_files
 from ledgersift.sources.tables import Table, Write
 
 MARKER = "_SUCCESS"
+_READ_BY = "_read_by-"
 
 
 class IncompleteTableError(RuntimeError):
@@ -191,11 +192,26 @@ class CatalogTable(Publication):
     def _table_name(self, write: Write) -> str:
         return f"{self.name}_v{_version(write).replace('-', '_')}"
 
+    def _view_text(self, view: str) -> str | None:
+        if not self.spark.catalog.tableExists(view):
+            return None
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {view}").collect()}
+        return details.get("View Text", "")
+
+    def keep_for(self, view: str) -> None:
+        """Never list a version as superseded while this other view reads it."""
+        if not self.folder.holds(_READ_BY + checked_name(view)):
+            self.folder.write_text(_READ_BY + view, "")
+
+    def _is_in_use(self, write: Write) -> bool:
+        others = [checked_name(name.removeprefix(_READ_BY)) for name in self.folder.names(f"{_READ_BY}*")]
+        suffix = self._table_name(write).removeprefix(self.name)
+        return super()._is_in_use(write) or any(suffix in (self._view_text(view) or "") for view in others)
+
     def exposed_version(self) -> str | None:
-        if not self.spark.catalog.tableExists(self.name):
+        if (query := self._view_text(self.name)) is None:
             return None
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        shown = re.fullmatch(r"SELECT .+ FROM \S+_v(\d{8})_(\w{8})", details.get("View Text", ""), re.DOTALL)
+        shown = re.fullmatch(r"SELECT .+ FROM \S+_v(\d{8})_(\w{8})", query, re.DOTALL)
         if not shown:
             raise FileExistsError(f"The name {self.name} belongs to another writer's table or view.")
         return "-".join(shown.groups())

@@ -43,6 +43,8 @@ class Release:
             return f"SELECT {text(kind)} AS table_name, {', '.join(columns)} FROM ({tables[kind].query_of()})"
 
         head = f"ALTER VIEW {self.name}" if self.exists() else f"CREATE VIEW {self.name} COMMENT '{_COMMENT}'"
+        for table in tables.values():
+            table.keep_for(self.name)
         self.spark.sql(f"{head} AS {' UNION ALL '.join(map(rows_of, tables))}")
 
     def read(self) -> dict[str, DataFrame]:

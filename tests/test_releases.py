@@ -92,6 +92,15 @@ def test_a_job_that_stops_between_two_names_leaves_a_release_of_one_run(spark, t
     assert spark.sql(RUNS_OF_BOTH).collect() == [(2, 2)]
 
 
+def test_a_version_is_not_offered_for_expiry_while_the_release_reads_it(spark, release, tables):
+    publish(release, tables, 1)
+    basic = tables["basic"]
+    basic.replace(spark.sql("SELECT 'A' AS acct, 2 AS run"))
+    assert basic.superseded() == []
+    release.expose(tables)
+    assert basic.superseded() == [basic.location(basic.version(1))]
+
+
 def test_another_writers_view_is_refused_untouched(spark, tables):
     spark.sql("CREATE VIEW someone_elses_all AS SELECT 1 AS acct")
     with pytest.raises(FileExistsError, match="another writer"):
