@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.formulas import aggregate, extend, only, sum_where
-from ledgersift.graph.structure import Adjacency, TransferGraph, undirected
+from ledgersift.graph.blocks import Arrays, Block, LinkBlocks, Piece, figures, narrowed
+from ledgersift.graph.structure import TransferGraph
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import Saved, advance, save
 
@@ -18,35 +21,134 @@ log = logging.getLogger(__name__)
 
 # A sweep only moves a random share of the nodes, so progress is judged over several.
 _JUDGED_SWEEPS = 3
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
-def _relabelled(rows: DataFrame, grouping: Saved, *columns: str) -> DataFrame:
-    """Replace the node in each of `columns` by its community."""
-    result = rows
-    for column in columns:
-        lookup = grouping.rows.selectExpr(f"id AS {column}", "community AS _replacement")
-        result = lookup_join(result, lookup, [column], "inner", grouping.count, measure_on=rows)
-        result = result.drop(column).withColumnRenamed("_replacement", column)
-    return result
+def _takes(labels: np.ndarray, seed: int) -> np.ndarray:
+    """Each community's coin, `xxhash64(community, seed) > 0`, which every block can toss for itself."""
+    p1, p2, p3, p4, p5 = np.array(_PRIMES, np.uint64)[:, None]
 
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return bits << by | bits >> 64 - by
 
-def _contracted(links: DataFrame, grouping: Saved) -> DataFrame:
-    """The network of communities; the links inside one become its loop."""
-    merged = _relabelled(links, grouping, "id", "neighbor")
-    return aggregate(merged, ["id", "neighbor"], {"weight": "sum(weight)"})
+    def mixed(bits: np.ndarray) -> np.ndarray:
+        bits = (bits ^ bits >> 33) * p2
+        bits = (bits ^ bits >> 29) * p3
+        return bits ^ bits >> 32
+
+    hashed = mixed(rotated((p5 + 42 + 8) ^ rotated(labels.astype(np.uint64) * p2, 31) * p1, 27) * p1 + p4)
+    return mixed(rotated((hashed + p5 + 4) ^ p1 * seed, 23) * p2 + p3).astype(np.int64) > 0
+
+
+def _degrees(block: Block) -> np.ndarray:
+    return block.summed(block.stored["weights"]) + block.stored["loops"]
+
+
+def _joining(block: Block, community: np.ndarray) -> Iterator[Piece]:
+    """The nodes' `next` communities, and the block's share in the volume of each of these."""
+    labels, label_of = np.unique(community, return_inverse=True)
+    yield block.number, "next", community
+    yield from block.to_owners(labels, label=labels, share=narrowed(np.bincount(label_of, _degrees(block))))
+
+
+def _begin(block: Block, given: Arrays) -> Iterator[Piece]:
+    return _joining(block, given["community"] if len(given["community"]) else block.stored["ids"])
+
+
+def _add_volumes(block: Block, given: Arrays) -> Iterator[Piece]:
+    """Answer every share with its community's whole volume."""
+    _, label_of = np.unique(given["label"], return_inverse=True)
+    volumes, asked = narrowed(np.bincount(label_of, given["share"]))[label_of], given.by_origin["label"]
+    yield block.number, "next", given["next"]
+    for origin, answer in zip(asked, np.split(volumes, np.cumsum([len(part) for part in asked.values()], dtype=int))):
+        yield origin, "volume", answer
+
+
+def _announce(block: Block, given: Arrays) -> Iterator[Piece]:
+    """Let each node and its neighbors know its community and that community's volume."""
+    labels, label_of = np.unique(given["next"], return_inverse=True)
+    volumes = np.empty_like(given["volume"])
+    volumes[np.argsort(labels % block.count, kind="stable")] = given["volume"]
+    for name, values in (("community", given["next"]), ("volume", volumes[label_of])):
+        yield block.number, name, values
+        yield from block.to_neighbors(f"their_{name}", values)
+
+
+def _ties(block: Block, groups: np.ndarray, their_labels: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The pairs of a link's group and its far end's label, numbered below `width`, in order, and their weights."""
+    pairs, pair_of = np.unique(groups * width + block.per_link(their_labels), return_inverse=True)
+    return *np.divmod(pairs, width), np.bincount(pair_of, block.stored["weights"])
+
+
+def _numbered(given: Arrays) -> tuple[np.ndarray, ...]:
+    """The communities that a block meets, and the positions among them of its nodes' and their neighbors'."""
+    labels, label_of = np.unique(np.concatenate([given["community"], given["their_community"]]), return_inverse=True)
+    return labels, *np.split(label_of, [len(given["community"])])
+
+
+def _move(block: Block, given: Arrays, ends: int, seed: int) -> Iterator[Piece]:
+    """What the grouping is `worth`, what ideal moves have `promised`, and where each node goes next.
+
+    Each community tosses a coin to either give or take nodes in this sweep, so that no node joins
+    a community whose members are leaving, and no two nodes swap places.
+    """
+    ids, community, degree = block.stored["ids"], given["community"], _degrees(block)
+    labels, own, theirs = _numbered(given)
+    volume, takes = np.zeros(len(labels)), _takes(labels, seed)
+    volume[own], volume[theirs] = given["volume"], given["their_volume"]
+    node, option, tie = _ties(block, block.seats, theirs, len(labels))
+    is_own = option == own[node]
+    staying = np.bincount(node, tie * is_own, len(ids)) - degree * ((volume[own] - degree) / ends)
+    worth = np.where(is_own, -np.inf, tie - degree[node] * (volume[option] / ends))
+    # Being alone is worth 0. A node leaves the community that bears its number under the complement.
+    settled = np.maximum(staying, 0)
+    is_better = worth > settled[node]
+    node, option, worth = node[is_better], option[is_better], worth[is_better]
+    ideal, best, choice = settled.copy(), settled.copy(), np.full(len(ids), -1)
+    np.maximum.at(ideal, node, worth)
+    np.maximum.at(best, node, np.where(takes[option], worth, 0))
+    np.maximum.at(choice, node, np.where(takes[option] & (worth == best[node]), option, -1))
+    unplaced = np.where(staying < 0, np.where(community == ids, ~ids, ids), community)
+    yield block.number, "community", community
+    yield block.number, "worth", staying.sum()
+    yield block.number, "promised", 2 * (ideal - staying).sum()
+    yield from _joining(block, np.where(takes[own], community, np.where(choice < 0, unplaced, labels[choice])))
+
+
+def _share_communities(block: Block, given: Arrays) -> Iterator[Piece]:
+    yield block.number, "community", given["community"]
+    yield from block.to_neighbors("their_community", given["community"])
+
+
+def _merge_links(block: Block, given: Arrays) -> Iterator[Piece]:
+    labels, own, theirs = _numbered(given)
+    looped = np.flatnonzero(block.stored["loops"])
+    loops = own[looped], own[looped], block.stored["loops"][looped]
+    near, far, weight = map(np.concatenate, zip(_ties(block, own[block.seats], theirs, len(labels)), loops))
+    return block.to_owners(labels[near], id=labels[near], neighbor=labels[far], weight=narrowed(weight))
+
+
+def _modularity(block: Block, _: Arrays, ends: int) -> Iterator[Piece]:
+    yield block.number, "modularity", (block.stored["loops"] / ends - (_degrees(block) / ends) ** 2).sum()
+
+
+def _contracted(links: LinkBlocks, grouping: Saved) -> tuple[LinkBlocks, Saved]:
+    """The network of communities, in which the links inside one become its loop, and each node's `community`."""
+    merged = links.rebuilt(links.step(grouping.rows.where("name = 'community'"), _share_communities, _merge_links))
+    return merged, advance(grouping, links.unpacked(grouping.rows, "community"))
 
 
 class _Louvain:
-    """The search on one network, whose `links` are given from both ends with a weight of 1."""
+    """The search on one undirected network, whose `links` have a weight of 1."""
 
-    def __init__(self, links: Saved, min_gain: float):
-        self._links, self._ends = links.rows, links.count
+    def __init__(self, links: LinkBlocks, min_gain: float):
+        self._links, self._ends = links, links.size
         self._min_gain = min_gain
         self._seeds = count()
 
-    def split(self) -> DataFrame:
-        """Each linked account's `id` and `community`."""
-        labels, modularity = self._links.selectExpr("id", "id AS community").distinct(), -math.inf
+    def split(self) -> DataFrame | None:
+        """Each linked account's `id` and `community`, or None if all are best left alone."""
+        labels, modularity = None, -math.inf
         while self._ends and (grouping := self._regroup(self._links, labels)):
             earlier = modularity
             labels, modularity = self._merge_upwards(grouping)
@@ -57,75 +159,42 @@ class _Louvain:
 
     def _merge_upwards(self, grouping: Saved) -> tuple[DataFrame, float]:
         """Group the communities in their turn, level by level. Returns the labels and their modularity."""
-        links = save(_contracted(self._links, grouping))
-        labels = grouping
-        while coarser := self._regroup(links.rows):
-            labels = advance(labels, _relabelled(labels.rows.select("id", "community"), coarser, "community"))
-            links = advance(links, _contracted(links.rows, coarser))
-            coarser.discard()
-        inner = sum_where("id = neighbor", "weight")
-        term = {"term": f"{inner} / {self._ends} - pow(sum(weight) / {self._ends}, 2)"}
-        (modularity,) = aggregate(links.rows, ["id"], term).selectExpr("sum(term)").first()
-        links.discard()
-        return labels.rows.select("id", "community"), modularity
-
-    def _regroup(self, links: DataFrame, start: DataFrame | None = None) -> Saved | None:
+        links, labels = _contracted(self._links, grouping)
+        finer = []
+        while coarser := self._regroup(links):
+            finer.append(labels)
+            with links as level:
+                links, labels = _contracted(level, coarser)
+        with links:
+            (modularity,) = figures(links.step(None, partial(_modularity, ends=self._ends)), modularity="sum")
+        for members in reversed(finer):
+            nodes, groups = members.rows.toDF("id", "node"), labels.rows.toDF("node", "community")
+            labels = advance(labels, lookup_join(nodes, groups, ["node"], "inner", labels.count).drop("node"))
+            members.discard()
+        return labels.rows, modularity
+
+    def _regroup(self, links: LinkBlocks, start: DataFrame | None = None) -> Saved | None:
         """Move nodes between communities, from `start` or else from one community each.
 
         Returns the best grouping that was seen, or None if the start is as good as settled.
         """
-        degrees = save(aggregate(links, ["id"], {"degree": "sum(weight)"}))
-        far_ends = degrees.rows.toDF("neighbor", "neighbor_degree")
-        between = lookup_join(links.where("id <> neighbor"), far_ends, ["neighbor"], "inner", degrees.count)
-        nodes = extend(degrees.rows, {"community": "id"}) if start is None else degrees.rows.join(start, "id")
+        nodes = links.step(None if start is None else links.packed(start, "community"), _begin)
         seen = []
-        with Adjacency(between) as adjacency:
-            while True:
-                state = save(self._moves(adjacency, nodes, degrees.count))
-                worth, promised = state.rows.selectExpr("sum(staying)", "2 * sum(ideal - staying)").first()
-                seen.append((worth, state))
-                earlier = seen[-1 - _JUDGED_SWEEPS][0] if len(seen) > _JUDGED_SWEEPS else -math.inf
-                if min(promised, (worth - earlier) / _JUDGED_SWEEPS) < self._min_gain * self._ends:
-                    break
-                nodes = state.rows.selectExpr("id", "degree", "next AS community")
+        while True:
+            move = partial(_move, ends=self._ends, seed=next(self._seeds))
+            state = save(links.step(nodes, _add_volumes, _announce, move))
+            worth, promised = figures(state.rows, worth="sum", promised="sum")
+            seen.append((worth, state))
+            earlier = seen[-1 - _JUDGED_SWEEPS][0] if len(seen) > _JUDGED_SWEEPS else -math.inf
+            if min(promised, (worth - earlier) / _JUDGED_SWEEPS) < self._min_gain * self._ends:
+                break
+            nodes = state.rows.where("name <> 'community'")
         best = max(seen, key=itemgetter(0))[1] if len(seen) > 1 else None
-        for state in (degrees, *(state for _, state in seen if state is not best)):
-            state.discard()
+        for _, state in seen:
+            if state is not best:
+                state.discard()
         return best
 
-    def _moves(self, adjacency: Adjacency, nodes: DataFrame, size: int) -> DataFrame:
-        """For every node, what `staying` and its `ideal` move are worth, and where it goes `next`.
-
-        Each community tosses a coin to either give or take nodes in this sweep, so that no node joins
-        a community whose members are leaving, and no two nodes swap places.
-        """
-        volumes = aggregate(nodes, ["community"], {"volume": "sum(degree)"})
-        members = lookup_join(nodes, volumes, ["community"], "inner", size)
-        option = ["id", "degree", "community", "volume"]
-        own = members.selectExpr(*option, "0L AS weight", "true AS is_own")
-        heard = adjacency.follow(members).selectExpr(
-            "neighbor", "neighbor_degree", "community", "volume", "weight", "false"
-        )
-        options = aggregate(own.union(heard), option, {"tie": "sum(weight)", "is_own": "bool_or(is_own)"})
-        valued = {
-            "worth": f"tie - degree * ((volume - IF(is_own, degree, 0)) / {self._ends})",
-            "takes": f"xxhash64(community, {next(self._seeds)}) > 0",
-        }
-        choice = {
-            "community": f"max({only('is_own', 'community')})",
-            "staying": f"max({only('is_own', 'worth')})",
-            "ideal": "greatest(max(worth), 0)",
-            "gives": "bool_or(is_own AND NOT takes)",
-            "best": f"max({only('takes AND NOT is_own', 'struct(worth, community)')})",
-        }
-        # Being alone is worth 0. A node leaves the community that bears its number under the complement.
-        move = """CASE
-            WHEN gives AND best.worth > greatest(staying, 0) THEN best.community
-            WHEN gives AND staying < 0 THEN IF(community = id, ~id, id)
-            ELSE community END"""
-        chosen = aggregate(extend(options, valued), ["id", "degree"], choice)
-        return extend(chosen, {"next": move}).drop("gives", "best")
-
 
 def communities(tx: DataFrame, alerts: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Split the undirected network into communities, and count the alerted accounts in each.
@@ -135,8 +204,13 @@ def communities(tx: DataFrame, alerts: DataFrame, min_gain: float = 0.005) -> Da
     levels are repeated, until a whole pass gains less than `min_gain`.
     """
     graph = TransferGraph(tx)
-    links = save(extend(undirected(graph.links()), {"weight": "1L"}))
-    members = graph.accounts.join(_Louvain(links, min_gain).split(), "id", "left")
-    described = graph.describe_groups(members.selectExpr("acct", "coalesce(community, id) AS label"), alerts)
+    links = save(graph.links())
+    with LinkBlocks.of(links) as blocks:
+        labels = _Louvain(blocks, min_gain).split()
     links.discard()
+    if labels is None:
+        members = graph.accounts.selectExpr("acct", "id AS label")
+    else:
+        members = graph.accounts.join(labels, "id", "left").selectExpr("acct", "coalesce(community, id) AS label")
+    described = graph.describe_groups(members, alerts)
     return described.toDF("acct", "community_id", "community_size", "alerted_in_community")

@@ -40,6 +40,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks of a shuffle can run at a time."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def hot_key_rows(spark: SparkSession, fair_share: int = 0) -> int:
     """Rows beyond which one key is split over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(max(50_000, fair_share))))
