@@ -2,94 +2,90 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from ledgersift import settings
-from ledgersift.functions.formulas import aggregate, extend
+from ledgersift.graph.blocks import Arrays, Block, LinkBlocks, Piece, figures, narrowed
 from ledgersift.graph.components import with_component, within_parts
-from ledgersift.graph.state import FallingValues, lowest
-from ledgersift.graph.structure import Adjacency, TransferGraph, undirected
-from ledgersift.scaling.hot_keys import HotKeys, per_key
+from ledgersift.graph.state import lowest
+from ledgersift.graph.structure import TransferGraph
 from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.scratch import Saved, advance, save
 
-# On a small network a sweep costs less than saving its result, so several are chained.
+# A sweep costs less than saving its result, so several are chained.
 _CHAINED_SWEEPS = 4
-# Once fewer than one account in this many still changes, only their neighbors are looked at again.
-_FEW_CHANGES = 20
-# A search that outlasts this many steps is peeling long chains, which are then lowered as a whole.
+# A search whose falls do not halve in this many steps is peeling long chains, which are then lowered as a whole.
 _STEPS_BEFORE_COLLAPSE = 16
 
 
-def _h_index(heard: DataFrame) -> DataFrame:
-    """Per `neighbor`, the largest k such that k of the links into it carry a `core` of at least k.
+def _shared(block: Block, bounds: np.ndarray) -> Iterator[Piece]:
+    yield block.number, "core", narrowed(bounds)
+    yield from block.to_neighbors("their_core", narrowed(bounds))
 
-    Links are counted per value first, so a hub is ranked over a short histogram.
-    """
-    histogram = aggregate(heard, ["neighbor", "core"], {"links": "count(*)"})
-    at_least = "sum(links) OVER (PARTITION BY neighbor ORDER BY core DESC)"
-    supported = extend(histogram, {"supported": f"least(core, {at_least})"})
-    return aggregate(supported, ["neighbor"], {"core": "max(supported)"}).toDF("id", "core")
+
+def _begin(block: Block, given: Arrays) -> Iterator[Piece]:
+    return _shared(block, given["core"] if len(given["core"]) else block.link_counts)
+
+
+def _spare(block: Block, bounds: np.ndarray, heard: np.ndarray) -> np.ndarray:
+    """Each account's neighbors with a bound as high as its own, less those that it needs. All have a link."""
+    supports = heard >= np.repeat(bounds, block.link_counts)
+    return np.add.reduceat(supports, np.cumsum(block.link_counts) - block.link_counts, dtype=np.int64) - bounds
+
+
+def _sweep(block: Block, given: Arrays) -> Iterator[Piece]:
+    """Lower each bound that lacks support to the largest k such that k neighbors have a bound of at least k."""
+    bounds, heard = given["core"], block.per_link(given["their_core"])
+    falls = _spare(block, bounds, heard) < 0
+    sizes, heard = block.link_counts[falls], heard[np.repeat(falls, block.link_counts)]
+    accounts, width = np.repeat(np.arange(len(sizes)), sizes), int(heard.max(initial=0)) + 1
+    ascending = np.sort(accounts * width + heard) % width
+    at_least = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(heard))
+    bounds[falls] = np.bincount(accounts[ascending >= at_least], minlength=len(sizes))
+    yield block.number, "falls", len(sizes)
+    yield from _shared(block, bounds)
 
 
-def _links_of_affected(adjacency: Adjacency, bounds: FallingValues) -> Saved:
-    """The links into accounts that can still fall, because a neighbor has just fallen below them."""
-    falls = adjacency.follow(bounds.changed.rows).selectExpr("neighbor AS id", "value", "was")
-    around = save(aggregate(falls, ["id"], {"low": "min(value)", "high": "max(was)"}))
-    affected = bounds.of(around).join(around.rows, "id").where("low < value AND value <= high")
-    return advance(around, adjacency.follow(affected.select("id")).selectExpr("neighbor AS id", "id AS neighbor"))
+def _support(block: Block, given: Arrays) -> Iterator[Piece]:
+    yield block.number, "part", given["core"]
+    yield block.number, "spare", _spare(block, given["core"], block.per_link(given["their_core"]))
 
 
-def _collapsed(adjacency: Adjacency, bounds: FallingValues) -> Saved:
+def _collapsed(blocks: LinkBlocks, links: DataFrame, bounds: DataFrame) -> Saved:
     """The bounds, less one for every account that a fall is certain to reach.
 
     An account with no supporting neighbor to spare falls as soon as one of them does. So a connected
     group of such accounts with equal bounds falls together, if any of them lacks support already.
     """
-    known = save(bounds.all())
-    heard = adjacency.follow(known.rows)
-    compared = lookup_join(heard, known.rows.toDF("neighbor", "part"), ["neighbor"], "inner", known.count)
-    support = aggregate(compared, ["neighbor", "part"], {"spare": "count_if(value >= part) - part"})
-    tight = advance(known, support.where("spare <= 0 AND part > 1").withColumnRenamed("neighbor", "id"))
-    groups = with_component(tight.rows, within_parts(adjacency.links, tight.rows.drop("spare"), tight.count))
+    known = save(blocks.unpacked(blocks.step(bounds, _support), "part", "spare"))
+    levels = known.rows.where("spare < 0").select("part").distinct()
+    at_risk = lookup_join(known.rows.where("spare <= 0 AND part > 1"), levels, ["part"], "left_semi", levels.count())
+    tight = save(at_risk.select("id", "part", "spare"))
+    groups = with_component(tight.rows, within_parts(links, tight.rows.drop("spare"), tight.count))
     failing = groups.where("spare < 0").select("label").distinct()
-    falling = lookup_join(groups, failing, ["label"], "left_semi", tight.count)
-    return advance(tight, lowest(bounds.all().union(falling.selectExpr("id", "part - 1"))).toDF("id", "core"))
-
-
-def _settle(adjacency: Adjacency, degrees: DataFrame, accounts: int) -> DataFrame:
-    """Lower each account's `core` from its degree until none falls. Only the falls are written."""
-    hubs = HotKeys.measure(adjacency.links, ["neighbor"])
-    sweep = partial(per_key, keys=["neighbor"], compute=_h_index, hot=hubs)
-    is_small = not hubs.pieces and adjacency.size <= settings.broadcast_rows(degrees.sparkSession)
-    bounds = FallingValues(degrees.toDF("id", "value"))
-
-    def record(now: DataFrame, before: DataFrame) -> None:
-        bounds.lower(now.toDF("id", "value").join(before.toDF("id", "was"), "id").where("value < was"))
-
-    changes, steps, patience = accounts, 0, _STEPS_BEFORE_COLLAPSE
-    while changes:
-        steps += 1
-        if steps > patience:
-            collapsed = _collapsed(adjacency, bounds)
-            record(sweep(adjacency.follow(collapsed.rows)), bounds.all())
-            collapsed.discard()
+    falling = lookup_join(groups, failing, ["label"], "left_semi", tight.count).selectExpr("id", "part - 1")
+    lowered = lowest(known.rows.selectExpr("id", "part AS value").union(falling)).toDF("id", "core")
+    result = advance(tight, blocks.step(blocks.packed(lowered, "core"), _begin))
+    known.discard()
+    return result
+
+
+def _settle(blocks: LinkBlocks, links: DataFrame) -> Saved:
+    """Lower each account's `core` from its degree until none falls."""
+    bounds = save(blocks.step(None, _begin, *[_sweep] * _CHAINED_SWEEPS))
+    milestone, steps, patience = blocks.size, 0, _STEPS_BEFORE_COLLAPSE
+    while falls := figures(bounds.rows, falls="sum")[0]:
+        steps += _CHAINED_SWEEPS
+        if 2 * falls <= milestone:
+            milestone, steps = falls, 0
+        elif steps > patience:
+            stalled, bounds = bounds, _collapsed(blocks, links, bounds.rows)
+            stalled.discard()
             patience *= 2
-        elif is_small or changes * _FEW_CHANGES >= accounts:
-            cores = bounds.all().toDF("id", "core")
-            for _ in range(_CHAINED_SWEEPS if is_small else 1):
-                cores = sweep(adjacency.follow(cores))
-            record(cores, bounds.all())
-        else:
-            links = _links_of_affected(adjacency, bounds)
-            heard = lookup_join(links.rows, bounds.of(links).toDF("id", "core"), ["id"], "inner", links.count)
-            affected = advance(links, sweep(heard))
-            record(affected.rows, bounds.of(affected))
-            affected.discard()
-        changes = bounds.changed.count
-    return bounds.all().toDF("id", "core")
+        bounds = advance(bounds, blocks.step(bounds.rows, *[_sweep] * _CHAINED_SWEEPS))
+    return advance(bounds, blocks.unpacked(bounds.rows, "link_counts", "core"))
 
 
 def core_numbers(tx: DataFrame) -> DataFrame:
@@ -99,8 +95,9 @@ def core_numbers(tx: DataFrame) -> DataFrame:
     none falls, ends at the core numbers (Montresor, De Pellegrini and Miorandi, 2013).
     """
     graph = TransferGraph(tx)
-    with Adjacency(undirected(graph.links())) as adjacency:
-        degrees = save(aggregate(adjacency.links, ["id"], {"neighbor_count": "count(*)"})).rows
-        linked = degrees.join(_settle(adjacency, degrees, graph.size), "id")
+    links = save(graph.links())
+    with LinkBlocks.of(links) as blocks:
+        linked = _settle(blocks, links.rows).rows.toDF("id", "neighbor_count", "core")
+    links.discard()
     cores = graph.accounts.join(linked, "id", "left")
     return cores.selectExpr("acct", "neighbor_count", "int(core) AS core_number").fillna(0)

@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
-from ledgersift.graph import blocks, communities
+from ledgersift.graph import blocks, communities, cores
 from ledgersift.graph.blocks import LinkBlocks
 from ledgersift.graph.structure import undirected
 from ledgersift.sources.scratch import save
@@ -49,3 +49,16 @@ def test_cliques_that_span_blocks_become_communities(spark, small_blocks):
     tx = network(spark, [*links, ("a0", "b1"), ("b1", "a0"), ("c0", "d1"), ("lone", None)])
     expected = [(f"{name}{seat}", f"{name}0", 6, int(name == "b")) for name in "abcd" for seat in range(6)]
     assert_rows(communities.communities(tx, alert_list(spark, [("b3", 1)])), [*expected, ("lone", "lone", 1, 0)])
+
+
+def test_cores_are_peeled_across_blocks_in_a_few_jobs_per_step(spark, small_blocks, large_plans):
+    clique = [(f"k{a}", f"k{b}") for a, b in itertools.permutations(range(7), 2)]
+    tail = [("k0", "t0"), *((f"t{seat}", f"t{seat + 1}") for seat in range(11))]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "peeling")
+    try:
+        found = cores.core_numbers(network(spark, clique + tail))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    expected = [(f"k{seat}", 6 + (seat == 0), 6) for seat in range(7)]
+    assert_rows(found, expected + [(f"t{seat}", 2 - (seat == 11), 1) for seat in range(12)])
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("peeling")) < 80
