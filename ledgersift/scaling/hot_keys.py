@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +59,7 @@ class BucketCensus:
             for bucket, size in largest.items()
             if size > limit
         }
-        return HotKeys(keys, self.bucket_count, pieces)
+        return HotKeys(keys, self.bucket_count, pieces, total=total)
 
 
 @dataclass(frozen=True)
@@ -69,12 +69,14 @@ class HotKeys:
     Counting buckets instead of keys needs next to no shuffle. Their number follows the shuffle
     partitions and not the data, so the counts are safe to collect at any data size. The few
     ordinary keys that share a hot key's bucket are treated as hot too, which does no harm.
+    `total` counts the rows of all keys, or is 0 if they were not counted.
     """
 
     keys: Sequence[str]
     bucket_count: int
     pieces: Mapping[int, int]
     extract: DataFrame | None = None
+    total: int = field(default=0, compare=False)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -144,12 +146,16 @@ def per_key(
     aggregated before it is exchanged, so the chain must start with groups of bounded size. Where it
     does not, `compute_hot` gives the equivalent that does. Pass `hot` if it is known already;
     rows that are bucketed by `keys` are not shuffled at all.
+
+    Every sort of the chain holds a task's rows at the same time, so the number of tasks follows the
+    rows, and not the session's partitions or the compressed size of the shuffle.
     """
     compute_hot = compute_hot or compute
     if isinstance(hot, Layout):
         return compute(rows) if hot is Layout.BUCKETED else compute_hot(rows)
     hot = hot or HotKeys.measure(rows, keys)
-    ordinary = compute(rows.where(~hot.is_hot).repartition(*keys))
+    others, tasks = rows.where(~hot.is_hot), settings.task_count(rows.sparkSession, hot.total)
+    ordinary = compute(others.repartition(tasks, *keys) if tasks > 1 else others.repartition(*keys))
     if not hot.pieces:
         return ordinary
     hot_rows = rows.where(hot.is_hot) if hot.extract is None else hot.extract

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.ledgersift.hotKeyRows"
 BROADCAST_ROWS = "spark.ledgersift.broadcastRows"
 TILE_ROWS = "spark.ledgersift.tileRows"
+TASK_ROWS = "spark.ledgersift.taskRows"
 FILE_THREADS = "spark.ledgersift.fileThreads"
 QUERY_OUTPUT = "spark.ledgersift.queryOutput"
 
@@ -45,6 +47,17 @@ def parallel_tasks(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """Rows that one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The tasks that so many rows need, in whole waves; 1 if they fit a single task."""
+    needed, wave = math.ceil(rows / task_rows(spark)), parallel_tasks(spark)
+    return wave * math.ceil(needed / wave) if needed > 1 else 1
+
+
 def hot_key_rows(spark: SparkSession, fair_share: int = 0) -> int:
     """Rows beyond which one key is split over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(max(50_000, fair_share))))
