@@ -7,11 +7,17 @@ and the windows that the batch can reach are worked out again from the days arou
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgersift import settings
 from ledgersift.functions.formulas import aggregate, extend, or_zero, sum_where
 from ledgersift.operators.legs import between_accounts
 from ledgersift.operators.normalize import Rates, convert_currency
+from ledgersift.scaling.hot_keys import per_key
+from ledgersift.scaling.joins import lookup_join
 from ledgersift.sources.tables import Table
 from ledgersift.streaming.runtime import StreamJob
 
@@ -20,20 +26,33 @@ _RECEIPTS = {"received_count": "count(*)", "received_twd": or_zero("sum(txn_amt_
 
 
 def _windows(sender_days: DataFrame, days: int) -> DataFrame:
-    """Distinct senders and receipts per account and window. A sender counts on its last day in it."""
-    summed = {name: f"sum({name})" for name in _RECEIPTS}
+    """Distinct senders and receipts in the windows with a row that `is_new`. A sender counts on its last day in it."""
+    summed = {name: f"sum({name})" for name in _RECEIPTS} | {"is_new": "bool_or(is_new)"}
     next_day = "lead(txn_date) OVER (PARTITION BY acct, sender ORDER BY txn_date)"
     spells = extend(sender_days, {"counts_for": f"least({next_day} - txn_date, {days})"})
     daily = aggregate(spells, ["acct", "txn_date", "counts_for"], {"senders": "count(*)", **summed})
-    spread = extend(
-        daily.repartition("acct"), {"window_end_day": f"explode(sequence(txn_date, txn_date + {days - 1}))"}
-    )
+    spread = extend(daily, {"window_end_day": f"explode(sequence(txn_date, txn_date + {days - 1}))"})
     senders = {"sender_count": sum_where("window_end_day - txn_date < counts_for", "senders")}
-    return aggregate(spread, ["acct", "window_end_day"], senders | summed)
+    return aggregate(spread, ["acct", "window_end_day"], senders | summed).where("is_new").drop("is_new")
+
+
+def _crowded(sender_days: DataFrame, days: int, min_senders: int) -> DataFrame:
+    """The rows of the accounts that have `min_senders` rows within some window. No other can be flagged."""
+    filled_on = f"lead(txn_date, {max(min_senders - 1, 0)}) OVER (PARTITION BY acct ORDER BY txn_date)"
+    spans = extend(sender_days, {"span": f"bigint({filled_on}) - txn_date"})
+    shortest = extend(spans, {"shortest": "min(span) OVER (PARTITION BY acct)"})
+    return shortest.where(f"shortest < {days}").select(sender_days.columns)
 
 
-def _days_around(account_days: DataFrame, first: int, last: int, name: str) -> DataFrame:
-    return account_days.selectExpr("acct", f"explode(sequence(txn_date + {first}, txn_date + {last})) AS {name}")
+def _nearby(sender_days: Table, tag: str, days: int) -> DataFrame:
+    """The stored days that share a window with a batch. If that is small, only the rows of its accounts."""
+    added = sender_days.read_tagged(tag)
+    sizes = dict(added.groupBy("txn_date").count().collect())
+    in_reach = {day + offset for day in sizes.keys() - {None} for offset in range(1 - days, days)}
+    rows = sender_days.read(lambda stored: stored.where(F.col("txn_date").isin(sorted(in_reach))))
+    if (size := sum(sizes.values())) <= settings.broadcast_rows(rows.sparkSession):
+        rows = lookup_join(rows, added.select("acct").distinct(), ["acct"], "left_semi", size)
+    return rows.withColumn("is_new", F.col("batch").eqNullSafe(tag)).drop("batch")
 
 
 def fan_in_windows(
@@ -42,13 +61,13 @@ def fan_in_windows(
     """The windows of `days` in which an account is paid by at least `min_senders` other accounts."""
     sender_days = Table(transfers.sparkSession, f"{output}/sender_days", day="txn_date")
     table = Table(transfers.sparkSession, f"{output}/table", ["acct", "window_end_day"])
+    windows = partial(_windows, days=days)
 
     def store(batch: DataFrame, tag: str) -> None:
-        sender_days.append(aggregate(batch, _SENDER_DAY, _RECEIPTS), tag)
-        added = sender_days.read_tagged(tag).select("acct", "txn_date").distinct()
-        nearby = sender_days.read_matching(_days_around(added, 1 - days, days - 1, "txn_date"))
-        ends = _days_around(added, 0, days - 1, "window_end_day")
-        reached = _windows(nearby, days).join(ends, table.key, "left_semi")
+        summed = per_key(batch, _SENDER_DAY, lambda part: aggregate(part, _SENDER_DAY, _RECEIPTS))
+        sender_days.append(summed.withColumn("batch", F.lit(tag)), tag)
+        nearby = _nearby(sender_days, tag, days)
+        reached = per_key(nearby, ["acct"], lambda part: windows(_crowded(part, days, min_senders)), windows)
         table.upsert(reached.where(f"sender_count >= {min_senders}"), tag)
 
     receipts = between_accounts(convert_currency(transfers, rates)).selectExpr(

@@ -5,6 +5,9 @@ import pytest
 from ledgersift import settings
 from ledgersift.operators.monitoring import peak_sending_velocity
 from ledgersift.operators.normalize import prepare
+from ledgersift.sources.tables import Table
+from ledgersift.streaming.fan_in import fan_in_windows
+from tests.comparing import assert_rows
 from tests.ledgers import ledger, transfer
 
 TASK_ROWS = 100
@@ -26,3 +29,12 @@ def largest_part(rows, part="spark_partition_id()"):
 
 def test_velocity_windows_take_more_tasks_for_more_sends(transfers):
     assert largest_part(peak_sending_velocity(prepare(transfers))) < 1.5 * TASK_ROWS
+
+
+def test_fan_in_takes_more_tasks_for_more_receipts_and_rewrites_only_reached_windows(spark, transfers, tmp_path):
+    for tag, batch in {"first": transfers, "second": ledger(spark, [transfer("other", "to7", day=2)])}.items():
+        job = fan_in_windows(batch, str(tmp_path), days=2, min_senders=1)
+        job.store(job.changes, tag)
+    table = Table(spark, f"{tmp_path}/table")
+    assert largest_part(table.read_tagged("first").where("window_end_day = 1"), "input_file_name()") < 1.5 * TASK_ROWS
+    assert_rows(table.read_tagged("second"), [("to7", 2, 2, 2, 200.0), ("to7", 3, 1, 1, 100.0)])
