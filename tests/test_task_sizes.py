@@ -5,6 +5,7 @@ import pytest
 from ledgersift import settings
 from ledgersift.operators.monitoring import peak_sending_velocity
 from ledgersift.operators.normalize import prepare
+from ledgersift.plans.prepared import PreparedLedger
 from ledgersift.sources.tables import Table
 from ledgersift.streaming.fan_in import fan_in_windows
 from tests.comparing import assert_rows
@@ -38,3 +39,9 @@ def test_fan_in_takes_more_tasks_for_more_receipts_and_rewrites_only_reached_win
     table = Table(spark, f"{tmp_path}/table")
     assert largest_part(table.read_tagged("first").where("window_end_day = 1"), "input_file_name()") < 1.5 * TASK_ROWS
     assert_rows(table.read_tagged("second"), [("to7", 2, 2, 2, 200.0), ("to7", 3, 1, 1, 100.0)])
+
+
+def test_a_stored_ledger_gets_more_buckets_for_more_legs(transfers, tmp_path):
+    (part,) = PreparedLedger.of(transfers).store(str(tmp_path)).parts
+    assert part.legs.count() == 12 * TASK_ROWS
+    assert largest_part(part.legs, "input_file_name()") < 1.5 * TASK_ROWS
