@@ -175,3 +175,15 @@ def test_late_row_withdraws_a_new_currency(spark, tmp_path):
     inbox.deliver([transfer("A", None, 1, currency="USD")])
     assert job.catch_up().isEmpty()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_risk_scores_keep_no_state_row_per_active_day(spark, tmp_path):
+    history = [transfer("A", "B", day) for day in range(100)] + [transfer("C", "A", 5)]
+    messages = [(number, 100, *transfer("B", "A", day)) for number, day in enumerate((5, 6, 100))]
+    folder = write_dataset(tmp_path / "data", transfers=history, transfer_feed=messages, alerts=[("A", 5)])
+    data = Dataset(spark, folder)
+    result = feed.risk_scores(data.stream("transfer_feed"), data.transfers, data.alerts, str(tmp_path)).catch_up()
+    assert spark.read.parquet(f"{tmp_path}/opening/*").count() < 10
+    together = count_features(data.transfers.union(data.read("transfer_feed").select(data.transfers.columns)))
+    scores = together.where("acct <> 'C'").select("acct", LinearModel.load(spark, f"{tmp_path}/model").score)
+    assert_rows(result.select("acct", "score_after"), rows_of(scores))
