@@ -13,12 +13,45 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.formulas import RECEIVED, SENT, aggregate, extend, only
 from ledgersift.operators.labels import label_accounts
 from ledgersift.operators.legs import account_legs, between_accounts
+from ledgersift.scaling.hot_keys import per_key
 from ledgersift.scaling.joins import lookup_join, tiled_join
 from ledgersift.sources.scratch import Saved, advance, save
 
 _PAIR = ["source_acct", "target_acct"]
 _END = ["counterparty", "is_sent"]
 _SIDES = ((RECEIVED, "source_acct", "in"), (SENT, "target_acct", "out"))
+_EXTENT = {
+    "first_in": f"min({only(RECEIVED, 'time')})",
+    "last_out": f"max({only(SENT, 'time')})",
+    "targets": f"count_if({SENT})",
+}
+
+
+def _contacts(legs: DataFrame) -> DataFrame:
+    extreme = {"time": "IF(is_sent, max(txn_time_seconds), min(txn_time_seconds))"}
+    return aggregate(legs, ["acct", "txn_date", *_END], extreme)
+
+
+def _usable_times(dated: DataFrame) -> DataFrame:
+    usable = dated.where("IF(is_sent, time > first_in, time < last_out)")
+    times = {"times": "array_sort(collect_list(struct(txn_date AS day, time)))"}
+    return aggregate(usable, ["acct", "cost", *_END], times)
+
+
+def _times_in_place(legs: DataFrame) -> DataFrame:
+    """Each account's cost and usable times, within the task that has all of its legs."""
+    extent = {name: f"{sql} OVER (PARTITION BY acct, txn_date)" for name, sql in _EXTENT.items()}
+    dated = extend(_contacts(legs), extent).where("first_in < last_out")
+    return _usable_times(extend(dated, {"cost": f"sum({only(RECEIVED, 'targets')}) OVER (PARTITION BY acct)"}))
+
+
+def _times_of_hubs(legs: DataFrame) -> DataFrame:
+    """The same from a table of days, so that no window holds a hub's contacts."""
+    contacts = save(_contacts(legs))
+    days = aggregate(contacts.rows, ["acct", "txn_date"], _EXTENT | {"sources": f"count_if({RECEIVED})"})
+    cost = {"cost": "sum(sources * targets) OVER (PARTITION BY acct)"}
+    dated = lookup_join(contacts.rows, extend(days.where("first_in < last_out"), cost), ["acct", "txn_date"])
+    return advance(contacts, _usable_times(dated)).rows
 
 
 def _edges(tx: DataFrame, alerts: DataFrame) -> Saved:
@@ -27,21 +60,8 @@ def _edges(tx: DataFrame, alerts: DataFrame) -> Saved:
     That is a source's first payment of the day and a target's last. `via` is a struct that orders
     intermediaries by cost, and `costliest` is the largest that the source or target has, of two or more.
     """
-    legs = account_legs(between_accounts(tx))
-    extreme = {"time": "IF(is_sent, max(txn_time_seconds), min(txn_time_seconds))"}
-    contacts = save(aggregate(legs, ["acct", "txn_date", *_END], extreme))
-    extent = {
-        "first_in": f"min({only(RECEIVED, 'time')})",
-        "last_out": f"max({only(SENT, 'time')})",
-        "pairs": f"count_if({RECEIVED}) * count_if({SENT})",
-    }
-    days = aggregate(contacts.rows, ["acct", "txn_date"], extent).where("first_in < last_out")
-    via = {"via": "struct(sum(pairs) OVER (PARTITION BY acct) AS cost, acct, is_alert)"}
-    open_days = extend(label_accounts(days, alerts), via)
-    dated = lookup_join(contacts.rows, open_days, ["acct", "txn_date"])
-    usable = dated.where("IF(is_sent, time > first_in, time < last_out)")
-    times = {"times": "array_sort(collect_list(struct(txn_date AS day, time)))"}
-    edges = advance(contacts, aggregate(usable, ["via", *_END], times))
+    times = per_key(account_legs(between_accounts(tx)), ["acct"], _times_in_place, _times_of_hubs)
+    edges = save(label_accounts(times, alerts).selectExpr("struct(cost, acct, is_alert) AS via", *_END, "times"))
     ends = aggregate(edges.rows, _END, {"costliest": "max(via)", "vias": "count(*)"}).where("vias > 1").drop("vias")
     return advance(edges, lookup_join(edges.rows, ends, _END))
 
