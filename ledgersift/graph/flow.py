@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.formulas import aggregate
+from ledgersift.graph.blocks import Arrays, Block, LinkBlocks, Piece, figures
 from ledgersift.graph.structure import Adjacency, TransferGraph
 from ledgersift.operators.labels import label_accounts
 from ledgersift.scaling.joins import lookup_join
@@ -30,6 +33,21 @@ def _step(adjacency: Adjacency, values: DataFrame, factor: float, base: DataFram
     return aggregate(passed.union(base), ["id"], {"value": "sum(value)"})
 
 
+def _pass_on(block: Block, given: Arrays, damping: float, is_kept: bool = False) -> Iterator[Piece]:
+    """Give each account 1 plus `damping` times what it was passed, and pass that on in a part per transfer."""
+    values = np.ones(len(block.link_counts))
+    if len(passed := given["passed"]):
+        values += damping * block.summed(block.stored["weights"] * block.per_link(passed))
+    if is_kept:
+        yield block.number, "value", values
+    yield from block.to_neighbors("passed", values / np.maximum(block.stored["outward_weights"], 1))
+
+
+def _growth(block: Block, given: Arrays) -> Iterator[Piece]:
+    yield block.number, "growth", (1 - given["was"] / given["value"]).max()
+    yield block.number, "gained", (given["value"] - 1).sum()
+
+
 def flow_centrality(tx: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """PageRank over transfer counts, scaled to a mean of 1.
 
@@ -39,17 +57,20 @@ def flow_centrality(tx: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     steps still to come add about 0.6 times that.
     """
     graph = TransferGraph(tx)
-    base = graph.accounts.selectExpr("id", "1D AS value")
-    with Adjacency(_shares(graph.links({"weight": "count(*)"}), "id", graph.size)) as adjacency:
-        state, growth = save(base), math.inf
+    links = save(graph.links({"weight": "count(*)"}))
+    step, kept_step = partial(_pass_on, damping=damping), partial(_pass_on, damping=damping, is_kept=True)
+    with LinkBlocks.of(links, directed=True) as blocks:
+        state, growth = advance(links, blocks.step(None, kept_step)), np.inf
         while growth > tolerance:
-            values = before = state.rows.select("id", "value")
-            for _ in range(_STEPS_PER_SAVE):
-                values = _step(adjacency, values, damping, base)
-            state = advance(state, values.join(before.toDF("id", "was"), "id"))
-            growth, mean = state.rows.selectExpr("coalesce(max(1 - was / value), 0)", "avg(value)").first()
-    centrality = F.col("value") / (mean or 1.0)
-    return graph.accounts.join(state.rows, "id").select("acct", centrality.alias("centrality"))
+            earlier, passed = state, state.rows.where("name = 'passed'")
+            state = save(blocks.step(passed, *[step] * (_STEPS_PER_SAVE - 1), kept_step))
+            before = earlier.rows.where("name = 'value'").withColumn("name", F.lit("was"))
+            compared = blocks.step(state.rows.where("name = 'value'").union(before), _growth)
+            growth, gained = figures(compared, growth="max", gained="sum")
+            earlier.discard()
+        linked = advance(state, blocks.unpacked(state.rows, "value", kind="double")).rows
+    centrality = F.coalesce("value", F.lit(1.0)) / (1 + gained / max(graph.size, 1))
+    return graph.accounts.join(linked, "id", "left").select("acct", centrality.alias("centrality"))
 
 
 def propagate_risk(tx: DataFrame, alerts: DataFrame, steps: int = 10, fade: float = 0.5) -> DataFrame:

@@ -1,11 +1,12 @@
 """Iterations over packed blocks of links give the plain results, however many blocks there are."""
 
 import itertools
+import random
 
 import numpy as np
 import pytest
 
-from ledgersift.graph import blocks, communities, cores
+from ledgersift.graph import blocks, communities, cores, flow
 from ledgersift.graph.blocks import LinkBlocks
 from ledgersift.graph.structure import undirected
 from ledgersift.sources.scratch import save
@@ -62,3 +63,16 @@ def test_cores_are_peeled_across_blocks_in_a_few_jobs_per_step(spark, small_bloc
     expected = [(f"k{seat}", 6 + (seat == 0), 6) for seat in range(7)]
     assert_rows(found, expected + [(f"t{seat}", 2 - (seat == 11), 1) for seat in range(12)])
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("peeling")) < 80
+
+
+def test_centrality_flows_between_blocks_without_a_join_per_step(spark, small_blocks, monkeypatch):
+    monkeypatch.delattr(flow.Adjacency, "follow")
+    rng, size = random.Random(4), 30
+    links = [(0, number) for number in range(1, size)] + [rng.sample(range(20), 2) for _ in range(50)] * 2
+    flows = np.zeros((size + 1, size + 1))
+    for sender, receiver in links:
+        flows[receiver, sender] += 1
+    flows[:, flows.sum(axis=0) == 0] = 1
+    exact = np.linalg.solve(np.eye(size + 1) - 0.85 * flows / flows.sum(axis=0), np.full(size + 1, 0.15))
+    found = flow.flow_centrality(network(spark, [map(str, link) for link in [*links, (size, size)]]))
+    assert {int(acct): value for acct, value in found.collect()} == pytest.approx(dict(enumerate(exact)), rel=0.005)
