@@ -18,6 +18,8 @@ SALT = "_salt"
 
 _BUCKETS_PER_SHARE = 64
 _PIECES_PER_SHARE = 4
+# A bucket of this many times the mean size holds a large key, and not just many small ones.
+_OUTSTANDING = 4
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -53,7 +55,8 @@ class BucketCensus:
 
     def hot_keys(self, keys: Sequence[str], largest: Mapping[int, int], total: int) -> HotKeys:
         """From the rows in each of the `largest` buckets, and in all."""
-        limit = settings.hot_key_rows(self._spark, total // self.shares)
+        too_large = max(settings.task_rows(self._spark), _OUTSTANDING * total // self.bucket_count)
+        limit = settings.hot_key_rows(self._spark, min(total // self.shares, too_large))
         pieces = {
             bucket: min(math.ceil(size / limit), self.shares) * _PIECES_PER_SHARE
             for bucket, size in largest.items()

@@ -3,9 +3,12 @@
 import pytest
 
 from ledgersift import settings
+from ledgersift.operators.currency import currency_counts_by_day
+from ledgersift.operators.legs import account_legs
 from ledgersift.operators.monitoring import peak_sending_velocity
 from ledgersift.operators.normalize import prepare
 from ledgersift.plans.prepared import PreparedLedger
+from ledgersift.scaling.hot_keys import BucketCensus
 from ledgersift.sources.tables import Table
 from ledgersift.streaming.fan_in import fan_in_windows
 from tests.comparing import assert_rows
@@ -45,3 +48,13 @@ def test_a_stored_ledger_gets_more_buckets_for_more_legs(transfers, tmp_path):
     (part,) = PreparedLedger.of(transfers).store(str(tmp_path)).parts
     assert part.legs.count() == 12 * TASK_ROWS
     assert largest_part(part.legs, "input_file_name()") < 1.5 * TASK_ROWS
+
+
+def test_running_currency_counts_take_more_tasks_for_more_legs(transfers):
+    assert largest_part(currency_counts_by_day(account_legs(prepare(transfers)))) < 1.5 * TASK_ROWS
+
+
+def test_a_key_that_overfills_a_task_is_hot_even_within_its_share_of_the_partitions(spark, configure):
+    configure({settings.TASK_ROWS: 500_000, "spark.sql.shuffle.partitions": 12})
+    hot = BucketCensus(spark).hot_keys(["acct"], {1: 2_000_000, 2: 400_000}, total=100_000_000)
+    assert list(hot.pieces) == [1]
