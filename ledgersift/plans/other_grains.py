@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.formulas import RECEIVED, SENT, aggregate, named, only, or_zero, per_account, rewrite
+from ledgersift.functions.formulas import RECEIVED, SENT, aggregate, extend, named, only, or_zero, per_account, rewrite
 from ledgersift.graph.components import same_owner_groups
-from ledgersift.operators.assembly import attach_features, clean_features
+from ledgersift.operators.assembly import attach_features, clean_features, union_all
 from ledgersift.operators.labels import LABEL_HORIZON, label_accounts, with_alert_days
-from ledgersift.operators.legs import FLOWS, account_days, account_legs, between_accounts
+from ledgersift.operators.legs import SUMMED_FLOWS, account_days, account_legs, between_accounts
 from ledgersift.plans.feature_tables import BASIC_FEATURES, basic_features
+from ledgersift.scaling.hot_keys import HotKeys, Transform, per_key
 from ledgersift.scaling.joins import lookup_join
-from ledgersift.sources.scratch import save
+from ledgersift.sources.scratch import Saved, save
 
 _SIDES = {"sender": "from_acct", "receiver": "to_acct"}
+# What one leg adds to each of its account's flows.
+_FLOW_PARTS = {
+    "sent_count": f"bigint({SENT})",
+    "received_count": f"bigint({RECEIVED})",
+    "sent_twd": only(SENT, "txn_amt_twd"),
+    "received_twd": only(RECEIVED, "txn_amt_twd"),
+}
 
 
 def owner_features(tx: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -53,35 +61,80 @@ def counterparty_features(tx: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def _before_today(measure: str, *keys: str) -> str:
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    frame = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return f"{measure} OVER (PARTITION BY {', '.join(keys)} ORDER BY txn_date {frame})"
 
 
+def _with_daily_flows(legs: DataFrame) -> DataFrame:
+    """Give the first leg of each account and day the flows of that day, and the others nulls."""
+    by_day = "OVER (PARTITION BY acct ORDER BY txn_date)"
+    days = extend(legs, {name: f"sum({sql}) OVER (PARTITION BY acct, txn_date)" for name, sql in _FLOW_PARTS.items()})
+    marked = extend(days, {"is_first": f"row_number() {by_day} = rank() {by_day}"})
+    return rewrite(marked, {name: only("is_first", name) for name in _FLOW_PARTS}).drop("is_first")
+
+
+def _history(role: str) -> dict[str, str]:
+    """A role's columns: the totals of the account's daily flows and its last active day, before the row's day."""
+    measures = {name: or_zero(_before_today(sql, "acct")) for name, sql in SUMMED_FLOWS.items()}
+    measures["last_active_day"] = _before_today("max(txn_date)", "acct")
+    return {f"{role}_{name}": only("acct IS NOT NULL AND txn_date IS NOT NULL", sql) for name, sql in measures.items()}
+
+
+def _with_pairs_by_day(sends: DataFrame) -> DataFrame:
+    pair_day = ["acct", "to_acct", "txn_date"]
+    pair_days = aggregate(sends.dropna(subset=pair_day), pair_day, {"transfers": "count(*)"})
+    earlier = {"pair_count": _before_today("sum(transfers)", "acct", "to_acct")}
+    pairs = save(pair_days.select(*pair_day, *named(earlier)).dropna())
+    return lookup_join(sends, pairs.rows, pair_day, "left", pairs.count)
+
+
+def _with_history(
+    rows: DataFrame, role: str, legs: DataFrame, hubs: HotKeys, hub_days: Saved, labelled: Transform
+) -> DataFrame:
+    """Add to the transfers the history and label of their account in one role, and with the sender's the pair's count.
+
+    The transfers are that account's legs in one direction, so only the `legs` in the other travel with them.
+    """
+    is_sender = role == "sender"
+    is_transfer = f"is_sent = {is_sender}"
+
+    def in_place(part: DataFrame) -> DataFrame:
+        transfers = extend(_with_daily_flows(part), _history(role)).where(is_transfer).drop(*_FLOW_PARTS)
+        pairs = {"pair_count": _before_today("count(txn_date)", "acct", "to_acct")}
+        return labelled(extend(transfers, pairs) if is_sender else transfers)
+
+    def by_day(part: DataFrame) -> DataFrame:
+        transfers = _with_pairs_by_day(part.where(is_transfer)) if is_sender else part.where(is_transfer)
+        known = labelled(hub_days.rows.select("acct", "txn_date", *named(_history(role))))
+        return lookup_join(transfers, known, ["acct", "txn_date"], "left", hub_days.count)
+
+    own = extend(rows.withColumnRenamed(_SIDES[role], "acct"), {"is_sent": str(is_sender)})
+    described = per_key(union_all([own, legs.where(f"NOT ({is_transfer})")]), ["acct"], in_place, by_day, hubs)
+    return described.drop("is_sent").withColumnsRenamed({"acct": _SIDES[role], "is_alert": f"{role}_is_alert"})
+
+
 def transfer_features(tx: DataFrame, alerts: DataFrame, horizon: int = LABEL_HORIZON) -> DataFrame:
     """Every transfer with what its sender, its receiver and the pair had done before its day.
 
     `is_alert` says whether either account is alerted in the next `horizon` days. An unknown account has
-    a null history. Histories are built per day, so no window holds more than a row a day even for a hub.
+    a null history. A transfer is shuffled once to its sender and once to its receiver, where windows add
+    their histories. Those of hubs are built per day and joined, so no window holds a hub's transfers.
     """
-    history = {name: or_zero(_before_today(f"sum({name})", "acct")) for name in FLOWS}
-    history["last_active_day"] = _before_today("max(txn_date)", "acct")
+    legs = account_legs(tx).select("acct", "is_sent", "txn_date", "txn_amt_twd")
+    hubs = HotKeys.measure(tx.selectExpr("explode(array(from_acct, to_acct)) AS acct"), ["acct"])
+    hub_days = save(account_days(legs.where(hubs.is_hot)))
     label = {"is_alert": f"exists(alert_days, day -> bigint(day) - txn_date BETWEEN 1 AND {horizon})"}
-    days = with_alert_days(account_days(account_legs(tx)), alerts)
-    histories = save(days.select("acct", "txn_date", *named(history | label)))
 
-    pair_day = [*_SIDES.values(), "txn_date"]
-    pair_days = aggregate(tx.dropna(subset=pair_day), pair_day, {"transfers": "count(*)"})
-    earlier = {"pair_count": _before_today("sum(transfers)", *_SIDES.values())}
-    pairs = save(pair_days.select(*pair_day, *named(earlier)).dropna())
+    def labelled(days: DataFrame) -> DataFrame:
+        return extend(with_alert_days(days, alerts), label).drop("alert_days")
 
-    own = [*pair_day, "txn_time", "txn_amt_twd"]
-    rows = lookup_join(tx.select(own), pairs.rows, pair_day, "left", pairs.count)
-    for role, side in _SIDES.items():
-        known = histories.rows.toDF(side, "txn_date", *(f"{role}_{name}" for name in history | label))
-        rows = lookup_join(rows, known, [side, "txn_date"], "left", histories.count, measure_on=tx)
+    own = [*_SIDES.values(), "txn_date", "txn_time", "txn_amt_twd"]
+    rows = tx.select(own)
+    for role in _SIDES:
+        rows = _with_history(rows, role, legs, hubs, hub_days, labelled)
     return rows.selectExpr(
         *own,
-        *(f"{role}_{name}" for role in _SIDES for name in history),
+        *(name for role in _SIDES for name in _history(role)),
         f"{only('from_acct IS NOT NULL AND to_acct IS NOT NULL', or_zero('pair_count'))} AS pair_count",
         "IF(sender_is_alert OR receiver_is_alert, 1, 0) AS is_alert",
     )

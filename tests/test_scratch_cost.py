@@ -4,9 +4,11 @@ import pytest
 
 from ledgersift import settings
 from ledgersift.graph import relays
+from ledgersift.plans import other_grains
 from ledgersift.queries.graphs import scatter_gather_flows
+from ledgersift.queries.jobs import point_in_time_transfer_features
 from ledgersift.sources.scratch import save
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.ledgers import transfer, write_dataset
 
 
@@ -35,3 +37,10 @@ def test_contacts_that_relay_nothing_are_never_saved(spark, tmp_path, configure,
     flows = scatter_gather_flows(spark, write_dataset(tmp_path, transfers=rows, alerts=[("mule", 1)]))
     assert_rows(flows, [("source", "target", 2, 1, 1, 3)])
     assert sum(sizes) < 20
+
+
+def test_only_the_histories_of_hubs_are_saved(spark, odd_dir, configure, rows_saved_by):
+    configure({settings.HOT_KEY_ROWS: 200})
+    sizes, query = rows_saved_by(other_grains), point_in_time_transfer_features
+    assert_matches_sql(spark, odd_dir, query, query(spark, odd_dir))
+    assert sum(sizes) < 300
