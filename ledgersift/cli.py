@@ -16,6 +16,7 @@ from ledgersift.queries import catalog
 from ledgersift.session import build_session
 from ledgersift.sources import files
 from ledgersift.sources.day_partitions import DayPartitionedTable
+from ledgersift.sources.formats import PACKED_CSV
 from ledgersift.sources.publishing import Export, Publication, publication
 
 # Each job's help text and default output format.
@@ -74,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_output(command: argparse.ArgumentParser, file_format: str) -> None:
     command.add_argument("--output", required=True, help="folder to publish to")
-    command.add_argument("--format", choices=("csv", "parquet"), default=file_format)
+    command.add_argument("--format", choices=("csv", PACKED_CSV, "parquet"), default=file_format)
 
 
 def _print_report(report: DataFrame) -> None:
