@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from ledgersift.functions.currency_columns import exact_names
-from ledgersift.functions.formulas import aggregate, extend, only, or_zero, per_account, quoted, text_array
-from ledgersift.operators.assembly import attach_features, clean_features
+from ledgersift.functions.formulas import aggregate, extend, only, or_zero, per_account, quoted, real_number, text_array
+from ledgersift.operators.assembly import attach_features, clean_features, union_all
 from ledgersift.operators.labels import label_accounts
 from ledgersift.operators.reports import feature_columns
 from ledgersift.plans.feature_tables import BASIC_FEATURES, basic_features
@@ -19,6 +20,9 @@ from ledgersift.sources.scratch import save
 
 # Smaller magnitudes are rounding residue, such as the entropy of a single hour.
 _NEGLIGIBLE = 1e-6
+_PERCENTS = (50, 99)
+_BANDS_PER_E = 64
+_SCAN_COLUMNS = 25
 
 
 def _values(table: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
@@ -35,23 +39,72 @@ def _with_count_below(histogram: DataFrame, count: str) -> DataFrame:
     return summed.fillna(0, ["below"])
 
 
+def _values_in_narrow_scans(saved: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The `_values` of a saved table. Spark neither reads in batches nor compiles a scan of too many columns."""
+    return union_all(
+        _values(saved, features[start : start + _SCAN_COLUMNS]).selectExpr(f"position + {start} AS position", "value")
+        for start in range(0, max(len(features), 1), _SCAN_COLUMNS)
+    )
+
+
+def _quantile_bands(values: DataFrame) -> list[Row]:
+    """For each feature and percent, the narrow range from `low` to `high` that the quantile lies in.
+
+    It is the value at place `rank` within that range. Bands are logarithmic, so their number is bounded.
+    """
+    banded = extend(values, {"band": f"IF(value = 0, 0, signum(value) * ceil({_BANDS_PER_E} * ln(1 + abs(value))))"})
+    bands = aggregate(banded, ["position", "band"], {"size": "count(*)", "low": "min(value)", "high": "max(value)"})
+    places = {
+        "below": "sum(size) OVER (PARTITION BY position ORDER BY band) - size",
+        "total": "sum(size) OVER (PARTITION BY position)",
+    }
+    asked = extend(extend(bands, places), {"percent": f"explode(array{_PERCENTS})"})
+    ranked = extend(asked, {"rank": "(percent * total + 99) DIV 100 - below"})
+    return ranked.where("rank BETWEEN 1 AND size").select("position", "percent", "low", "high", "rank").collect()
+
+
+def _quantiles(saved: DataFrame, features: Sequence[str]) -> dict[tuple[int, int], float]:
+    """The exact quantiles by position and percent. Only the values in their bands are shuffled and sorted."""
+    bands = _quantile_bands(_values_in_narrow_scans(saved, features))
+    quantiles = {(band.position, band.percent): band.low for band in bands}
+    ranks = defaultdict(dict)
+    for band in bands:
+        if band.low < band.high:
+            ranks[band.position, band.low, band.high][band.percent] = band.rank
+    if not ranks:
+        return quantiles
+    positions, lows, highs = zip(*ranks)
+    values = _values_in_narrow_scans(saved, [features[position] for position in positions])
+    near = values.where(f"value BETWEEN {_by_position(lows)} AND {_by_position(highs)}")
+    ranked = _with_count_below(aggregate(near, ["position", "value"], {"size": "count(*)"}), "size")
+    wanted = {percent: _by_position(asked.get(percent, 0) for asked in ranks.values()) for percent in _PERCENTS}
+    picks = {f"p{percent}": f"max({only(f'below < {rank}', 'value')})" for percent, rank in wanted.items()}
+    for place, *found in aggregate(ranked, ["position"], picks).collect():
+        quantiles |= {(positions[place], p): value for p, value in zip(_PERCENTS, found) if value is not None}
+    return quantiles
+
+
+def _by_position(numbers: Iterable[float]) -> str:
+    return f"CAST(array({', '.join(map(real_number, numbers))}) AS ARRAY<DOUBLE>)[position]"
+
+
 def feature_profile(table: DataFrame) -> DataFrame:
     """A row per feature of a zero-filled table: how often it is used, its range, quantiles and moments."""
     features, spellings = feature_columns(table), dict(zip(table.columns, exact_names(table.schema)))
-    values = _values(save(table).rows, features)
+    saved = save(table)
     summary = {
-        "total": "count(*)",
         "nonzero_accounts": f"count_if(abs(value) > {_NEGLIGIBLE})",
         "min_value": "min(value)",
         "max_value": "max(value)",
         "mean_value": "avg(value)",
         "std_value": or_zero("stddev_samp(value)"),
     }
-    summaries = save(aggregate(values, ["position"], summary)).rows
-    histogram = aggregate(values, ["position", "value"], {"accounts": "count(*)"})
-    ranked = lookup_join(_with_count_below(histogram, "accounts"), summaries, ["position"], "inner", len(features))
-    quantiles = {f"p{percent}": f"max({only(f'100 * below < {percent} * total', 'value')})" for percent in (50, 99)}
-    return aggregate(ranked, summaries.columns, quantiles).selectExpr(
+    summaries = save(aggregate(_values_in_narrow_scans(saved.rows, features), ["position"], summary)).rows
+    found = sorted(_quantiles(saved.rows, features).items())
+    saved.discard()
+    # Adding 0 turns a negative zero into the zero that it ties with.
+    quantiles = {f"p{p}": _by_position(value + 0 for (_, percent), value in found if percent == p) for p in _PERCENTS}
+    return extend(summaries, quantiles).selectExpr(
         f"{text_array(map(spellings.get, features))}[position] AS feature",
         "nonzero_accounts",
         "min_value",
