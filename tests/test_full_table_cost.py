@@ -22,3 +22,8 @@ def test_the_files_of_all_deliveries_are_scanned_once(spark, tmp_path, full_plan
     PreparedLedger.of(ledger(spark, HAND_TRANSFERS[:5])).store(str(tmp_path), buckets=2)
     add_delivery(ledger(spark, HAND_TRANSFERS[5:]), str(tmp_path), "the rest")
     assert full_plan(str(tmp_path)).count("FileScan") == 1
+
+
+def test_a_parsed_csv_ledger_is_scanned_once(spark, tmp_path, full_plan):
+    ledger(spark, HAND_TRANSFERS).select(*reversed(schemas.TRANSFERS)).write.csv(f"{tmp_path}/csv", header=True)
+    assert full_plan(f"{tmp_path}/csv").count("FileScan") == 1
