@@ -27,3 +27,11 @@ def test_the_files_of_all_deliveries_are_scanned_once(spark, tmp_path, full_plan
 def test_a_parsed_csv_ledger_is_scanned_once(spark, tmp_path, full_plan):
     ledger(spark, HAND_TRANSFERS).select(*reversed(schemas.TRANSFERS)).write.csv(f"{tmp_path}/csv", header=True)
     assert full_plan(f"{tmp_path}/csv").count("FileScan") == 1
+
+
+def test_a_forecast_looks_for_hubs_once_for_all_its_snapshots(spark, tmp_path, monkeypatch):
+    measured, measure = [], HotKeys.measure
+    monkeypatch.setattr(HotKeys, "measure", lambda rows, keys: measured.append(keys) or measure(rows, keys))
+    tx, alerts = prepare(ledger(spark, HAND_TRANSFERS)), alert_list(spark, [("B", 20)])
+    assert classifiers.forecast_alerts(tx, alerts, str(tmp_path), as_of=40).where("risk_rank = 1").first().acct == "B"
+    assert measured == [["acct"]]
