@@ -40,8 +40,8 @@ def daily_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_feature_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the daily table as CSV; return one row on its shape, labels and currency ranking."""
-    return jobs.run_daily(spark, *_paths(spark, data_dir)).report()
+    """Publish the daily table as gzipped CSV; return one row on its shape, labels and currency ranking."""
+    return jobs.run_daily(spark, *_paths(spark, data_dir), PACKED_CSV).report()
 
 
 def full_account_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,9 @@ def test_a_packed_table_can_be_read_by_name(spark, tmp_path):
     table.replace(alert_list(spark, rows), file_format=PACKED_CSV)
     assert_rows(spark.table(table.name), rows)
     table.unregister()
+
+
+def test_after_a_rerun_an_ordinary_reader_gets_just_the_reported_rows(spark, odd_dir, small_dir, output):
+    jobs.daily_feature_run_report(spark, odd_dir)
+    report = jobs.daily_feature_run_report(spark, small_dir).first()
+    assert report.row_count == spark.read.csv(str(output), header=True).count() == len(unpacked_lines(output)) - 1
