@@ -67,9 +67,9 @@ def feature_tables_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def published_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the daily table as CSV; return per day the rows and labels that a reader of its marked files gets."""
+    """Publish the daily table as gzipped CSV; return per day the rows and labels in its marked files."""
     inputs, output = _paths(spark, data_dir)
-    jobs.run_daily(spark, inputs, output)
+    jobs.run_daily(spark, inputs, output, PACKED_CSV)
     counts = {"account_count": "count(*)", "alerted_accounts": "count_if(is_alert = 1)"}
     return aggregate(read_exported(spark, output), ["txn_date"], counts)
 

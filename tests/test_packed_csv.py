@@ -46,3 +46,8 @@ def test_after_a_rerun_an_ordinary_reader_gets_just_the_reported_rows(spark, odd
     jobs.daily_feature_run_report(spark, odd_dir)
     report = jobs.daily_feature_run_report(spark, small_dir).first()
     assert report.row_count == spark.read.csv(str(output), header=True).count() == len(unpacked_lines(output)) - 1
+
+
+def test_coverage_is_counted_in_the_packed_files_that_the_marker_lists(spark, odd_dir, output):
+    assert_matches_sql(spark, odd_dir, jobs.published_daily_coverage)
+    assert unpacked_lines(output)
