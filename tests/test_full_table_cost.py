@@ -35,3 +35,9 @@ def test_a_forecast_looks_for_hubs_once_for_all_its_snapshots(spark, tmp_path, m
     tx, alerts = prepare(ledger(spark, HAND_TRANSFERS)), alert_list(spark, [("B", 20)])
     assert classifiers.forecast_alerts(tx, alerts, str(tmp_path), as_of=40).where("risk_rank = 1").first().acct == "B"
     assert measured == [["acct"]]
+
+
+def test_the_day_folders_up_to_a_cutoff_are_shuffled_once(spark, tmp_path, full_plan):
+    write_ledger_by_day(ledger(spark, HAND_TRANSFERS), f"{tmp_path}/days")
+    legs_side, alerts_side = full_plan(f"{tmp_path}/days").split("FileScan")
+    assert legs_side.count("Exchange") == 1 and "is_sent" not in alerts_side
