@@ -43,8 +43,13 @@ _CODES_BEHIND = {
 }
 
 
+def _list(condition: str, value: str) -> str:
+    # Spark would look up a FILTER clause for every row, in time that grows with the number of aggregates.
+    return f"collect_list({only(condition, value)})"
+
+
 def _sorted_list(condition: str, value: str) -> str:
-    return f"sort_array(collect_list({value}) FILTER (WHERE {condition}))"
+    return f"sort_array({_list(condition, value)})"
 
 
 def _total(values: str, term: str = "x") -> str:
@@ -77,19 +82,15 @@ def _hour_borders(hours: str) -> str:
     return f"array_remove(array({starts}, size({hours}) + 1), 0)"
 
 
-def _lists(bounds: Bounds, code: str) -> dict[str, str]:
-    recent = bounds.within(7)
-    lists = {"ticks": "collect_list(tick)", "recent_codes": _sorted_list(recent, code)}
+def _lists(code: str) -> dict[str, str]:
+    lists = {"ticks": "sort_array(collect_list(tick))", "recent_codes": _list("is_recent", code)}
     for side, is_side in DIRECTIONS.items():
         columns = {"times": "txn_timestamp", "partners": "counterparty", "hours": "txn_hour", "codes": code}
         lists |= {f"{side}_{name}": _sorted_list(is_side, column) for name, column in columns.items()}
-        in_week, later = (
-            f"collect_list(counterparty) FILTER (WHERE {is_side} AND {days})"
-            for days in (recent, f"txn_date > {bounds.cutoff}")
-        )
+        in_week, later = (_list(f"{days} AND {is_side}", "counterparty") for days in ("is_recent", "is_later"))
         lists[f"{side}_recent_partners"] = f"bigint(size(array_except({in_week}, {later})))"
         lists[f"{side}_last_unknown"] = f"max({only(f'{is_side} AND counterparty IS NULL', 'txn_date')})"
-    days = (f"collect_list(txn_date) FILTER (WHERE {is_side})" for is_side in DIRECTIONS.values())
+    days = (_list(is_side, "txn_date") for is_side in DIRECTIONS.values())
     return lists | {"two_way_days": f"bigint(size(array_intersect({', '.join(days)})))"}
 
 
@@ -111,7 +112,7 @@ def _forwarded() -> str:
     step = f"""IF(tick < s.midnight,
         IF((tick & 1) = 1, {further_receipt}, {send}), IF((tick & 1) = 1, {first_receipt}, s))"""
     start = state(whole_number(None), "0L", "0L", "0L", "0D")
-    return only("two_way_days > 0", f"aggregate(sort_array(ticks), {start}, (s, tick) -> {step})")
+    return only("two_way_days > 0", f"aggregate(ticks, {start}, (s, tick) -> {step})")
 
 
 def _gap_statistics(line: str, bounds: Bounds) -> dict[str, str]:
@@ -184,8 +185,12 @@ def listed_features(legs: DataFrame, bounds: Bounds, currencies: Sequence[str],
     Further aggregates of the legs in `also` share the pass.
     """
     code = "code_number" if currencies else "currency_type"
-    ticked = extend(with_currency_number(legs, currencies), {"tick": f"2 * txn_timestamp + int({RECEIVED})"})
-    accounts = per_account(ticked, {**also, **_lists(bounds, code)})
+    marks = {
+        "tick": f"2 * txn_timestamp + int({RECEIVED})",
+        "is_recent": bounds.within(7),
+        "is_later": f"txn_date > {bounds.cutoff}",
+    }
+    accounts = per_account(extend(with_currency_number(legs, currencies), marks), {**also, **_lists(code)})
     counted = dict.fromkeys(("sent_partners", "received_partners", "all_codes"), _run_borders)
     counted |= dict.fromkeys(("sent_hours", "received_hours"), _hour_borders)
     merged = {f"all_{name}": f"sort_array(concat(sent_{name}, received_{name}))" for name in ("times", "codes")}

@@ -37,6 +37,14 @@ def unless_set(spark: SparkSession, values: Mapping[str, str]) -> AbstractContex
     return overridden(spark, {name: value for name, value in values.items() if spark.conf.get(name, None) is None})
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, files are read in splits whose rows a task can shuffle without spilling them first.
+
+    A default split of 128 MB may hold six million transfers, whose legs take well over a gigabyte in memory.
+    """
+    return unless_set(spark, {"spark.sql.files.maxPartitionBytes": "32m"})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

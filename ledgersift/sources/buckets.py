@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgersift import settings
 from ledgersift.scaling.hot_keys import HotKeys, row_hash
 from ledgersift.sources.folders import Folder, glob_escaped
 from ledgersift.sources.formats import COMMIT_IN_TASKS
 
 # Spark's default limit.
 MOST_BUCKETS = 100_000
+# A task writes two files. Unless it may keep more than those open, Spark sorts its rows by folder and bucket,
+# and hashes two keys at every comparison.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 @contextmanager
@@ -36,19 +40,19 @@ def write_buckets(rows: DataFrame, path: str, hot: HotKeys, buckets: int) -> Non
     """Write the rows of ordinary keys as one file per bucket, and those of the `hot` ones beside them.
 
     It takes one scan and one shuffle. Hot rows are dealt evenly over all tasks, and their key moves to a
-    column of its own, so that a task writes them as one file instead of one per bucket.
+    column of its own, so that a task writes them as one file instead of one per bucket. Files are sorted by key.
     """
     spark, (key,) = rows.sparkSession, hot.keys
     is_hot, own = F.col("is_hot"), F.col(key)
-    task = F.when(is_hot, F.expr(row_hash(rows)).cast(rows.schema[key].dataType)).otherwise(own)
-    placed = rows.withColumn("is_hot", hot.is_hot).withColumn("_task", task).repartition(buckets, "_task")
-    split = placed.drop("_task").withColumns({key: F.when(~is_hot, own), "hot_key": F.when(is_hot, own)})
+    task = F.when(hot.is_hot, F.expr(row_hash(rows)).cast(rows.schema[key].dataType)).otherwise(own)
+    placed = rows.repartition(buckets, task).sortWithinPartitions(own).withColumn("is_hot", hot.is_hot)
+    split = placed.withColumns({key: F.when(~is_hot, own), "hot_key": F.when(is_hot, own)})
     options = ", ".join(f"'{option}' = '{value}'" for option, value in COMMIT_IN_TASKS.items())
-    clustering = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
-    layout = f"OPTIONS ({options}) PARTITIONED BY (is_hot) {clustering}"
+    layout = f"OPTIONS ({options}) PARTITIONED BY (is_hot) CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
     # Unlike an insert, saveAsTable would take brackets in the path for a pattern.
     with _passing_table(spark, split.schema, layout, Folder(spark, path).qualified) as name:
-        split.select(*rows.columns, "hot_key", "is_hot").write.insertInto(name)
+        with settings.unless_set(spark, _OPEN_FILES), settings.small_splits(spark):
+            split.select(*rows.columns, "hot_key", "is_hot").write.insertInto(name)
 
 
 def _pattern(spark: SparkSession, root: str, names: Sequence[str], side: str) -> str | None:
