@@ -18,6 +18,7 @@ from ledgersift.operators.legs import account_legs
 from ledgersift.operators.normalize import Rates, prepare
 from ledgersift.plans.prepared import Part, PreparedLedger
 from ledgersift.scaling.hot_keys import HotKeys, Layout, Transform, per_key, unchanged
+from ledgersift.sources.scratch import save
 
 BASIC_FEATURES = (
     "pass_through_day_count",
@@ -32,6 +33,21 @@ BASIC_FEATURES = (
 )
 # The basic features that need no exchange rates.
 COUNT_FEATURES = ("sent_count", "received_count", "in_degree", "out_degree", "pass_through_day_count")
+# All that the full table reads of a leg.
+_FULL_TABLE_INPUTS = (
+    "acct",
+    "counterparty",
+    "is_sent",
+    "txn_date",
+    "txn_timestamp",
+    "txn_hour",
+    "txn_amt_twd",
+    "currency_type",
+    "is_self_txn_enc",
+    "is_night_txn",
+    "is_round_amount",
+    "is_weekend",
+)
 
 
 def basic_features(legs: DataFrame) -> DataFrame:
@@ -129,6 +145,7 @@ def full_features(
     currencies: Sequence[str] = (),
     hubs: HotKeys | Layout | None = None,
     then: Transform = unchanged,
+    save_hubs: bool = False,
 ) -> DataFrame:
     """78 features, and four more per currency, for every account, without a label.
 
@@ -136,7 +153,7 @@ def full_features(
     order, each with the rows that a hub's are computed over; groups over the same rows share an aggregation.
 
     Further per-account steps in `then` run while the ordinary accounts are still partitioned, so that a
-    join there does not shuffle the wide rows.
+    join there does not shuffle the wide rows. With `save_hubs`, the legs of hubs are first copied to scratch.
     """
     layout = [
         ("legs", volume.TXN_COUNTS | volume.FLOW_TOTALS | volume.AMOUNT_STATS),
@@ -175,6 +192,9 @@ def full_features(
         return finished(listed_features(part, bounds, currencies, over("legs")))
 
     def of_hubs(part: DataFrame) -> DataFrame:
+        if save_hubs and hubs is not Layout.SPREAD:
+            # Each of the four groupings would otherwise scan and parse the whole ledger to find these legs.
+            part = save(part.select(*_FULL_TABLE_INPUTS)).rows
         features = attach_features(
             per_account(part, over("legs")),
             per_account(timing.account_timeline(part, Layout.SPREAD), over("timeline")),
@@ -188,7 +208,11 @@ def full_features(
 
 
 def full_table(
-    ledger: PreparedLedger, alerts: DataFrame, as_of: int | None = None, currencies: Sequence[str] | None = None
+    ledger: PreparedLedger,
+    alerts: DataFrame,
+    as_of: int | None = None,
+    currencies: Sequence[str] | None = None,
+    save_hubs: bool = False,
 ) -> DataFrame:
     """`full_account_features` of a prepared ledger."""
     bounds, codes = ledger.profile.bounds(as_of), ledger.profile.currencies if currencies is None else currencies
@@ -196,7 +220,7 @@ def full_table(
 
     def labelled(part: Part) -> DataFrame:
         label = partial(label_accounts, alerts=part.beside(labelling))
-        return full_features(slice_as_of(part.legs, as_of), bounds, codes, part.hubs, label)
+        return full_features(slice_as_of(part.legs, as_of), bounds, codes, part.hubs, label, save_hubs)
 
     return union_all(map(labelled, ledger.parts))
 

@@ -195,7 +195,8 @@ def run_full(
     """
     knows_currencies = currencies is not None or is_prepared(spark, inputs.transactions)
     ledger, alerts = inputs.load(spark, until=as_of if knows_currencies else None)
-    table = files.write_account_features(full_table(ledger, alerts, as_of, currencies), output, file_format, name=name)
+    features = full_table(ledger, alerts, as_of, currencies, save_hubs=True)
+    table = files.write_account_features(features, output, file_format, name=name)
     return FullRun(table, ledger.profile, alerts, as_of)
 
 
