@@ -113,7 +113,7 @@ def daily_table(ledger: PreparedLedger, alerts: DataFrame, currencies: Sequence[
     """`daily_account_features` of a prepared ledger."""
     codes = ledger.profile.currencies if currencies is None else currencies
     columns = ["acct", "txn_date", *daily_feature_names(), "is_alert", *daily.running_currency_names(codes)]
-    parts = (daily_features(part.legs, part.beside(alerts), codes, part.hubs) for part in ledger.parts)
+    parts = (daily_features(part.legs, part.beside_tasks(alerts), codes, part.hubs) for part in ledger.parts)
     return with_spellings(select_features(union_all(parts), columns), codes, daily.RUNNING_CURRENCY_COLUMNS)
 
 
@@ -219,7 +219,7 @@ def full_table(
     labelling = label_window(alerts, bounds)
 
     def labelled(part: Part) -> DataFrame:
-        label = partial(label_accounts, alerts=part.beside(labelling))
+        label = partial(label_accounts, alerts=part.beside_tasks(labelling))
         return full_features(slice_as_of(part.legs, as_of), bounds, codes, part.hubs, label, save_hubs)
 
     return union_all(map(labelled, ledger.parts))

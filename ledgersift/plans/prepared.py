@@ -63,6 +63,11 @@ class Part:
             return alerts
         return alerts.select("acct", "event_date").distinct().repartition(self.buckets, "acct")
 
+    def beside_tasks(self, alerts: DataFrame) -> DataFrame:
+        """`beside`, for features from `per_key`, which deals legs without buckets to as many tasks as they need."""
+        tasks = 1 if isinstance(self.hubs, Layout) else settings.task_count(alerts.sparkSession, self.hubs.total)
+        return (replace(self, buckets=tasks) if tasks > 1 else self).beside(alerts)
+
 
 class _Segment(NamedTuple):
     """A folder of legs, the first day in it, and the number of hubs that were known when it was written."""

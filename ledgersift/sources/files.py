@@ -103,7 +103,10 @@ def write_ledger_by_day(transactions: DataFrame, path: str) -> None:
     """Write a ledger to a new `path` as Parquet, with a folder per day. Spark cuts a busy day into several files."""
     rows = transactions.select(*schemas.TRANSFERS)
     # Without rows there would be no folder and so no file, and readers could not tell the columns.
-    rows.hint("rebalance", "txn_date").write.parquet(path, partitionBy=None if rows.isEmpty() else "txn_date")
+    folders = None if rows.isEmpty() else "txn_date"
+    with settings.small_splits(rows.sparkSession):
+        # Few account keys repeat within a day, and repeats are all that the default codec can shorten.
+        rows.hint("rebalance", "txn_date").write.parquet(path, partitionBy=folders, compression="zstd")
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
@@ -154,7 +157,7 @@ def planning_wide_tables(spark: SparkSession) -> AbstractContextManager[None]:
 
 def stage_features(features: DataFrame, table: Publication, file_format: str, tag: str) -> None:
     """Complete a new version of a feature table without exposing it."""
-    with planning_wide_tables(features.sparkSession):
+    with planning_wide_tables(features.sparkSession), settings.small_splits(features.sparkSession):
         table.stage(features, tag, file_format)
 
 
